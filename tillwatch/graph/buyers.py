@@ -1,0 +1,84 @@
+"""The graph of accounts and the products they order, where fake-order gangs show as clumps."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.operators.blacklist import with_listed
+from tillwatch.operators.pairs import order_links
+from tillwatch.operators.ranking import with_place
+from tillwatch.operators.skew import Staged, hot_key_join
+
+
+def _degrees(links: DataFrame, name: str) -> DataFrame:
+    ends = links.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"))
+    nodes = ends.unpivot([], ["user", "item"], "node_kind", "node_id")
+    return nodes.groupBy("node_kind", "node_id").agg(F.count("*").alias(name))
+
+
+def dense_core(raw: DataFrame, min_degree: int = 4) -> DataFrame:
+    """The largest set of users and items in which each has ``min_degree`` links to the others.
+
+    Users and items with fewer links are peeled off in turn until none is left to remove.
+    """
+    links = Staged(order_links(raw))
+
+    def peeled(rows: DataFrame) -> DataFrame:
+        for key in ("user_id", "item_id"):
+            weak = rows.groupBy(key).count().where(F.col("count") < min_degree)
+            rows = hot_key_join(rows, weak, key, links.hot_keys(key), "anti")
+        return rows
+
+    before, core = links.count, Staged(peeled(links.rows))
+    while 0 < core.count < before:
+        before, core = core.count, core.succeeded_by(peeled(core.rows))
+    inside, overall = _degrees(core.rows, "core_degree"), _degrees(links.rows, "full_degree")
+    return inside.join(overall, ["node_kind", "node_id"])
+
+
+def _propagate_labels(links: Staged, passes: int) -> DataFrame:
+    """Label the users of ``links`` so that those who order the same items agree.
+
+    An item takes its buyers' most common label. A user takes the label that their items back
+    most, each by the share of its buyers who hold it. A bestseller's buyers agree on nothing, so
+    it has next to no say and cannot fuse everyone into one community.
+    """
+
+    def winner(votes: DataFrame, node: str) -> DataFrame:
+        best = F.max(F.struct("votes", "label"))
+        return votes.groupBy(node).agg(
+            best["label"].alias("label"), (best["votes"] / F.sum("votes")).alias("share")
+        )
+
+    labelled = links.rows.withColumn("label", F.xxhash64("user_id"))
+    # Whole numbers, so that ties do not depend on the order in which shares are added.
+    backing = F.sum(F.ceil(F.col("share") * 2**20)).alias("votes")
+    for done in range(1, passes + 1):
+        votes = labelled.groupBy("item_id", "label").agg(F.count("*").alias("votes"))
+        items = links.join(winner(votes, "item_id"), "item_id")
+        users = winner(items.groupBy("user_id", "label").agg(backing), "user_id").drop("share")
+        if done % 2 == 0:
+            users = Staged(users).rows
+        labelled = links.join(users, "user_id")
+    return users
+
+
+def buyer_communities(raw: DataFrame, alerts: DataFrame, passes: int = 4) -> DataFrame:
+    """Put every buyer in a community of accounts that order the same products.
+
+    ``community_id`` is its smallest user. ``place`` ranks the communities by their share of listed
+    members, then by size. A buyer who shares no product with anyone is a community of one.
+    """
+    links = Staged(order_links(raw))
+    common = links.rows.groupBy("item_id").count().where(F.col("count") > 1)
+    labels = _propagate_labels(Staged(links.join(common, "item_id", "semi")), passes)
+    buyers = links.rows.select("user_id").distinct().join(labels, "user_id", "left")
+    buyers = buyers.withColumn("label", F.coalesce("label", F.xxhash64("user_id")))
+    members = Staged(with_listed(buyers, alerts))
+    communities = members.rows.groupBy("label").agg(
+        F.min("user_id").alias("community_id"),
+        F.count("*").alias("members"),
+        F.count_if("listed").alias("listed_members"),
+        (F.count_if("listed") / F.count("*")).alias("listed_share"),
+    )
+    order = F.desc("listed_share"), F.desc("members"), F.asc("community_id")
+    return members.join(with_place(communities, *order), "label").drop("label")

@@ -1,0 +1,157 @@
+"""Joins that stay balanced when one account, device or product holds much of a table."""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillwatch.functions.columns import or_zero
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.scratch import ScratchFolder
+
+BROADCAST_BYTES = 64 * 2**20
+LOOKUP_SALTS = 8
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 1_000
+MAX_HOT_SALTS = 512
+
+_SALT = "_salt"
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of text and fixed-width columns against the broadcast limit."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = reduce(add, texts, F.lit(32 + 16 * len(rows.columns)))
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
+
+
+def _join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    if where is None:
+        return rows.join(other, list(keys), how)
+    aliases = {key: f"_other_{key}" for key in keys}
+    condition = reduce(and_, (F.col(key) == F.col(alias) for key, alias in aliases.items()), where)
+    return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def _salted(rows: DataFrame, other: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal ``rows`` out over salts and copy ``other`` to each. A retried task deals alike."""
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    return dealt, other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Shuffle-join with a much smaller table, spreading every key of ``rows`` over several tasks.
+
+    Both sides are shuffled anew, which also lets adaptive execution split what is still large.
+    """
+    dealt, copied = _salted(rows, lookup, F.lit(LOOKUP_SALTS))
+    # Spark's size estimate misses the copies, so it must not decide on a broadcast.
+    return _join(dealt, copied.hint("merge"), [*keys, _SALT], how, where).drop(_SALT)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join with a lookup table: by broadcast if it measures small enough, salted otherwise.
+
+    Measuring runs ``lookup`` once more, so stage it first if it is costly.
+    """
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, where)
+    return salted_join(rows, lookup, keys, how, where)
+
+
+def _hot_salts(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> Column:
+    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_SALTS)
+    return F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+
+
+def hot_key_join(
+    rows: DataFrame, other: DataFrame, key: str, hot: list[int], how: str = "inner"
+) -> DataFrame:
+    """Join with a table of any size, salting only the keys that :meth:`Staged.hot_keys` found."""
+    if not hot:
+        return rows.join(other, key, how)
+    dealt, copied = _salted(rows, other, _hot_salts(rows, [key], hot))
+    return dealt.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+class Staged:
+    """An intermediate table, written to the shared folder so that it can be read many times.
+
+    Writing cuts the lineage, survives lost executors and shows Spark the table's true size.
+    ``totals`` holds the values of any aggregates given, which are taken during the write.
+    """
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self._folder = ScratchFolder(rows.sparkSession, "staged")
+        self._hot_keys: dict[tuple, list[int]] = {}
+        written = Observation()
+        measures = {"rows": F.count("*"), **aggregates}
+        observed = rows.observe(written, *(value.alias(name) for name, value in measures.items()))
+        observed.write.parquet(self._folder.uri)
+        self.totals = written.get
+        self.count = self.totals["rows"]
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.uri)
+
+    @staticmethod
+    def union(tables: Sequence["Staged"]) -> DataFrame:
+        """Read any number of tables with the same columns in one scan."""
+        reader = tables[0].rows.sparkSession.read.schema(tables[0].rows.schema)
+        return reader.parquet(*(table._folder.uri for table in tables))
+
+    def discard(self) -> None:
+        """Free the table's storage once nothing reads it any more."""
+        self._folder.discard()
+
+    def succeeded_by(self, rows: DataFrame) -> "Staged":
+        """Stage ``rows``, which are the last to read this table, and discard this one."""
+        successor = Staged(rows)
+        self.discard()
+        return successor
+
+    def hot_keys(self, *keys: str, min_rows: int | None = None) -> list[int]:
+        """Hashes of the heaviest keys with more than ``min_rows`` rows, MAX_HOT_KEYS at most."""
+        min_rows = min_rows or HOT_KEY_ROWS
+        if self.count <= min_rows:
+            return []
+        request = (*keys, min_rows)
+        if request not in self._hot_keys:
+            sizes = self.rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+            heaviest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count"))
+            self._hot_keys[request] = [row.key_hash for row in heaviest.take(MAX_HOT_KEYS)]
+        return self._hot_keys[request]
+
+    def join(self, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join with a table of any size, spreading this table's hot keys over many tasks."""
+        return hot_key_join(self.rows, other, key, self.hot_keys(key), how)
+
+    def match(self, other: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+        """Inner-join with a table that may have as many rows per key as this one.
+
+        The work per key is then the square of its rows, which the byte counts behind adaptive
+        execution do not show. So keys count as hot much sooner and the tasks are not coalesced.
+        """
+        rows, keys = self.rows, list(keys)
+        hot = self.hot_keys(*keys, min_rows=math.isqrt(HOT_KEY_ROWS))
+        if hot:
+            rows, other = _salted(rows, other, _hot_salts(rows, keys, hot))
+            keys.append(_SALT)
+        tasks = shuffle_partitions(rows.sparkSession)
+        rows, other = (side.repartition(tasks, *keys) for side in (rows, other))
+        return _join(rows, other.hint("merge"), keys, "inner", where).drop(_SALT)
