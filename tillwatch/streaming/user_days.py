@@ -1,0 +1,80 @@
+"""Figures per user and day that follow the stream: profiles and model scores."""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillwatch.models.fraud import FraudModel, behaviour_features
+from tillwatch.operators.cleaning import clean_events, with_user
+from tillwatch.operators.profiles import daily_profiles
+from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.traffic import topic_events
+from tillwatch.schema import EVENT_SCHEMA, PROFILE_SCHEMA, USER_DAY
+from tillwatch.sources.tables import StreamTable
+from tillwatch.streaming.base import StreamJob
+
+
+class UserDayJob(StreamJob):
+    """Keeps one row per user and day of arrival, equal to what the nightly batch would compute.
+
+    A later copy of an action can displace the one that was counted and so take an address away,
+    which no running aggregate can undo. Each batch is therefore stored, and the rows of the users
+    in it are computed again from their events of that day. That scans the day so far, so on a
+    busy topic choose a ``trigger`` of minutes.
+    """
+
+    schema: ClassVar[str]
+
+    @abstractmethod
+    def describe(self, clean: DataFrame) -> DataFrame:
+        """Turn clean events into one row per user and day."""
+
+    @cached_property
+    def _events(self) -> StreamTable:
+        return StreamTable(self.folder / "events", EVENT_SCHEMA)
+
+    @cached_property
+    def _table(self) -> StreamTable:
+        return StreamTable(self.folder / "table", self.schema, key=USER_DAY)
+
+    def start(self, messages: DataFrame) -> StreamingQuery:
+        return self._start_upserts(with_user(topic_events(messages)), self.absorb)
+
+    def absorb(self, events: DataFrame, batch_id: int) -> None:
+        """Store one batch of events and upsert the rows of its user-days."""
+        written = Observation()
+        self._events.write(events.observe(written, F.collect_set("dt").alias("days")), batch_id)
+        days = written.get["days"]
+        if days:
+            touched = self._events.read_batch(batch_id, days).select(*USER_DAY).distinct()
+            history = lookup_join(self._events.read(days), touched, USER_DAY, "semi")
+            self._table.write(self.describe(clean_events(history)), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class LiveProfiles(UserDayJob):
+    """Keeps the daily user profiles up to date during the day."""
+
+    schema = PROFILE_SCHEMA
+
+    def describe(self, clean: DataFrame) -> DataFrame:
+        return daily_profiles(clean)
+
+
+@dataclass
+class LiveScores(UserDayJob):
+    """Scores each user's day so far with a ``model`` that was trained on user-days."""
+
+    model: FraudModel
+
+    schema = "dt string, user_id string, actions bigint, fraud_score double"
+
+    def describe(self, clean: DataFrame) -> DataFrame:
+        return self.model.score(behaviour_features(clean, USER_DAY))
