@@ -12,16 +12,18 @@ def parsed_event_sql(column: str, fields: Sequence[str] = EVENT_FIELDS) -> str:
     """The Spark SQL text of :func:`parsed_event`, for use in views."""
     members = ", ".join(f"{name}: string" for name in fields)
     # from_json stops after the first value and would accept '{...} junk' or two glued objects.
-    # Inside an envelope, anything that follows the object keeps 'closed' from being read.
+    # Inside an envelope, anything that follows the object keeps the seal from being read. The
+    # seal is the payload's hash, so a payload cannot close the envelope itself.
+    text, seal = f"try_validate_utf8(string(`{column}`))", f"xxhash64(`{column}`)"
     return f"""explode(transform(
         array(from_json(
-            concat('{{"objects":[', try_validate_utf8(string(`{column}`)), '],"closed":true}}'),
-            'objects array<struct<{members}>>, closed boolean, broken string',
+            concat('{{"objects":[', {text}, '],"seal":', string({seal}), '}}'),
+            'objects array<struct<{members}>>, seal bigint, broken string',
             map('columnNameOfCorruptRecord', 'broken',
                 'allowSingleQuotes', 'false',
                 'allowNonNumericNumbers', 'false'))),
         envelope -> CASE
-            WHEN envelope.closed AND envelope.broken IS NULL AND size(envelope.objects) = 1
+            WHEN envelope.seal = {seal} AND envelope.broken IS NULL AND size(envelope.objects) = 1
             THEN envelope.objects[0]
         END))"""
 

@@ -1,40 +1,90 @@
 """How suspicion travels from listed accounts over shared devices."""
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.graph.rings import connected_users
 from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.skew import Staged, hot_key_join
 
+# A search that is still going after this many hops is following long, thin chains.
+HOPS_BEFORE_SPLIT = 12
+
+# The most links that a ring may have to be searched inside one task.
+SMALL_RING_LINKS = 200_000
+
 _STEPS_PER_STAGE = 4
 
 
+def _search_small_rings(links: DataFrame, hops: int) -> DataFrame:
+    """Finish the search ring by ring, from the users whose links name a ``nearest_listed``."""
+
+    def search(ring: pd.DataFrame) -> pd.DataFrame:
+        devices, users = defaultdict(list), defaultdict(list)
+        for user, device in zip(ring.user_id, ring.device_id, strict=True):
+            devices[user].append(device)
+            users[device].append(user)
+        # The queue stays ordered by hops and listed user, so the first to reach someone is right.
+        starts = ring.dropna().drop_duplicates("user_id").sort_values("nearest_listed")
+        queue = [(start.user_id, hops, start.nearest_listed) for start in starts.itertuples()]
+        reached = set(starts.user_id)
+        for user, distance, nearest in queue:
+            found = {other for device in devices[user] for other in users.pop(device, ())} - reached
+            reached |= found
+            queue.extend((other, distance + 1, nearest) for other in found)
+        return pd.DataFrame(queue[len(starts) :], columns=["user_id", "hops", "nearest_listed"])
+
+    schema = "user_id string, hops int, nearest_listed string"
+    return links.groupBy("root").applyInPandas(search, schema)
+
+
+def _split_off_small_rings(links: Staged, frontier: DataFrame, hops: int) -> tuple[Staged, Staged]:
+    """Return the users found in small rings that the frontier touches, and large rings' links."""
+    members = connected_users(links)
+    placed = members.succeeded_by(
+        links.join(members.rows.join(frontier.drop("hops"), "user_id", "left"), "user_id")
+    )
+    rings = placed.rows.groupBy("root").agg(
+        (F.count("*") <= SMALL_RING_LINKS).alias("small"), F.count("nearest_listed").alias("starts")
+    )
+    touched = placed.join(rings.where(F.col("starts") > 0), "root")
+    found = Staged(_search_small_rings(touched.where("small"), hops))
+    large = placed.succeeded_by(touched.where(~F.col("small")).select("user_id", "device_id"))
+    links.discard()
+    return found, large
+
+
 def distance_to_listed(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each user with a path to a listed one: the fewest hops, and the smallest such user.
 
     A breadth-first search from all listed users at once, until no one new is reached. A hop can
-    only lead back to the last two levels, so no list of everyone visited is kept.
+    only lead back to the last two levels, so only those are checked. A long chain would cost one
+    pass per hop, so now and then the unexplored rest is split into rings and the small ones are
+    finished at once.
     """
     links = Staged(device_links(raw))
     listed = listed_users(alerts).join(links.rows.select("user_id").distinct(), "user_id")
-    levels = [
-        Staged(listed.withColumns({"hops": F.lit(0), "nearest_listed": F.col("user_id")})),
-    ]
+    levels = [Staged(listed.withColumns({"hops": F.lit(0), "nearest_listed": F.col("user_id")}))]
     shared = links.rows.groupBy("device_id").count().where(F.col("count") > 1)
     links = links.succeeded_by(links.join(shared, "device_id", "semi"))
-
-    def spread(reached: DataFrame, source: str, target: str) -> DataFrame:
-        nearest = F.min("nearest_listed").alias("nearest_listed")
-        return links.join(reached, source).groupBy(target).agg(nearest)
-
+    nearest = F.min("nearest_listed").alias("nearest_listed")
+    finished = []
     while levels[-1].count:
-        users = spread(spread(levels[-1].rows, "user_id", "device_id"), "device_id", "user_id")
+        frontier, hops = levels[-1].rows, len(levels) - 1
+        if hops and hops % HOPS_BEFORE_SPLIT == 0:
+            links = links.succeeded_by(links.join(Staged.union(levels[:-1]), "user_id", "anti"))
+            found, links = _split_off_small_rings(links, frontier, hops)
+            finished.append(found)
+        devices = links.join(frontier, "user_id").groupBy("device_id").agg(nearest)
+        users = links.join(devices, "device_id").groupBy("user_id").agg(nearest)
         new = users.join(Staged.union(levels[-2:]), "user_id", "anti")
-        hops = F.lit(len(levels)).alias("hops")
-        levels.append(Staged(new.select("user_id", hops, "nearest_listed")))
+        levels.append(Staged(new.withColumn("hops", F.lit(hops + 1))))
     links.discard()
-    return Staged.union(levels)
+    return Staged.union(levels + finished)
 
 
 def propagated_risk(

@@ -5,6 +5,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.days import checked_days
@@ -59,3 +60,14 @@ def compact_days(
             raise CompactionError(f"{day}: read {line_count} lines but wrote {written.get(day, 0)}")
         raw.relocate(day, folder / f"dt={day}")
         log.info("compacted %s: %d lines", day, line_count)
+
+
+def file_inventory(raw: RawTable, days: Sequence[str]) -> DataFrame:
+    """Measure, per day, the lines and files that the raw table serves."""
+    by_day = raw.lines(days).groupBy("dt")
+    contents = by_day.agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("line_text").alias("distinct_lines"),
+        F.sum(F.octet_length("line_text")).alias("text_bytes"),
+    )
+    return contents.join(by_day.agg(F.count_distinct("_metadata.file_path").alias("files")), "dt")

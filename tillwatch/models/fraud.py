@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_type, or_zero
 from tillwatch.models.labels import HOLDOUT, TRAIN, UNLABELLED, labels_in_folds
-from tillwatch.operators.cleaning import clean_events
+from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.skew import Staged
 from tillwatch.schema import EVENT_TYPES, USER_DAY
@@ -25,26 +25,29 @@ UNDECIDED_SCORE = 0.5
 SCORE_SCHEMA = "user_id string, label int, fold string, fraud_score double"
 
 
-def behaviour_features(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: its ``actions``, and a ``features`` array of their volume, mix, spread and pace.
+def behaviour_features(events: Column) -> Column:
+    """Aggregate over distinct events: a ``features`` array of their volume, mix, spread and pace.
 
-    Distinct counts are sketched, so one shuffle gives all features and row order plays no part.
+    ``events`` is the aggregate that counts them. Everything else is a count or a sketch of fixed
+    size too, so order plays no part and a stream can keep the features as running state.
     """
-    actions = F.count("*")
 
     def distinct(value: Column | str) -> Column:
         return F.approx_count_distinct(value, rsd=0.1)
 
-    features = [
-        actions,
-        *(F.count_if(is_type(event_type)) / actions for event_type in EVENT_TYPES),
+    return F.array(
+        events,
+        *(F.count_if(is_type(event_type)) / events for event_type in EVENT_TYPES),
         distinct("ip_address"),
         distinct("device_id"),
-        distinct("item_id") / actions,
-        distinct("event_time") / actions,
-        distinct(F.substring_index("event_time", ":", 2)) / actions,
-    ]
-    return clean.groupBy(*keys).agg(actions.alias("actions"), F.array(*features).alias("features"))
+        distinct("item_id") / events,
+        distinct("event_time") / events,
+        distinct(F.substring_index("event_time", ":", 2)) / events,
+    ).alias("features")
+
+
+def _features_per(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_user(raw).distinct().groupBy(*keys).agg(behaviour_features(F.count("*")))
 
 
 def account_features(raw: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def account_features(raw: DataFrame) -> DataFrame:
     links = Staged(device_links(raw))
     crowds = links.join(links.rows.groupBy("device_id").count(), "device_id")
     largest = crowds.groupBy("user_id").agg(F.max("count").alias("crowd"))
-    accounts = behaviour_features(clean_events(raw), ["user_id"]).join(largest, "user_id", "left")
+    accounts = _features_per(raw, ["user_id"]).join(largest, "user_id", "left")
     features = F.array_append("features", or_zero("crowd").cast("double"))
     return accounts.select("user_id", features.alias("features"))
 
@@ -131,6 +134,6 @@ def score_accounts(raw: DataFrame, reviews: DataFrame, folder: Location) -> Data
 def train_daily_model(raw: DataFrame, reviews: DataFrame, folder: Location) -> None:
     """Fit and save a model that scores one user-day, on the days of the training fold's users."""
     labels = labels_in_folds(reviews).where(F.col("fold") == TRAIN)
-    days = Staged(behaviour_features(clean_events(raw), USER_DAY).join(labels, "user_id"))
+    days = Staged(_features_per(raw, USER_DAY).join(labels, "user_id"))
     FraudModel.fit(days.rows).save(folder)
     days.discard()

@@ -1,19 +1,28 @@
 """Short vectors that describe accounts by the items they touch, and a search for similar ones."""
 
 import math
-import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import filled
+from tillwatch.functions.columns import evaluated_once, filled
 from tillwatch.operators.blacklist import with_listed
 from tillwatch.operators.skew import Staged
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.inputs import no_rows
+
+LOOKALIKE_SCHEMA = "listed_user_id string, place int, lookalike_user_id string, similarity double"
 
 # One dimension per bit of a 64-bit hash. Each is stored as a signed byte.
 DIMENSIONS = 64
-_AXES = range(DIMENSIONS)
-_ACCOUNTS_PER_BUCKET = 16
+
+# The centres of this many cells take 4 MB, and every task gets a copy.
+MAX_CELLS = 16_384
+
+# A task compares about this many listed with as many unlisted accounts at a time.
+BLOCK_ACCOUNTS = 2_000
 
 
 def _direction(rows: DataFrame, key: str, coordinate: str) -> DataFrame:
@@ -22,10 +31,10 @@ def _direction(rows: DataFrame, key: str, coordinate: str) -> DataFrame:
     ``coordinate`` is the SQL for a row's value on axis ``{axis}``. Every axis is a plain sum, so
     the rows of a bestseller are added up before the shuffle.
     """
-    sums = ", ".join(f"sum(weight * {coordinate.format(axis=axis)})" for axis in _AXES)
+    sums = ", ".join(f"sum(weight * {coordinate.format(axis=axis)})" for axis in range(DIMENSIONS))
     totals = rows.groupBy(key).agg(F.expr(f"array({sums})").alias("total"))
     length = F.sqrt(F.aggregate("total", F.lit(1e-30), lambda squares, x: squares + x * x))
-    totals = totals.withColumn("length", F.explode(F.array(length)))
+    totals = totals.withColumn("length", evaluated_once(length))
     unit = F.transform("total", lambda x: (x / F.col("length")).cast("float"))
     return totals.select(key, unit.alias("vector"))
 
@@ -51,55 +60,88 @@ def account_vectors(raw: DataFrame, seed: int = 0) -> DataFrame:
     return accounts.withColumn("vector", F.transform("vector", lambda x: (x * 127).cast("byte")))
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.expr(" + ".join(f"int({left}[{axis}]) * {right}[{axis}]" for axis in _AXES))
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    """The numbers of the ``count`` centres that point most nearly the way of a row's vector."""
+
+    @F.pandas_udf("array<int>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        cells = []
+        for chunk in np.array_split(np.stack(vectors), len(vectors) // 1000 + 1):
+            cells.extend(np.argpartition(-(chunk @ centres.T), count - 1)[:, :count].astype("i4"))
+        return pd.Series(cells)
+
+    return nearest("vector")
 
 
-def _in_buckets(rows: DataFrame, masks: list[int]) -> DataFrame:
-    """File each vector once per mask, under its signs on the axes that the mask picks."""
-    signs = F.aggregate(
-        "vector", F.lit(0).cast("bigint"), lambda word, x: F.shiftleft(word, 1) + (x > 0).cast("int")
+def _in_blocks(filed: DataFrame) -> DataFrame:
+    """Split each cell's two sides into parts; a block pairs a listed with an unlisted part."""
+    sides = {"listed_part": F.col("listed"), "unlisted_part": ~F.col("listed")}
+    parts = filed.groupBy("cell").agg(
+        *(F.ceil(F.count_if(side) / BLOCK_ACCOUNTS).alias(name) for name, side in sides.items())
+    )
+    # There are at most MAX_CELLS cells.
+    blocks = filed.join(F.broadcast(parts.where(F.least(*sides) > 0)), "cell")
+    for name, side in sides.items():
+        own, every = F.pmod(F.xxhash64("vector"), name) + 1, F.sequence(F.lit(1), name)
+        blocks = blocks.withColumn(name, F.explode(F.when(side, F.array(own)).otherwise(every)))
+    return blocks
+
+
+def _best_in_blocks(blocks: DataFrame, top: int) -> DataFrame:
+    """Per block and listed vector: the ``top`` unlisted accounts, from one matrix product."""
+
+    def best(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("user_id")
+        vectors, listed = np.stack(block.vector).astype(float), block.listed.to_numpy()
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1)
+        cosines = vectors[listed] @ vectors[~listed].T / np.outer(lengths[listed], lengths[~listed])
+        order = np.argsort(-cosines, kind="stable")[:, :top]
+        return pd.DataFrame(
+            {
+                "probe": np.repeat(block.probe.to_numpy()[listed], order.shape[1]),
+                "lookalike_user_id": block.user_id.to_numpy()[~listed][order].ravel(),
+                "similarity": np.take_along_axis(cosines, order, 1).ravel().clip(-1, 1),
+            }
+        )
+
+    block = ["cell", "listed_part", "unlisted_part"]
+    # Blocks are few bytes but much work, so adaptive execution must not coalesce them.
+    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), *block)
+    return spread.groupBy(*block).applyInPandas(
+        best, "probe bigint, lookalike_user_id string, similarity double"
     )
-    rows = rows.withColumns({"signs": signs, "length": F.sqrt(_dot("vector", "vector"))})
-    filed = rows.withColumn("mask", F.explode(F.lit(masks)))
-    return filed.withColumn("signs", F.col("signs").bitwiseAND(F.col("mask")))
 
 
 def nearest_unlisted(
-    vectors: DataFrame, alerts: DataFrame, top: int = 5, tables: int = 32, seed: int = 0
+    vectors: DataFrame, alerts: DataFrame, top: int = 5, searched_cells: int = 16, seed: int = 0
 ) -> DataFrame:
     """For each listed account, the ``top`` unlisted ones whose vectors have the largest cosine.
 
-    The search is approximate. Accounts are compared if their signs agree on a random set of axes
-    in any of the ``tables`` (Charikar, 2002); more tables miss fewer neighbours. The sets grow
-    with the number of accounts, so that buckets stay small. Equal vectors are searched for once.
+    The search is approximate, by an inverted file. Some unlisted accounts, drawn at random, are
+    the centres of cells, and every unlisted account lies in the nearest. A listed account is
+    compared with all accounts in its ``searched_cells`` nearest; more cells miss fewer neighbours.
+    Equal vectors are searched for once, so a crowd that touches only the bestseller costs little.
     """
-    accounts = Staged(with_listed(vectors, alerts))
-    listed = accounts.rows.where("listed").select("user_id", F.xxhash64("vector").alias("probe"))
-    probes = accounts.rows.where("listed").select("vector").distinct()
+    accounts = Staged(with_listed(vectors, alerts).withColumn("probe", F.xxhash64("vector")))
+    listed, unlisted = accounts.rows.where("listed"), accounts.rows.where(~F.col("listed"))
+    lots = unlisted.select("vector").distinct().orderBy(F.xxhash64("vector", F.lit(seed)))
+    drawn = lots.take(min(math.isqrt(accounts.count) + 1, MAX_CELLS))
+    if not drawn:
+        return no_rows(vectors.sparkSession, LOOKALIKE_SCHEMA)
+    centres = np.array([row.vector for row in drawn], dtype=np.float32)
+
     # Ties go to the smallest user, so of equal vectors only the first few can be reported.
-    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("user_id"))
-    others = (
-        accounts.rows.where(~F.col("listed"))
-        .withColumn("nth", among_equals)
-        .where(F.col("nth") <= top)
-        .select(F.col("user_id").alias("lookalike_user_id"), "vector")
-    )
-    bits = max(1, round(math.log2(accounts.count / _ACCOUNTS_PER_BUCKET + 1)))
-    chooser = random.Random(seed)
-    masks = [sum(1 << axis for axis in chooser.sample(_AXES[:-1], bits)) for _ in range(tables)]
-    asking = _in_buckets(probes, masks).withColumnsRenamed({"vector": "wanted", "length": "scale"})
-    cosine = F.try_divide(_dot("vector", "wanted"), F.col("length") * F.col("scale"))
-    compared = Staged(asking).match(_in_buckets(others, masks), ["mask", "signs"])
-    compared = compared.select(
-        F.xxhash64("wanted").alias("probe"),
-        "lookalike_user_id",
-        F.least(F.coalesce(cosine, F.lit(0.0)), F.lit(1.0)).alias("similarity"),
-    )
+    among_equals = F.row_number().over(Window.partitionBy("probe").orderBy("user_id"))
+    candidates = unlisted.withColumn("nth", among_equals).where(F.col("nth") <= top).drop("nth")
+    candidates = candidates.withColumn("cell", _nearest_cells(centres, 1)[0])
+    searched = F.explode(_nearest_cells(centres, min(searched_cells, len(centres))))
+    probes = listed.drop("user_id").distinct().withColumn("cell", searched)
+    filed = Staged(candidates.unionByName(probes, allowMissingColumns=True))
+
     best_first = Window.partitionBy("probe").orderBy(F.desc("similarity"), "lookalike_user_id")
-    nearest = compared.withColumn("place", F.dense_rank().over(best_first))
-    nearest = nearest.where(F.col("place") <= top).distinct()
-    found = Staged(listed).join(nearest, "probe")
+    nearest = _best_in_blocks(_in_blocks(filed.rows), top)
+    nearest = nearest.withColumn("place", F.row_number().over(best_first))
+    found = accounts.join(nearest.where(F.col("place") <= top), "probe").where("listed")
     return found.select(
         F.col("user_id").alias("listed_user_id"), "place", "lookalike_user_id", "similarity"
     )

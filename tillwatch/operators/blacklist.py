@@ -80,11 +80,17 @@ def activity_after_listing(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     raw = raw.select("user_id", "event_time", "event_type", "item_id")
     events = distinct_timed_events(lookup_join(raw, listed_users(alerts), ["user_id"], "semi"))
-    attributed = as_of_join(events, changes, ["user_id"], "alert").where(F.col("alert").isNotNull())
+    counts = {
+        "events": F.count("*"),
+        "coupon_claims": F.count_if(is_type(COUPON)),
+        "payments": F.count_if(is_type(PAY)),
+    }
+    seconds = events.groupBy("user_id", "second").agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    attributed = as_of_join(seconds, changes, ["user_id"], "alert").dropna(subset="alert")
     return attributed.groupBy("user_id", "alert.risk_type", "alert.alert_dt").agg(
-        F.count("*").alias("events"),
-        F.count_if(is_type(COUPON)).alias("coupon_claims"),
-        F.count_if(is_type(PAY)).alias("payments"),
+        *(F.sum(name).alias(name) for name in counts),
         time_text(F.min("second")).alias("first_time"),
         time_text(F.max("second")).alias("last_time"),
     )

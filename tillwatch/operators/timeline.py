@@ -141,8 +141,8 @@ def merge_spans(
 def as_of_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Give each row the ``value`` of its key's latest change at or before its second, or null.
 
-    ``changes`` holds one row per key and second. Rows and changes are sorted together hour by
-    hour, and each hour starts from the value in force when it begins, so no pairs are formed.
+    Both tables hold at most one row per key and second. They are sorted together hour by hour,
+    and each hour starts from the value in force when it begins, so no pairs are formed.
     """
     changes = changes.select(*keys, "second", value)
 

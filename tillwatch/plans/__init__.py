@@ -3,3 +3,22 @@
 A query that stores tables does so in a new folder under ``spark.checkpoint.dir``. Beside each
 module, a ``*_sql`` module states the same results in plain DuckDB SQL for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return all queries by name: the public functions of this package's query modules."""
+    modules = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: query
+        for module in modules
+        if not module.endswith("_sql")
+        for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        if query.__module__ == module and not name.startswith("_")
+    }

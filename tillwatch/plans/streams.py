@@ -11,8 +11,9 @@ from tillwatch.streaming.base import StreamJob
 from tillwatch.streaming.intake import EventParser, RawLander, StreamCleaner
 from tillwatch.streaming.monitors import EventCounters, RateMonitor, VisitorMonitor
 from tillwatch.streaming.orders import UnpaidOrders
+from tillwatch.streaming.profiles import LiveProfiles
+from tillwatch.streaming.scores import LiveScores
 from tillwatch.streaming.sessions import SessionTracker
-from tillwatch.streaming.user_days import LiveProfiles, LiveScores
 
 
 def _replay(job: StreamJob, data_dir: str, restart: bool = False) -> DataFrame:

@@ -4,33 +4,28 @@ import uuid
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.days import day_range, days_in
 from tillwatch.functions.columns import or_zero
 from tillwatch.jobs import layers
-from tillwatch.jobs.compaction import compact_days
 from tillwatch.jobs.nightly import REPORT_SCHEMA, NightlyBatch
 from tillwatch.operators.rules import with_rules_hit
 from tillwatch.schema import USER_DAY
 from tillwatch.sources.inputs import literal_rows, read_input
-from tillwatch.sources.raw_table import RawTable, as_json_lines
+from tillwatch.sources.raw_table import RawTable
 from tillwatch.sources.scratch import ScratchFolder
 from tillwatch.sources.serving import ParquetServingTable
 from tillwatch.sources.warehouse import Warehouse
 
-# Collectors roll their files over after about this many lines.
-_COLLECTOR_FILE_LINES = 5_000
-
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(ScratchFolder(spark, "warehouse"))
 
 
-def _unpacked(lines: DataFrame, warehouse: Warehouse, lines_per_file: int = 0) -> RawTable:
+def _unpacked(lines: DataFrame, warehouse: Warehouse) -> RawTable:
     """Unpack archived lines into day folders and declare a raw table of its own over them."""
     raw = RawTable(warehouse.folder / "landing", f"raw_events_{uuid.uuid4().hex}")
-    raw.land(lines, lines_per_file)
+    raw.land(lines)
     raw.declare()
     return raw
 
@@ -58,17 +53,6 @@ def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.events(days)
 
 
-def raw_day_scan(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """Define the raw table anew over its existing files and read one day, by default the last."""
-    lines = as_json_lines(read_input(spark, data_dir, "behavior_log"))
-    raw = _unpacked(lines, _new_warehouse(spark))
-    days = [day] if day else raw.landed_days()[-1:]
-    raw.drop()
-    raw.declare()
-    raw.register(days)
-    return raw.events(days)
-
-
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean event table: no rows without a user, and each action once per day."""
     warehouse, _ = _cleaned_warehouse(spark, data_dir)
@@ -117,27 +101,3 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.select(
         "dt", "user_id", "total_actions", or_zero("count").alias("exported_alerts")
     )
-
-
-def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact each day's small files and measure the files that the raw table then serves."""
-    lines = read_input(spark, data_dir, "log_lines")
-    warehouse = _new_warehouse(spark)
-    raw = _unpacked(lines, warehouse, _COLLECTOR_FILE_LINES)
-    days = raw.landed_days()
-    compact_days(raw, warehouse.folder / "compacted", days)
-
-    def count_distinct(rows: DataFrame, column: str, name: str) -> DataFrame:
-        return rows.groupBy("dt").agg(F.count_distinct(column).alias(name))
-
-    contents = raw.lines(days).groupBy("dt")
-    contents = contents.agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("line_text").alias("distinct_lines"),
-        F.sum(F.octet_length("line_text")).alias("text_bytes"),
-    )
-    return (
-        count_distinct(lines, "file_name", "source_files")
-        .join(contents, "dt")
-        .join(count_distinct(raw.lines(days), "_metadata.file_path", "compacted_files"), "dt")
-    )

@@ -8,8 +8,6 @@ _NIGHTLY = f"{LINES}, clean AS ({cleaned('line_events')}), bursts AS ({bursting(
 
 LANDED_EVENTS = f"WITH {LINES} SELECT {', '.join(EVENT_FIELDS)}, dt FROM line_events"
 
-LAST_RAW_DAY = "SELECT * FROM behavior_log WHERE dt = (SELECT max(dt) FROM behavior_log)"
-
 CLEAN_LOG = cleaned("behavior_log")
 
 DAILY_PROFILES = f"WITH {CLEAN} {profiled('clean')}"
@@ -47,10 +45,3 @@ WITH {_NIGHTLY}
 SELECT dt, user_id, total_actions, (bursts.dt IS NOT NULL)::BIGINT AS exported_alerts
 FROM ({profiled("clean")}) LEFT JOIN bursts USING (dt, user_id)
 """
-
-# Without compacted_files, which depends on the size of the day.
-LANDED_FILE_TOTALS = """
-SELECT dt, count(DISTINCT file_name) AS source_files, count(*) AS line_count,
-    count(DISTINCT line_text) AS distinct_lines, sum(strlen(line_text))::BIGINT AS text_bytes
-FROM log_lines GROUP BY dt
-"""

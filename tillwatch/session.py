@@ -5,15 +5,33 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams, which run in copies of the session, reuse code that is already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session. Results do not depend on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Return a session. Any other will do too: no result depends on time zone or ANSI mode."""
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session on this machine, set up for inputs of megabytes instead of terabytes."""
+    sizing = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
+    return build_session(name, f"local[{cores}]", {**sizing, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

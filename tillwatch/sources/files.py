@@ -21,6 +21,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def full_uri(self) -> str:
+        """The absolute address, with its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is stored here."""
         system, path = self._resolve()

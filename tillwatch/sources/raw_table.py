@@ -1,6 +1,5 @@
 """The raw event table: JSON-lines files in day folders, declared in the session's catalog."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,25 +7,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.days import checked_day, checked_days
 from tillwatch.functions.payloads import parsed_event, parsed_event_sql
-from tillwatch.schema import EVENT_FIELDS, LINE_SCHEMA
+from tillwatch.schema import LINE_SCHEMA
+from tillwatch.sources.catalog import checked_name, declare_table, location_literal
 from tillwatch.sources.files import Location
 
-_TABLE_NAME = re.compile(r"(?:[A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
-
 
 class MissingDayError(FileNotFoundError):
     """A day's input folder has not landed."""
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def as_json_lines(events: DataFrame) -> DataFrame:
-    """Write events the way collectors do: one JSON object per ``line_text``, with its ``dt``."""
-    return events.select(F.to_json(F.struct(*EVENT_FIELDS)).alias("line_text"), "dt")
-
-
 class RawTable:
     """An external table over ``<folder>/dt=<day>``. Dropping it never touches the files.
 
@@ -37,10 +26,8 @@ class RawTable:
     """
 
     def __init__(self, folder: Location, name: str = "raw_events"):
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"expected 'table' or 'database.table', got {name!r}")
         self.folder = folder
-        self.name = name
+        self.name = checked_name(name)
         self._lines_name = f"{name}_lines"
         self._spark = folder.spark
 
@@ -52,24 +39,13 @@ class RawTable:
         """List the days that have a folder, registered or not."""
         return self.folder.names("dt=")
 
-    def land(self, lines: DataFrame, lines_per_file: int = 0) -> None:
-        """Unpack archived ``line_text`` rows into their day folders; 0 leaves file sizes open."""
-        writer = lines.select("line_text", "dt").write.option("maxRecordsPerFile", lines_per_file)
-        writer.mode("append").partitionBy("dt").text(self.folder.uri)
+    def land(self, lines: DataFrame) -> None:
+        """Restore archived ``line_text`` rows, unchanged, to the folders of their ``dt``."""
+        lines.select("line_text", "dt").write.mode("append").partitionBy("dt").text(self.folder.uri)
 
     def declare(self) -> None:
         """Create the database, table and view, unless they exist over the same folder."""
-        database, _, _ = self.name.rpartition(".")
-        if database:
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._lines_name} ({LINE_SCHEMA}) USING text "
-            f"PARTITIONED BY (dt) LOCATION {_quoted(self.folder.uri)} "
-            f"TBLPROPERTIES (landing_folder = {_quoted(self.folder.uri)})"
-        )
-        declared = self._spark.sql(f"SHOW TBLPROPERTIES {self._lines_name} (landing_folder)")
-        if declared.first().value != self.folder.uri:
-            raise ValueError(f"{self.name} is declared over another folder; drop it first")
+        declare_table(self._lines_name, self.folder, LINE_SCHEMA, "text", by="dt")
         self._spark.sql(
             f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT event.*, dt "
             f"FROM (SELECT {parsed_event_sql('line_text')} AS event, dt FROM {self._lines_name}) "
@@ -81,6 +57,13 @@ class RawTable:
         self._spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self._spark.sql(f"DROP TABLE IF EXISTS {self._lines_name}")
 
+    def redefine(self, days: Sequence[str]) -> None:
+        """Replace any old definition of the table with a new one that shows only ``days``."""
+        self.require(days)
+        self.drop()
+        self.declare()
+        self.register(days)
+
     def require(self, days: Sequence[str]) -> None:
         """Raise MissingDayError unless every one of the days has landed."""
         for day in checked_days(days):
@@ -92,7 +75,7 @@ class RawTable:
         """Make landed days visible in the table. Days that are registered stay as they are."""
         self.require(days)
         partitions = " ".join(
-            f"PARTITION (dt = '{day}') LOCATION {_quoted(self.day_folder(day).uri)}"
+            f"PARTITION (dt = '{day}') LOCATION {location_literal(self.day_folder(day))}"
             for day in checked_days(days)
         )
         if partitions:
@@ -102,7 +85,7 @@ class RawTable:
         """Serve a registered day from another folder, in one catalog update."""
         self._spark.sql(
             f"ALTER TABLE {self._lines_name} PARTITION (dt = '{checked_day(day)}') "
-            f"SET LOCATION {_quoted(folder.uri)}"
+            f"SET LOCATION {location_literal(folder)}"
         )
 
     def lines(self, days: Sequence[str]) -> DataFrame:

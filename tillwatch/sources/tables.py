@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.sources.catalog import declare_table
 from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import no_rows
 
@@ -32,6 +33,12 @@ class DayTable:
         """List the days that have a folder."""
         return self.folder.names(f"{self.day_column}=")
 
+    def declare(self, name: str) -> None:
+        """Make the table and the days written so far available to SQL under ``name``."""
+        self.folder.make_folder()
+        declare_table(name, self.folder, self.schema, "parquet", by=self.day_column)
+        self.folder.spark.catalog.recoverPartitions(name)
+
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """Read the given days, or all. Other days' files are not even listed."""
         spark = self.folder.spark

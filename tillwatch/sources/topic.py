@@ -11,6 +11,8 @@ from tillwatch.schema import MESSAGE_SCHEMA
 from tillwatch.session import overridden, shuffle_partitions
 from tillwatch.sources.scratch import ScratchFolder
 
+MAX_BATCH_MESSAGES = 200_000_000
+
 _MESSAGES_PER_STATE_PARTITION = 20_000
 
 
@@ -39,8 +41,9 @@ def kafka_messages(
 class TopicReplay:
     """Feeds archived messages to a streaming job in the order of ``msg_time``.
 
-    It serves to backfill a job or to try one out on past traffic. The archive is cut into
-    ``batches`` periods of about equal size, without a shuffle, and each becomes one micro-batch.
+    It serves to backfill a job or to try one out on past traffic. The archive is cut, without a
+    shuffle, into periods of about equal size: ``batches`` of them, or more if they would exceed
+    MAX_BATCH_MESSAGES. Each is delivered by renaming its folder and becomes one micro-batch.
     Use it in a ``with`` block, which removes its copy of the archive at the end.
     """
 
@@ -48,10 +51,13 @@ class TopicReplay:
         self._spark = messages.sparkSession
         self._folder = ScratchFolder(self._spark, "replay")
         self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
+        count = messages.count()
+        batches = max(batches, math.ceil(count / MAX_BATCH_MESSAGES))
         moment = F.unix_micros("msg_time")
         shares = [n / batches for n in range(batches)]
-        count, starts = messages.agg(F.count("*"), F.percentile_approx(moment, shares, 100)).first()
-        period = sum(((moment > start).cast("int") for start in (starts or [])[1:]), F.lit(0))
+        starts = messages.agg(F.percentile_approx(moment, shares, 30 * batches)).first()[0] or [0]
+        later_starts = F.lit(starts[1:]).cast("array<bigint>")
+        period = F.size(F.filter(later_starts, lambda start: moment > start))
         messages.withColumn("period", period).write.partitionBy("period").parquet(self._waiting.uri)
         self._inbox.make_folder()
         self._periods = sorted(map(int, self._waiting.names("period=")))

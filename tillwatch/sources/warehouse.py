@@ -1,5 +1,7 @@
 """The day-partitioned tables that the nightly batch writes."""
 
+import posixpath
+
 from tillwatch.schema import ALERT_SCHEMA, EVENT_SCHEMA, LINE_SCHEMA, PROFILE_SCHEMA
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import DayTable
@@ -14,3 +16,8 @@ class Warehouse:
         self.clean = DayTable(folder / "clean_events", EVENT_SCHEMA)
         self.profiles = DayTable(folder / "daily_profiles", PROFILE_SCHEMA)
         self.alerts = DayTable(folder / "alerts", ALERT_SCHEMA)
+
+    def declare(self, database: str) -> None:
+        """Make every layer available to SQL in ``database``, under the name of its folder."""
+        for table in (self.quarantine, self.clean, self.profiles, self.alerts):
+            table.declare(f"{database}.{posixpath.basename(table.folder.uri)}")

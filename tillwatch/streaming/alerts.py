@@ -11,12 +11,12 @@ from tillwatch.functions.columns import filled, is_type
 from tillwatch.functions.times import day_text, time_text, utc_day, utc_text
 from tillwatch.operators.blacklist import listing_periods
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
-from tillwatch.operators.cleaning import events_in, with_user
+from tillwatch.operators.cleaning import events_in
 from tillwatch.operators.networks import SWITCH_SECONDS, network_sightings, network_switches
 from tillwatch.operators.skew import Staged, lookup_join
 from tillwatch.schema import BURST_RISK, COUPON, LOGIN, ORDER, PAY, USER_DAY
 from tillwatch.sources.tables import StreamTable
-from tillwatch.streaming.base import StreamJob, timely_events
+from tillwatch.streaming.base import StreamJob, thinned, timely_events
 from tillwatch.streaming.evidence import Evidence
 
 
@@ -36,11 +36,9 @@ class BurstAlerts(StreamJob):
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        events = self._watermarked(with_user(timely_events(messages)))
         span = F.window("happened", f"{self.rule.max_seconds + 1} seconds", "1 second")
         bursts = (
-            events.select("user_id", "happened", "item_id")
-            .dropDuplicates()
+            self._distinct_actions(messages)
             .groupBy("user_id", span)
             .agg(F.count("*").alias("actions"), F.max(F.unix_seconds("happened")).alias("second"))
             .where(F.col("actions") >= self.rule.min_actions)
@@ -76,9 +74,10 @@ class CouponSurges(StreamJob):
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         is_claim = is_type(COUPON) & filled("user_id") & filled("ip_address")
+        claims = timely_events(messages).where(is_claim).select("happened", "ip_address", "user_id")
         # One state row per claimant and a plain count, so no address ever holds a set of users.
         surges = (
-            self._watermarked(timely_events(messages).where(is_claim))
+            self._watermarked(thinned(claims))
             .select(F.window("happened", self.period, self.slide), "ip_address", "user_id")
             .dropDuplicates()
             .groupBy("window", "ip_address")

@@ -1,9 +1,11 @@
 """What all streaming jobs share: a home folder, a checkpoint, and the notion of a timely event."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.functions.columns import evaluated_once
 from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import CLOCK_TOLERANCE, MINUTE, epoch_second, is_timely
-from tillwatch.schema import EVENT_FIELDS
+from tillwatch.operators.cleaning import with_user
+from tillwatch.schema import ACTION_KEY, EVENT_FIELDS
 from tillwatch.sources.files import Location
 
 
@@ -38,6 +41,23 @@ def timely_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     return events.select(*fields, "second", F.timestamp_seconds("second").alias("happened"))
 
 
+def thinned(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Within each task, drop most rows that repeat a ``key``, by default all their columns.
+
+    Unlike an aggregation, a stream's de-duplication shuffles every row. Without this step before
+    it, a message that is resent in a loop would flood one task.
+    """
+    key = list(key or rows.columns)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 @dataclass
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``folder``, so it resumes where it stopped.
@@ -65,6 +85,12 @@ class StreamJob(ABC):
         disorder = 2 * CLOCK_TOLERANCE + self.max_lag + 1
         return events.withWatermark("happened", f"{disorder} seconds")
 
+    def _distinct_actions(self, messages: DataFrame) -> DataFrame:
+        """Each timely action of a user once, as ``user_id``, ``happened`` and ``item_id``."""
+        actions = with_user(timely_events(messages, ACTION_KEY))
+        actions = actions.select("user_id", "happened", "item_id")
+        return self._watermarked(thinned(actions)).dropDuplicates()
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", (self.folder / "checkpoint").uri)
         return writer.trigger(processingTime=self.trigger)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import utc_day
 from tillwatch.schema import ACTION_DETAILS, ACTION_KEY, EVENT_COLUMNS, LIVE_FIELDS, MESSAGE_SCHEMA
-from tillwatch.streaming.base import StreamJob, read_messages
+from tillwatch.streaming.base import StreamJob, read_messages, thinned
 
 
 class RawLander(StreamJob):
@@ -80,7 +80,7 @@ class StreamCleaner(StreamJob):
             utc_day("msg_time").alias("dt"),
         )
         key = ["user_id", "happened", "item_id", "msg_partition", "msg_offset"]
-        passed = self._watermarked(rows).dropDuplicates(key).drop("happened")
+        passed = self._watermarked(thinned(rows, key)).dropDuplicates(key).drop("happened")
         return self._start_appends(passed, "verdict", "dt")
 
     def read(self) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import time_text, utc_day, utc_text
 from tillwatch.operators.activity import SESSION_GAP
-from tillwatch.operators.cleaning import with_user
 from tillwatch.session import overridden
-from tillwatch.streaming.base import StreamJob, timely_events
+from tillwatch.streaming.base import StreamJob
 
 # Each task unites a user's actions before the shuffle, so a crawler arrives as a few rows.
 _MERGE_BEFORE_SHUFFLE = {
@@ -29,13 +28,7 @@ class SessionTracker(StreamJob):
     def start(self, messages: DataFrame) -> StreamingQuery:
         # The extra millisecond keeps a gap of exactly max_gap inside the window.
         visit = F.session_window("happened", f"{self.max_gap} seconds 1 millisecond")
-        visits = (
-            self._watermarked(with_user(timely_events(messages)))
-            .select("user_id", "happened", "item_id")
-            .dropDuplicates()
-            .groupBy("user_id", visit)
-            .count()
-        )
+        visits = self._distinct_actions(messages).groupBy("user_id", visit).count()
         with overridden(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
             return self._start_appends(self._described(visits), "dt")
 
