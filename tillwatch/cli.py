@@ -13,7 +13,7 @@ from tillwatch import plans
 from tillwatch.days import checked_day, day_range
 from tillwatch.jobs.compaction import compact_days
 from tillwatch.jobs.layers import republish_days
-from tillwatch.jobs.nightly import NightlyBatch
+from tillwatch.jobs.nightly import NightlyBatch, is_scored
 from tillwatch.models.fraud import FraudModel, train_daily_model
 from tillwatch.operators import dashboard
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
@@ -104,8 +104,12 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace rescored days whole in the serving table."""
-    alerts = _warehouse(spark, args).alerts.read(_days(args))
-    _print({"alerts": republish_days(alerts, _serving_table(spark, args), _days(args))})
+    warehouse, days = _warehouse(spark, args), _days(args)
+    unscored = [day for day in days if not is_scored(warehouse, day)]
+    if unscored:
+        raise SystemExit(f"refusing to empty days that have not been scored: {', '.join(unscored)}")
+    alerts = warehouse.alerts.read(days)
+    _print({"alerts": republish_days(alerts, _serving_table(spark, args), days)})
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

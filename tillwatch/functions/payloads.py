@@ -11,20 +11,22 @@ from tillwatch.schema import EVENT_FIELDS
 def parsed_event_sql(column: str, fields: Sequence[str] = EVENT_FIELDS) -> str:
     """The Spark SQL text of :func:`parsed_event`, for use in views."""
     members = ", ".join(f"{name}: string" for name in fields)
+    values = ", ".join(f"parsed.objects[0].{name} AS {name}" for name in fields)
     # from_json stops after the first value and would accept '{...} junk' or two glued objects.
-    # Inside an envelope, anything that follows the object keeps the seal from being read. The
-    # seal is the payload's hash, so a payload cannot close the envelope itself.
-    text, seal = f"try_validate_utf8(string(`{column}`))", f"xxhash64(`{column}`)"
+    # So the payload goes into an array, where it is one value only if a seal comes second. The
+    # seal is the payload's hash, which the payload cannot hold itself.
+    text, seal = f"try_validate_utf8(string(`{column}`))", f"string(xxhash64(`{column}`))"
     return f"""explode(transform(
         array(from_json(
-            concat('{{"objects":[', {text}, '],"seal":', string({seal}), '}}'),
-            'objects array<struct<{members}>>, seal bigint, broken string',
+            concat('{{"objects":[', {text}, ',{{"seal":"', {seal}, '"}}]}}'),
+            'objects array<struct<{members}, seal: string>>, broken string',
             map('columnNameOfCorruptRecord', 'broken',
                 'allowSingleQuotes', 'false',
                 'allowNonNumericNumbers', 'false'))),
-        envelope -> CASE
-            WHEN envelope.seal = {seal} AND envelope.broken IS NULL AND size(envelope.objects) = 1
-            THEN envelope.objects[0]
+        parsed -> CASE
+            WHEN parsed.broken IS NULL AND get(parsed.objects, 1).seal = {seal}
+                AND parsed.objects[0] IS NOT NULL
+            THEN struct({values})
         END))"""
 
 

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from tillwatch.days import checked_day, checked_days
 from tillwatch.jobs import layers
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
+from tillwatch.sources.files import Location
 from tillwatch.sources.raw_table import MissingDayError, RawTable
 from tillwatch.sources.serving import ServingTable
 from tillwatch.sources.warehouse import Warehouse
@@ -39,6 +40,15 @@ class DayReport:
     exported_rows: int | None = None
 
 
+def _progress_note(warehouse: Warehouse, day: str) -> Location:
+    return warehouse.folder / "progress" / f"{day}.json"
+
+
+def is_scored(warehouse: Warehouse, day: str) -> bool:
+    """Tell whether the nightly batch has scored a day, with or without alerts."""
+    return "score" in (_progress_note(warehouse, day).read_note() or {})
+
+
 class NightlyBatch:
     """Takes days from the raw table through the warehouse to the serving table.
 
@@ -70,7 +80,7 @@ class NightlyBatch:
         with self._shared_target:
             self.raw.declare()
             self.raw.register([day])
-        note = self.warehouse.folder / "progress" / f"{day}.json"
+        note = _progress_note(self.warehouse, day)
         finished = (note.read_note() or {}) if resume else {}
         for step in steps:
             if step not in finished:

@@ -46,7 +46,8 @@ def behaviour_features(events: Column) -> Column:
     ).alias("features")
 
 
-def _features_per(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+def features_per(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :func:`behaviour_features` of raw events per key."""
     return with_user(raw).distinct().groupBy(*keys).agg(behaviour_features(F.count("*")))
 
 
@@ -55,7 +56,7 @@ def account_features(raw: DataFrame) -> DataFrame:
     links = Staged(device_links(raw))
     crowds = links.join(links.rows.groupBy("device_id").count(), "device_id")
     largest = crowds.groupBy("user_id").agg(F.max("count").alias("crowd"))
-    accounts = _features_per(raw, ["user_id"]).join(largest, "user_id", "left")
+    accounts = features_per(raw, ["user_id"]).join(largest, "user_id", "left")
     features = F.array_append("features", or_zero("crowd").cast("double"))
     return accounts.select("user_id", features.alias("features"))
 
@@ -134,6 +135,6 @@ def score_accounts(raw: DataFrame, reviews: DataFrame, folder: Location) -> Data
 def train_daily_model(raw: DataFrame, reviews: DataFrame, folder: Location) -> None:
     """Fit and save a model that scores one user-day, on the days of the training fold's users."""
     labels = labels_in_folds(reviews).where(F.col("fold") == TRAIN)
-    days = Staged(_features_per(raw, USER_DAY).join(labels, "user_id"))
+    days = Staged(features_per(raw, USER_DAY).join(labels, "user_id"))
     FraudModel.fit(days.rows).save(folder)
     days.discard()

@@ -12,8 +12,8 @@ from tillwatch.operators.skew import Staged
 from tillwatch.schema import COUPON, ORDER
 
 
-def _scaled_points(clean: DataFrame) -> tuple[DataFrame, int]:
-    """Each user's ``point``, scaled to mean 0 and variance 1, and the number of users."""
+def _scaled_points(clean: DataFrame) -> DataFrame:
+    """Each user's ``point``, scaled to mean 0 and variance 1."""
     axes = {
         "volume": F.log1p(F.count("*")),
         "addresses": F.log1p(F.count_distinct("ip_address")),
@@ -31,7 +31,7 @@ def _scaled_points(clean: DataFrame) -> tuple[DataFrame, int]:
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in moments.items()
     )
-    return users.rows.select("user_id", "actions", F.array(*scaled).alias("point")), users.count
+    return users.rows.select("user_id", "actions", F.array(*scaled).alias("point"))
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
@@ -70,11 +70,14 @@ def behaviour_segments(clean: DataFrame, segments: int = 6, seed: int = 0) -> Da
     Segments are numbered from the least to the most active. None is empty unless there are fewer
     distinct points than segments.
     """
-    points, users = _scaled_points(clean)
-    if not users:
+    points = _scaled_points(clean)
+    centres = [row.point for row in points.select("point").distinct().take(segments + 1)]
+    if not centres:
         return points.select("user_id", "actions", F.lit(0).alias("segment"))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02)
-    model = k_means.fit(points.select(array_to_vector("point").alias("features")))
-    centres = _occupy(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+    if len(centres) > segments:
+        # KMeans fails if its seeding finds too few centres. Each seeding step finds at least one.
+        k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=50, tol=0.02)
+        model = k_means.fit(points.select(array_to_vector("point").alias("features")))
+        centres = _occupy(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     segment = _nearest(sorted(centres))["segment"].alias("segment")
     return points.select("user_id", "actions", segment)

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.days import day_at, day_range
@@ -28,11 +28,11 @@ class Evidence:
     def __init__(self, folder: Location, columns: str):
         self._table = StreamTable(folder, f"{columns}, second bigint, dt string")
 
-    def add(self, facts: DataFrame, batch_id: int) -> Span | None:
-        """Store a batch's facts and return the time they cover; None if there are none."""
+    def add(self, facts: DataFrame, batch_id: int, keep: Column | str = "true") -> Span | None:
+        """Store a batch's facts that meet ``keep``; return the time that all cover, if any."""
         written = Observation()
         facts = facts.observe(written, F.min("second").alias("first"), F.max("second").alias("last"))
-        self._table.write(facts.withColumn("dt", day_text("second")), batch_id)
+        self._table.write(facts.where(keep).withColumn("dt", day_text("second")), batch_id)
         span = Span(**written.get)
         return None if span.first is None else span
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.columns import filled, is_type
 from tillwatch.functions.times import CLOCK_TOLERANCE, day_text, time_text
-from tillwatch.operators.orders import PAYMENT_SECONDS, item_events, orders_in_context
+from tillwatch.operators.orders import PAYMENT_SECONDS, orders_in_context
 from tillwatch.schema import ORDER, PAY
 from tillwatch.sources.tables import StreamTable
 from tillwatch.streaming.base import StreamJob, timely_events
@@ -39,7 +40,7 @@ class UnpaidOrders(StreamJob):
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        return self._start_upserts(item_events(timely_events(messages), ORDER, PAY), self._settle)
+        return self._start_upserts(timely_events(messages), self._settle)
 
     def read(self) -> DataFrame:
         return self._unpaid(self._table.read())
@@ -64,7 +65,8 @@ class UnpaidOrders(StreamJob):
         return orders_in_context(events, self.pay_within).where(F.col("second") <= last)
 
     def _settle(self, events: DataFrame, batch_id: int) -> None:
-        span = self._events.add(events, batch_id)
+        matters = is_type(ORDER, PAY) & F.col("user_id").isNotNull() & filled("item_id")
+        span = self._events.add(events, batch_id, keep=matters)
         clock = self._clock(batch_id)
         if span:
             settled = self._settled_until(span.first if clock is None else clock)
