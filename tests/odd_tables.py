@@ -3,7 +3,6 @@
 Everything here, the corrupted text and payloads included, is made up for the tests.
 """
 
-import json
 import random
 from collections.abc import Iterator
 
@@ -168,8 +167,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     events = list(_dirtied(rng, [*_wanderings(rng), *_scripts(rng), *_crowds(rng)]))
     rng.shuffle(events)
     alerts = list(_alerts(rng))
-    counters = {"login": "9" * 18, "pay": "12\n", "get_coupon": "007", "add_cart": "9" * 19, "": "-1"}
-    counters = {f"realtime:count:{kind}": value for kind, value in counters.items()} | {"other": "5"}
+    values = {"login": "9" * 18, "pay": "12\n", "get_coupon": "007", "add_cart": "9" * 19, "": "-1"}
+    counters = {f"realtime:count:{kind}": value for kind, value in values.items()} | {"other": "5"}
     return {
         "behavior_log": events,
         "log_lines": list(_lines(rng, events)),

@@ -40,7 +40,7 @@ def raw(folder):
 
 @pytest.fixture
 def batch(raw, folder):
-    return NightlyBatch(raw, Warehouse(folder / "warehouse"), ParquetServingTable(folder / "served"))
+    return NightlyBatch(raw, Warehouse(folder / "tables"), ParquetServingTable(folder / "served"))
 
 
 def test_redefining_the_raw_table_loses_and_doubles_nothing(raw):

@@ -51,6 +51,7 @@ STATEMENTS = {
     audits.export_reconciliation: audits_sql.EXPORT_DIFFERENCES,
     audits.batch_stream_reconciliation: audits_sql.PATH_DIFFERENCES,
     traffic.daily_traffic_by_type: traffic_sql.DAILY_TRAFFIC,
+    traffic.counter_recount: traffic_sql.EVENTS_PER_COUNTER,
     traffic.event_rate_hourly: traffic_sql.HOURLY_RATES,
     traffic.traffic_spikes: traffic_sql.TRAFFIC_SPIKES,
     traffic.combined_counter_view: traffic_sql.COMBINED_HISTORY,
@@ -58,12 +59,14 @@ STATEMENTS = {
     rules.burst_hits: rules_sql.BURST_HITS,
     rules.burst_episodes: rules_sql.BURST_EPISODES,
     rules.burst_threshold_sweep: rules_sql.BURST_THRESHOLD_SWEEP,
+    rules.rule_backtest: rules_sql.RULE_BACKTEST,
     rules.top_targeted_items: rules_sql.TOP_TARGETED_ITEMS,
     rules.ip_switch_users: rules_sql.IP_SWITCH_USERS,
     rules.login_sprays: rules_sql.LOGIN_SPRAYS,
     rules.impossible_travel: rules_sql.IMPOSSIBLE_TRAVEL,
     rules.remote_logins: rules_sql.REMOTE_LOGINS,
     rules.coupon_abuse_users: rules_sql.COUPON_ABUSE_USERS,
+    rules.coupon_leakage: rules_sql.COUPON_LEAKAGE,
     rules.orders_without_views: rules_sql.ORDERS_WITHOUT_VIEWS,
     rules.steady_rhythm_runs: rules_sql.STEADY_RUNS,
     rules.shared_devices: rules_sql.SHARED_DEVICES,

@@ -71,7 +71,8 @@ def test_a_rejected_row_fails_the_job_and_leaves_the_day_as_it_was(spark, url, r
     with pytest.raises(Exception, match="truncation"):
         republish_days(too_long, relational, [DAY_1])
     assert bag(relational.read()) == bag(SERVED + OTHER_DAY)
-    assert spark.read.jdbc(url, "(SELECT 1 n FROM sys.systables WHERE tabletype = 'T') t").count() == 1
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert bag(tables) == bag([["SERVED"]])
 
 
 def test_rows_that_a_retried_task_sent_twice_are_served_once(spark, relational):

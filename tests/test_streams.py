@@ -14,6 +14,7 @@ from tests.support import DAY_1, as_json, at, bag, clicks, event, moment
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.schema import BURST_RISK, LOGIN, MESSAGE_SCHEMA, ORDER, PAY
 from tillwatch.sources import topic
+from tillwatch.sources.raw_table import RawTable
 from tillwatch.streaming.alerts import BurstAlerts, NetworkSwitchAlerts
 from tillwatch.streaming.base import StreamJob, thinned
 from tillwatch.streaming.intake import RawLander, StreamCleaner
@@ -74,6 +75,15 @@ def test_a_repeated_batch_lands_once_with_its_bytes_unchanged(folder, deliver):
     assert bag(job.read().select(F.hex("msg_value"))) == bag([["FF0A"], [""], [""]])
 
 
+def test_landed_payloads_feed_the_raw_table(folder, deliver):
+    job, raw = RawLander(folder), RawTable(folder / "landing", "from_topic")
+    deliver(job, 0, b'{\r\n"user_id":"a"}\n', b'{"user_id":"a\nb"}', b'{"user_id":"\xff"}\n')
+    raw.land(job.lines())
+    raw.redefine([DAY_1])
+    assert bag(raw.events([DAY_1]).select("user_id")) == bag(["a"])
+    assert raw.rejected_lines([DAY_1]).count() == 2
+
+
 def test_the_cleaner_remembers_actions_and_quarantines_every_bad_message(folder, deliver):
     job, untimely = StreamCleaner(folder), event("a", 9 * DAY)
     deliver(job, 0, event("a", 600), event(None), untimely, untimely, b"{")
@@ -145,6 +155,6 @@ def test_a_large_archive_is_replayed_in_more_batches(odd, monkeypatch):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
     messages = topic.from_kafka_records(spark.createDataFrame([], schema))
     assert messages.schema == spark.createDataFrame([], MESSAGE_SCHEMA).schema

@@ -46,6 +46,14 @@ def test_a_failed_replacement_leaves_the_old_day(spark, folder, rows):
     assert bag(table.read()) == bag([("old", 1, DAY_1)])
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left(folder, rows):
+    left_over = folder / "_temporary/0/task_202503010000000000_0001_m_000000"
+    rows(("a", 1, DAY_1)).write.partitionBy("dt").parquet(left_over.uri)
+    table = DayTable(folder, SCHEMA)
+    table.append(rows(("a", 1, DAY_1)))
+    assert bag(table.read()) == bag([("a", 1, DAY_1)])
+
+
 def test_a_snapshot_can_be_built_from_its_predecessor_and_survives_a_failure(spark, folder, rows):
     table = SnapshotTable(folder, SCHEMA)
     table.publish(rows(("a", 0, DAY_1)))

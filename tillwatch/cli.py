@@ -18,7 +18,7 @@ from tillwatch.models.fraud import FraudModel, train_daily_model
 from tillwatch.operators import dashboard
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
 from tillwatch.schema import MESSAGE_SCHEMA
-from tillwatch.session import build_session, local_session
+from tillwatch.session import STATE_ON_DISK, build_session, local_session, overridden
 from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.raw_table import RawTable
@@ -126,7 +126,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         with TopicReplay(spark.read.schema(MESSAGE_SCHEMA).parquet(args.archive)) as replay:
             replay.feed(job.start)
     else:
-        job.start(kafka_messages(spark, *args.kafka, args.starting_offsets)).awaitTermination()
+        with overridden(spark, STATE_ON_DISK):
+            job.start(kafka_messages(spark, *args.kafka, args.starting_offsets)).awaitTermination()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,7 +159,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    days, landing, serving, data, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    days, landing, serving, data, stream = option_groups
     days.add_argument("--day", required=True, type=checked_day, help="yyyy-MM-dd")
     days.add_argument("--through", type=checked_day, help="the last day, to run several")
     landing.add_argument("--landing", required=True, help="the folder that holds dt=<day> folders")

@@ -162,7 +162,8 @@ class RingTable:
             "device_id", F.col("ring_id").alias("device_ring")
         )
         placed = links.join(known_users, "user_id", "left")
-        placed = hot_key_join(placed, known_devices, "device_id", links.hot_keys("device_id"), "left")
+        hot_devices = links.hot_keys("device_id")
+        placed = hot_key_join(placed, known_devices, "device_id", hot_devices, "left")
         links = links.succeeded_by(placed.withColumn("user_ring", F.coalesce("ring_id", "user_id")))
 
         ends = F.explode(F.array("user_ring", "device_ring")).alias("user_id")

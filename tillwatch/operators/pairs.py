@@ -42,10 +42,10 @@ def _user(prefix: str = "") -> Column:
 def _distinct_pairs(matches: DataFrame) -> DataFrame:
     """Each pair once, the user with the shorter history first: checking it reads only theirs."""
     shorter, longer = F.least(_user(), _user("partner_")), F.greatest(_user(), _user("partner_"))
-    pairs = matches.select(
-        shorter["user_id"].alias("user_id"), longer["user_id"].alias("partner_user_id")
+    pairs = matches.select(shorter.alias("shorter"), longer.alias("longer")).select(
+        "shorter.*", "longer.*"
     )
-    return pairs.distinct()
+    return pairs.toDF("size", "user_id", "partner_size", "partner_user_id").distinct()
 
 
 def _named_pair() -> list[Column]:
@@ -139,14 +139,15 @@ def similar_buyers(raw: DataFrame, min_similarity: float = 0.6, min_items: int =
     def similarity(shared: Column) -> Column:
         return shared / (F.col("size") + F.col("partner_size") - shared)
 
+    # The smaller basket of a pair has to share more of its items, so its prefix is shorter.
+    overlap = 2 * min_similarity / (1 + min_similarity)
+    smaller = prefixes.rows.where(F.col("rest") + _SLACK >= overlap * F.col("size"))
     within_reach = similarity(F.least("rest", "partner_rest")) + _SLACK >= min_similarity
     matches = prefixes.match(
-        _as_partner(prefixes.rows, "item_id"),
-        ["item_id"],
-        within_reach & (_user() < _user("partner_")),
+        _as_partner(smaller, "item_id"), ["item_id"], within_reach & (_user("partner_") < _user())
     )
     pair = ["user_id", "partner_user_id", "size", "partner_size"]
-    probes = tiered.join(matches.select(*pair).distinct(), "user_id")
+    probes = tiered.join(_distinct_pairs(matches), "user_id")
     partner_items = _as_partner(tiered.rows.drop("tier"), "item_id")
     shared = probes.join(partner_items, ["partner_user_id", "item_id"]).groupBy(*pair).count()
     pairs = shared.select(

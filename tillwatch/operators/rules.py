@@ -56,6 +56,35 @@ def with_rules_hit(alerts: DataFrame) -> DataFrame:
     return alerts.select("dt", "user_id", "risk_type", rules_hit.alias("rules_hit"))
 
 
+def rule_backtest(alerts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule: the users it flags, how analysts judged them, and the abusers no other finds.
+
+    A rule with a low ``hit_precision`` and few ``sole_hits`` only makes work.
+    """
+    users = alerts.groupBy("user_id").agg(F.collect_set("risk_type").alias("rules"))
+    flags = users.join(labels, "user_id", "left").withColumn("risk_type", F.explode("rules"))
+    abusive = F.col("label") == 1
+    return flags.groupBy("risk_type").agg(
+        F.count("*").alias("flagged_users"),
+        F.count_if(abusive).alias("true_hits"),
+        F.count_if(~abusive).alias("false_hits"),
+        F.count_if(abusive & (F.size("rules") == 1)).alias("sole_hits"),
+        F.avg("label").alias("hit_precision"),
+    )
+
+
+def coupon_leakage(raw: DataFrame) -> DataFrame:
+    """Per coupon: its takers, counted once a day, and the share who were hunting that day."""
+    takes = with_user(raw.where(is_type(COUPON) & filled("item_id")))
+    takes = takes.select(*USER_DAY, "item_id").distinct()
+    marked = salted_join(takes, coupon_hunters(raw), USER_DAY, "left")
+    return marked.groupBy("item_id").agg(
+        F.count("*").alias("takers"),
+        F.count("coupons").alias("hunting_takers"),
+        (F.count("coupons") / F.count("*")).alias("leaked_share"),
+    )
+
+
 def top_targeted_items(raw: DataFrame, top: int = 10, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
     """Each day's items that the most bursting users claimed or ordered."""
     takes = with_user(raw.where(is_type(COUPON, ORDER) & filled("item_id")))

@@ -141,7 +141,7 @@ class Staged:
         """Join with a table of any size, spreading this table's hot keys over many tasks."""
         return hot_key_join(self.rows, other, key, self.hot_keys(key), how)
 
-    def match(self, other: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+    def match(self, other: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
         """Inner-join with a table that may have as many rows per key as this one.
 
         The work per key is then the square of its rows, which the byte counts behind adaptive

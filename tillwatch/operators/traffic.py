@@ -19,7 +19,7 @@ from tillwatch.functions.times import (
 from tillwatch.operators.cleaning import events_in, with_user
 from tillwatch.operators.skew import lookup_join
 from tillwatch.operators.timeline import timed
-from tillwatch.schema import ACTION_KEY, MONITORED_TYPES
+from tillwatch.schema import ACTION_KEY, COUNTER_PREFIX, LIVE_FIELDS, MONITORED_TYPES
 
 
 def daily_traffic(raw: DataFrame, monitored: Mapping[str, str] = MONITORED_TYPES) -> DataFrame:
@@ -78,6 +78,13 @@ def topic_events(messages: DataFrame) -> DataFrame:
     return events_in(messages.select("msg_value", utc_day("msg_time").alias("dt")), "msg_value")
 
 
+def count_by_type(messages: DataFrame) -> DataFrame:
+    """The ``total`` of events per counter key, for a stream or a table of messages."""
+    events = events_in(messages.select("msg_value"), "msg_value", LIVE_FIELDS)
+    key = F.concat(F.lit(COUNTER_PREFIX), "event_type").alias("metric_key")
+    return events.where(filled("event_type")).groupBy(key).agg(F.count("*").alias("total"))
+
+
 def combined_history(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily counts per type: cleaned ones for days that have landed, live ones for the rest."""
     actions = (

@@ -23,6 +23,12 @@ def burst_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.threshold_sweep(read_input(spark, data_dir, "behavior_log"), labels)
 
 
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each daily rule agrees with analysts, and what it finds that no other rule does."""
+    alerts = rules.all_rule_alerts(read_input(spark, data_dir, "behavior_log"))
+    return rules.rule_backtest(alerts, user_labels(read_input(spark, data_dir, "case_reviews")))
+
+
 def top_targeted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten products and coupons most sought by users who burst that day."""
     return rules.top_targeted_items(read_input(spark, data_dir, "behavior_log"))
@@ -55,6 +61,11 @@ def coupon_abuse_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.coupon_hunters(read_input(spark, data_dir, "behavior_log"))
 
 
+def coupon_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each coupon goes to users who collect many and pay for nothing."""
+    return rules.coupon_leakage(read_input(spark, data_dir, "behavior_log"))
+
+
 def orders_without_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely fake orders: the user had not looked at the product in the preceding day."""
     return orders.orders_without_views(read_input(spark, data_dir, "behavior_log"))

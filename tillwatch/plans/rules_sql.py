@@ -9,6 +9,7 @@ from tillwatch.plans.common_sql import (
     USER_EVENTS,
     time_text,
 )
+from tillwatch.schema import BURST_RISK
 
 BURST_HITS = f"""
 WITH {USER_EVENTS}
@@ -149,6 +150,34 @@ WHERE event_type = 'get_coupon' AND user_id IS NOT NULL AND item_id <> ''
 GROUP BY ALL HAVING coupons >= 10
 """
 
+COUPON_LEAKAGE = f"""
+SELECT item_id, count(*) AS takers, count(coupons) AS hunting_takers,
+    count(coupons) / count(*) AS leaked_share
+FROM (
+    SELECT DISTINCT dt, user_id, item_id FROM behavior_log
+    WHERE event_type = 'get_coupon' AND user_id IS NOT NULL AND item_id <> '')
+LEFT JOIN ({COUPON_ABUSE_USERS}) USING (dt, user_id) GROUP BY ALL
+"""
+
+FLAGGED_USER_DAYS = f"""
+WITH {BURSTS}
+SELECT dt, user_id, '{BURST_RISK}' AS risk_type FROM bursts
+UNION ALL SELECT dt, user_id, 'ip_switch' FROM ({IP_SWITCH_USERS})
+UNION ALL SELECT dt, user_id, 'coupon_abuse' FROM ({COUPON_ABUSE_USERS})
+"""
+
+RULE_BACKTEST = f"""
+WITH {LABELS},
+flags AS (
+    SELECT user_id, risk_type, count(*) OVER (PARTITION BY user_id) AS rules
+    FROM ({FLAGGED_USER_DAYS}) GROUP BY user_id, risk_type)
+SELECT risk_type, count(*) AS flagged_users, count(*) FILTER (is_fraud = 1) AS true_hits,
+    count(*) FILTER (is_fraud = 0) AS false_hits,
+    count(*) FILTER (is_fraud = 1 AND rules = 1) AS sole_hits,
+    true_hits / nullif(true_hits + false_hits, 0) AS hit_precision
+FROM flags LEFT JOIN labels USING (user_id) GROUP BY risk_type
+"""
+
 ORDERS_WITHOUT_VIEWS = f"""
 WITH {USER_EVENTS}
 SELECT user_id, item_id, {time_text("t")} AS order_time,

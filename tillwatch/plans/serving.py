@@ -54,5 +54,5 @@ def risk_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Five alerts per day and risk type for analysts to judge, with sampling weights."""
+    """Five alerts per day and risk type for analysts to check, with sampling weights."""
     return sample_for_review(read_input(spark, data_dir, "alert_history"), seed=seed)

@@ -1,15 +1,12 @@
 """What the streaming jobs have published once the topic is used up, in DuckDB SQL."""
 
 from tillwatch.plans.common_sql import IS_IPV4, MESSAGES, cleaned, profiled, time_text, utc
+from tillwatch.plans.traffic_sql import EVENTS_PER_COUNTER
 from tillwatch.schema import BURST_RISK
 
 _TIMELY = f"{MESSAGES}, live AS (SELECT * FROM messages WHERE timely AND user_id IS NOT NULL)"
 
-EVENT_COUNTERS = f"""
-WITH {MESSAGES}
-SELECT 'realtime:count:' || event_type AS metric_key, count(*) AS event_count
-FROM messages WHERE event_type <> '' GROUP BY ALL
-"""
+EVENT_COUNTERS = EVENTS_PER_COUNTER
 
 CARRIED_COUNTERS = f"""
 SELECT metric_key,

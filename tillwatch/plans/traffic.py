@@ -12,6 +12,12 @@ def daily_traffic_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_traffic(read_input(spark, data_dir, "behavior_log"))
 
 
+def counter_recount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live counters should read, counted from the archived topic in one batch pass."""
+    totals = traffic.count_by_type(read_input(spark, data_dir, "topic_messages"))
+    return totals.withColumnRenamed("total", "event_count")
+
+
 def event_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event type's hourly traffic with its average and peak events per second."""
     return traffic.hourly_rates(read_input(spark, data_dir, "behavior_log"))

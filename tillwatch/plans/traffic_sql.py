@@ -13,6 +13,12 @@ SELECT dt, count(*) FILTER (event_type = 'login') AS login_count,
 FROM behavior_log GROUP BY dt
 """
 
+EVENTS_PER_COUNTER = f"""
+WITH {MESSAGES}
+SELECT 'realtime:count:' || event_type AS metric_key, count(*) AS event_count
+FROM messages WHERE event_type <> '' GROUP BY ALL
+"""
+
 HOURLY_RATES = f"""
 WITH {TIMED}
 SELECT left(event_time, 13) || ':00:00' AS hour_start, event_type, sum(n)::BIGINT AS events,

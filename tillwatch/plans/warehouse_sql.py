@@ -1,7 +1,7 @@
 """What the batch path returns, in DuckDB SQL."""
 
 from tillwatch.plans.common_sql import BURSTS, CLEAN, LINES, bursting, cleaned, profiled
-from tillwatch.plans.rules_sql import COUPON_ABUSE_USERS, IP_SWITCH_USERS
+from tillwatch.plans.rules_sql import FLAGGED_USER_DAYS
 from tillwatch.schema import BURST_RISK, EVENT_FIELDS
 
 _NIGHTLY = f"{LINES}, clean AS ({cleaned('line_events')}), bursts AS ({bursting('clean')})"
@@ -17,10 +17,7 @@ BURST_ALERTS = f"WITH {BURSTS} SELECT user_id, '{BURST_RISK}' AS risk_type, dt F
 
 ALL_RULE_ALERTS = f"""
 SELECT *, (count(*) OVER (PARTITION BY dt, user_id))::INTEGER AS rules_hit
-FROM (
-    SELECT dt, user_id, risk_type FROM ({BURST_ALERTS})
-    UNION ALL SELECT dt, user_id, 'ip_switch' FROM ({IP_SWITCH_USERS})
-    UNION ALL SELECT dt, user_id, 'coupon_abuse' FROM ({COUPON_ABUSE_USERS}))
+FROM ({FLAGGED_USER_DAYS})
 """
 
 NIGHTLY_REPORTS = f"""

@@ -15,6 +15,14 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# For streams whose state may outgrow the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None

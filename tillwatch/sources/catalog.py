@@ -1,4 +1,4 @@
-"""Declaring folders as external tables in the session's catalog, so that plain SQL can read them."""
+"""Declaring folders as external tables in the session's catalog, for plain SQL to read."""
 
 import re
 

@@ -1,5 +1,6 @@
 """Parquet tables, by the way they are updated: day by day, as a whole, or batch by batch."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -55,7 +56,9 @@ class DayTable:
         """Add rows to their days and return how many there were."""
         written = Observation()
         rows = rows.select(*self.columns).observe(written, F.count("*").alias("rows"))
-        rows.write.mode("append").partitionBy(self.day_column).parquet(self.folder.uri)
+        # Under Hadoop's default id, a commit would also publish the files that a killed job left.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(self.day_column).parquet(self.folder.uri)
         return written.get["rows"]
 
     def replace(self, rows: DataFrame, days: Sequence[str]) -> int:

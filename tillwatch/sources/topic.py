@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.schema import MESSAGE_SCHEMA
-from tillwatch.session import overridden, shuffle_partitions
+from tillwatch.session import STATE_ON_DISK, overridden, shuffle_partitions
 from tillwatch.sources.scratch import ScratchFolder
 
 MAX_BATCH_MESSAGES = 200_000_000
 
+# The largest archive whose replay may keep its state in memory.
+SMALL_ARCHIVE_MESSAGES = 10_000_000
+
 _MESSAGES_PER_STATE_PARTITION = 20_000
 
 
@@ -66,6 +69,7 @@ class TopicReplay:
         self._settings = {
             "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(self._spark))),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **(STATE_ON_DISK if count > SMALL_ARCHIVE_MESSAGES else {}),
         }
 
     def __enter__(self) -> "TopicReplay":

@@ -31,8 +31,8 @@ class Evidence:
     def add(self, facts: DataFrame, batch_id: int, keep: Column | str = "true") -> Span | None:
         """Store a batch's facts that meet ``keep``; return the time that all cover, if any."""
         written = Observation()
-        facts = facts.observe(written, F.min("second").alias("first"), F.max("second").alias("last"))
-        self._table.write(facts.where(keep).withColumn("dt", day_text("second")), batch_id)
+        seen = facts.observe(written, F.min("second").alias("first"), F.max("second").alias("last"))
+        self._table.write(seen.where(keep).withColumn("dt", day_text("second")), batch_id)
         span = Span(**written.get)
         return None if span.first is None else span
 

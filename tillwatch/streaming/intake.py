@@ -19,6 +19,16 @@ class RawLander(StreamJob):
     def read(self) -> DataFrame:
         return self._read_appends(f"{MESSAGE_SCHEMA}, dt string")
 
+    def lines(self) -> DataFrame:
+        """Read the payloads as the ``line_text`` rows that the nightly batch's raw table takes.
+
+        Line breaks become tabs, which JSON allows and forbids in exactly the same places.
+        """
+        text = F.col("msg_value").cast("string")
+        for line_break in "\r\n":
+            text = F.replace(text, F.lit(line_break), F.lit("\t"))
+        return self.read().select(text.alias("line_text"), "dt")
+
     def inventory(self) -> DataFrame:
         """Count the landed messages and bytes per day and topic partition."""
         return (

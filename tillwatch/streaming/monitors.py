@@ -10,19 +10,13 @@ from tillwatch.functions.columns import filled
 from tillwatch.functions.times import MINUTE, utc_day, utc_text
 from tillwatch.operators.cleaning import events_in
 from tillwatch.operators.sketches import distinct_estimate
-from tillwatch.schema import COUNTER_PREFIX, LIVE_FIELDS
+from tillwatch.operators.traffic import count_by_type
+from tillwatch.schema import LIVE_FIELDS
 from tillwatch.sources.counters import CounterStore
 from tillwatch.sources.tables import StreamTable
 from tillwatch.streaming.base import StreamJob, timely_events
 
 
-def count_by_type(messages: DataFrame) -> DataFrame:
-    """The ``total`` of events per counter key, for a stream or a table of messages."""
-    events = events_in(messages.select("msg_value"), "msg_value", LIVE_FIELDS)
-    key = F.concat(F.lit(COUNTER_PREFIX), "event_type").alias("metric_key")
-    return events.where(filled("event_type")).groupBy(key).agg(F.count("*").alias("total"))
-
-
 class EventCounters(StreamJob):
     """Keeps one counter per event type in a store, counting each message exactly once."""
 
