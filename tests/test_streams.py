@@ -120,7 +120,7 @@ def test_a_late_sighting_raises_an_alert_for_an_earlier_batch_s_login(folder, de
     assert bag(job.read()) == bag([("a", at(DAY + 100), "10.1", at(DAY - 500), "10.2")])
 
 
-def test_an_order_is_reported_once_no_payment_can_come(folder, deliver):
+def test_an_order_is_reported_when_due_and_withdrawn_for_a_lagging_payment(folder, deliver):
     job = UnpaidOrders(folder)
     deliver(job, 0, event("eager", 500, PAY), event("slow", 0, ORDER), event("just", 1, ORDER))
     deliver(job, 1000, event("eager", 400, ORDER))
@@ -128,6 +128,8 @@ def test_an_order_is_reported_once_no_payment_can_come(folder, deliver):
     deliver(job, 2401, event("slow", 1801, PAY), event("just", 1801, PAY))
     deliver(job, 2 * HOUR, event("browser", 2 * HOUR))
     assert bag(job.read()) == bag([("slow", "sku_1", at(0), at(1800))])
+    deliver(job, 5, event("slow", 5, PAY))
+    assert job.read().count() == 0
 
 
 def test_a_late_action_unites_two_visits_which_close_after_silence(folder, deliver):

@@ -5,8 +5,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-_EPOCH = date(1970, 1, 1)
-
 
 def checked_day(day: str) -> str:
     """Return ``day`` if it is a real date written ``yyyy-MM-dd``; raise ValueError otherwise."""
@@ -33,11 +31,6 @@ def day_range(first: str, last: str) -> list[str]:
     return [(start + timedelta(days=n)).isoformat() for n in range((end - start).days + 1)]
 
 
-def day_at(second: int) -> str:
-    """Return the UTC day that holds an epoch second."""
-    return (_EPOCH + timedelta(seconds=second)).isoformat()
-
-
 def days_in(rows: DataFrame) -> list[str]:
     """Return the distinct ``dt`` values of a table in order. The calendar bounds their number."""
     return sorted(row.dt for row in rows.select("dt").distinct().collect())

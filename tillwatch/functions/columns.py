@@ -34,6 +34,11 @@ def sum_if(condition: Column, amount: Column | str) -> Column:
     return or_zero(F.sum(F.when(condition, as_column(amount))))
 
 
+def count_distinct_contents(column: Column | str) -> Column:
+    """Aggregate: how many distinct long values there are. Only their digests are shuffled."""
+    return F.count_distinct(F.unhex(F.sha2(column, 256)))
+
+
 def evaluated_once(column: Column) -> Column:
     """Shield a costly expression from being copied into the filters that test its result.
 

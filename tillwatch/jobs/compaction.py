@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.days import checked_days
+from tillwatch.functions.columns import count_distinct_contents
 from tillwatch.schema import LINE_SCHEMA
 from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import literal_rows
@@ -67,7 +68,7 @@ def file_inventory(raw: RawTable, days: Sequence[str]) -> DataFrame:
     by_day = raw.lines(days).groupBy("dt")
     contents = by_day.agg(
         F.count("*").alias("line_count"),
-        F.count_distinct("line_text").alias("distinct_lines"),
+        count_distinct_contents("line_text").alias("distinct_lines"),
         F.sum(F.octet_length("line_text")).alias("text_bytes"),
     )
     return contents.join(by_day.agg(F.count_distinct("_metadata.file_path").alias("files")), "dt")

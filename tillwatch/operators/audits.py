@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.addresses import is_ipv4
 from tillwatch.functions.bits import WORD_BITS, bit_at
-from tillwatch.functions.columns import evaluated_once, filled, is_type, or_zero, sum_if
+from tillwatch.functions.columns import (
+    count_distinct_contents,
+    evaluated_once,
+    filled,
+    is_type,
+    or_zero,
+    sum_if,
+)
 from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import DAY, day_start, epoch_second, is_timely
 from tillwatch.operators.cleaning import events_in, with_user
@@ -102,7 +109,7 @@ def topic_delivery(messages: DataFrame) -> DataFrame:
         messages.withColumn("event", parsed_event("msg_value", ["event_time"]))
         .groupBy("msg_partition")
         .agg(
-            (F.count("msg_value") - F.count_distinct("msg_value")).alias("resent"),
+            (F.count("msg_value") - count_distinct_contents("msg_value")).alias("resent"),
             F.count_if(~readable).alias("unreadable"),
             F.count_if(readable & ~timely).alias("untimely"),
         )

@@ -12,6 +12,7 @@ from tillwatch.functions.columns import filled
 from tillwatch.functions.times import DAY, WEEK_DAYS, day_start
 from tillwatch.operators.blacklist import listed_users, with_listed
 from tillwatch.operators.cleaning import with_user
+from tillwatch.operators.skew import lookup_join
 from tillwatch.operators.timeline import gap_counts, timed_user_events
 from tillwatch.schema import USER_DAY
 
@@ -154,16 +155,13 @@ def blacklist_filter(alerts: DataFrame) -> DataFrame:
 
 
 def screen_users(raw: DataFrame, stored_filter: DataFrame) -> DataFrame:
-    """Ask a :func:`blacklist_filter` about every active user. It never misses a listed one.
-
-    Users are spread evenly over the blocks, so the filter is joined and may be of any size.
-    """
+    """Ask a :func:`blacklist_filter` about every active user. It never misses a listed one."""
     size = stored_filter.select("blocks").first()
     users = with_user(raw).groupBy("user_id").agg(F.count("*").alias("raw_rows"))
     users = users.select("*", _filter_block(size.blocks if size else 1))
     all_set = reduce(
         and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _filter_masks().items())
     )
-    return users.join(stored_filter, "block", "left").select(
+    return lookup_join(users, stored_filter, ["block"], "left").select(
         "user_id", "raw_rows", all_set.eqNullSafe(True).alias("maybe_listed")
     )

@@ -86,6 +86,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = _nightly_batch(spark, data_dir)
     landed = batch.raw.landed_days()
     reports = batch.run_days(day_range(landed[0], landed[-1])) if landed else []
+    batch.raw.drop()
     return literal_rows(spark, map(asdict, reports), REPORT_SCHEMA)
 
 
@@ -96,6 +97,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     first.run_days(days, stop_before={day: "export" for day in days[-1:]})
     second = NightlyBatch(first.raw, first.warehouse, first.serving)
     second.run_days(days, resume=True)
+    second.raw.drop()
     served = second.serving.read().groupBy(*USER_DAY).count()
     profiles = second.warehouse.profiles.read().join(served, list(USER_DAY), "left")
     return profiles.select(

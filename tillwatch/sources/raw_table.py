@@ -98,5 +98,5 @@ class RawTable:
 
     def rejected_lines(self, days: Sequence[str]) -> DataFrame:
         """The lines of the given registered days that give no event."""
-        lines = self.lines(days).withColumn("event", parsed_event("line_text"))
+        lines = self.lines(days).withColumn("event", parsed_event("line_text", ["user_id"]))
         return lines.where(F.col("event").isNull()).drop("event")

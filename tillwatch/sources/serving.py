@@ -52,8 +52,8 @@ class ParquetServingTable:
 
     def add_missing(self, alerts: DataFrame, days: Sequence[str]) -> int:
         """Append the alerts whose key the table lacks and return how many those were."""
-        missing = alerts.join(self._table.read(days), list(ALERT_KEY), "left_anti")
-        return self._table.append(self._filed(missing))
+        served = self._table.read(days).select(*ALERT_KEY).distinct()
+        return self._table.append(self._filed(alerts.join(served, list(ALERT_KEY), "anti")))
 
     def replace_days(self, alerts: DataFrame, days: Sequence[str]) -> int:
         """Make the alerts the only rows of ``days`` and return how many they are."""

@@ -122,7 +122,8 @@ class NetworkSwitchAlerts(StreamJob):
         span = self._sightings.add(sightings, batch_id)
         if span is None:
             return
-        nearby = self._sightings.between(span.first - self.within, span.last + self.within)
+        first, last = span.first - self.within, span.last + self.within
+        nearby = self._sightings.between(first, last, batch_id)
         sighting = ["user_id", "second", "network"]
         affected = nearby.where(F.col("risky") & (F.col("second") >= span.first))
         switches = network_switches(nearby, ["user_id"], self.within)

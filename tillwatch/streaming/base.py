@@ -79,11 +79,15 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """Read what the job has published so far."""
 
+    @property
+    def _disorder(self) -> int:
+        """Timely events arrive less than this many seconds behind the latest one so far."""
+        # One device's clock may be ahead and the next one's behind by the whole tolerance.
+        return 2 * CLOCK_TOLERANCE + self.max_lag + 1
+
     def _watermarked(self, events: DataFrame) -> DataFrame:
         """Let Spark forget state that no timely event can reach any more."""
-        # One clock may be ahead and the next behind by the whole tolerance.
-        disorder = 2 * CLOCK_TOLERANCE + self.max_lag + 1
-        return events.withWatermark("happened", f"{disorder} seconds")
+        return events.withWatermark("happened", f"{self._disorder} seconds")
 
     def _distinct_actions(self, messages: DataFrame) -> DataFrame:
         """Each timely action of a user once, as ``user_id``, ``happened`` and ``item_id``."""

@@ -1,14 +1,17 @@
 """Facts that a stream stores so that later batches can look back on them by time."""
 
+from bisect import bisect_left
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwatch.days import day_at, day_range
-from tillwatch.functions.times import day_text
 from tillwatch.sources.files import Location
-from tillwatch.sources.tables import StreamTable
+from tillwatch.sources.inputs import no_rows
+
+# The clock of a stream that has not seen a fact yet: long before any valid time.
+_NOT_STARTED = -(2**60)
 
 
 class Span(NamedTuple):
@@ -19,24 +22,49 @@ class Span(NamedTuple):
 
 
 class Evidence:
-    """Rows with a ``second``, filed by day and batch.
+    """Rows with a ``second``, in one folder per micro-batch.
 
-    Each file covers a few minutes, so reading a short period skips nearly all of them by their
-    Parquet statistics. Nothing expires, so a message counts however late it is read.
+    Each folder notes the stream's clock, the latest second seen so far. Looking back therefore
+    reads only the last few batches, however long the stream has run. Nothing expires, so a message
+    counts however late it is read.
     """
 
     def __init__(self, folder: Location, columns: str):
-        self._table = StreamTable(folder, f"{columns}, second bigint, dt string")
+        self._folder = folder
+        self._schema = f"{columns}, second bigint"
+
+    def _batch(self, batch_id: int) -> Location:
+        return self._folder / f"batch-{batch_id}"
+
+    def _note(self, batch_id: int) -> Location:
+        return self._batch(batch_id) / "_clock.json"
+
+    def last_batch(self) -> int:
+        """The id of the last batch that was stored completely; -1 if there is none."""
+        last = max(map(int, self._folder.names("batch-")), default=0)
+        return last if self._note(last).read_note() else last - 1
+
+    def clock(self, batch_id: int) -> int:
+        """The latest second in the batches up to the given one."""
+        note = self._note(batch_id).read_note()
+        return note["clock"] if note else _NOT_STARTED
 
     def add(self, facts: DataFrame, batch_id: int, keep: Column | str = "true") -> Span | None:
         """Store a batch's facts that meet ``keep``; return the time that all cover, if any."""
         written = Observation()
         seen = facts.observe(written, F.min("second").alias("first"), F.max("second").alias("last"))
-        self._table.write(seen.where(keep).withColumn("dt", day_text("second")), batch_id)
-        span = Span(**written.get)
-        return None if span.first is None else span
-
-    def between(self, first: int, last: int) -> DataFrame:
-        """Read the facts from second ``first`` through ``last``."""
-        days = day_range(day_at(first), day_at(last))
-        return self._table.read(days).where(F.col("second").between(first, last))
+        kept = seen.where(keep).select(*StructType.fromDDL(self._schema).names)
+        kept.write.mode("overwrite").parquet(self._batch(batch_id).uri)
+        span = None if written.get["first"] is None else Span(**written.get)
+        clock = self.clock(batch_id - 1)
+        self._note(batch_id).write_note({"clock": max(clock, span.last) if span else clock})
+        return span
+
+    def between(self, first: int, last: int, batch_id: int) -> DataFrame:
+        """Read the facts from second ``first`` through ``last`` in batches up to the given one."""
+        batches = range(batch_id + 1)
+        paths = [self._batch(n).uri for n in batches[bisect_left(batches, first, key=self.clock) :]]
+        if not paths:
+            return no_rows(self._folder.spark, self._schema)
+        facts = self._folder.spark.read.schema(self._schema).parquet(*paths)
+        return facts.where(F.col("second").between(first, last))

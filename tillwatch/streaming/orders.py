@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.columns import filled, is_type
-from tillwatch.functions.times import CLOCK_TOLERANCE, day_text, time_text
+from tillwatch.functions.times import day_text, time_text
 from tillwatch.operators.orders import PAYMENT_SECONDS, orders_in_context
 from tillwatch.schema import ORDER, PAY
 from tillwatch.sources.tables import StreamTable
@@ -47,39 +47,27 @@ class UnpaidOrders(StreamJob):
 
     def still_open(self) -> DataFrame:
         """Read the orders without a payment whose time has not run out yet."""
-        clock = self._clock()
-        if clock is None:
-            return self.read().limit(0)
-        return self._unpaid(self._orders(self._settled_until(clock) + 1, clock))
+        batch_id = self._events.last_batch()
+        first, last = self._settled_until(batch_id) + 1, self._events.clock(batch_id)
+        return self._unpaid(self._orders(first, last, batch_id))
 
-    def _clock(self, before_batch: float = float("inf")) -> int | None:
-        """The latest event time in the batches before the given one."""
-        notes = filter(None, ((self.folder / f"clock-{n}.json").read_note() for n in (0, 1)))
-        return max((n["clock"] for n in notes if n["batch_id"] < before_batch), default=None)
+    def _settled_until(self, batch_id: int) -> int:
+        """The latest order time for which no timely payment can come after the given batch."""
+        return self._events.clock(batch_id) - self._disorder - self.pay_within
 
-    def _settled_until(self, clock: int) -> int:
-        return clock - 2 * CLOCK_TOLERANCE - self.max_lag - self.pay_within - 1
-
-    def _orders(self, first: int, last: int) -> DataFrame:
-        events = self._events.between(first, last + self.pay_within)
+    def _orders(self, first: int, last: int, batch_id: int) -> DataFrame:
+        events = self._events.between(first, last + self.pay_within, batch_id)
         return orders_in_context(events, self.pay_within).where(F.col("second") <= last)
 
     def _settle(self, events: DataFrame, batch_id: int) -> None:
         matters = is_type(ORDER, PAY) & F.col("user_id").isNotNull() & filled("item_id")
         span = self._events.add(events, batch_id, keep=matters)
-        clock = self._clock(batch_id)
-        if span:
-            settled = self._settled_until(span.first if clock is None else clock)
-            clock = span.last if clock is None else max(clock, span.last)
-            first = min(settled + 1, span.first - self.pay_within)
-            if first <= self._settled_until(clock):
-                orders = self._orders(first, self._settled_until(clock))
-                news = orders.where(~F.col("paid") | (F.col("second") <= settled))
-                self._table.write(news.withColumn("dt", day_text("second")), batch_id)
-        # Batches take turns with two notes, so one that is repeated still finds its predecessor's.
-        if clock is not None:
-            note = {"batch_id": batch_id, "clock": clock}
-            (self.folder / f"clock-{batch_id % 2}.json").write_note(note)
+        if span is None:
+            return
+        before, now = self._settled_until(batch_id - 1), self._settled_until(batch_id)
+        orders = self._orders(min(before + 1, span.first - self.pay_within), now, batch_id)
+        news = orders.where(~F.col("paid") | (F.col("second") <= before))
+        self._table.write(news.withColumn("dt", day_text("second")), batch_id)
 
     def _unpaid(self, orders: DataFrame) -> DataFrame:
         return orders.where(~F.col("paid")).select(
