@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tests.test_queries_match_sql import STATEMENTS
-from tillwatch.operators import skew
+from tillwatch.operators import joins, staging
 from tillwatch.operators.ranking import with_place
 from tillwatch.plans import behaviour, graphs, rules, serving, streams, traffic
 from tillwatch.session import overridden
@@ -17,8 +17,8 @@ UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partiti
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make every lookup too large to broadcast and every key with a few rows hot."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(staging, "HOT_KEY_ROWS", 4)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -51,7 +51,7 @@ def test_state_on_disk_gives_the_same_sessions(odd, monkeypatch):
 def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, as_if_large):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
     with overridden(spark, UNCOALESCED):
-        rows = skew.Staged(spark.range(30_000).select(key, "id"))
+        rows = staging.Staged(spark.range(30_000).select(key, "id"))
         joined = rows.join(spark.range(30_000).toDF("key"), "key")
         tasks = bag(joined.select(F.spark_partition_id()))
     assert tasks.total() == 30_000
@@ -59,11 +59,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, as_if_l
 
 
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch, capsys):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
 
     def plan(text_bytes: int) -> str:
         lookup = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_bytes))
-        return plan_of(skew.lookup_join(spark.range(100), lookup, ["id"]), capsys)
+        return plan_of(joins.lookup_join(spark.range(100), lookup, ["id"]), capsys)
 
     assert "Broadcast" in plan(10)
     assert "Broadcast" not in plan(1_000)

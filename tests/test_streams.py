@@ -4,8 +4,11 @@ The unreadable payloads are made up for the tests.
 """
 
 import itertools
+import json
 import shutil
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ def deliver(spark, make_tables, tmp_path):
     inbox, offsets = tmp_path / "inbox", itertools.count()
     inbox.mkdir()
 
-    def run(job: StreamJob, arrival: int, *payloads: dict | bytes | None) -> None:
+    def run(job: StreamJob, arrival: int, *payloads: dict | bytes | None) -> list:
         values = (as_json(p).encode() if isinstance(p, dict) else p for p in payloads)
         place = {"msg_partition": 0, "msg_time": moment(arrival)}
         messages = [{"msg_offset": next(offsets), "msg_value": v, **place} for v in values]
@@ -42,6 +45,7 @@ def deliver(spark, make_tables, tmp_path):
             query.processAllAvailable()
         finally:
             query.stop()
+        return query.recentProgress
 
     return run
 
@@ -59,7 +63,8 @@ def test_counters_count_a_repeated_batch_once_and_spare_other_keys(spark, folder
     entries = [("realtime:count:login", "10"), ("realtime:count:pay", "n/a"), ("cache:x", "keep")]
     job.store.load(spark.createDataFrame(entries, "metric_key string, metric_value string"))
     login = event("a", kind=LOGIN)
-    deliver(job, 0, login, login, login, b"broken", b"{}", b'{"event_type":5}', None)
+    progress = deliver(job, 0, login, login, login, b"broken", b"{}", b'{"event_type":5}', None)
+    assert progress[0].observedMetrics["payloads"].bad_records == 3
     deliver(job, 1, login, login)
     lose_last_commit(job)
     deliver(job, 2)
@@ -67,6 +72,15 @@ def test_counters_count_a_repeated_batch_once_and_spare_other_keys(spark, folder
     assert bag(job.store.read()) == bag(counted + entries[1:])
 
 
+def test_counters_are_mirrored_as_totals(folder, deliver, tmp_path):
+    mirrored = tmp_path / "mirror.json"
+    client = SimpleNamespace(mset=lambda values: mirrored.write_text(json.dumps(values)))
+    job = EventCounters(folder, mirror=lambda: nullcontext(client))
+    for arrival in range(2):
+        deliver(job, arrival, event("a", kind=PAY))
+    assert json.loads(mirrored.read_text()) == {"realtime:count:pay": "2"}
+
+
 def test_a_repeated_batch_lands_once_with_its_bytes_unchanged(folder, deliver):
     job = RawLander(folder)
     deliver(job, 0, b"\xff\n", b"", b"", None)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.blacklist import with_listed
+from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.pairs import order_links
 from tillwatch.operators.ranking import with_place
-from tillwatch.operators.skew import Staged, hot_key_join
+from tillwatch.operators.staging import Staged
 
 
 def _degrees(links: DataFrame, name: str) -> DataFrame:

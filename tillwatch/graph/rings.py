@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import or_zero
 from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
-from tillwatch.operators.skew import Staged, hot_key_join
+from tillwatch.operators.joins import hot_key_join
+from tillwatch.operators.staging import Staged
 
 
 def _contract(links: DataFrame, hot_users: list[int], hot_devices: list[int], seed: int) -> Staged:

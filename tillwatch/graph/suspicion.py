@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillwatch.graph.rings import connected_users
 from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
-from tillwatch.operators.skew import Staged, hot_key_join
+from tillwatch.operators.joins import hot_key_join
+from tillwatch.operators.staging import Staged
 
 # A search that is still going after this many hops is following long, thin chains.
 HOPS_BEFORE_SPLIT = 12

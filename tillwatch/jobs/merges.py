@@ -10,7 +10,8 @@ from tillwatch.functions.columns import or_zero
 from tillwatch.graph.rings import connected_users
 from tillwatch.operators.cleaning import clean_changes, clean_events, without_actions
 from tillwatch.operators.devices import device_links
-from tillwatch.operators.skew import Staged, hot_key_join, lookup_join
+from tillwatch.operators.joins import hot_key_join, lookup_join
+from tillwatch.operators.staging import Staged
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import DayTable, SnapshotTable
 

@@ -13,7 +13,7 @@ from tillwatch.functions.columns import is_type, or_zero
 from tillwatch.models.labels import HOLDOUT, TRAIN, UNLABELLED, labels_in_folds
 from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.devices import device_links
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 from tillwatch.schema import EVENT_TYPES, USER_DAY
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.files import Location

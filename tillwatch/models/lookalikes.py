@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import evaluated_once, filled
 from tillwatch.operators.blacklist import with_listed
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.inputs import no_rows
 

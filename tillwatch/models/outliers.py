@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import is_type
 from tillwatch.functions.times import WEEK_DAYS
 from tillwatch.operators.cleaning import distinct_actions
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 from tillwatch.schema import COUPON, USER_DAY
 
 # The 99.9th percentile of the chi-squared distribution with four degrees of freedom.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_type
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 from tillwatch.schema import COUPON, ORDER
 
 

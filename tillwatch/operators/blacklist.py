@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import is_type
 from tillwatch.functions.times import DAY, day_start, day_text, time_text
 from tillwatch.operators.activity import distinct_timed_events
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.timeline import as_of_join, merge_spans
 from tillwatch.schema import COUPON, PAY
 

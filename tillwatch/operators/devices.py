@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import filled, is_type
 from tillwatch.functions.times import DAY, MINUTE, time_text
 from tillwatch.operators.blacklist import with_listed
-from tillwatch.operators.skew import salted_join
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.timeline import timed
 from tillwatch.schema import COUPON, PAY
 

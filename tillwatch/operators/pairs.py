@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import filled, is_type
 from tillwatch.functions.times import MINUTE, time_text
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 from tillwatch.operators.timeline import timed
 from tillwatch.schema import ORDER
 

@@ -9,7 +9,8 @@ from tillwatch.functions.addresses import LAST_IPV4, ipv4_number
 from tillwatch.functions.columns import evaluated_once, is_type, or_zero, sum_if
 from tillwatch.functions.times import DAY, HOUR, floor_to, time_text
 from tillwatch.operators.blacklist import with_listed
-from tillwatch.operators.skew import Staged, lookup_join
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.staging import Staged
 from tillwatch.operators.timeline import timed_user_events, with_previous
 from tillwatch.schema import LOGIN
 from tillwatch.sources.inputs import literal_rows

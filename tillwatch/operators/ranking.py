@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 
 # monotonically_increasing_id holds the partition above this many bits and the row below.
 _ROW_BITS = 33

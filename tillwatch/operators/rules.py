@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import filled, is_type
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule, actions_per_second, bursting_users
 from tillwatch.operators.cleaning import with_user
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.networks import switching_users
-from tillwatch.operators.skew import salted_join
 from tillwatch.schema import BURST_RISK, COUPON, COUPON_RISK, IP_SWITCH_RISK, ORDER, PAY, USER_DAY
 
 

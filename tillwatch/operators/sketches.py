@@ -12,7 +12,7 @@ from tillwatch.functions.columns import filled
 from tillwatch.functions.times import DAY, WEEK_DAYS, day_start
 from tillwatch.operators.blacklist import listed_users, with_listed
 from tillwatch.operators.cleaning import with_user
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.timeline import gap_counts, timed_user_events
 from tillwatch.schema import USER_DAY
 

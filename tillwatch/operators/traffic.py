@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import filled, is_type, or_zero
+from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import (
     DAY,
     HOUR,
@@ -17,7 +18,7 @@ from tillwatch.functions.times import (
     utc_day,
 )
 from tillwatch.operators.cleaning import events_in, with_user
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.timeline import timed
 from tillwatch.schema import ACTION_KEY, COUNTER_PREFIX, LIVE_FIELDS, MONITORED_TYPES
 
@@ -79,10 +80,20 @@ def topic_events(messages: DataFrame) -> DataFrame:
 
 
 def count_by_type(messages: DataFrame) -> DataFrame:
-    """The ``total`` of events per counter key, for a stream or a table of messages."""
-    events = events_in(messages.select("msg_value"), "msg_value", LIVE_FIELDS)
-    key = F.concat(F.lit(COUNTER_PREFIX), "event_type").alias("metric_key")
-    return events.where(filled("event_type")).groupBy(key).agg(F.count("*").alias("total"))
+    """The ``total`` of events per counter key, for a stream or a table of messages.
+
+    Messages without a readable type count nowhere. Query listeners and a stream's progress reports
+    show how many there were, as ``bad_records`` of the observed metrics 'payloads'.
+    """
+    typed = filled("event.event_type").eqNullSafe(True)
+    key = F.concat(F.lit(COUNTER_PREFIX), "event.event_type").alias("metric_key")
+    return (
+        messages.select(parsed_event("msg_value", LIVE_FIELDS).alias("event"))
+        .observe("payloads", F.count_if(~typed).alias("bad_records"))
+        .where(typed)
+        .groupBy(key)
+        .agg(F.count("*").alias("total"))
+    )
 
 
 def combined_history(lines: DataFrame, messages: DataFrame) -> DataFrame:

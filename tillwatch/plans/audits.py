@@ -7,27 +7,42 @@ from tillwatch.sources.inputs import read_input
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: every row that cleaning removes, and the raw rows with each kind of flaw."""
+    """Per day: every row that cleaning removes, and the raw rows with each kind of flaw.
+
+    A jump in one of the counts points to a broken client or collector before it distorts the rules.
+    """
     return audits.log_quality(read_input(spark, data_dir, "behavior_log"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions whose copies disagree in type, address or device."""
+    """Actions whose copies disagree in type, address or device.
+
+    Cleaning keeps only one copy, so these rows show where it loses information.
+    """
     return audits.duplicate_conflicts(read_input(spark, data_dir, "behavior_log"))
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition: missing offsets and resent, unreadable or untimely messages."""
+    """Per topic partition: missing offsets and resent, unreadable or untimely messages.
+
+    It tells how far the live figures can be trusted, and which producer or partition is at fault.
+    """
     return audits.topic_delivery(read_input(spark, data_dir, "topic_messages"))
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every difference between the warehouse's alerts and the serving table."""
+    """Every difference between the warehouse's alerts and the serving table.
+
+    One row per alert that is missing, extra, outdated or repeated. Their days need republishing.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return audits.export_differences(alerts, read_input(spark, data_dir, "served_alerts"))
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and type: the events that only the day folders or only the topic received."""
+    """Per day and type: the events that only the day folders or only the topic received.
+
+    Both paths should carry the same events, so a one-sided count is a loss on the other path.
+    """
     lines = read_input(spark, data_dir, "log_lines")
     return audits.path_differences(lines, read_input(spark, data_dir, "topic_messages"))

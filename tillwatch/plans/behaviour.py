@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import activity, blacklist, orders, profiles, sequences
 from tillwatch.operators.cleaning import clean_events
-from tillwatch.operators.skew import Staged
+from tillwatch.operators.staging import Staged
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import ScratchFolder
 from tillwatch.sources.tables import SnapshotTable
 
 
 def rolling_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily profile with each user's figures for the trailing seven days."""
+    """The daily profile with each user's figures for the trailing seven days.
+
+    One row per user and active day. It shows accounts that change address or device a little each
+    day.
+    """
     return profiles.rolling_profiles(clean_events(read_input(spark, data_dir, "behavior_log")))
 
 
 def user_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one wide behaviour profile per user."""
+    """Store one wide behaviour profile per user.
+
+    It holds volume, devices, the mix of actions, the usual hour and the median pause, as a common
+    starting point for analysts and models.
+    """
     clean = Staged(clean_events(read_input(spark, data_dir, "behavior_log")))
     rows = profiles.risk_profiles(clean.rows)
     table = SnapshotTable(ScratchFolder(spark, "risk-profiles"), rows.schema.toDDL())
@@ -26,33 +34,52 @@ def user_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing minute, hour and day counts for every second in which a user acts."""
+    """Trailing minute, hour and day counts for every second in which a user acts.
+
+    A row uses nothing that happened later, so rules can be tried on it as if they had run live.
+    """
     return activity.action_velocity(read_input(spark, data_dir, "behavior_log"))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, which half an hour of silence separates."""
+    """Each user's visits, which half an hour of silence separates.
+
+    One row per visit, with its length, coupon claims and payments. Midnight does not end a visit.
+    """
     return activity.sessions(read_input(spark, data_dir, "behavior_log"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far listed and other users get from viewing a product to paying for it."""
+    """How far listed and other users get from viewing a product to paying for it.
+
+    One row per day and group. The steps must come in order, on the same product and day.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return orders.purchase_funnel(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def activity_after_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What listed users still did, under the alert in force at each moment."""
+    """What listed users still did, under the alert in force at each moment.
+
+    One row per alert that was followed by events. It measures what listing alone fails to stop.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return blacklist.activity_after_listing(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def frequent_action_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequences of event types that are common among listed or other users: leads for rules."""
+    """Sequences of event types that are common among listed or other users: leads for rules.
+
+    One row per group and sequence of two to four types that at least 5% of its user-days contain,
+    whatever lies between the steps.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return sequences.frequent_patterns(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def sequence_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual the order of event types is in each user's day."""
+    """How unusual the order of event types is in each user's day.
+
+    Shoppers view, fill the cart, order and pay. Scripts skip or repeat steps and so score high.
+    """
     return sequences.sequence_surprise(read_input(spark, data_dir, "behavior_log"))

@@ -10,12 +10,19 @@ from tillwatch.sources.tables import DayTable, SnapshotTable
 
 
 def approx_user_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's daily actions and an estimate of their distinct addresses."""
+    """Each user's daily actions and an estimate of their distinct addresses.
+
+    It saves the daily profile a shuffle by address, and is exact up to a few hundred addresses.
+    """
     return sketches.estimated_profiles(clean_events(read_input(spark, data_dir, "behavior_log")))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches of users, devices and addresses; estimate days, weeks and totals."""
+    """Store daily sketches of users, devices and addresses; estimate days, weeks and totals.
+
+    One row per day and kind of id. Distinct counts cannot be added up, but sketches can be united,
+    so no event is read twice.
+    """
     table = DayTable(ScratchFolder(spark, "id-sketches"), sketches.SKETCH_SCHEMA)
     raw = read_input(spark, data_dir, "behavior_log")
     table.replace(sketches.daily_id_sketches(raw), table.days())
@@ -23,18 +30,29 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly listed and other users act, as a guide to the burst rule's time limit."""
+    """How quickly listed and other users act, as a guide to the burst rule's time limit.
+
+    One row per day and group, with five quantiles of the seconds between a user's actions.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return sketches.gap_quantiles(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, addresses, devices and items with an outsized share of all traffic."""
+    """The users, addresses, devices and items with an outsized share of all traffic.
+
+    Every value with 0.2% of its column is reported. These are the crawlers, gateways and hot
+    offers.
+    """
     return sketches.heavy_hitters(read_input(spark, data_dir, "behavior_log"))
 
 
 def blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the listed users and screen all active users with it."""
+    """Store a Bloom filter of the listed users and screen all active users with it.
+
+    The filter takes a few bytes per user and names nobody. It never misses a listed user and
+    wrongly marks about 3 in 10,000 others.
+    """
     blocks = sketches.blacklist_filter(read_input(spark, data_dir, "alert_history"))
     stored = SnapshotTable(ScratchFolder(spark, "blacklist-filter"), blocks.schema.toDDL())
     stored.publish(blocks)

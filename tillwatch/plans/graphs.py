@@ -8,39 +8,64 @@ from tillwatch.sources.inputs import read_input
 
 
 def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of accounts that shared devices tie together, through chains of any length."""
+    """Rings of accounts that shared devices tie together, through chains of any length.
+
+    One row per member of a ring of two or more, so that a farm can be handled as one case.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return rings.account_rings(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def blacklist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared devices away each account is from a listed one, and from which."""
+    """How many shared devices away each account is from a listed one, and from which.
+
+    Accounts from which no listed one can be reached are left out.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return suspicion.distance_to_listed(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A graded risk score for every account, spread from the listed ones over shared devices."""
+    """A graded risk score for every account, spread from the listed ones over shared devices.
+
+    Unlike a distance, it weighs the ties: a device shared with one abuser counts for more than a
+    terminal that an abuser once used.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return suspicion.propagated_risk(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def dense_order_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and products with four or more orders among each other, where gangs hide."""
+    """The accounts and products with four or more orders among each other, where gangs hide.
+
+    One row per account or product in the core. Casual buyers fall away, which narrows any further
+    search.
+    """
     return buyers.dense_core(read_input(spark, data_dir, "behavior_log"))
 
 
 def buyer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's community, ranked by its share of listed members."""
+    """Each buyer's community, ranked by its share of listed members.
+
+    Communities are accounts that order the same products. The unlisted members of one near the top
+    are likely part of the same gang.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return buyers.buyer_communities(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def lockstep_order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that order three or more products within a minute of each other."""
+    """Pairs of accounts that order three or more products within a minute of each other.
+
+    A gang that is paid for fake orders places them on command, so its members meet again and again.
+    """
     return pairs.lockstep_pairs(read_input(spark, data_dir, "behavior_log"))
 
 
 def similar_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that order nearly the same set of products, whenever they do it."""
+    """Pairs of accounts that order nearly the same set of products, whenever they do it.
+
+    Both have ordered five or more products and share at least 60% of their joint ones. This finds
+    gangs that spread their orders over time. No such pair is missed.
+    """
     return pairs.similar_buyers(read_input(spark, data_dir, "behavior_log"))

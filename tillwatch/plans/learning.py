@@ -10,7 +10,11 @@ from tillwatch.sources.scratch import ScratchFolder
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model of abusive accounts, score every account, and log its quality."""
+    """Fit and save a model of abusive accounts, score every account, and log its quality.
+
+    The last week's verdicts are held out, so the quality is measured on cases that came after those
+    the model learned from.
+    """
     return fraud.score_accounts(
         read_input(spark, data_dir, "behavior_log"),
         read_input(spark, data_dir, "case_reviews"),
@@ -19,32 +23,53 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scorecard's value bands and the weight of evidence for abuse in each."""
+    """A scorecard's value bands and the weight of evidence for abuse in each.
+
+    Actions, coupon claims and addresses are each cut into five bands of labelled users. Positive
+    evidence points to abuse, in a form that can be explained.
+    """
     clean = clean_events(read_input(spark, data_dir, "behavior_log"))
     return scorecard.scorecard_bins(clean, user_labels(read_input(spark, data_dir, "case_reviews")))
 
 
 def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's behaviour segment, one of six."""
+    """Each user's behaviour segment, one of six.
+
+    It needs no verdicts, and sets coupon hunters and scripts apart from ordinary shoppers.
+    """
     return segments.behaviour_segments(clean_events(read_input(spark, data_dir, "behavior_log")))
 
 
 def profile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each user-day lies from the normal shape of a daily profile."""
+    """How far each user-day lies from the normal shape of a daily profile.
+
+    It needs no verdicts and so can point to kinds of abuse for which there is no rule yet.
+    """
     return outliers.profile_outliers(clean_events(read_input(spark, data_dir, "behavior_log")))
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's user activity has drifted from the first week's."""
+    """How far each day's user activity has drifted from the first week's.
+
+    One row per later day. Lasting drift means that thresholds and models are due to be fitted
+    again.
+    """
     return outliers.activity_drift(read_input(spark, data_dir, "behavior_log"))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's hourly traffic of the monitored types, forecast from the weeks before."""
+    """The last week's hourly traffic of the monitored types, forecast from the weeks before.
+
+    Each row also has the hour's real count, which shows how far monitoring can rely on the
+    forecast.
+    """
     return forecast.forecast_last_week(read_input(spark, data_dir, "behavior_log"))
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five unlisted accounts whose items are most like those of each listed account."""
+    """The five unlisted accounts whose items are most like those of each listed account.
+
+    People who are caught come back under new accounts and go after the same offers.
+    """
     vectors = lookalikes.account_vectors(read_input(spark, data_dir, "behavior_log"))
     return lookalikes.nearest_unlisted(vectors, read_input(spark, data_dir, "alert_history"))

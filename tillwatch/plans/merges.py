@@ -26,7 +26,11 @@ _LATE_AFTER = 2 * DAY
 
 
 def late_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the punctual files, merge the late ones in, and tell what became of each row."""
+    """Clean the punctual files, merge the late ones in, and tell what became of each row.
+
+    A file is late if it lands two or more days after its own. The table ends up as if all files had
+    been there in time, and only days that change are written again.
+    """
     lines = read_input(spark, data_dir, "log_lines")
     events = events_in(lines.select("line_text", "dt", "landed_at"), "line_text")
     is_late = F.unix_seconds("landed_at") >= day_start("dt") + _LATE_AFTER
@@ -38,7 +42,11 @@ def late_files_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the events under the day they happened and report how they had arrived."""
+    """Store the events under the day they happened and report how they had arrived.
+
+    The nightly batch files events by arrival and so misses repeats that come on another day. One
+    row per event day; an event without a valid time stays under its day of arrival.
+    """
     table = DayTable(
         ScratchFolder(spark, "event-days"),
         f"{EVENT_COLUMNS}, first_dt string, last_dt string, event_day string",
@@ -49,7 +57,11 @@ def event_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifetime_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build lifetime profiles up to the day before the last, then merge that day in twice."""
+    """Build lifetime profiles up to the day before the last, then merge that day in twice.
+
+    One row per user, with an exact count of their addresses. A merge reads only the new day's
+    events, and a day that is delivered again is ignored.
+    """
     raw = read_input(spark, data_dir, "behavior_log")
     days = days_in(raw)
     profiles = LifetimeProfiles(ScratchFolder(spark, "lifetime-profiles"))
@@ -59,7 +71,11 @@ def lifetime_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blacklist_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the cumulative blacklist from the alert history and merge the log's bursts in."""
+    """Start the cumulative blacklist from the alert history and merge the log's bursts in.
+
+    One row per user who ever had an alert. ``status`` tells first offenders ('new') from returning
+    ones ('repeat') and from those who have gone quiet ('dormant').
+    """
     blacklist = Blacklist(ScratchFolder(spark, "blacklist"))
     blacklist.load_history(read_input(spark, data_dir, "alert_history"))
     blacklist.merge(bursting_users(actions_per_second(read_input(spark, data_dir, "behavior_log"))))
@@ -67,7 +83,11 @@ def blacklist_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blacklist_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the unbroken periods in which each user was listed for each risk type."""
+    """Store the unbroken periods in which each user was listed for each risk type.
+
+    One row per period, numbered in order. It answers since when and how often an account was listed
+    without going through the daily alerts.
+    """
     spells = listing_spells(read_input(spark, data_dir, "alert_history"))
     history = SnapshotTable(ScratchFolder(spark, "listing-spells"), spells.schema.toDDL())
     history.publish(spells)
@@ -75,7 +95,11 @@ def blacklist_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_rings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rings up to the day before the last, merge that day in, and list the changes."""
+    """Store the rings up to the day before the last, merge that day in, and list the changes.
+
+    One row per user who is new or whose ring was united with another, which is what an investigator
+    needs to look at after a day.
+    """
     raw = read_input(spark, data_dir, "behavior_log")
     is_last_day = F.col("dt").isin(days_in(raw)[-1:])
     rings = RingTable(ScratchFolder(spark, "rings"))

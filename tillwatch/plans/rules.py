@@ -8,80 +8,130 @@ from tillwatch.sources.inputs import read_input
 
 
 def burst_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evidence behind burst alerts: every run of five actions within one second."""
+    """The evidence behind burst alerts: every run of five actions within one second.
+
+    One row per run, by the number of its first action in the user's day, so that an alert can be
+    explained to whoever disputes it.
+    """
     return bursts.burst_hits(read_input(spark, data_dir, "behavior_log"))
 
 
 def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping bursts united into episodes, also across midnight."""
+    """Overlapping bursts united into episodes, also across midnight.
+
+    One row per episode, with its start, end and actions: how long a script ran and how hard.
+    """
     return bursts.burst_episodes(read_input(spark, data_dir, "behavior_log"))
 
 
 def burst_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users each setting of the burst rule flags, and how well analysts agree."""
+    """How many users each setting of the burst rule flags, and how well analysts agree.
+
+    One row for each of twenty pairs of a number of actions and a time limit, with its precision and
+    recall, to choose the rule's thresholds by.
+    """
     labels = user_labels(read_input(spark, data_dir, "case_reviews"))
     return bursts.threshold_sweep(read_input(spark, data_dir, "behavior_log"), labels)
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each daily rule agrees with analysts, and what it finds that no other rule does."""
+    """How well each daily rule agrees with analysts, and what it finds that no other rule does.
+
+    One row per rule that flags anyone. It shows which rules are worth the analysts' time.
+    """
     alerts = rules.all_rule_alerts(read_input(spark, data_dir, "behavior_log"))
     return rules.rule_backtest(alerts, user_labels(read_input(spark, data_dir, "case_reviews")))
 
 
 def top_targeted_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten products and coupons most sought by users who burst that day."""
+    """Each day's ten products and coupons most sought by users who burst that day.
+
+    These are the offers that scripts are after, and so the ones to protect first.
+    """
     return rules.top_targeted_items(read_input(spark, data_dir, "behavior_log"))
 
 
 def ip_switch_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who appear on two networks within ten minutes."""
+    """Users who appear on two networks within ten minutes.
+
+    One row per user and day. It hints at a shared or stolen account and needs no table of places.
+    """
     return networks.switching_users(read_input(spark, data_dir, "behavior_log"))
 
 
 def login_sprays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses from which ten or more accounts log in within ten minutes."""
+    """Addresses from which ten or more accounts log in within ten minutes.
+
+    One row per address, with its largest crowd. Farms and people trying stolen passwords look so.
+    """
     return networks.login_sprays(read_input(spark, data_dir, "behavior_log"))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves of 500 km or more that are faster than a flight."""
+    """Moves of 500 km or more that are faster than a flight.
+
+    One row per pair of a user's consecutive sightings. One person cannot have been at both.
+    """
     ranges = read_input(spark, data_dir, "ip_ranges")
     return places.impossible_travel(read_input(spark, data_dir, "behavior_log"), ranges)
 
 
 def remote_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logins from a province in which an established user has never logged in."""
+    """Logins from a province in which an established user has never logged in.
+
+    A user is established after three logins. Each row names the province where they usually are.
+    """
     ranges = read_input(spark, data_dir, "ip_ranges")
     return places.remote_logins(read_input(spark, data_dir, "behavior_log"), ranges)
 
 
 def coupon_abuse_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who collect ten or more coupons in a day and pay for nothing."""
+    """Users who collect ten or more coupons in a day and pay for nothing.
+
+    One row per user and day. Such coupons are resold or hoarded instead of bringing in an order.
+    """
     return rules.coupon_hunters(read_input(spark, data_dir, "behavior_log"))
 
 
 def coupon_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each coupon goes to users who collect many and pay for nothing."""
+    """How much of each coupon goes to users who collect many and pay for nothing.
+
+    One row per coupon, to find the campaigns whose terms invite abuse.
+    """
     return rules.coupon_leakage(read_input(spark, data_dir, "behavior_log"))
 
 
 def orders_without_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely fake orders: the user had not looked at the product in the preceding day."""
+    """Likely fake orders: the user had not looked at the product in the preceding day.
+
+    One row per order, with the last view if there was one and whether a payment followed within
+    half an hour.
+    """
     return orders.orders_without_views(read_input(spark, data_dir, "behavior_log"))
 
 
 def steady_rhythm_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slow scripts that evade the burst rule but act at a perfectly even pace."""
+    """Slow scripts that evade the burst rule but act at a perfectly even pace.
+
+    One row per run of ten or more equal gaps between a user's events.
+    """
     return activity.steady_runs(read_input(spark, data_dir, "behavior_log"))
 
 
 def shared_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices with five or more accounts, the mark of a coupon farm."""
+    """Devices with five or more accounts, the mark of a coupon farm.
+
+    One row per device. Its shares of coupon takers and listed users tell a farm from a public
+    terminal.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return devices.shared_devices(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def new_device_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely takeovers: an established user pays within minutes of first using a device."""
+    """Likely takeovers: an established user pays within minutes of first using a device.
+
+    One row per payment within ten minutes, by an account that had been active at least a day
+    before.
+    """
     return devices.new_device_payments(read_input(spark, data_dir, "behavior_log"))

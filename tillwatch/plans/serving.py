@@ -20,7 +20,10 @@ def _copy_of_served_alerts(spark: SparkSession, data_dir: str) -> ServingTable:
 def export_alerts(
     spark: SparkSession, data_dir: str, target: ServingTable | None = None
 ) -> DataFrame:
-    """Append the alerts that the target lacks and return it; by default a copy of the served."""
+    """Append the alerts that the target lacks and return it; by default a copy of the served.
+
+    Rows that are there stay as they are, so the export can be repeated at any time.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     target = target or _copy_of_served_alerts(spark, data_dir)
     export_days(alerts, target, days_in(alerts))
@@ -30,7 +33,11 @@ def export_alerts(
 def export_replace_days(
     spark: SparkSession, data_dir: str, target: ServingTable | None = None
 ) -> DataFrame:
-    """Replace every scored day in the target and return it; by default a copy of the served."""
+    """Replace every scored day in the target and return it; by default a copy of the served.
+
+    This is for days that were scored again: withdrawn, outdated and doubled alerts disappear. Other
+    days stay as they are.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     target = target or _copy_of_served_alerts(spark, data_dir)
     republish_days(alerts, target, days_in(alerts))
@@ -38,21 +45,35 @@ def export_replace_days(
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures, from the live counters and the served alerts."""
+    """The dashboard's headline figures, from the live counters and the served alerts.
+
+    Always one row. Total traffic is the sum of logins, payments, views and coupon claims only.
+    """
     counters = read_input(spark, data_dir, "counter_store")
     return dashboard.summary(counters, read_input(spark, data_dir, "served_alerts"))
 
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most recently checked alerts."""
+    """The 50 most recently checked alerts.
+
+    A run's alerts share their time, so day, user and risk type settle the order and the list does
+    not flicker between refreshes.
+    """
     return dashboard.latest_alerts(read_input(spark, data_dir, "served_alerts"))
 
 
 def risk_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served alerts and users per risk type, most frequent first."""
+    """Served alerts and users per risk type, most frequent first.
+
+    The chart covers the whole table. ``shown_alerts`` is each type's part of the latest 50.
+    """
     return dashboard.risk_type_distribution(read_input(spark, data_dir, "served_alerts"))
 
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Five alerts per day and risk type for analysts to check, with sampling weights."""
+    """Five alerts per day and risk type for analysts to check, with sampling weights.
+
+    The same ``seed`` draws the same alerts. Weighted by ``weight``, the verdicts on them estimate
+    the false-alarm rate of all alerts.
+    """
     return sample_for_review(read_input(spark, data_dir, "alert_history"), seed=seed)

@@ -26,84 +26,131 @@ def _replay(job: StreamJob, data_dir: str, restart: bool = False) -> DataFrame:
 
 
 def stream_event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One live counter per event type, starting from an empty store."""
+    """One live counter per event type, starting from an empty store.
+
+    Every message with a type counts, repeats included. Unreadable ones never stop the stream.
+    """
     return _replay(EventCounters(ScratchFolder(spark, "counters")), data_dir).drop("opening_count")
 
 
 def stream_counters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing counters carried on through a stop and restart of the stream."""
+    """The existing counters carried on through a stop and restart of the stream.
+
+    One row per counter, with its value before and after. Each message counts exactly once, also
+    those that arrive while the stream is down.
+    """
     job = EventCounters(ScratchFolder(spark, "counters"))
     job.store.load(read_input(spark, data_dir, "counter_store"))
     return _replay(job, data_dir, restart=True)
 
 
 def stream_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a typed row, marked as readable or not."""
+    """Every message as a typed row, marked as readable or not.
+
+    Nothing is dropped, so later consumers can account for every offset.
+    """
     return _replay(EventParser(ScratchFolder(spark, "parsed-events")), data_dir)
 
 
 def stream_land_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the payloads in day folders, across a restart, and measure the folders."""
+    """Land the payloads in day folders, across a restart, and measure the folders.
+
+    One row per day and topic partition. Payloads land byte for byte, so a fault in parsing can be
+    repaired later.
+    """
     job = RawLander(ScratchFolder(spark, "landed-payloads"))
     _replay(job, data_dir, restart=True)
     return job.inventory()
 
 
 def stream_clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each timely action once, across a restart; the job quarantines what it cannot use."""
+    """Each timely action once, across a restart; the job quarantines what it cannot use.
+
+    It gives live consumers clean events without waiting for the night.
+    """
     return _replay(StreamCleaner(ScratchFolder(spark, "clean-stream")), data_dir, restart=True)
 
 
 def stream_event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per second for each event type, minute by minute."""
+    """Events per second for each event type, minute by minute.
+
+    Timely events count in the minute when they happened, which is updated as stragglers come in.
+    """
     return _replay(RateMonitor(ScratchFolder(spark, "event-rates")), data_dir)
 
 
 def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and estimated distinct visitors per hour."""
+    """Events and estimated distinct visitors per hour.
+
+    Hours go by the broker's time. Each keeps a small sketch instead of its users.
+    """
     return _replay(VisitorMonitor(ScratchFolder(spark, "visitors")), data_dir)
 
 
 def stream_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily user profiles, kept up to date batch by batch."""
+    """The daily user profiles, kept up to date batch by batch.
+
+    They equal what the nightly batch computes from the same events, in whatever order those come.
+    """
     return _replay(LiveProfiles(ScratchFolder(spark, "live-profiles")), data_dir)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's first burst of each day, found across batches and a restart."""
+    """Each user's first burst of each day, found across batches and a restart.
+
+    The alert comes while the script is still running, and midnight hides no burst.
+    """
     return _replay(BurstAlerts(ScratchFolder(spark, "live-bursts")), data_dir, restart=True)
 
 
 def stream_ip_switch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logins and payments within ten minutes of an event on another network."""
+    """Logins and payments within ten minutes of an event on another network.
+
+    Each alert names the latest such event, and comes early enough to ask for a second factor.
+    """
     return _replay(NetworkSwitchAlerts(ScratchFolder(spark, "live-switches")), data_dir)
 
 
 def stream_coupon_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses from which five or more accounts claim coupons within ten minutes."""
+    """Addresses from which five or more accounts claim coupons within ten minutes.
+
+    One row per address and period. Periods start every five minutes.
+    """
     return _replay(CouponSurges(ScratchFolder(spark, "coupon-surges")), data_dir)
 
 
 def stream_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live coupon claims, orders and payments by listed users."""
+    """Live coupon claims, orders and payments by listed users.
+
+    One row per message. Only alerts that had been raised when it arrived count.
+    """
     alerts = read_input(spark, data_dir, "alert_history")
     return _replay(BlacklistHits(ScratchFolder(spark, "blacklist-hits"), alerts), data_dir)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders left unpaid for half an hour, and those still open when the archive ends."""
+    """Orders left unpaid for half an hour, and those still open when the archive ends.
+
+    Such orders block stock and inflate sales figures. A payment counts even if it is read first.
+    """
     job = UnpaidOrders(ScratchFolder(spark, "unpaid-orders"))
     return _replay(job, data_dir).union(job.still_open())
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users' finished visits, and those still open when the archive ends."""
+    """Users' finished visits, and those still open when the archive ends.
+
+    A visit is published after half an hour of silence, once no late action can extend it.
+    """
     job = SessionTracker(ScratchFolder(spark, "live-sessions"))
     return _replay(job, data_dir).union(job.still_open())
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a model on the batch history, then score each user's day as its events arrive."""
+    """Train a model on the batch history, then score each user's day as its events arrive.
+
+    One row per user and day. The score depends only on that day's events, not on their batches.
+    """
     folder = ScratchFolder(spark, "live-scores")
     history = read_input(spark, data_dir, "behavior_log")
     train_daily_model(history, read_input(spark, data_dir, "case_reviews"), folder / "model")

@@ -8,34 +8,56 @@ from tillwatch.sources.inputs import read_input
 
 
 def daily_traffic_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's traffic counters, recounted per day from the raw table."""
+    """The dashboard's traffic counters, recounted per day from the raw table.
+
+    Like the live counters, it counts every row. Rows of other types and of none are shown too, so
+    the columns add up to the day.
+    """
     return traffic.daily_traffic(read_input(spark, data_dir, "behavior_log"))
 
 
 def counter_recount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the live counters should read, counted from the archived topic in one batch pass."""
+    """What the live counters should read, counted from the archived topic in one batch pass.
+
+    It serves to check the live counters, or to rebuild them after their store was lost.
+    """
     totals = traffic.count_by_type(read_input(spark, data_dir, "topic_messages"))
     return totals.withColumnRenamed("total", "event_count")
 
 
 def event_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event type's hourly traffic with its average and peak events per second."""
+    """Each event type's hourly traffic with its average and peak events per second.
+
+    Events count in the hour when they happened, however late they arrived.
+    """
     return traffic.hourly_rates(read_input(spark, data_dir, "behavior_log"))
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a type's traffic is far above its usual level for that time of day."""
+    """Hours in which a type's traffic is far above its usual level for that time of day.
+
+    An hour needs ten events and over three times the median of the seven days before. Such hours
+    are either a campaign or an attack.
+    """
     return traffic.traffic_spikes(read_input(spark, data_dir, "behavior_log"))
 
 
 def combined_counter_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One traffic history: cleaned counts for the days that have landed, live ones for the rest."""
+    """One traffic history: cleaned counts for the days that have landed, live ones for the rest.
+
+    One row per day and type, with a running total. No day draws on both paths, so none counts
+    twice.
+    """
     lines = read_input(spark, data_dir, "log_lines")
     return traffic.combined_history(lines, read_input(spark, data_dir, "topic_messages"))
 
 
 def province_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, users and listed users by city, by province and overall."""
+    """Traffic, users and listed users by city, by province and overall.
+
+    Traffic from hosting networks, where scripts run and shoppers do not, is counted separately.
+    Addresses without a known place form a group of their own.
+    """
     return traffic_by_place(
         read_input(spark, data_dir, "behavior_log"),
         read_input(spark, data_dir, "ip_ranges"),

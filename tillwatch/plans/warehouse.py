@@ -45,7 +45,11 @@ def _cleaned_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, l
 
 
 def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed day folders as the raw event table and quarantine the unreadable lines."""
+    """Load the landed day folders as the raw event table and quarantine the unreadable lines.
+
+    One row per line that is one JSON object, repeats included and nothing validated, so that later
+    steps can be rerun from what really arrived.
+    """
     warehouse = _new_warehouse(spark)
     raw = _unpacked(read_input(spark, data_dir, "log_lines"), warehouse)
     days = raw.landed_days()
@@ -54,27 +58,43 @@ def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean event table: no rows without a user, and each action once per day."""
+    """Build the clean event table: no rows without a user, and each action once per day.
+
+    Collectors resend events, and a resent click must not look like a fast one. Of an action's
+    copies, the one with the smallest type, address and device is kept.
+    """
     warehouse, _ = _cleaned_warehouse(spark, data_dir)
     return warehouse.clean.read()
 
 
 def user_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each user's daily profile from the stored clean table."""
+    """Build each user's daily profile from the stored clean table.
+
+    One row per user and day, with their actions, distinct addresses and first and last time: the
+    first thing an analyst looks up about an account.
+    """
     warehouse, days = _cleaned_warehouse(spark, data_dir)
     layers.profile_days(warehouse.clean, warehouse.profiles, days)
     return warehouse.profiles.read()
 
 
 def burst_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a daily alert for each user who acts five times within one second."""
+    """Write a daily alert for each user who acts five times within one second.
+
+    Nobody clicks that fast by hand. Copies of an action count once, invalid times are skipped, and
+    all alerts carry the time of the run.
+    """
     warehouse, days = _cleaned_warehouse(spark, data_dir)
     layers.score_days(warehouse.clean, warehouse.alerts, days)
     return warehouse.alerts.read()
 
 
 def multi_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one alert table for the burst, network-switch and coupon rules."""
+    """Write one alert table for the burst, network-switch and coupon rules.
+
+    One row per user, day and rule. ``rules_hit`` tells how many rules agree on that user's day, so
+    that the surest cases can be handled first.
+    """
     raw = read_input(spark, data_dir, "behavior_log")
     alerts = _new_warehouse(spark).alerts
     layers.score_days_with_all_rules(raw, alerts, days_in(raw))
@@ -82,7 +102,11 @@ def multi_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nightly batch for each calendar day of the landed period and report on each."""
+    """Run the nightly batch for each calendar day of the landed period and report on each.
+
+    A day without input is reported as 'missing' and holds up no other. The counts show how many
+    rows each step kept.
+    """
     batch = _nightly_batch(spark, data_dir)
     landed = batch.raw.landed_days()
     reports = batch.run_days(day_range(landed[0], landed[-1])) if landed else []
@@ -91,7 +115,11 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the nightly batch before its last export, resume it, and show what was served."""
+    """Stop the nightly batch before its last export, resume it, and show what was served.
+
+    One row per user and day, with the number of their rows in the serving table. It is the recovery
+    drill: no day may be lost and no alert served twice.
+    """
     first = _nightly_batch(spark, data_dir)
     days = first.raw.landed_days()
     first.run_days(days, stop_before={day: "export" for day in days[-1:]})

@@ -1,6 +1,10 @@
 """The key-value store of live counters that the dashboard reads."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from itertools import islice
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import counter_value
@@ -8,6 +12,11 @@ from tillwatch.schema import COUNTER_PREFIX
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import SnapshotTable
 
+# Opens a client of a key-value server, such as ``functools.partial(redis.from_url, url)``.
+Connect = Callable[[], AbstractContextManager]
+
+_KEYS_PER_REQUEST = 1_000
+
 
 class CounterStore:
     """Text values by ``metric_key``, of which one stream keeps the counters up to date.
@@ -49,3 +58,13 @@ class CounterStore:
         value = F.coalesce((opening + F.col("total")).cast("string"), "metric_value")
         entries = totals.join(self._table.read(), "metric_key", "full")
         self._table.publish(entries.withColumns({"metric_value": value, "opening_count": opening}))
+
+    def copy_to(self, connect: Connect) -> None:
+        """Set the stream's counters on a key-value server, from the executors, with ``mset``."""
+
+        def send(entries: Iterator[Row]) -> None:
+            with connect() as client:
+                while values := dict(islice(entries, _KEYS_PER_REQUEST)):
+                    client.mset(values)
+
+        self._table.read().dropna().drop("opening_count").foreachPartition(send)

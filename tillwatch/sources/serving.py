@@ -65,8 +65,8 @@ class JdbcServingTable:
 
     A task that is retried after it has committed inserts its rows twice. So executors only fill
     a staging table, and one transaction then moves its distinct rows to the real one.
-    ``properties`` are the JDBC connection properties, credentials included. ``text_length`` is
-    the width of the staging table's columns; a longer value fails the export.
+    ``properties`` are the JDBC connection properties, credentials included. ``text_type`` is the
+    SQL type of the staging table's columns; give it the real table's width and collation.
     """
 
     def __init__(
@@ -76,14 +76,14 @@ class JdbcServingTable:
         table: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
-        text_length: int = 255,
+        text_type: str = "VARCHAR(255)",
     ):
         self._spark = spark
         self._url = url
         self._table = checked_name(table)
         self._properties = dict(properties or {})
         self._connections = connections
-        self._text_length = text_length
+        self._text_type = text_type
 
     def read(self, split_days: Sequence[str] = ()) -> DataFrame:
         """Read every served row, in parallel over the ranges that ``split_days`` separate."""
@@ -141,7 +141,7 @@ class JdbcServingTable:
         # Resolving the table fails early if it is absent, and loads a connector given in --jars.
         columns = ", ".join(self.read().columns)
         staging = f"{self._table}_{uuid.uuid4().hex[:12]}"
-        text_columns = ", ".join(f"{name} VARCHAR({self._text_length})" for name in _COLUMNS)
+        text_columns = ", ".join(f"{name} {self._text_type}" for name in _COLUMNS)
         self.execute(f"CREATE TABLE {staging} ({text_columns})")
         try:
             writer = alerts.select(*_COLUMNS).repartition(self._connections).write

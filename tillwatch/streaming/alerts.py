@@ -12,8 +12,9 @@ from tillwatch.functions.times import day_text, time_text, utc_day, utc_text
 from tillwatch.operators.blacklist import listing_periods
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
 from tillwatch.operators.cleaning import events_in
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.networks import SWITCH_SECONDS, network_sightings, network_switches
-from tillwatch.operators.skew import Staged, lookup_join
+from tillwatch.operators.staging import Staged
 from tillwatch.schema import BURST_RISK, COUPON, LOGIN, ORDER, PAY, USER_DAY
 from tillwatch.sources.tables import StreamTable
 from tillwatch.streaming.base import StreamJob, thinned, timely_events

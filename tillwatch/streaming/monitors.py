@@ -1,5 +1,6 @@
 """Live traffic figures: counters per event type, rates per minute and visitors per hour."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,19 @@ from tillwatch.operators.cleaning import events_in
 from tillwatch.operators.sketches import distinct_estimate
 from tillwatch.operators.traffic import count_by_type
 from tillwatch.schema import LIVE_FIELDS
-from tillwatch.sources.counters import CounterStore
+from tillwatch.sources.counters import Connect, CounterStore
 from tillwatch.sources.tables import StreamTable
 from tillwatch.streaming.base import StreamJob, timely_events
 
 
+@dataclass
 class EventCounters(StreamJob):
-    """Keeps one counter per event type in a store, counting each message exactly once."""
+    """Keeps one counter per event type in a store, counting each message exactly once.
+
+    Given a ``mirror``, it also copies the counters to that key-value server after every batch.
+    """
+
+    mirror: Connect | None = None
 
     @cached_property
     def store(self) -> CounterStore:
@@ -26,8 +33,12 @@ class EventCounters(StreamJob):
         return CounterStore(self.folder / "store")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        totals = count_by_type(messages)
-        return self._start_upserts(totals, lambda changed, _: self.store.set_totals(changed))
+        return self._start_upserts(count_by_type(messages), self._write)
+
+    def _write(self, totals: DataFrame, _batch_id: int) -> None:
+        self.store.set_totals(totals)
+        if self.mirror:
+            self.store.copy_to(self.mirror)
 
     def read(self) -> DataFrame:
         return self.store.counts()

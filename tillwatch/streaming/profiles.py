@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.cleaning import clean_events, with_user
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.profiles import daily_profiles
-from tillwatch.operators.skew import lookup_join
 from tillwatch.operators.traffic import topic_events
 from tillwatch.schema import EVENT_SCHEMA, PROFILE_SCHEMA, USER_DAY
 from tillwatch.sources.tables import StreamTable
