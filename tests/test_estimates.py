@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import event
+from tests.support import event, files_in
 from tillwatch.operators import sketches
 from tillwatch.plans import estimates, estimates_sql, streams, streams_sql
 
@@ -77,11 +77,12 @@ def test_the_filter_misses_no_listed_user(tables):
         assert maybe_listed >= listed
 
 
-def test_a_large_filter_is_small_and_rarely_wrong(spark):
+def test_a_large_filter_is_small_and_rarely_wrong(spark, folder):
     users = spark.range(100_000).select(F.col("id").cast("string").alias("user_id"))
     is_listed = F.col("user_id").cast("int") < 30_000
     blocks = sketches.blacklist_filter(users.where(is_listed))
-    assert blocks.count() * 40 <= 4 * 30_000
+    blocks.write.parquet(folder.uri)
+    assert sum(path.stat().st_size for path in files_in(folder.uri)) <= 4 * 30_000
     marked = sketches.screen_users(users, blocks).where("maybe_listed")
     counts = dict(marked.groupBy(is_listed).count().collect())
     assert counts[True] == 30_000

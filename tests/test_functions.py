@@ -1,5 +1,7 @@
 """Reading times, addresses, payloads, counters and day parameters. The bad values are made up."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -94,6 +96,28 @@ def test_anything_but_one_json_object_is_no_event(spark):
     check(spark, parsed_event("x"), {b'{"user_id":"\xff"}': None})
 
 
+def test_damaged_lines_are_read_as_a_strict_parser_reads_them(make_tables):
+    def damaged() -> str:
+        characters = list('{"a":[1.5,{"b":null}],"user_id":"x\\u00e9\\n", "c":"y"}')
+        for _ in range(rng.randrange(1, 4)):
+            start = rng.randrange(len(characters) + 1)
+            inserted = rng.choices('{}[]",:\\ \t01e-/', k=rng.randrange(2))
+            characters[start : start + rng.randrange(3)] = inserted
+        return "".join(characters)
+
+    def strictly(text: str) -> tuple | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        return (value.get("user_id"),) if isinstance(value, dict) else None
+
+    rng = random.Random(0)
+    lines = make_tables(log_lines=[{"line_text": damaged()} for _ in range(20_000)])
+    read = lines.read("log_lines").select("line_text", parsed_event("line_text", ["user_id"]))
+    assert [text for text, event in read.collect() if event != strictly(text)] == []
+
+
 @pytest.mark.parametrize("day", [None, "", "2025-02-30", "20250301", "2025-03-01' OR '1'='1"])
 def test_day_parameters_are_validated(day):
     with pytest.raises(ValueError, match="yyyy-MM-dd"):

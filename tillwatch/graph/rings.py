@@ -9,6 +9,9 @@ from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.staging import Staged
 
+# Compact rings shrink fastest under one order of the users, long chains under ever new ones.
+_LEVELS_PER_ORDER = 4
+
 
 def _contract(links: DataFrame, hot_users: list[int], hot_devices: list[int], seed: int) -> Staged:
     """Keep the links of shared devices, and give each user a ``parent``: of all the users they
@@ -29,14 +32,15 @@ def connected_users(links: Staged) -> Staged:
     """Give each user who shares a device a ``root``: one and the same member for a whole ring.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Users merge into their
-    parents until no device is shared any more. Each level removes a fixed share of the users
+    parents until no device is shared any more. Each new order removes a fixed share of the users
     whatever the graph's shape, so even a long chain takes logarithmically many.
     """
     hot_devices = links.hot_keys("device_id")
     levels = [_contract(links.rows, links.hot_keys("user_id"), hot_devices, 0)]
     while levels[-1].count:
-        merged = levels[-1].rows.select(F.col("parent").alias("user_id"), "device_id").distinct()
-        levels.append(_contract(merged, levels[-1].hot_keys("parent"), hot_devices, len(levels)))
+        last, seed = levels[-1], len(levels) // _LEVELS_PER_ORDER
+        merged = last.rows.select(F.col("parent").alias("user_id"), "device_id").distinct()
+        levels.append(_contract(merged, last.hot_keys("parent"), hot_devices, seed))
 
     roots = levels[-1].rows.select("user_id", F.col("parent").alias("root")).limit(0)
     for level in reversed(levels[:-1]):

@@ -60,6 +60,16 @@ def account_vectors(raw: DataFrame, seed: int = 0) -> DataFrame:
     return accounts.withColumn("vector", F.transform("vector", lambda x: (x * 127).cast("byte")))
 
 
+def _draw_centres(accounts: DataFrame, seed: int) -> np.ndarray:
+    """Draw the square root of the number of distinct vectors from them, MAX_CELLS at most."""
+    distinct = accounts.agg(F.approx_count_distinct("probe")).first()[0]
+    cells = min(math.isqrt(distinct) + 1, MAX_CELLS)
+    lot = F.xxhash64("probe", F.lit(seed))
+    shortlist = accounts.where(F.pmod(lot, F.lit(distinct + 1)) < 4 * cells)
+    drawn = shortlist.select("probe", "vector").distinct().orderBy(lot).take(cells)
+    return np.array([row.vector for row in drawn], dtype=np.float32)
+
+
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
     """The numbers of the ``count`` centres that point most nearly the way of a row's vector."""
 
@@ -124,11 +134,9 @@ def nearest_unlisted(
     """
     accounts = Staged(with_listed(vectors, alerts).withColumn("probe", F.xxhash64("vector")))
     listed, unlisted = accounts.rows.where("listed"), accounts.rows.where(~F.col("listed"))
-    lots = unlisted.select("vector").distinct().orderBy(F.xxhash64("vector", F.lit(seed)))
-    drawn = lots.take(min(math.isqrt(accounts.count) + 1, MAX_CELLS))
-    if not drawn:
+    centres = _draw_centres(unlisted, seed)
+    if not len(centres):
         return no_rows(vectors.sparkSession, LOOKALIKE_SCHEMA)
-    centres = np.array([row.vector for row in drawn], dtype=np.float32)
 
     # Ties go to the smallest user, so of equal vectors only the first few can be reported.
     among_equals = F.row_number().over(Window.partitionBy("probe").orderBy("user_id"))

@@ -25,6 +25,7 @@ GAP_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A filter block is four words and its number: 36 bytes for 11 users, with 0.03% false alarms.
 _FILTER_WORDS = [f"word_{n}" for n in range(4)]
 _USERS_PER_BLOCK = 11
+_BLOCKS_PER_FILE = 2_000_000
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -151,7 +152,8 @@ def blacklist_filter(alerts: DataFrame) -> DataFrame:
     users = listed_users(alerts)
     blocks = users.count() // _USERS_PER_BLOCK + 1
     words = (F.bit_or(mask).alias(word) for word, mask in _filter_masks().items())
-    return users.groupBy(_filter_block(blocks)).agg(*words).withColumn("blocks", F.lit(blocks))
+    rows = users.groupBy(_filter_block(blocks)).agg(*words).withColumn("blocks", F.lit(blocks))
+    return rows.repartition(blocks // _BLOCKS_PER_FILE + 1, "block")
 
 
 def screen_users(raw: DataFrame, stored_filter: DataFrame) -> DataFrame:
