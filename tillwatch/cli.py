@@ -77,7 +77,8 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
         inputs.append(_warehouse(spark, args).alerts.read())
     if job is LiveScores:
         inputs.append(FraudModel.load(Location(spark, args.model)))
-    return job(Location(spark, args.folder), *inputs, max_lag=args.max_lag, trigger=args.trigger)
+    trigger = args.trigger if args.kafka else StreamJob.trigger
+    return job(Location(spark, args.folder), *inputs, max_lag=args.max_lag, trigger=trigger)
 
 
 def _print(value: object) -> None:
@@ -126,8 +127,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         with TopicReplay(spark.read.schema(MESSAGE_SCHEMA).parquet(args.archive)) as replay:
             replay.feed(job.start)
     else:
+        messages = kafka_messages(spark, *args.kafka, args.starting_offsets)
         with overridden(spark, STATE_ON_DISK):
-            job.start(kafka_messages(spark, *args.kafka, args.starting_offsets)).awaitTermination()
+            job.start(messages).awaitTermination()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     serving.add_argument("--jdbc-properties", type=Path, help="a JSON file with the credentials")
     data.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     stream.add_argument("--folder", required=True, help="for the job's checkpoint and tables")
-    stream.add_argument("--trigger", default="10 seconds", help="the time between batches")
+    stream.add_argument("--trigger", default="10 seconds", help="the time between live batches")
     stream.add_argument("--max-lag", type=int, default=StreamJob.max_lag, metavar="SECONDS")
     stream.add_argument("--starting-offsets", default="latest", help="on the job's first start")
     source = stream.add_mutually_exclusive_group(required=True)

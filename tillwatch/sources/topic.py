@@ -11,6 +11,7 @@ from tillwatch.schema import MESSAGE_SCHEMA
 from tillwatch.session import STATE_ON_DISK, overridden, shuffle_partitions
 from tillwatch.sources.scratch import ScratchFolder
 
+# A backlog or an archive is worked off in micro-batches of about this size at most.
 MAX_BATCH_MESSAGES = 200_000_000
 
 # The largest archive whose replay may keep its state in memory.
@@ -37,6 +38,7 @@ def kafka_messages(
     ``starting_offsets`` applies to a job's first start; later ones go on from its checkpoint.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+    reader = reader.option("maxOffsetsPerTrigger", MAX_BATCH_MESSAGES)
     records = reader.options(subscribe=topic, startingOffsets=starting_offsets, **options).load()
     return from_kafka_records(records)
 
