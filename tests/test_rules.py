@@ -1,6 +1,8 @@
 """Cleaning and the rules on hand-made rows, and with other thresholds than the default ones."""
 
+import random
 from collections import defaultdict
+from ipaddress import IPv4Address
 
 import pytest
 
@@ -10,6 +12,7 @@ from tillwatch.operators import bursts
 from tillwatch.operators.activity import sessions
 from tillwatch.operators.cleaning import clean_events
 from tillwatch.operators.networks import switching_users
+from tillwatch.operators.places import locate
 from tillwatch.operators.profiles import daily_profiles
 from tillwatch.plans.common_sql import USER_EVENTS
 
@@ -92,6 +95,25 @@ def test_a_switch_needs_another_network_within_ten_minutes(make_log):
     assert bag(switching_users(make_log(log))) == bag(expected)
 
 
+def test_an_address_takes_the_narrowest_of_many_wide_ranges(make_tables):
+    rng = random.Random(0)
+    bounds = [sorted(rng.sample(range(1, 2**32 - 1), 2)) for _ in range(300)]
+    numbers = {edge + step for pair in bounds for edge in pair for step in (-1, 0, 1)}
+    tables = make_tables(
+        behavior_log=[event("a", ip_address=str(IPv4Address(number))) for number in numbers],
+        ip_ranges=[
+            {"range_id": n, "ip_from": low, "ip_to": high, "city": str(high - low)}
+            for n, (low, high) in enumerate(bounds)
+        ],
+    )
+    located = locate(tables.read("behavior_log"), tables.read("ip_ranges"), ["city"]).collect()
+    assert len(located) == len(numbers)
+    for row in located:
+        number = int(IPv4Address(row.ip_address))
+        widths = [high - low for low, high in bounds if low <= number <= high]
+        assert row.city == (str(min(widths)) if widths else None)
+
+
 def test_sessions_part_only_where_the_gap_is_exceeded(make_log):
     visits = sessions(make_log(clicks("a", 0, 10, 20, 31, 41)), max_gap=10)
     assert bag(visits.select("start_time", "events")) == bag([(at(0), 3), (at(31), 2)])

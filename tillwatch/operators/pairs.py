@@ -1,21 +1,23 @@
 """Pairs of accounts that order alike, found exactly without pairing all buyers of a product.
 
-Both searches use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two users who share many
-products also share one that is not among the most popular of either. So candidates come from
-each user's less popular products only, and are then checked against everything the two ordered.
+Both searches take candidates from :mod:`tillwatch.operators.overlaps` and then check each against
+everything that the two users ordered.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import filled, is_type
 from tillwatch.functions.times import MINUTE, time_text
+from tillwatch.operators.overlaps import as_partner, candidate_pairs
 from tillwatch.operators.staging import Staged
 from tillwatch.operators.timeline import timed
 from tillwatch.schema import ORDER
 
-# Keeps a bound from excluding a pair that lies exactly on it.
-_SLACK = 1e-6
+# Keeps rounding from excluding a pair that lies exactly on a bound.
+_SLACK = 1e-9
 
 
 def product_orders(raw: DataFrame) -> DataFrame:
@@ -28,26 +30,6 @@ def order_links(raw: DataFrame) -> DataFrame:
     return product_orders(raw).select("user_id", "item_id").distinct()
 
 
-def _as_partner(rows: DataFrame, *shared: str) -> DataFrame:
-    """Prefix all columns but the shared ones with ``partner_``, for a join of rows with rows."""
-    names = {name: f"partner_{name}" for name in rows.columns if name not in shared}
-    return rows.withColumnsRenamed(names)
-
-
-def _user(prefix: str = "") -> Column:
-    """A user as a value that sorts by the ``size`` of their history."""
-    return F.struct(*(F.col(prefix + name).alias(name) for name in ("size", "user_id")))
-
-
-def _distinct_pairs(matches: DataFrame) -> DataFrame:
-    """Each pair once, the user with the shorter history first: checking it reads only theirs."""
-    shorter, longer = F.least(_user(), _user("partner_")), F.greatest(_user(), _user("partner_"))
-    pairs = matches.select(shorter.alias("shorter"), longer.alias("longer")).select(
-        "shorter.*", "longer.*"
-    )
-    return pairs.toDF("size", "user_id", "partner_size", "partner_user_id").distinct()
-
-
 def _named_pair() -> list[Column]:
     users = ("user_id", "partner_user_id")
     return [F.least(*users).alias("user_a"), F.greatest(*users).alias("user_b")]
@@ -57,19 +39,8 @@ def _near_slots(visits: DataFrame, *steps: int) -> DataFrame:
     return visits.withColumn("slot", F.explode(F.array(*(F.col("slot") + n for n in steps))))
 
 
-def lockstep_pairs(raw: DataFrame, min_items: int = 3, within: int = MINUTE) -> DataFrame:
-    """Pairs of users who order at least ``min_items`` products within ``within`` seconds of
-    each other, and the time of their first such meeting.
-
-    A user's orders of an item in one time slot of that length are a visit. Its first and last
-    second decide whether and when it meets a visit in the same or a neighbouring slot.
-    """
-    slot = F.floor(F.col("second") / (within + 1)).alias("slot")
-    visits = Staged(
-        timed(product_orders(raw))
-        .groupBy("user_id", "item_id", slot)
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
-    )
+def _ranked_visits(visits: Staged, min_items: int) -> Staged:
+    """Describe visits for the candidate search. Those in neighbouring slots share a token."""
     # An item's crowding is the number of visits that one of its visits shares its slot with.
     crowding = (
         visits.rows.groupBy("item_id", "slot")
@@ -81,78 +52,113 @@ def lockstep_pairs(raw: DataFrame, min_items: int = 3, within: int = MINUTE) ->
     ranked = Staged(visits.join(crowding, "item_id").select(*visits.rows.columns, rank))
     per_item = ranked.rows.groupBy("user_id", "rank").count()
     most_crowded_first = Window.partitionBy("user_id").orderBy(F.desc("rank"))
-    limits = (
+    users = (
         per_item.withColumn("place", F.row_number().over(most_crowded_first))
-        .where(F.col("place") == min_items)
-        .select("user_id", F.col("rank").alias("limit"))
+        .where(F.col("place") <= min_items)
+        .groupBy("user_id")
+        .agg(F.collect_list("rank").alias("last_ranks"))
+        .where(F.size("last_ranks") == min_items)
         .join(per_item.groupBy("user_id").agg(F.sum("count").alias("size")), "user_id")
     )
-    quiet = ranked.join(limits, "user_id").where(F.col("rank") <= F.col("limit"))
-    quiet = Staged(quiet.drop("rank", "limit"))
+    described = _near_slots(ranked.join(users, "user_id"), 0, 1).withColumns(
+        {
+            "token": F.xxhash64("item_id", "slot"),
+            "rest": F.size(F.filter("last_ranks", lambda other: other >= F.col("rank"))),
+            "needed": F.lit(min_items),
+            "needed_if_smaller": F.lit(min_items),
+            "trail": F.array("times"),
+        }
+    )
+    return ranked.succeeded_by(described.drop("item_id", "slot", "times", "last_ranks"))
+
+
+def lockstep_pairs(raw: DataFrame, min_items: int = 3, within: int = MINUTE) -> DataFrame:
+    """Pairs of users who order ``min_items`` products within ``within`` seconds of each other.
+
+    A user's orders of an item in one time slot of that length are a visit. Its first and last
+    second decide whether and when it meets a visit in the same or a neighbouring slot.
+    """
+    slot = F.floor(F.col("second") / (within + 1)).alias("slot")
+    visits = Staged(
+        timed(product_orders(raw))
+        .groupBy("user_id", "item_id", slot)
+        .agg(F.struct(F.min("second").alias("first"), F.max("second").alias("last")).alias("times"))
+    )
+
+    def apart(visit: Column, other: Column) -> Column:
+        return F.greatest(visit["first"], other["first"]) - F.least(visit["last"], other["last"])
+
+    trails = (apart(F.get("trail", n), F.get("partner_trail", n)) for n in range(min_items))
+    all_meet = F.greatest(F.lit(0), *trails) <= within
+    ranked = _ranked_visits(visits, min_items)
+    candidates = candidate_pairs(ranked, min_items, lambda _: all_meet)
     ranked.discard()
 
     cell = ["item_id", "slot"]
-    meeting = F.greatest("first", "partner_first")
-    meet = meeting - F.least("last", "partner_last") <= within
-    two_users = F.col("user_id") != F.col("partner_user_id")
-    partners = _as_partner(_near_slots(quiet.rows, 0, 1), *cell)
-    candidates = _distinct_pairs(quiet.match(partners, cell, meet & two_users))
-
     probes = _near_slots(visits.join(candidates, "user_id"), -1, 0, 1)
-    meetings = probes.join(_as_partner(visits.rows, *cell), ["partner_user_id", *cell]).where(meet)
+    meetings = probes.join(as_partner(visits.rows, *cell), ["partner_user_id", *cell])
+    meetings = meetings.where(apart(F.col("times"), F.col("partner_times")) <= within)
     pairs = meetings.groupBy(*_named_pair()).agg(
         F.count_distinct("item_id").alias("shared_items"),
-        time_text(F.min(meeting)).alias("first_meeting"),
+        time_text(F.min(F.greatest("times.first", "partner_times.first"))).alias("first_meeting"),
     )
     return pairs.where(F.col("shared_items") >= min_items)
 
 
-def similar_buyers(raw: DataFrame, min_similarity: float = 0.6, min_items: int = 5) -> DataFrame:
-    """All pairs of users with at least ``min_items`` products each and a Jaccard similarity of at
-    least ``min_similarity``.
+def _ranked_baskets(links: Staged, min_items: int, share: float, smaller_share: float) -> Staged:
+    """Describe baskets for the candidate search, given the shares of them that must be common.
 
     Items are ordered by tiers of popularity, of which there are at most a few hundred, so a
     basket of any size is ranked by counting and never sorted.
     """
-    links = Staged(order_links(raw))
     tier = F.ceil(8 * F.log2(F.count("*"))).alias("tier")
     tiered = Staged(links.join(links.rows.groupBy("item_id").agg(tier), "item_id"))
-    links.discard()
     basket = Window.partitionBy("user_id")
     tiers = tiered.rows.groupBy("user_id", "tier").count()
     tiers = tiers.select(
         "user_id",
-        F.col("tier").alias("prefix_tier"),
+        F.col("tier").alias("counted_tier"),
         F.sum("count").over(basket).alias("size"),
         F.sum("count").over(basket.orderBy(F.desc("tier"))).alias("rest"),
     )
-    # If a pair's rarest shared item is in some tier, they share at most that tier and the rest.
     # Tier 0 holds the items that only one user ordered.
-    prefix_tiers = tiers.where(
-        (F.col("size") >= min_items)
-        & (F.col("rest") + _SLACK >= min_similarity * F.col("size"))
-        & (F.col("prefix_tier") > 0)
+    tiers = tiers.where((F.col("size") >= min_items) & (F.col("counted_tier") > 0))
+    items = tiered.join(tiers, "user_id").where(F.col("tier") == F.col("counted_tier"))
+    return tiered.succeeded_by(
+        items.select(
+            "user_id",
+            "size",
+            "rest",
+            F.xxhash64("item_id").alias("token"),
+            F.struct("tier", "item_id").alias("rank"),
+            (share * F.col("size")).alias("needed"),
+            (smaller_share * F.col("size")).alias("needed_if_smaller"),
+            F.array().cast("array<int>").alias("trail"),
+        )
     )
-    prefixes = tiered.join(prefix_tiers, "user_id").where(F.col("tier") == F.col("prefix_tier"))
-    prefixes = Staged(prefixes.select("user_id", "item_id", "size", "rest"))
+
+
+def similar_buyers(raw: DataFrame, min_similarity: float = 0.6, min_items: int = 5) -> DataFrame:
+    """All pairs of users with ``min_items`` products each and that Jaccard similarity or more."""
 
     def similarity(shared: Column) -> Column:
-        return shared / (F.col("size") + F.col("partner_size") - shared)
-
-    # The smaller basket of a pair has to share more of its items, so its prefix is shorter.
-    overlap = 2 * min_similarity / (1 + min_similarity)
-    smaller = prefixes.rows.where(F.col("rest") + _SLACK >= overlap * F.col("size"))
-    within_reach = similarity(F.least("rest", "partner_rest")) + _SLACK >= min_similarity
-    matches = prefixes.match(
-        _as_partner(smaller, "item_id"), ["item_id"], within_reach & (_user("partner_") < _user())
+        return F.try_divide(shared, F.col("size") + F.col("partner_size") - shared)
+
+    links = Staged(order_links(raw))
+    share = min_similarity - _SLACK
+    smaller_share = 2 * share / (1 + share)
+    ranked = _ranked_baskets(links, min_items, share, smaller_share)
+    candidates = candidate_pairs(
+        ranked,
+        math.ceil(smaller_share * min_items),
+        lambda most_shared: similarity(F.least(most_shared, "size")) >= share,
     )
-    pair = ["user_id", "partner_user_id", "size", "partner_size"]
-    probes = tiered.join(_distinct_pairs(matches), "user_id")
-    partner_items = _as_partner(tiered.rows.drop("tier"), "item_id")
-    shared = probes.join(partner_items, ["partner_user_id", "item_id"]).groupBy(*pair).count()
-    pairs = shared.select(
-        *_named_pair(),
-        F.col("count").alias("shared_items"),
-        similarity(F.col("count")).alias("similarity"),
+    ranked.discard()
+
+    probes = links.join(candidates, "user_id")
+    shared = probes.join(as_partner(links.rows, "item_id"), ["partner_user_id", "item_id"])
+    pairs = shared.groupBy(*candidates.columns).agg(F.count("*").alias("shared_items"))
+    pairs = pairs.withColumn("similarity", similarity(F.col("shared_items")))
+    return pairs.where(F.col("similarity") >= min_similarity).select(
+        *_named_pair(), "shared_items", "similarity"
     )
-    return pairs.where(F.col("similarity") >= min_similarity)

@@ -17,28 +17,31 @@ from tillwatch.sources.inputs import literal_rows
 
 EARTH_RADIUS_KM = 6371.0
 
-# Addresses per page: the equi-join key that stands in for a range condition.
-_PAGE = 4096
+# A page of addresses is the equi-join key that stands in for a range condition. Pages are small,
+# so that each holds few ranges, unless wide ranges would then fall into too many pieces.
+_MIN_PAGE_SIZE = 4096
+_MAX_EXTRA_PIECES = 200_000
 
 
-def _segments(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _real_addresses(ranges: DataFrame) -> DataFrame:
+    """Keep the ranges that hold IPv4 addresses, with the first and last as ``low`` and ``high``."""
+    bounds = {"low": F.greatest("ip_from", F.lit(0)), "high": F.least("ip_to", F.lit(LAST_IPV4))}
+    return ranges.withColumns(bounds).where(F.col("low") <= F.col("high"))
+
+
+def _segments(ranges: DataFrame, columns: Sequence[str], page_size: int) -> DataFrame:
     """Flatten overlapping ranges into disjoint segments, each within one page of addresses.
 
     Where ranges overlap the narrowest wins, then the smallest ``range_id``. A page has at most
     as many segments as addresses.
     """
-    low, high = F.greatest("ip_from", F.lit(0)), F.least("ip_to", F.lit(LAST_IPV4))
-    pages = F.sequence(floor_to(low, _PAGE), high, F.lit(_PAGE).cast("bigint"))
+    pages = F.sequence(floor_to("low", page_size), "high", F.lit(page_size).cast("bigint"))
     width = F.col("ip_to").cast("decimal(20)") - F.col("ip_from")
-    pieces = (
-        ranges.where(low <= high)
-        .withColumn("page", F.explode(pages))
-        .select(
-            "page",
-            F.greatest(low, "page").alias("first"),
-            F.least(high + 1, F.col("page") + _PAGE).alias("beyond"),
-            F.struct(width.alias("width"), "range_id", *columns).alias("place"),
-        )
+    pieces = ranges.withColumn("page", F.explode(pages)).select(
+        "page",
+        F.greatest("low", "page").alias("first"),
+        F.least(F.col("high") + 1, F.col("page") + page_size).alias("beyond"),
+        F.struct(width.alias("width"), "range_id", *columns).alias("place"),
     )
     cuts = pieces.select("page", F.explode(F.array("first", "beyond")).alias("low")).distinct()
     next_cut = F.lead("low").over(Window.partitionBy("page").orderBy("low"))
@@ -53,9 +56,12 @@ def _segments(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def locate(rows: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` of the narrowest range that holds each row's ``ip_address``, or nulls."""
-    segments = Staged(_segments(ranges, columns)).rows
+    ranges = _real_addresses(ranges)
+    covered = ranges.agg(or_zero(F.sum(F.col("high") - F.col("low")))).first()[0]
+    page_size = max(_MIN_PAGE_SIZE, covered // _MAX_EXTRA_PIECES)
+    segments = Staged(_segments(ranges, columns, page_size)).rows
     numbered = rows.withColumn("address", evaluated_once(ipv4_number("ip_address")))
-    numbered = numbered.withColumn("page", floor_to("address", _PAGE))
+    numbered = numbered.withColumn("page", floor_to("address", page_size))
     inside = F.col("address").between(F.col("low"), F.col("high"))
     return lookup_join(numbered, segments, ["page"], "left", inside).select(*rows.columns, *columns)
 

@@ -42,9 +42,9 @@ class Staged:
         """Free the table's storage once nothing reads it any more."""
         self._folder.discard()
 
-    def succeeded_by(self, rows: DataFrame) -> "Staged":
+    def succeeded_by(self, rows: DataFrame, **aggregates: Column) -> "Staged":
         """Stage ``rows``, which are the last to read this table, and discard this one."""
-        successor = Staged(rows)
+        successor = Staged(rows, **aggregates)
         self.discard()
         return successor
 
@@ -60,11 +60,14 @@ class Staged:
             self._hot_keys[request] = [row.key_hash for row in heaviest.take(MAX_HOT_KEYS)]
         return self._hot_keys[request]
 
+    def crowded_keys(self, *keys: str) -> list[int]:
+        """Like :meth:`hot_keys`, for work that grows with the square of a key's rows."""
+        return self.hot_keys(*keys, min_rows=math.isqrt(HOT_KEY_ROWS))
+
     def join(self, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join with a table of any size, spreading this table's hot keys over many tasks."""
         return hot_key_join(self.rows, other, key, self.hot_keys(key), how)
 
     def match(self, other: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
-        """Pair up rows with those of a like table. Keys count as hot much sooner than in a join."""
-        hot = self.hot_keys(*keys, min_rows=math.isqrt(HOT_KEY_ROWS))
-        return pairing_join(self.rows, other, keys, hot, where)
+        """Inner-join with a table that may have as many rows per key as this one."""
+        return pairing_join(self.rows, other, keys, self.crowded_keys(*keys), where)
