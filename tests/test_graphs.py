@@ -6,8 +6,9 @@ from statistics import fmean
 
 import pytest
 
+from tests.odd_tables import odd_rows
 from tests.support import alert, bag, event
-from tillwatch.graph import suspicion
+from tillwatch.graph import core, suspicion
 from tillwatch.plans import graphs
 from tillwatch.schema import ORDER
 
@@ -83,16 +84,29 @@ def test_risk_spreads_by_damped_means(odd):
     assert {row.user_id for row in found if row.listed} == listed
 
 
-@pytest.mark.parametrize("dataset", ["odd", "sample"])
-def test_the_core_is_what_remains_after_peeling(request, dataset):
-    tables = request.getfixturevalue(dataset)
+def peeled_core(tables) -> list[tuple]:
     links = [(("user", user), ("item", item)) for user, item in tables.rows(ORDER_LINKS)]
     full = degrees = Counter(node for link in links for node in link)
     while min(degrees.values()) < 4:
         links = [link for link in links if all(degrees[node] >= 4 for node in link)]
         degrees = Counter(node for link in links for node in link)
-    expected = [(*node, degree, full[node]) for node, degree in degrees.items()]
-    assert bag(tables.run(graphs.dense_order_core)) == bag(expected)
+    return [(*node, degree, full[node]) for node, degree in degrees.items()]
+
+
+def test_the_core_is_what_remains_after_peeling(sample):
+    assert bag(sample.run(graphs.dense_order_core)) == bag(peeled_core(sample))
+
+
+def test_a_long_band_unravels_but_a_closed_one_stays_in_the_core(make_tables, monkeypatch):
+    monkeypatch.setattr(core, "PASSES_BEFORE_SPLIT", 2)
+    bands = [
+        event(f"{name}{n}", kind=ORDER, item=f"{name}{(n + step) % items}")
+        for name, items in (("open", 1000), ("closed", 200))
+        for n in range(200)
+        for step in range(4)
+    ]
+    tables = make_tables(behavior_log=bands + odd_rows(seed=2)["behavior_log"])
+    assert bag(tables.run(graphs.dense_order_core)) == bag(peeled_core(tables))
 
 
 def test_gangs_stay_apart_although_all_order_the_bestseller(make_tables):

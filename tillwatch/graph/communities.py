@@ -1,41 +1,14 @@
-"""The graph of accounts and the products they order, where fake-order gangs show as clumps."""
+"""Communities of accounts that order the same products, as fake-order gangs do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.blacklist import with_listed
-from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.pairs import order_links
 from tillwatch.operators.ranking import with_place
 from tillwatch.operators.staging import Staged
 
 
-def _degrees(links: DataFrame, name: str) -> DataFrame:
-    ends = links.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"))
-    nodes = ends.unpivot([], ["user", "item"], "node_kind", "node_id")
-    return nodes.groupBy("node_kind", "node_id").agg(F.count("*").alias(name))
-
-
-def dense_core(raw: DataFrame, min_degree: int = 4) -> DataFrame:
-    """The largest set of users and items in which each has ``min_degree`` links to the others.
-
-    Users and items with fewer links are peeled off in turn until none is left to remove.
-    """
-    links = Staged(order_links(raw))
-
-    def peeled(rows: DataFrame) -> DataFrame:
-        for key in ("user_id", "item_id"):
-            weak = rows.groupBy(key).count().where(F.col("count") < min_degree)
-            rows = hot_key_join(rows, weak, key, links.hot_keys(key), "anti")
-        return rows
-
-    before, core = links.count, Staged(peeled(links.rows))
-    while 0 < core.count < before:
-        before, core = core.count, core.succeeded_by(peeled(core.rows))
-    inside, overall = _degrees(core.rows, "core_degree"), _degrees(links.rows, "full_degree")
-    return inside.join(overall, ["node_kind", "node_id"])
-
-
 def _propagate_labels(links: Staged, passes: int) -> DataFrame:
     """Label the users of ``links`` so that those who order the same items agree.
 

@@ -1,5 +1,8 @@
 """Rings: the groups of accounts that chains of shared devices tie together."""
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,39 +11,37 @@ from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.staging import Staged
+from tillwatch.session import shuffle_partitions
+
+# The most links that a ring may have to be worked on inside one task.
+SMALL_RING_LINKS = 200_000
 
 # Compact rings shrink fastest under one order of the users, long chains under ever new ones.
 _LEVELS_PER_ORDER = 4
 
 
-def _contract(links: DataFrame, hot_users: list[int], hot_devices: list[int], seed: int) -> Staged:
-    """Keep the links of shared devices, and give each user a ``parent``: of all the users they
-    share a device with, themselves included, the first in a random order."""
-    lot = F.struct(F.xxhash64("user_id", F.lit(seed)), "user_id")
-    leaders = (
-        links.groupBy("device_id")
-        .agg(F.min(lot).alias("leader"), F.count("*").alias("users"))
-        .where(F.col("users") > 1)
-        .drop("users")
-    )
-    shared = hot_key_join(links, leaders, "device_id", hot_devices)
-    parents = shared.groupBy("user_id").agg(F.min("leader")["user_id"].alias("parent"))
-    return Staged(hot_key_join(shared.drop("leader"), parents, "user_id", hot_users))
+def connected_users(links: Staged, via: str = "device_id") -> Staged:
+    """Give each user who shares a ``via`` value a ``root``: the same member for a whole ring.
 
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). A user's parent is the first,
+    in a random order, of themselves and those they share a value with. Users merge into their
+    parents until nothing is shared any more. Each new order removes a fixed share of the users
+    whatever the graph's shape, so even a long chain takes logarithmically many levels.
+    """
+    hot_values = links.hot_keys(via)
 
-def connected_users(links: Staged) -> Staged:
-    """Give each user who shares a device a ``root``: one and the same member for a whole ring.
+    def with_parents(rows: DataFrame, hot_users: list[int], seed: int) -> Staged:
+        lot = F.struct(F.xxhash64("user_id", F.lit(seed)), "user_id")
+        leaders = rows.groupBy(via).agg(F.min(lot).alias("leader"), F.count("*").alias("users"))
+        shared = hot_key_join(rows, leaders.where(F.col("users") > 1), via, hot_values)
+        parents = shared.groupBy("user_id").agg(F.min("leader")["user_id"].alias("parent"))
+        return Staged(hot_key_join(shared.select("user_id", via), parents, "user_id", hot_users))
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Users merge into their
-    parents until no device is shared any more. Each new order removes a fixed share of the users
-    whatever the graph's shape, so even a long chain takes logarithmically many.
-    """
-    hot_devices = links.hot_keys("device_id")
-    levels = [_contract(links.rows, links.hot_keys("user_id"), hot_devices, 0)]
+    levels = [with_parents(links.rows, links.hot_keys("user_id"), 0)]
     while levels[-1].count:
         last, seed = levels[-1], len(levels) // _LEVELS_PER_ORDER
-        merged = last.rows.select(F.col("parent").alias("user_id"), "device_id").distinct()
-        levels.append(_contract(merged, last.hot_keys("parent"), hot_devices, seed))
+        merged = last.rows.select(F.col("parent").alias("user_id"), via).distinct()
+        levels.append(with_parents(merged, last.hot_keys("parent"), seed))
 
     roots = levels[-1].rows.select("user_id", F.col("parent").alias("root")).limit(0)
     for level in reversed(levels[:-1]):
@@ -54,6 +55,15 @@ def connected_users(links: Staged) -> Staged:
     return members
 
 
+def ring_by_ring(
+    links: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the links of each ``root``, which must be SMALL_RING_LINKS at most."""
+    # Many tiny rings are few bytes but many calls, so the tasks are not left to be coalesced.
+    spread = links.repartition(shuffle_partitions(links.sparkSession), "root")
+    return spread.groupBy("root").applyInPandas(work, schema)
+
+
 def account_rings(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each user in a ring of two or more, with the ring's smallest user as its id and its size."""
     links = Staged(device_links(raw))

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.graph.rings import connected_users
+from tillwatch.graph.rings import SMALL_RING_LINKS, connected_users, ring_by_ring
 from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join
@@ -15,9 +15,6 @@ from tillwatch.operators.staging import Staged
 # A search that is still going after this many hops is following long, thin chains.
 HOPS_BEFORE_SPLIT = 12
 
-# The most links that a ring may have to be searched inside one task.
-SMALL_RING_LINKS = 200_000
-
 _STEPS_PER_STAGE = 4
 
 
@@ -39,8 +36,7 @@ def _search_small_rings(links: DataFrame, hops: int) -> DataFrame:
             queue.extend((other, distance + 1, nearest) for other in found)
         return pd.DataFrame(queue[len(starts) :], columns=["user_id", "hops", "nearest_listed"])
 
-    schema = "user_id string, hops int, nearest_listed string"
-    return links.groupBy("root").applyInPandas(search, schema)
+    return ring_by_ring(links, search, "user_id string, hops int, nearest_listed string")
 
 
 def _split_off_small_rings(links: Staged, frontier: DataFrame, hops: int) -> tuple[Staged, Staged]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.graph import buyers, rings, suspicion
+from tillwatch.graph import communities, core, rings, suspicion
 from tillwatch.operators import pairs
 from tillwatch.sources.inputs import read_input
 
@@ -41,7 +41,7 @@ def dense_order_core(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per account or product in the core. Casual buyers fall away, which narrows any further
     search.
     """
-    return buyers.dense_core(read_input(spark, data_dir, "behavior_log"))
+    return core.dense_core(read_input(spark, data_dir, "behavior_log"))
 
 
 def buyer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def buyer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     are likely part of the same gang.
     """
     alerts = read_input(spark, data_dir, "alert_history")
-    return buyers.buyer_communities(read_input(spark, data_dir, "behavior_log"), alerts)
+    return communities.buyer_communities(read_input(spark, data_dir, "behavior_log"), alerts)
 
 
 def lockstep_order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
