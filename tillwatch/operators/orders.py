@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import filled, is_type, type_number
-from tillwatch.functions.times import DAY, HOUR, MINUTE, floor_to, time_text
+from tillwatch.functions.times import DAY, MINUTE, floor_to, time_text
 from tillwatch.operators.blacklist import with_listed
 from tillwatch.operators.timeline import timed_user_events
 from tillwatch.schema import CART, ORDER, PAY, VIEW
@@ -77,32 +77,20 @@ def orders_without_views(raw: DataFrame, view_within: int = DAY) -> DataFrame:
 def purchase_funnel(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """Count per day how far listed and other users got with each product, step by step.
 
-    An hour of a journey is summed up as the number of steps done after it, for each number done
-    before it. The hours are then chained, so no task holds more of a journey than an hour's
-    distinct seconds.
+    A step counts if the one before it has counted by then. Repeats are dropped before journeys are
+    sorted, so a user who polls one product is at most four rows a second.
     """
-    steps = len(FUNNEL)
-    journey = ["dt", *_PURCHASE]
-    # Codes sort by time and, within a second, in the order of the funnel.
-    code = F.pmod("second", F.lit(HOUR)) * steps + type_number(*FUNNEL)
-    hours = (
-        item_events(raw, *FUNNEL)
-        .groupBy(*journey, floor_to("second", HOUR).alias("hour"))
-        .agg(F.sort_array(F.collect_set(code.cast("short"))).alias("codes"))
-    )
-
-    def done_after(done_before: int) -> Column:
-        return F.aggregate(
-            "codes", F.lit(done_before), lambda done, c: done + (c % steps == done).cast("int")
-        )
-
-    outcome = F.struct("hour", F.array(*map(done_after, range(steps)), F.lit(steps)).alias("after"))
-    chained = F.aggregate(
-        F.sort_array(F.collect_list(outcome)), F.lit(0), lambda done, hour: hour["after"][done]
-    )
-    journeys = hours.groupBy(*journey).agg(chained.alias("done"))
+    journey = [*_PURCHASE, "dt"]
+    step = type_number(*FUNNEL).alias("step")
+    steps = item_events(raw, *FUNNEL).select(*journey, "second", step).distinct()
+    in_order = Window.partitionBy(*journey).orderBy("second", "step")
+    follows = F.lit(True)
+    for number, name in enumerate(FUNNEL.values()):
+        steps = steps.withColumn(name, (F.col("step") == number) & follows)
+        follows = F.bool_or(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    journeys = steps.groupBy(*journey).agg(*(F.max(name).alias(name) for name in FUNNEL.values()))
     per_user = journeys.groupBy("dt", "user_id").agg(
-        *(F.count_if(F.col("done") > n).alias(name) for n, name in enumerate(FUNNEL.values()))
+        *(F.count_if(name).alias(name) for name in FUNNEL.values())
     )
     return (
         with_listed(per_user.where(F.col("viewed") > 0), alerts)

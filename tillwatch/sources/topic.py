@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +15,10 @@ from tillwatch.sources.scratch import ScratchFolder
 MAX_BATCH_MESSAGES = 200_000_000
 
 # The largest archive whose replay may keep its state in memory.
-SMALL_ARCHIVE_MESSAGES = 10_000_000
+SMALL_ARCHIVE_MESSAGES = 2_000_000
 
-_MESSAGES_PER_STATE_PARTITION = 20_000
+# Fewer messages are not worth a task, which has to commit its state in every batch.
+_MIN_TASK_MESSAGES = 20_000
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -43,6 +44,14 @@ def kafka_messages(
     return from_kafka_records(records)
 
 
+def _period(messages: DataFrame, periods: int) -> Column:
+    """The number of a message's period of time, of several with about equally many messages."""
+    moment, shares = F.unix_micros("msg_time"), [n / periods for n in range(periods)]
+    starts = messages.agg(F.percentile_approx(moment, shares, 30 * periods)).first()[0] or [0]
+    later_starts = F.lit(starts[1:]).cast("array<bigint>")
+    return F.size(F.filter(later_starts, lambda start: moment > start))
+
+
 class TopicReplay:
     """Feeds archived messages to a streaming job in the order of ``msg_time``.
 
@@ -58,18 +67,14 @@ class TopicReplay:
         self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
         count = messages.count()
         batches = max(batches, math.ceil(count / MAX_BATCH_MESSAGES))
-        moment = F.unix_micros("msg_time")
-        shares = [n / batches for n in range(batches)]
-        starts = messages.agg(F.percentile_approx(moment, shares, 30 * batches)).first()[0] or [0]
-        later_starts = F.lit(starts[1:]).cast("array<bigint>")
-        period = F.size(F.filter(later_starts, lambda start: moment > start))
-        messages.withColumn("period", period).write.partitionBy("period").parquet(self._waiting.uri)
+        tasks = min(count // batches // _MIN_TASK_MESSAGES + 1, shuffle_partitions(self._spark))
+        writer = messages.withColumn("period", _period(messages, batches)).write
+        writer = writer.option("maxRecordsPerFile", count // batches // tasks + _MIN_TASK_MESSAGES)
+        writer.partitionBy("period").parquet(self._waiting.uri)
         self._inbox.make_folder()
         self._periods = sorted(map(int, self._waiting.names("period=")))
-        # A stream's shuffles are not coalesced, and each partition commits its state every batch.
-        needed = math.ceil((count + 1) / batches / _MESSAGES_PER_STATE_PARTITION)
         self._settings = {
-            "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(self._spark))),
+            "spark.sql.shuffle.partitions": str(tasks),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **(STATE_ON_DISK if count > SMALL_ARCHIVE_MESSAGES else {}),
         }
