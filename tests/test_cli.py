@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import DAY_1, DAY_2, as_json, clicks, moment
 from tillwatch.cli import main
+from tillwatch.jobs.merges import Blacklist
+from tillwatch.sources.files import Location
 
 
 @pytest.fixture
@@ -35,8 +37,14 @@ def test_both_paths_meet_on_the_dashboard(spark, run, tmp_path, make_tables):
     assert (report["status"], report["exported_rows"]) == ("done", 1)
     assert spark.sql("SELECT user_id, dt FROM cli.alerts").collect() == [("bot", DAY_1)]
     assert run("republish", "--day", DAY_1, *warehouse) == [{"alerts": 1}]
+    run("accumulate", "--day", DAY_1, *landing, *warehouse)
+    blacklist = Blacklist(Location(spark, str(tmp_path / "warehouse" / "blacklist")))
+    assert blacklist.read().collect() == [("bot", DAY_1, DAY_1, 1, "new")]
+
     messages = f"{archive.folder}/topic_messages.parquet"
     run("stream", "counters", "--folder", counters, "--archive", messages)
+    run("stream", "counters", "--folder", counters, "--export", tmp_path / "exported")
+    assert spark.read.parquet(str(tmp_path / "exported")).first().event_count == 5
 
     (shown,) = run("dashboard", *warehouse, "--counters", counters)
     assert (shown["summary"]["view_count"], shown["summary"]["total_alerts"]) == (5, 1)

@@ -68,6 +68,13 @@ def test_a_rerun_takes_in_new_files_and_serves_no_alert_twice(batch):
     assert bag(batch.serving.read().drop("check_time")) == bag([("bot", BURST_RISK, DAY_1)])
 
 
+def test_all_rules_see_an_address_that_cleaning_drops(batch):
+    land(batch.raw, DAY_1, [as_json(event("顾客", ip_address="10.2.0.1"))])
+    NightlyBatch(batch.raw, batch.warehouse, batch.serving, all_rules=True).run(DAY_1)
+    served = batch.serving.read().select("user_id", "risk_type")
+    assert bag(served) == bag([("bot", BURST_RISK), ("顾客", "ip_switch")])
+
+
 def test_a_missing_day_fails_before_any_write(batch):
     with pytest.raises(MissingDayError):
         batch.run(DAY_2)

@@ -13,6 +13,7 @@ from tillwatch import plans
 from tillwatch.days import checked_day, day_range
 from tillwatch.jobs.compaction import compact_days
 from tillwatch.jobs.layers import republish_days
+from tillwatch.jobs.merges import Blacklist, LifetimeProfiles, RingTable
 from tillwatch.jobs.nightly import NightlyBatch, is_scored
 from tillwatch.models.fraud import FraudModel, train_daily_model
 from tillwatch.operators import dashboard
@@ -56,6 +57,14 @@ def _days(args: argparse.Namespace) -> list[str]:
     return day_range(args.day, args.through or args.day)
 
 
+def _scored_days(warehouse: Warehouse, args: argparse.Namespace) -> list[str]:
+    """The days asked for. One that was never scored must not pass for one without findings."""
+    unscored = [day for day in _days(args) if not is_scored(warehouse, day)]
+    if unscored:
+        raise SystemExit(f"these days have not been scored: {', '.join(unscored)}")
+    return _days(args)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(Location(spark, args.warehouse))
 
@@ -92,7 +101,8 @@ def _records(rows: DataFrame) -> list[dict]:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, clean, profile, score and export days. Fails if one of them has not landed."""
     warehouse, rule = _warehouse(spark, args), BurstRule(args.min_actions, args.max_seconds)
-    batch = NightlyBatch(_raw_table(spark, args), warehouse, _serving_table(spark, args), rule)
+    raw, serving = _raw_table(spark, args), _serving_table(spark, args)
+    batch = NightlyBatch(raw, warehouse, serving, rule, args.all_rules)
     reports = batch.run_days(_days(args), args.resume)
     for report in reports:
         _print(asdict(report))
@@ -105,14 +115,23 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace rescored days whole in the serving table."""
-    warehouse, days = _warehouse(spark, args), _days(args)
-    unscored = [day for day in days if not is_scored(warehouse, day)]
-    if unscored:
-        raise SystemExit(f"refusing to empty days that have not been scored: {', '.join(unscored)}")
+    warehouse = _warehouse(spark, args)
+    days = _scored_days(warehouse, args)
     alerts = warehouse.alerts.read(days)
     _print({"alerts": republish_days(alerts, _serving_table(spark, args), days)})
 
 
+def _accumulate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge scored days into the lifetime profiles, the blacklist and the account rings."""
+    warehouse, raw = _warehouse(spark, args), _raw_table(spark, args)
+    days = _scored_days(warehouse, args)
+    raw.declare()
+    raw.register(days)
+    LifetimeProfiles(warehouse.folder / "lifetime_profiles").merge(warehouse.clean.read(days), days)
+    Blacklist(warehouse.folder / "blacklist").merge(warehouse.alerts.read(days))
+    RingTable(warehouse.folder / "rings").merge(raw.events(days))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite days' small landed files as large ones and serve the raw table from those."""
     raw = _raw_table(spark, args)
@@ -121,9 +140,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on a Kafka topic until it is stopped, or over an archive of messages."""
+    """Run a streaming job on a Kafka topic or an archive of messages, or export its table."""
     job = _stream_job(spark, args)
-    if args.archive:
+    if args.export:
+        job.read().write.parquet(args.export)
+    elif args.archive:
         with TopicReplay(spark.read.schema(MESSAGE_SCHEMA).parquet(args.archive)) as replay:
             replay.feed(job.start)
     else:
@@ -161,13 +182,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
-    days, landing, serving, data, stream = option_groups
+    option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    days, landing, warehouse, serving, data, stream = option_groups
     days.add_argument("--day", required=True, type=checked_day, help="yyyy-MM-dd")
     days.add_argument("--through", type=checked_day, help="the last day, to run several")
     landing.add_argument("--landing", required=True, help="the folder that holds dt=<day> folders")
     landing.add_argument("--database", default="tillwatch", help="where tables are declared")
-    serving.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     serving.add_argument("--jdbc-url", help="serve alerts from a database, not from the warehouse")
     serving.add_argument("--jdbc-table", default="served_alerts")
     serving.add_argument("--jdbc-properties", type=Path, help="a JSON file with the credentials")
@@ -179,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
     source.add_argument("--archive", help="a Parquet table of messages to replay")
+    source.add_argument("--export", help="a new folder for the rows published so far")
 
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -189,14 +211,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    nightly = command("nightly", _nightly, days, landing, serving)
+    nightly = command("nightly", _nightly, days, landing, warehouse, serving)
     nightly.add_argument("--resume", action="store_true", help="skip steps that have finished")
+    nightly.add_argument("--all-rules", action="store_true", help="not only the burst rule")
     nightly.add_argument("--min-actions", type=int, default=DEFAULT_RULE.min_actions)
     nightly.add_argument("--max-seconds", type=int, default=DEFAULT_RULE.max_seconds)
-    command("republish", _republish, days, serving)
+    command("republish", _republish, days, warehouse, serving)
+    command("accumulate", _accumulate, days, landing, warehouse)
     command("compact", _compact, days, landing).add_argument("--target", required=True)
     command("train", _train, data).add_argument("--model", required=True, help="a new folder")
-    command("dashboard", _dashboard, serving).add_argument(
+    command("dashboard", _dashboard, warehouse, serving).add_argument(
         "--counters", required=True, help="the folder of the 'counters' stream"
     )
     query = command("query", _query, data)

@@ -82,13 +82,17 @@ def score_days(
 
 
 def score_days_with_all_rules(
-    raw: DataFrame, alerts: DayTable, days: Sequence[str], check_time: datetime | None = None
+    raw: DataFrame,
+    alerts: DayTable,
+    days: Sequence[str],
+    rule: BurstRule = DEFAULT_RULE,
+    check_time: datetime | None = None,
 ) -> int:
     """Write the days' alerts of every daily rule and return their number.
 
     It takes raw rows, because cleaning can drop the very address or payment that a rule needs.
     """
-    raised = alerts.replace(all_rule_alerts(_of_days(raw, days), check_time), days)
+    raised = alerts.replace(all_rule_alerts(_of_days(raw, days), rule, check_time), days)
     log.info("scored %s with all rules: %d alerts", days, raised)
     return raised
 

@@ -53,7 +53,8 @@ class NightlyBatch:
     """Takes days from the raw table through the warehouse to the serving table.
 
     A step is noted as finished only after its write has committed, and every step can be repeated.
-    So after a crash, resuming redoes at most the step that was under way.
+    So after a crash, resuming redoes at most the step that was under way. Days are scored with the
+    burst ``rule``, and with the network-switch and coupon rules too if ``all_rules`` is set.
     """
 
     def __init__(
@@ -62,11 +63,13 @@ class NightlyBatch:
         warehouse: Warehouse,
         serving: ServingTable,
         rule: BurstRule = DEFAULT_RULE,
+        all_rules: bool = False,
     ):
         self.raw = raw
         self.warehouse = warehouse
         self.serving = serving
         self.rule = rule
+        self.all_rules = all_rules
         self._shared_target = threading.Lock()
 
     def run(self, day: str, resume: bool = False, stop_before: str | None = None) -> DayReport:
@@ -127,7 +130,13 @@ class NightlyBatch:
         if step == "profile":
             return {"profile_rows": layers.profile_days(tables.clean, tables.profiles, days)}
         if step == "score":
-            return {"alert_rows": layers.score_days(tables.clean, tables.alerts, days, self.rule)}
+            return {"alert_rows": self._score(days)}
         with self._shared_target:
             served, _ = layers.export_days(tables.alerts.read(days), self.serving, days)
         return {"exported_rows": served}
+
+    def _score(self, days: list[str]) -> int:
+        alerts = self.warehouse.alerts
+        if self.all_rules:
+            return layers.score_days_with_all_rules(self.raw.events(days), alerts, days, self.rule)
+        return layers.score_days(self.warehouse.clean, alerts, days, self.rule)

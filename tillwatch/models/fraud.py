@@ -62,8 +62,10 @@ def account_features(raw: DataFrame) -> DataFrame:
 
 
 class FraudModel:
-    """A random forest over a ``features`` array. Without two classes to learn from it is empty
-    and gives everyone UNDECIDED_SCORE."""
+    """A random forest over a ``features`` array.
+
+    Without two classes to learn from, it is empty and gives everyone UNDECIDED_SCORE.
+    """
 
     def __init__(self, forest: RandomForestClassificationModel | None):
         self._forest = forest

@@ -40,11 +40,13 @@ def as_alerts(flagged: DataFrame, risk_type: str, check_time: datetime | None =
     )
 
 
-def all_rule_alerts(raw: DataFrame, check_time: datetime | None = None) -> DataFrame:
+def all_rule_alerts(
+    raw: DataFrame, rule: BurstRule = DEFAULT_RULE, check_time: datetime | None = None
+) -> DataFrame:
     """The alerts of the burst, network-switch and coupon rules, all with one ``check_time``."""
     check_time = check_time or datetime.now(UTC)
     return (
-        as_alerts(bursting_users(actions_per_second(raw)), BURST_RISK, check_time)
+        as_alerts(bursting_users(actions_per_second(raw), rule), BURST_RISK, check_time)
         .union(as_alerts(switching_users(raw), IP_SWITCH_RISK, check_time))
         .union(as_alerts(coupon_hunters(raw), COUPON_RISK, check_time))
     )

@@ -19,8 +19,7 @@ from tillwatch.sources.files import Location
 
 
 def read_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """Add to every message its event's fields and ``second``, and whether it is ``readable`` and
-    ``timely``. Works on streams and on tables."""
+    """Add each message's fields and ``second``, and whether it is ``readable`` and ``timely``."""
     parsed = messages.withColumn("event", parsed_event("msg_value", fields))
     parsed = parsed.withColumn("second", evaluated_once(epoch_second("event.event_time")))
     return parsed.select(
