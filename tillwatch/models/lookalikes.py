@@ -123,7 +123,7 @@ def _best_in_blocks(blocks: DataFrame, top: int) -> DataFrame:
 
 
 def nearest_unlisted(
-    vectors: DataFrame, alerts: DataFrame, top: int = 5, searched_cells: int = 16, seed: int = 0
+    vectors: DataFrame, alerts: DataFrame, top: int = 5, searched_cells: int = 32, seed: int = 0
 ) -> DataFrame:
     """For each listed account, the ``top`` unlisted ones whose vectors have the largest cosine.
 
