@@ -18,7 +18,7 @@ UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partiti
 def as_if_large(spark, monkeypatch):
     """Make every lookup too large to broadcast and every key with a few rows hot."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(staging, "HOT_KEY_ROWS", 4)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -58,6 +58,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, as_if_l
     assert max(tasks.values()) < 2 * 30_000 / 16
 
 
+def test_every_hot_key_gets_salts_by_its_weight(spark, as_if_large):
+    keys = spark.range(1_500 * 5).select((F.col("id") % 1_500).alias("key"))
+    heaviest = spark.range(20).select(F.lit(-1).cast("long").alias("key"))
+    salts = joins.hot_keys(keys.union(heaviest), ["key"]).toDF("key_hash", "salts")
+    assert bag(salts.select("salts")) == {(2,): 1_500, (5,): 1}
+
+
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch, capsys):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
 

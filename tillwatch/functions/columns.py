@@ -1,6 +1,6 @@
 """Small general-purpose column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,17 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of all columns. Maps, which Spark does not hash, count by their text."""
+    values = (named(n).cast("string") if "map<" in kind else named(n) for n, kind in rows.dtypes)
+    return F.xxhash64(F.lit(seed), *values)
+
+
 def filled(column: Column | str) -> Column:
     """True for text that is neither null nor empty; null counts as false in a filter."""
     return as_column(column) != ""

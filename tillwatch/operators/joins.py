@@ -6,27 +6,61 @@ from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillwatch.functions.columns import or_zero
+from tillwatch.functions.columns import or_zero, row_hash
 from tillwatch.session import shuffle_partitions
 
 # The most that a lookup table may measure to be sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
 
-# Over how many tasks each key of a larger lookup is spread, and at most each hot key of any table.
-LOOKUP_SALTS = 8
-MAX_HOT_SALTS = 512
+# A key is hot, and is split, if it costs more than this many rows or pairs of rows ...
+HOT_KEY_ROWS = 50_000
+# ... and more than one of this many equal pieces of the join. So there are no more hot keys.
+_JOIN_PIECES = 1_000_000
 
-_SALT = "_salt"
+_SALT, _SALTS, _KEY_HASH = "_salt", "_salts", "_key_hash"
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """An upper bound on the room that a value takes in a broadcast table."""
+    if isinstance(kind, T.StructType):
+        return reduce(add, (_bytes_of(value[f.name], f.dataType) for f in kind), F.lit(32))
+    if isinstance(kind, T.ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        return or_zero(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b)) + 32
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return or_zero(F.octet_length(value)) + 16
+    return F.lit(16)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of text and fixed-width columns against the broadcast limit."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = reduce(add, texts, F.lit(32 + 16 * len(rows.columns)))
+    """Measure a table against the broadcast limit."""
+    row_bytes = _bytes_of(F.struct("*"), rows.schema)
     return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], power: int = 1) -> DataFrame | None:
+    """Count the rows of each key and give every hot key as many salts as its work needs.
+
+    A key's work is its rows to the given power: 1 for a lookup, 2 where they pair up. The result
+    has at most a million short rows, whatever the input, and is None if no key is hot.
+    """
+    heavy = (
+        rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+        .agg(F.pow(F.count("*"), power).alias("work"))
+        .where(F.col("work") > HOT_KEY_ROWS)
+    )
+    total = heavy.agg(F.sum("work")).first()[0]
+    if total is None:
+        return None
+    piece = max(HOT_KEY_ROWS, total / _JOIN_PIECES)
+    # Four pieces of a key in every task are as even as it gets.
+    salts = F.least(F.ceil(F.col("work") / piece), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    hot = heavy.where(F.col("work") > piece).select(_KEY_HASH, salts.cast("int").alias(_SALTS))
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+
+
 def _join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:
@@ -37,10 +71,31 @@ def _join(
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salted(rows: DataFrame, other: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
-    """Deal ``rows`` out over salts and copy ``other`` to each. A retried task deals alike."""
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    return dealt, other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal a hot key's ``rows`` out over its salts and copy ``other`` to each.
+
+    Returns both sides and the keys to join them on. A retried task deals alike.
+    """
+    if hot is None:
+        return rows, other, list(keys)
+    salts = F.coalesce(_SALTS, F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        weighed = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col(_KEY_HASH), "left")
+        return weighed.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+
+    dealt = with_salt(rows, F.pmod(row_hash(rows), salts).cast("int"))
+    return dealt, with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, _SALT]
+
+
+def hot_key_join(
+    rows: DataFrame, other: DataFrame, key: str, hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join with a table of any size, salting the keys that :func:`hot_keys` found."""
+    rows, other, keys = _salted(rows, other, [key], hot)
+    return rows.join(other, keys, how).drop(_SALT)
 
 
 def salted_join(
@@ -50,13 +105,13 @@ def salted_join(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Shuffle-join with a much smaller table, spreading every key of ``rows`` over several tasks.
+    """Shuffle-join with a table that has few rows per key, splitting the hot keys of ``rows``.
 
-    Both sides are shuffled anew, which also lets adaptive execution split what is still large.
+    Finding those runs the key columns of ``rows`` once more, so stage it first if it is costly.
     """
-    dealt, copied = _salted(rows, lookup, F.lit(LOOKUP_SALTS))
+    rows, lookup, keys = _salted(rows, lookup, keys, hot_keys(rows, keys))
     # Spark's size estimate misses the copies, so it must not decide on a broadcast.
-    return _join(dealt, copied.hint("merge"), [*keys, _SALT], how, where).drop(_SALT)
+    return _join(rows, lookup.hint("merge"), keys, how, where).drop(_SALT)
 
 
 def lookup_join(
@@ -75,32 +130,15 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, where)
 
 
-def _hot_salts(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> Column:
-    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_SALTS)
-    return F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
-
-
-def hot_key_join(
-    rows: DataFrame, other: DataFrame, key: str, hot: list[int], how: str = "inner"
-) -> DataFrame:
-    """Join with a table of any size, salting only the keys whose hashes are listed as ``hot``."""
-    if not hot:
-        return rows.join(other, key, how)
-    dealt, copied = _salted(rows, other, _hot_salts(rows, [key], hot))
-    return dealt.join(copied, [key, _SALT], how).drop(_SALT)
-
-
 def pairing_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[int], where: Column
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None, where: Column
 ) -> DataFrame:
     """Inner-join two tables that both have many rows per key, salting the ``hot`` keys.
 
     The work per key is the product of its rows, which the byte counts behind adaptive execution
     do not show. So the tasks are not left to be coalesced.
     """
-    if hot:
-        rows, other = _salted(rows, other, _hot_salts(rows, keys, hot))
-        keys = [*keys, _SALT]
+    rows, other, keys = _salted(rows, other, keys, hot)
     tasks = shuffle_partitions(rows.sparkSession)
     rows, other = (side.repartition(tasks, *keys) for side in (rows, other))
     return _join(rows, other.hint("merge"), keys, "inner", where).drop(_SALT)

@@ -1,18 +1,13 @@
 """Intermediate tables on shared storage, which iterative jobs read and join many times."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import hot_key_join, pairing_join
+from tillwatch.operators import joins
 from tillwatch.sources.scratch import ScratchFolder
 
-# A key with more rows is hot. Only the heaviest of those are salted; the rest join as usual.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
-
 
 class Staged:
     """An intermediate table, written to the shared folder so that it can be read many times.
@@ -23,7 +18,7 @@ class Staged:
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
         self._folder = ScratchFolder(rows.sparkSession, "staged")
-        self._hot_keys: dict[tuple, list[int]] = {}
+        self._hot_keys: dict[tuple, DataFrame | None] = {}
         written = Observation()
         measures = {"rows": F.count("*"), **aggregates}
         observed = rows.observe(written, *(value.alias(name) for name, value in measures.items()))
@@ -48,26 +43,21 @@ class Staged:
         self.discard()
         return successor
 
-    def hot_keys(self, *keys: str, min_rows: int | None = None) -> list[int]:
-        """Hashes of the heaviest keys with more than ``min_rows`` rows, MAX_HOT_KEYS at most."""
-        min_rows = min_rows or HOT_KEY_ROWS
-        if self.count <= min_rows:
-            return []
-        request = (*keys, min_rows)
-        if request not in self._hot_keys:
-            sizes = self.rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-            heaviest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count"))
-            self._hot_keys[request] = [row.key_hash for row in heaviest.take(MAX_HOT_KEYS)]
-        return self._hot_keys[request]
+    def hot_keys(self, *keys: str, power: int = 1) -> DataFrame | None:
+        """The salts of this table's hot keys, counted once; see :func:`joins.hot_keys`."""
+        request = (*keys, power)
+        if request not in self._hot_keys and self.count**power > joins.HOT_KEY_ROWS:
+            self._hot_keys[request] = joins.hot_keys(self.rows, keys, power)
+        return self._hot_keys.get(request)
 
-    def crowded_keys(self, *keys: str) -> list[int]:
+    def crowded_keys(self, *keys: str) -> DataFrame | None:
         """Like :meth:`hot_keys`, for work that grows with the square of a key's rows."""
-        return self.hot_keys(*keys, min_rows=math.isqrt(HOT_KEY_ROWS))
+        return self.hot_keys(*keys, power=2)
 
     def join(self, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join with a table of any size, spreading this table's hot keys over many tasks."""
-        return hot_key_join(self.rows, other, key, self.hot_keys(key), how)
+        return joins.hot_key_join(self.rows, other, key, self.hot_keys(key), how)
 
     def match(self, other: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
         """Inner-join with a table that may have as many rows per key as this one."""
-        return pairing_join(self.rows, other, keys, self.crowded_keys(*keys), where)
+        return joins.pairing_join(self.rows, other, keys, self.crowded_keys(*keys), where)

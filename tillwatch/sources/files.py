@@ -50,15 +50,19 @@ class Location:
         if target.exists() or not system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def write_note(self, note: dict) -> None:
-        """Store a small JSON object here, in place of any earlier one."""
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file here, in place of any earlier one."""
         system, path = self._resolve()
         stream = system.create(path, True)
         try:
-            stream.write(bytearray(json.dumps(note), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_note(self, note: dict) -> None:
+        """Store a small JSON object here, in place of any earlier one."""
+        self.write_bytes(json.dumps(note).encode())
+
     def read_note(self) -> dict | None:
         """Return the JSON object stored here; None if there is none or its write was cut short."""
         system, path = self._resolve()
