@@ -14,12 +14,18 @@ from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.embedding_duplicates import embedding_duplicate_groups
 from tillwatch.llm.language_model import NgramModel
 from tillwatch.llm.near_duplicates import near_duplicate_groups
+from tillwatch.llm.style_tree import extract_main_text
 from tillwatch.llm.tokenizing import DocumentEncoder
+from tillwatch.llm.toxicity import ToxicityFilter
 from tillwatch.llm.url_filters import ALLOW, BLOCK, host_word_rule, site_rule
 from tillwatch.sources.scratch import ScratchFolder
 
 SHARDS = 8
 
+# The documents that each model never learns from, as (fold, folds).
+_LANGUAGE_MODEL_TEST_FOLD = 2, 7
+_TOXICITY_TEST_FOLD = 1, 3
+
 SITE_RULES = (
     site_rule(ALLOW, "com"),
     site_rule(BLOCK, "example.com", "/en/"),
@@ -82,7 +88,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_MODEL_TEST_FOLD)
     model = NgramModel(docs.where(~held_out))
     return model.score(docs).select(
         "doc_id",
@@ -95,6 +101,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template, adverts and comments."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Arrow token files, and digest each one as read back from them."""
     docs, folder = read_table(spark, data_dir, "documents"), ScratchFolder(spark, "tokens")
@@ -121,3 +133,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         F.when(~by_site, F.col("rule")).alias("host_word"),
     )
+
+
+def trained_toxicity_filter(spark: SparkSession, data_dir: str) -> ToxicityFilter:
+    """The filter learnt from the labels of two thirds of the documents."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return ToxicityFilter(docs, labels.where(~in_fold(*_TOXICITY_TEST_FOLD)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, its class at 0.7, and the verdict by its language's threshold."""
+    judged = trained_toxicity_filter(spark, data_dir).judge(read_table(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id",
+        in_fold(*_TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
