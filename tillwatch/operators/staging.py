@@ -13,7 +13,8 @@ class Staged:
     """An intermediate table, written to the shared folder so that it can be read many times.
 
     Writing cuts the lineage, survives lost executors and shows Spark the table's true size.
-    ``totals`` holds the values of any aggregates given, which are taken during the write.
+    ``totals`` holds the values of any aggregates given, which are taken during the write. In a
+    ``with`` block, the table is discarded at the end.
     """
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
@@ -27,6 +28,12 @@ class Staged:
         self.count = self.totals["rows"]
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.uri)
 
+    def __enter__(self) -> "Staged":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
     @staticmethod
     def union(tables: Sequence["Staged"]) -> DataFrame:
         """Read any number of tables with the same columns in one scan."""
