@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import or_zero
 from tillwatch.llm.components import smallest_reachable, spanning_links
-from tillwatch.llm.workers import as_lists, map_groups, offsets_of, ship_library
+from tillwatch.llm.workers import as_lists, map_groups, offsets_of
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
+from tillwatch.sources.shipping import ship_library
 
 # A list is cut into blocks of about this many vectors, and a task compares two blocks at a time.
 BLOCK_VECTORS = 1_000

@@ -1,51 +1,20 @@
 """Running numpy code over Arrow batches in the executors' Python workers."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.scratch import ScratchFolder
+from tillwatch.sources.shipping import ship_library
 
 # Texts are worked on this many bytes at a time, so the arrays made from them stay in the cache.
 SLICE_BYTES = 2**18
 
 
-def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
-
-
-@cache
-def _ship_to(context: SparkContext) -> None:
-    library = __name__.partition(".")[0]
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for name, source in _modules(files(library), library):
-            zipped.writestr(name, source)
-    target = ScratchFolder(SparkSession.active(), "library") / f"{library}-workers.zip"
-    target.write_bytes(archive.getvalue())
-    context.addPyFile(target.full_uri())
-
-
-def ship_library() -> None:
-    """Make this library importable on the executors, once per application."""
-    _ship_to(SparkSession.active().sparkContext)
-
-
 def weighed_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges that weigh at most ``limit`` plus their last item."""
     before = np.cumsum(weights) - weights
