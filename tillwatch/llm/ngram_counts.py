@@ -23,7 +23,8 @@ from tillwatch.llm.workers import (
     text_ranges,
 )
 
-_END = np.uint64(1)
+# Stands in for the hash of the end token.
+_END = np.uint64(int.from_bytes(b" end "))
 
 # A task adds up this many keys before it sends their counts, which flattens the frequent ones.
 _COMBINED_KEYS = 4_000_000
