@@ -137,7 +137,9 @@ def _main_branch(root: Element, branches: Mapping[Element, _Branch]) -> Element:
 
 
 def _repeatable(element: Element) -> bool:
-    """Whether like siblings are parts of one text. Unnamed boxes and cells are just layout."""
+    """Whether like siblings are parts of one text. Unnamed boxes and rows of those are layout."""
+    if element.tag == "tr":
+        return not any(cell.children for cell in element.children)
     return bool(element.names) or element.tag not in ("div", "td")
 
 
