@@ -28,6 +28,9 @@ _POSITIONS_AT_ONCE = 8192
 # any one bucket being such.
 _TELLING_SHARE, _PRIOR_LOG_ODDS = 0.95, 8.0
 
+# A bucket that occurs in this many texts starts with half the noise.
+_FREQUENT_TEXTS = 100
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -36,6 +39,7 @@ class CnnSettings:
     dimension: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     bucket_bits: int = 32
+    noise: float = 0.05
     steps: int = 300
     batch_texts: int = 32
     learning_rate: float = 0.01
@@ -86,17 +90,20 @@ class TextCnn:
         self.settings = settings
         random = np.random.default_rng(settings.seed)
         buckets, words, offsets = _word_buckets(texts, settings.bucket_bits)
-        self._start_embeddings(buckets, words, offsets, labels)
+        self._start_embeddings(buckets, words, offsets, labels, random)
         self._start_layers(random)
         if len(labels):
             self._train(self._rows_of(buckets), words, offsets, labels, random)
 
-    def _start_embeddings(self, buckets, words, offsets, labels) -> None:
-        """Put each bucket's chance of being telling on one axis, so several such words add up."""
+    def _start_embeddings(self, buckets, words, offsets, labels, random: np.random.Generator):
+        """Put each bucket's chance of being telling on one axis, so several such words add up.
+
+        Frequent buckets also get some noise, by which filters can come to tell phrases apart.
+        """
         numbers, distinct = pd.factorize(buckets.ravel())
         numbers, counts = numbers.reshape(buckets.shape), np.zeros((2, len(distinct)))
         for label, (start, end) in zip(labels.astype(int), pairwise(offsets)):
-            counts[label, numbers[words[start:end]]] += 1
+            np.add.at(counts[label], numbers[pd.unique(words[start:end])].ravel(), 1.0)
         usual = min((counts[1].sum() + 1) / (counts.sum() + 2), _TELLING_SHARE)
         weights = np.log([(1 - _TELLING_SHARE) / (1 - usual), _TELLING_SHARE / usual])
         kept = np.flatnonzero(counts.sum(axis=0) > 1)
@@ -105,7 +112,10 @@ class TextCnn:
         self._embeddings = np.zeros((len(kept) + 1, self.settings.dimension), np.float32)
         axes = distinct[kept] % np.uint64(self.settings.dimension)
         telling = _sigmoid(weights @ counts[:, kept] - _PRIOR_LOG_ODDS)
-        self._embeddings[np.arange(len(kept)), axes] = telling
+        texts = counts[:, kept].sum(axis=0)[:, None]
+        noise = random.normal(0, self.settings.noise, (len(kept), self.settings.dimension))
+        self._embeddings[:-1] = noise * texts / (texts + _FREQUENT_TEXTS)
+        self._embeddings[np.arange(len(kept)), axes] += telling
 
     def _start_layers(self, random: np.random.Generator) -> None:
         """Filter n of each width starts as a noisy mean of axis n. Its unused taps stay zero."""
