@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import named
+from tillwatch.functions.columns import named, row_hash
 from tillwatch.llm.components import smallest_reachable, spanning_links
 from tillwatch.llm.minhash import CirculantMinHash, ShingleSets
 from tillwatch.llm.workers import as_lists, as_struct, map_groups, offsets_of, text_function
@@ -255,18 +255,17 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     minhash: CirculantMinHash = CirculantMinHash(),
 ) -> DataFrame:
-    """Keep one row of each group of :func:`near_duplicate_groups`, with all its columns.
+    """Keep the document with the smallest id of each :func:`near_duplicate_groups`, all columns.
 
-    If the smallest id of a group has several rows, one with the smallest text stays. Rows without
-    an id all stay.
+    If that id has several rows, one stays for each distinct text. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, similarity, minhash).where("doc_id is not null")
-    ids = groups.groupBy(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "kept")
-    special = Staged(ids.count().where("not kept or count > 1"), repeated=F.count_if("kept"))
-    kept = lookup_join(docs, special.rows.select("doc_id"), ["doc_id"], "anti")
-    kept = kept.select(*map(named, docs.columns))
+    ids = groups.groupBy("doc_id", "kept").count()
+    special = Staged(ids.where("not kept or count > 1"), repeated=F.count_if("kept"))
+    columns = list(map(named, docs.columns))
+    kept = lookup_join(docs, special.rows.select("doc_id"), ["doc_id"], "anti").select(columns)
     if not special.totals["repeated"]:
         return kept
     repeats = lookup_join(docs, special.rows.where("kept").select("doc_id"), ["doc_id"], "semi")
-    row, order = F.struct(*map(named, docs.columns)), F.struct(F.col("text").isNull(), "text")
-    return kept.union(repeats.groupBy("doc_id").agg(F.min_by(row, order).alias("row")).select("row.*"))
+    one = F.min_by(F.struct(columns), row_hash(docs)).alias("row")
+    return kept.union(repeats.groupBy("doc_id", "text").agg(one).select("row.*"))
