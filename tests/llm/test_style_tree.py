@@ -38,7 +38,7 @@ def alone(markup: str) -> str:
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->seen', "seen"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", "a\nb\nc\nd\ne\nf"),
         ("<p>1 < 2 <![odd]> <svg><svg></svg>x</svg><svg/>3", "1 < 2 3"),
-        ("<p>See <a href='/x'>this page</a>.</p><p><a href='/y'>Source</a>", "See this page.\nSource"),
+        ("<p>See <a href=x>this page</a>.</p><p><a href=y>Source</a>", "See this page.\nSource"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=["references", "blocks", "unseen", "implied ends", "broken", "links", "deep"],
@@ -50,11 +50,12 @@ def test_markup_becomes_blocks_of_text(markup, text):
 @pytest.mark.parametrize(
     "markup",
     [
-        f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{CHATTER}</aside><footer>c</footer>",
-        f"<div id=cookie-notice>OK?</div><div class=post>{BODY}</div><div id=comments>{CHATTER}</div>",
+        f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{CHATTER}</aside><footer>c",
+        f"<div id=cookie-notice>OK?</div><div class=post>{BODY}</div><div id=comments>{CHATTER}",
         f"<article>{BODY}<div class='adSlot'>Buy</div><form><label>Mail</label></form></article>",
         f"<article>{BODY}</article><section><article>{CHATTER}</article></section>",
         f"<div><a href=a>Home</a> | <a href=b>News</a></div><div>{BODY}</div><div>Imprint</div>",
+        f"<div class=k1>{BODY}</div><div class=k2><div class=k3>{CHATTER}</div></div>",
         f"<div class='page has-sidebar'>{BODY}<p hidden>Secret</p></div>",
         f"<form><div class=content-sidebar-wrap><main>{BODY}</main></div></form>",
         f"<table><tr><td><a href=a>Home</a></td><td>{BODY}</td></tr><tr><td>Imprint</td></table>",
@@ -92,8 +93,8 @@ def test_odd_rows_and_mirrored_articles(table):
         (2, "no url", ""): "",
         (None, None, BODY): TEXT,
         (3, "http://a.example/", f"<p>{long}"): long.strip(),
-        (4, "http://b.example/1", f"<div>{BODY}</div><!-- first -->"): TEXT,
-        (4, "http://b.example/2", f"<div>{BODY}</div><!-- second -->"): TEXT,
+        (4, "http://b.example/1", f"<div>{BODY}</div><div>Monday</div>"): TEXT,
+        (4, "http://b.example/2", f"<div>{BODY}</div><div>Friday</div>"): TEXT,
     }
     found = extract_main_text(with_clashing_columns(table(list(pages) * 2, PAGE_SCHEMA)))
     assert bag(found) == bag([(*page[:2], text) for page, text in pages.items()] * 2)

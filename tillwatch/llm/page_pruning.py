@@ -25,7 +25,8 @@ _NOISE_WORDS = frozenset(
     comment comments reply replies respond discussion
     """.split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+_RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl".split())
 
 # How much of a branch's importance comes from below, for each style that its node has.
 _ATTENUATION = 0.9
@@ -33,8 +34,9 @@ _ATTENUATION = 0.9
 # A container with this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.7
 
-# A branch with this share of the surrounding text is taken to hold the article.
-_MAIN_SHARE = 0.6
+# The share of the surrounding text from which a branch is taken to hold the article, and the share
+# that is enough for a branch with the page's heading and several paragraphs.
+_MAIN_SHARE, _HEADED_SHARE = 0.6, 0.15
 
 
 class NodeStatistics(NamedTuple):
@@ -50,18 +52,24 @@ _SEEN_ONCE = NodeStatistics(1, 1.0, 1.0)
 
 @dataclass
 class _Branch:
-    """An element's subtree. The counts leave out the text of branches that are noise."""
+    """An element's subtree, without the branches that are noise. A noisy one has no ``chars``."""
 
-    link_chars: int
-    kept_chars: int
-    importance: float
-    has_article: bool
+    chars: int = 0
+    link_chars: int = 0
+    paragraphs: int = 0
+    importance: float = 0.0
+    has_heading: bool = False
+    has_article: bool = False
 
 
 def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main")
 
 
+def _headings(element: Element) -> list[Element]:
+    return [child for child in element.children if child.tag == "h1"]
+
+
 @lru_cache(maxsize=4096)
 def _named_as_noise(names: str) -> bool:
     """Names that only tell what an element has, like ``has-sidebar``, do not count."""
@@ -73,87 +81,102 @@ def _named_as_noise(names: str) -> bool:
 def _marked_as_noise(element: Element, branch: _Branch, in_article: bool) -> bool:
     if element.tag in ("nav", "aside", "footer"):
         return True
-    if in_article and any(child.tag == "h1" for child in element.children):
+    if branch.has_article or (in_article and branch.has_heading):
         return False
     if element.tag in _NOISE_TAGS or _named_as_noise(element.names):
-        return not branch.has_article
+        return True
     is_container = element.tag not in PROSE_TAGS or element.tag in ("ul", "ol")
-    return is_container and branch.link_chars > _MENU_LINK_SHARE * branch.kept_chars
-
-
-def _weigh(page: Page, tree: Mapping[int, NodeStatistics], min_importance: float):
+    return is_container and branch.link_chars > _MENU_LINK_SHARE * branch.chars
+
+
+def _composed(element: Element, node: NodeStatistics, below: list[_Branch]) -> _Branch:
+    own = sum(map(len, element.texts))
+    chars = own + sum(branch.chars for branch in below)
+    contents = own * node.content + sum(branch.chars * branch.importance for branch in below)
+    from_below = _ATTENUATION**node.styles if below else 1
+    has_heading = element.tag == "h1" or any(branch.has_heading for branch in below)
+    declared = element.tag == "main" or (element.tag == "article" and has_heading)
+    return _Branch(
+        chars=chars,
+        link_chars=element.link_chars + sum(branch.link_chars for branch in below),
+        paragraphs=(element.tag == "p" and not element.names) + sum(b.paragraphs for b in below),
+        importance=(1 - from_below) * node.presentation + from_below * contents / max(chars, 1),
+        has_heading=has_heading,
+        has_article=declared or any(branch.has_article for branch in below),
+    )
+
+
+def _weigh(
+    page: Page, tree: Mapping[int, NodeStatistics], min_importance: float
+) -> dict[Element, _Branch]:
     """Work out every element's branch, children before parents."""
-    in_article, headed = {page.root: False}, set()
+    in_article = {page.root: False}
     for element in page.elements[1:]:
         in_article[element] = in_article[element.parent] or _is_article(element.parent)
 
-    branches: dict[Element, _Branch] = {}
+    branches = {}
     for element in reversed(page.elements):
         below = [branches[child] for child in element.children]
-        kept = [branch for branch in below if branch.kept_chars]
-        node, own = tree.get(element.node, _SEEN_ONCE), sum(map(len, element.texts))
-        kept_chars = own + sum(branch.kept_chars for branch in kept)
-        contents = own * node.content + sum(b.kept_chars * b.importance for b in kept)
-        from_below = _ATTENUATION**node.styles if below else 1
-        if element.tag == "h1" or not headed.isdisjoint(element.children):
-            headed.add(element)
-        branch = branches[element] = _Branch(
-            element.link_chars + sum(branch.link_chars for branch in kept),
-            kept_chars,
-            (1 - from_below) * node.presentation + from_below * contents / max(kept_chars, 1),
-            any(branch.has_article for branch in kept)
-            or element.tag == "main"
-            or (element.tag == "article" and element in headed),
-        )
+        branch = _composed(element, tree.get(element.node, _SEEN_ONCE), below)
         is_prose = element.tag in PROSE_TAGS and not element.names and in_article[element]
         is_template = branch.importance < min_importance and not (is_prose or branch.has_article)
-        if element.parent and (is_template or _marked_as_noise(element, branch, in_article[element])):
-            branch.kept_chars = 0
+        is_noise = is_template or _marked_as_noise(element, branch, in_article[element])
+        branches[element] = _Branch() if is_noise and element.parent else branch
     return branches
 
 
-def _main_branch(root: Element, branches: Mapping[Element, _Branch]) -> Element:
-    """Go down as long as one child holds the article, but not past that one's own prose."""
-    element = root
-    while element.tag != "article":
-        children = [child for child in element.children if branches[child].kept_chars]
-        declared = [c for c in children if branches[c].has_article or _is_article(c)]
-        best = max(declared or children, key=lambda c: branches[c].kept_chars, default=None)
-        if best is None or best.tag in ("p", "pre", "blockquote", "ul", "ol", "dl", *_HEADINGS):
-            break
-        if not branches[best].has_article:
-            others = [child for child in children if child is not best]
-            continued = any(
-                (other.tag in ("p", *_HEADINGS) and not other.names)
-                or other.tag == "h1"
-                or any(child.tag == "h1" for child in other.children)
-                or ((other.tag, other.names) == (best.tag, best.names) and _repeatable(best))
-                for other in others
-            )
-            if continued or branches[best].kept_chars < _MAIN_SHARE * branches[element].kept_chars:
-                break
-        element = best
-    return element
-
-
-def _repeatable(element: Element) -> bool:
-    """Whether like siblings are parts of one text. Unnamed boxes and rows of those are layout."""
+def _continues(element: Element, other: Element) -> bool:
+    """Whether a sibling is part of the same text. Unnamed boxes and rows of those are layout."""
+    if other.tag in _RUNNING_TEXT and not other.names:
+        return True
+    if (other.tag, other.names) != (element.tag, element.names):
+        return False
     if element.tag == "tr":
         return not any(cell.children for cell in element.children)
     return bool(element.names) or element.tag not in ("div", "td")
 
 
+def _main_child(element: Element, branches: Mapping[Element, _Branch]) -> Element | None:
+    """The one child that holds the whole article, if there is one."""
+    children = [child for child in element.children if branches[child].chars]
+    shares = {child: branches[child].chars / branches[element].chars for child in children}
+    headed = [child for child in children if branches[child].has_heading]
+    declared = [child for child in children if branches[child].has_article]
+    if declared:
+        return max(declared, key=shares.get)
+    likely = (
+        [c for c in headed if branches[c].paragraphs > 1 and shares[c] >= _HEADED_SHARE]
+        or [child for child in children if _is_article(child)]
+        or [child for child in children if shares[child] >= _MAIN_SHARE]
+    )
+    best = max(likely, key=shares.get, default=None)
+    if best is None or best.tag in _RUNNING_TEXT:
+        return None
+    if headed and not branches[best].has_heading:
+        return None
+    return None if any(_continues(best, c) for c in children if c is not best) else best
+
+
+def _main_branch(page: Page, branches: Mapping[Element, _Branch]) -> Element:
+    element = page.root
+    while element.tag != "article" and (child := _main_child(element, branches)):
+        element = child
+    return element
+
+
 def main_text(page: Page, tree: Mapping[int, NodeStatistics], min_importance: float) -> str:
     """The blocks of the page's main branch that are in no noisy branch, one per line.
 
-    If the site's template would cover the whole page, as among mirrors of one article, entropy has
-    nothing to go by and only the markup decides.
+    Among mirrors of one article, the article itself looks like template. So if entropy leaves
+    nothing of the page, or of a main branch with the page's heading, only the markup decides.
     """
-    branches = _weigh(page, tree, min_importance)
-    if not branches[page.root].kept_chars:
-        branches = _weigh(page, {}, min_importance)
-    kept = {_main_branch(page.root, branches)}
+    branches, by_markup = _weigh(page, tree, min_importance), _weigh(page, {}, min_importance)
+    apparent = _main_branch(page, by_markup)
+    if not branches[apparent if _headings(apparent) else page.root].chars:
+        branches = by_markup
+    main = _main_branch(page, branches)
+    kept = {main, *(_headings(main) if main.parent else ())}
     for element in page.elements:
-        if element.parent in kept and branches[element].kept_chars:
+        if element.parent in kept and branches[element].chars:
             kept.add(element)
     return "\n".join(text for element, text in page.blocks if element in kept)

@@ -75,8 +75,9 @@ def _page_statistics(pages: DataFrame) -> DataFrame:
     """For each ``page_hash``, the ``tree`` rows of its nodes."""
     kind = to_arrow_type(DataType.fromDDL(_FEATURES))
     features = text_function(lambda *c: pa.array(map(_features, _parsed(*c)), kind), _FEATURES)
+    fetches = pages.select("page_hash", features("html", "host").alias("features"))
     # A page that was fetched many times says no more about the template than one fetched once.
-    described = Staged(pages.select("page_hash", features("html", "host").alias("features")).distinct())
+    described = Staged(fetches.distinct())
     tree = Staged(_merged_tree(described.rows))
     placed = lookup_join(described.rows.select("page_hash", _nodes()), tree.rows, ["node"])
     own_rows = F.collect_list(F.struct(*tree.rows.columns)).alias("tree")
