@@ -17,13 +17,10 @@ _BATCH = 4096
 def _numbered_copies(records: DataFrame) -> DataFrame:
     """Count identical records before the shuffle, then make them again with numbers."""
     last = F.col("count") - 1
-    return (
-        records.groupBy("id_hash", "record")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_BATCH))))
-        .repartition("id_hash", "first")
-        .select("record", F.explode(F.sequence("first", F.least(last, F.col("first") + _BATCH - 1))))
-    )
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_BATCH)))
+    batches = records.groupBy("record").count().withColumn("first", firsts)
+    copies = F.explode(F.sequence("first", F.least(last, F.col("first") + _BATCH - 1)))
+    return batches.repartition(row_hash(batches)).select("record", copies)
 
 
 def with_lots(rows: DataFrame, seed: int = 0) -> DataFrame:
@@ -37,8 +34,10 @@ def with_lots(rows: DataFrame, seed: int = 0) -> DataFrame:
     records = rows.select(id_hash, F.struct(*map(named, rows.columns)).alias("record"))
     first_copies = ["record", F.lit(0).cast("long").alias("copy")]
     if crowded.count:
-        few, many = (lookup_join(records, crowded.rows, ["id_hash"], how) for how in ("anti", "semi"))
+        few = lookup_join(records, crowded.rows, ["id_hash"], "anti")
+        many = lookup_join(records, crowded.rows, ["id_hash"], "semi")
         copies = few.select(*first_copies).union(_numbered_copies(many))
     else:
+        crowded.discard()
         copies = records.select(*first_copies)
     return copies.select("record", row_hash(copies, seed).alias("lot"))
