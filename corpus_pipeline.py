@@ -1,17 +1,21 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of input tables.
+As a script, it writes the finished sequences: ``corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.decontamination import drop_contaminated
 from tillwatch.llm.near_duplicates import drop_near_duplicates
-from tillwatch.llm.packing import assign_slots, cut_pieces
+from tillwatch.llm.packing import assemble_sequences, assign_slots, cut_pieces
 from tillwatch.llm.queries import read_table, trained_toxicity_filter
 from tillwatch.llm.tokenizing import DocumentEncoder
 from tillwatch.operators.staging import Staged
+from tillwatch.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = written.succeeded_by(result) if written else Staged(result)
         docs = written.rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus"), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
