@@ -21,7 +21,8 @@ def table(spark, tmp_path_factory):
     def stored(rows, columns: str = DOCUMENT_SCHEMA):
         schema = to_arrow_schema(StructType.fromDDL(columns))
         path = tmp_path_factory.mktemp("table") / "rows.parquet"
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+        records = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), path)
         return spark.read.schema(columns).parquet(str(path))
 
     return stored

@@ -58,8 +58,8 @@ def test_pairs_at_the_threshold_are_retrieved_by_indexes_of_any_size(pivots, dim
 def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     rng = np.random.default_rng(1)
     points = unit(rng.normal(size=(2_000, 64)))
-    partners = np.vstack([turned(rng, points[:1_000], 0.93001), turned(rng, points[1_000:], 0.92999)])
-    rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([points, partners]).tolist())]
+    near, far = turned(rng, points[:1_000], 0.93001), turned(rng, points[1_000:], 0.92999)
+    rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([points, near, far]).tolist())]
     linked = embedding_duplicate_groups(table(rows, SCHEMA)).where("n_links > 0").collect()
     assert set(map(tuple, linked)) <= set(all_pairs_groups(rows))
     assert len(linked) >= 0.98 * 2_000

@@ -59,7 +59,8 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     levels = quantised(rng.zipf(2, len(keys)))
     words, segments = 12 * int(levels.sum()) // 64 >> SEGMENT_BITS, keys >> (64 - SEGMENT_BITS)
     parts = (segments == number for number in range(2**SEGMENT_BITS))
-    stored = LogFrequencyFilter(b"".join(build_segment(keys[p], levels[p], words, 1) for p in parts))
+    built = (build_segment(keys[part], levels[part], words, 1) for part in parts)
+    stored = LogFrequencyFilter(b"".join(built))
     assert (stored.levels(keys) >= levels).all()
     assert (stored.levels(keys) > levels).mean() < 0.02
     assert (stored.levels(absent) > 0).mean() < 0.02
@@ -81,7 +82,7 @@ def test_odd_rows_score_as_with_exact_counts_whatever_may_be_broadcast(table, bo
     assert np.array(found)[:, 3] == pytest.approx(np.array(expected)[:, 3], rel=1e-3)
 
 
-def test_the_sample_corpus_has_exact_base_scores_and_the_model_beats_them(spark, corpus, corpus_dir):
+def test_base_scores_are_exact_and_the_model_beats_them(spark, corpus, corpus_dir):
     docs = sorted(corpus("documents", "doc_id", "text"))
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in docs]
     exact = ExactModel([text for (_, text), out in zip(docs, held_out) if not out], ModelSettings())

@@ -68,7 +68,8 @@ def test_the_order_follows_the_seed_and_not_the_cluster(spark, table, folder):
 
 
 def test_a_row_that_makes_up_a_third_of_the_table_is_scattered(table, folder):
-    docs = with_clashing_columns(table([(None, "flood")] * 5_000 + [(n, "") for n in range(10_000)]))
+    rows = [(None, "flood")] * 5_000 + [(n, "") for n in range(10_000)]
+    docs = with_clashing_columns(table(rows))
     assert with_lots(docs).select("lot").distinct().count() == 15_000
     write_shards(docs, folder, bucket_rows=50)
     assert bag(read_shards(folder).select("record.text")) == {("flood",): 5_000, ("",): 10_000}

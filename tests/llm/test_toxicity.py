@@ -28,7 +28,8 @@ def test_gradients_match_finite_differences():
     network, rng = TextCnn(texts, labels, settings), np.random.default_rng(0)
     network._embeddings[:-1] = rng.normal(0, 0.1, network._embeddings[:-1].shape)
     buckets, words, offsets = text_cnn._word_buckets(texts, settings.bucket_bits)
-    layers, rows, moves = network._gradients(network._rows_of(buckets)[words], np.diff(offsets), labels)
+    embedded = network._rows_of(buckets)[words]
+    layers, rows, moves = network._gradients(embedded, np.diff(offsets), labels)
     for_embeddings = np.zeros_like(network._embeddings)
     np.add.at(for_embeddings, rows, moves)
 
@@ -62,7 +63,8 @@ def test_held_out_labels_and_languages_do_not_move_a_score(spark, corpus_dir, fo
     docs, labels = (queries.read_table(spark, corpus_dir, n) for n in ("documents", "labels"))
     flipped = F.when(queries.in_fold(1, 3), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(f"{folder.uri}/labels.parquet")
-    docs.withColumn("lang", F.lit("xx")).repartition(3).write.parquet(f"{folder.uri}/documents.parquet")
+    docs = docs.withColumn("lang", F.lit("xx"))
+    docs.repartition(3).write.parquet(f"{folder.uri}/documents.parquet")
     first, second = (queries.toxicity_scores(spark, path) for path in (corpus_dir, folder.uri))
     assert dict(first.select("doc_id", "score").collect()) == pytest.approx(
         dict(second.select("doc_id", "score").collect()), abs=1e-5

@@ -35,7 +35,7 @@ def test_the_first_of_many_globs_is_found_as_by_regular_expressions(seed):
 def test_the_longest_rule_wins_on_odd_urls(table):
     long = "/es/" + "x" * 20_000
     cases = {
-        "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "x://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         "x://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", BLOCK),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),

@@ -39,7 +39,9 @@ def _entries(keys: np.ndarray, levels: np.ndarray | int, words: int):
     return ((hashes >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).view(np.int64), masks
 
 
-def build_segment(keys: np.ndarray, levels: np.ndarray, words: int, lowest_level: int) -> np.ndarray:
+def build_segment(
+    keys: np.ndarray, levels: np.ndarray, words: int, lowest_level: int
+) -> np.ndarray:
     """The words of one segment, holding its keys at their levels from ``lowest_level`` up."""
     repeats = np.maximum(levels.astype(np.int64) - lowest_level + 1, 0)
     steps = run_positions(np.full_like(repeats, lowest_level), repeats).view(np.uint64)
@@ -52,7 +54,7 @@ def build_segment(keys: np.ndarray, levels: np.ndarray, words: int, lowest_level
 class LogFrequencyFilter:
     """All segments end to end. Keys below ``lowest_level`` are not in it."""
 
-    content: bytes
+    content: bytes | bytearray
     lowest_level: int = 1
 
     def levels(self, keys: np.ndarray) -> np.ndarray:

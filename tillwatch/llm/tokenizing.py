@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -172,7 +173,7 @@ class DocumentEncoder:
     end_id: int
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None, end_id: int = 0) -> "DocumentEncoder":
+    def load(cls, spark: SparkSession, path: str | None = None, end_id: int = 0) -> Self:
         """Read a tokenizer file, by default in the folder ``TOKENIZER_DIR``, and broadcast it.
 
         The text of a special token in a document becomes that token, as the library has it.

@@ -114,7 +114,8 @@ class ToxicityFilter:
         )
         share = F.when(toxic, toxic_share).otherwise(clean_share)
         sampled = examples.rows.where(F.col("lot") < share)
-        good, bad = (_fetch_sample(sampled.where(c), settings.sample_bytes) for c in (~toxic, toxic))
+        good = _fetch_sample(sampled.where(~toxic), settings.sample_bytes)
+        bad = _fetch_sample(sampled.where(toxic), settings.sample_bytes)
         is_toxic = np.repeat([0, 1], [len(good), len(bad)])
         network = TextCnn(pa.array(good + bad, pa.string()), is_toxic, settings.network)
         self._network = docs.sparkSession.sparkContext.broadcast(network)

@@ -44,7 +44,7 @@ class GlobAutomaton:
     def __init__(self, globs: Sequence[str]):
         states = sum(len(glob.encode()) + 1 for glob in globs)
         if states > MAX_STATES:
-            raise ValueError(f"{states} states exceed {MAX_STATES}; apply the rules in several sets")
+            raise ValueError(f"{states} states exceed {MAX_STATES}; apply rules in several sets")
         self._enters, self._stays = np.zeros((2, 256, states // 64 + 1), np.uint64)
         self._starts, self._ends = np.zeros((2, states // 64 + 1), np.uint64)
         self._end_states = np.empty(len(globs), np.int64)

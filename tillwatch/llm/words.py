@@ -89,7 +89,8 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        hashes = mixed(eight_bytes(self.content, self.starts, self.lengths)) + self.lengths.view(np.uint64)
+        hashes = mixed(eight_bytes(self.content, self.starts, self.lengths))
+        hashes += self.lengths.view(np.uint64)
         long = np.flatnonzero(self.lengths > 8)
         limbs = (self.lengths[long] - 1) >> 3
         owners, depth = np.repeat(long, limbs), 8 * run_positions(np.ones_like(limbs), limbs)
