@@ -79,6 +79,10 @@ def test_members_are_read_as_text(spark):
     cases = {
         ' { "other" : [1, {"user_id": "no"}], "user_id" : " \\u7528\\"" } ': (' 用"',),
         '{"user_id":17}': ("17",),
+        '{"user_id":1753689600.123}': ("1753689600.123",),
+        '{"user_id" : 1.50 ,"a":2.50}': ("1.50",),
+        '{"user_id":-1e999}': ("-1e999",),
+        '{"user_id":"\\"user_id\\":1.50,"}': ('"user_id":1.50,',),
         '{"user_id":true}': ("true",),
         '{"user_id":{"a": [1, null]}}': ('{"a":[1,null]}',),
         '{"user_id":""}': ("",),

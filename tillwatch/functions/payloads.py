@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.schema import EVENT_FIELDS
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 
 def parsed_event_sql(column: str, fields: Sequence[str] = EVENT_FIELDS) -> str:
     """The Spark SQL text of :func:`parsed_event`, for use in views."""
@@ -16,6 +18,9 @@ def parsed_event_sql(column: str, fields: Sequence[str] = EVENT_FIELDS) -> str:
     # So the payload goes into an array, where it is one value only if a seal comes second. The
     # seal is the payload's hash, which the payload cannot hold itself.
     text, seal = f"try_validate_utf8(string(`{column}`))", f"string(xxhash64(`{column}`))"
+    # It would also rewrite a number as a Java double, so the fields' numbers are put in quotes.
+    number = rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+    text = f"""regexp_replace({text}, r'{number}', '$1"$2"')"""
     return f"""explode(transform(
         array(from_json(
             concat('{{"objects":[', {text}, ',{{"seal":"', {seal}, '"}}]}}'),
