@@ -8,7 +8,9 @@ import pytest
 
 from tests.odd_tables import odd_rows
 from tests.support import alert, bag, event
-from tillwatch.graph import core, suspicion
+from tillwatch.graph import communities
+from tillwatch.operators.pairs import order_links
+from tillwatch.operators.staging import Staged
 from tillwatch.plans import graphs
 from tillwatch.schema import ORDER
 
@@ -59,17 +61,16 @@ def test_distances_to_listed_users(sample):
     assert bag(sample.run(graphs.blacklist_distance)) == bag(distances(sample))
 
 
-def test_distances_when_small_rings_are_split_off_and_a_large_one_goes_on(make_tables, monkeypatch):
-    monkeypatch.setattr(suspicion, "HOPS_BEFORE_SPLIT", 3)
-    monkeypatch.setattr(suspicion, "SMALL_RING_LINKS", 100)
+def test_distances_along_long_chains_and_through_a_crowd(make_tables):
     crowd = [event(f"guest{n}", device_id="large4") for n in range(100)]
+    circle = [*chain("circle", 30), event("circle0", device_id="circle30")]
     tables = make_tables(
-        behavior_log=chain("a", 41) + chain("unreached", 3) + chain("large", 5) + crowd,
-        alert_history=[alert(user) for user in ("a40", "a0", "large0", "closed")],
+        behavior_log=chain("a", 2001) + chain("unreached", 3) + chain("large", 5) + crowd + circle,
+        alert_history=[alert(user) for user in ("a2000", "a0", "large0", "circle7", "closed")],
     )
     found = bag(tables.run(graphs.blacklist_distance))
     assert found == bag(distances(tables))
-    assert ("a20", 20, "a0") in found
+    assert ("a1000", 1000, "a0") in found
 
 
 def test_risk_spreads_by_damped_means(odd):
@@ -97,8 +98,7 @@ def test_the_core_is_what_remains_after_peeling(sample):
     assert bag(sample.run(graphs.dense_order_core)) == bag(peeled_core(sample))
 
 
-def test_a_long_band_unravels_but_a_closed_one_stays_in_the_core(make_tables, monkeypatch):
-    monkeypatch.setattr(core, "PASSES_BEFORE_SPLIT", 2)
+def test_a_long_band_unravels_but_a_closed_one_stays_in_the_core(make_tables):
     bands = [
         event(f"{name}{n}", kind=ORDER, item=f"{name}{(n + step) % items}")
         for name, items in (("open", 1000), ("closed", 200))
@@ -124,3 +124,26 @@ def test_gangs_stay_apart_although_all_order_the_bestseller(make_tables):
     expected = [(f"{g}{n}", f"{g}0", 8, *rank) for g, rank in ranked.items() for n in range(8)]
     columns = ("user_id", "community_id", "members", "listed_share", "place")
     assert bag(found.select(*columns)) == bag([*expected, ("loner", "loner", 1, 0.0, 4)])
+
+
+def test_gangs_stand_out_among_shoppers_and_further_turns_change_nothing(make_tables):
+    rng = random.Random(1)
+    catalogue, popularity = [f"sku{n}" for n in range(400)], [1 / (n + 1) for n in range(400)]
+    baskets = {f"shopper{n}": rng.choices(catalogue, popularity, k=4) for n in range(600)}
+    for gang, first in {"a": 100, "b": 200, "c": 300}.items():
+        for n in range(10):
+            baskets[f"gang_{gang}{n}"] = ["sku0", *rng.sample(catalogue[first : first + 6], 5)]
+    log = [event(user, kind=ORDER, item=item) for user in baskets for item in baskets[user]]
+    listed = [f"gang_{gang}{n}" for gang in "abc" for n in range(6)] + ["shopper1", "shopper2"]
+    tables = make_tables(behavior_log=log, alert_history=list(map(alert, listed)))
+
+    found = tables.run(graphs.buyer_communities).toPandas()
+    gangs = found[found.user_id.str.startswith("gang")]
+    assert sorted(gangs.groupby(gangs.user_id.str[:6]).place.agg(set), key=min) == [{1}, {2}, {3}]
+    assert gangs.members.max() <= 15
+    assert found.members.max() < len(baskets) / 5
+
+    links = communities.shared_orders(Staged(order_links(tables.read("behavior_log"))))
+    alone = links.rows.selectExpr("user_id", "xxhash64(user_id) as label").distinct()
+    settled = communities.settled_labels(links, alone, 25)
+    assert bag(communities.settled_labels(links, settled, 25)) == bag(settled)

@@ -1,4 +1,10 @@
-"""Communities of accounts that order the same products, as fake-order gangs do."""
+"""Communities of accounts that order the same products, as fake-order gangs do.
+
+Users and items get labels so as to raise one sum: over all pairs of a user and an item with the
+same label, the item's weight times one if the user ordered it, less a fixed density. That is the
+constant Potts model (Traag, Van Dooren and Nesterov, 2011). A label pays for its volume, so none
+can swallow the rest, and what counts as dense does not depend on the size of the shop.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,50 +15,70 @@ from tillwatch.operators.ranking import with_place
 from tillwatch.operators.staging import Staged
 
 
-def _propagate_labels(links: Staged, passes: int) -> DataFrame:
-    """Label the users of ``links`` so that those who order the same items agree.
+def _best_labels(links: Staged, others: Staged, node: str, density_percent: int) -> Staged:
+    """Give each ``node`` the label that gains most, given the labels of the other side.
+
+    Ties go to the larger label. A node that no label gains anything for stays without one.
+    """
+    other = "item_id" if node == "user_id" else "user_id"
+    volumes = others.rows.groupBy("label").agg(F.sum("weight").alias("volume"))
+    gain = 100 * F.sum("weight") - density_percent * F.col("volume")
+    own_weight = F.lit(1) if node == "user_id" else F.col("rarity")
+    choices = (
+        links.join(others.join(volumes, "label"), other)
+        .groupBy(node, own_weight.alias("own_weight"), "label", "volume")
+        .agg(gain.alias("gain"))
+        .where("gain > 0")
+        .groupBy(node, F.col("own_weight").alias("weight"))
+        .agg(F.max(F.struct("gain", "label"))["label"].alias("label"))
+    )
+    return others.succeeded_by(choices, checksum=F.bit_xor(F.xxhash64(node, "label")))
+
+
+def settled_labels(links: Staged, start: DataFrame, density_percent: int) -> DataFrame:
+    """From the users' ``start`` labels, let items and users choose in turn until nothing changes.
 
-    An item takes its buyers' most common label. A user takes the label that their items back
-    most, each by the share of its buyers who hold it. A bestseller's buyers agree on nothing, so
-    it has next to no say and cannot fuse everyone into one community.
+    ``links`` hold each item's ``rarity``, a whole number. While one side stands still, the choices
+    of the other do not affect each other. So no turn lowers the sum, and the labels must settle.
     """
+    users = Staged(start.withColumn("weight", F.lit(1)))
+    while True:
+        before = users.totals
+        items = _best_labels(links, users, "item_id", density_percent)
+        users = _best_labels(links, items, "user_id", density_percent)
+        if users.totals == before:
+            return users.rows.drop("weight")
 
-    def winner(votes: DataFrame, node: str) -> DataFrame:
-        best = F.max(F.struct("votes", "label"))
-        return votes.groupBy(node).agg(
-            best["label"].alias("label"), (best["votes"] / F.sum("votes")).alias("share")
-        )
 
-    labelled = links.rows.withColumn("label", F.xxhash64("user_id"))
-    # Whole numbers, so that ties do not depend on the order in which shares are added.
-    backing = F.sum(F.ceil(F.col("share") * 2**20)).alias("votes")
-    for done in range(1, passes + 1):
-        votes = labelled.groupBy("item_id", "label").agg(F.count("*").alias("votes"))
-        items = links.join(winner(votes, "item_id"), "item_id")
-        users = winner(items.groupBy("user_id", "label").agg(backing), "user_id").drop("share")
-        if done % 2 == 0:
-            users = Staged(users).rows
-        labelled = links.join(users, "user_id")
-    return users
+def shared_orders(links: Staged) -> Staged:
+    """The links of items with several buyers. A bestseller's ``rarity`` gives it little say."""
+    buyers = links.rows.groupBy("item_id").count().where("count > 1")
+    rarity = F.ceil(2**12 / F.sqrt("count")).alias("rarity")
+    return Staged(links.join(buyers.select("item_id", rarity), "item_id"))
 
 
-def buyer_communities(raw: DataFrame, alerts: DataFrame, passes: int = 4) -> DataFrame:
-    """Put every buyer in a community of accounts that order the same products.
+def buyer_communities(
+    raw: DataFrame, alerts: DataFrame, density_percent: int = 25, min_gang: int = 5
+) -> DataFrame:
+    """Put every buyer in a community whose members order over ``density_percent`` of its products.
 
     ``community_id`` is its smallest user. ``place`` ranks the communities by their share of listed
-    members, then by size. A buyer who shares no product with anyone is a community of one.
+    members, then by size; those with fewer than ``min_gang`` members come after all others. A
+    buyer who fits nowhere is a community of one.
     """
     links = Staged(order_links(raw))
-    common = links.rows.groupBy("item_id").count().where(F.col("count") > 1)
-    labels = _propagate_labels(Staged(links.join(common, "item_id", "semi")), passes)
-    buyers = links.rows.select("user_id").distinct().join(labels, "user_id", "left")
-    buyers = buyers.withColumn("label", F.coalesce("label", F.xxhash64("user_id")))
-    members = Staged(with_listed(buyers, alerts))
+    buyers = links.rows.select("user_id").distinct()
+    with shared_orders(links) as shared:
+        alone = buyers.withColumn("label", F.xxhash64("user_id"))
+        labels = settled_labels(shared, alone, density_percent)
+    label = F.coalesce("label", F.xxhash64("user_id", F.lit("alone")))
+    labelled = buyers.join(labels, "user_id", "left").withColumn("label", label)
+    members = links.succeeded_by(with_listed(labelled, alerts))
     communities = members.rows.groupBy("label").agg(
         F.min("user_id").alias("community_id"),
         F.count("*").alias("members"),
         F.count_if("listed").alias("listed_members"),
         (F.count_if("listed") / F.count("*")).alias("listed_share"),
     )
-    order = F.desc("listed_share"), F.desc("members"), F.asc("community_id")
+    order = F.col("members") < min_gang, F.desc("listed_share"), F.desc("members"), "community_id"
     return members.join(with_place(communities, *order), "label").drop("label")

@@ -1,83 +1,91 @@
 """The dense core of accounts and the products they order, where fake-order gangs must lie."""
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.graph.rings import SMALL_RING_LINKS, connected_users, ring_by_ring
+from tillwatch.graph.rings import connected_users
 from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.pairs import order_links
 from tillwatch.operators.staging import Staged
 
-# Peeling that is still going after this many passes is unravelling long, thin chains.
-PASSES_BEFORE_SPLIT = 16
+# How many layers are peeled before the links are written anew, without those of fallen nodes.
+_LAYERS_PER_ROUND = 24
 
 _NODE_KINDS = {"user_id": "user", "item_id": "item"}
+_NODE = ["node_kind", "node_id"]
 
 
 def _degrees(links: DataFrame, name: str) -> DataFrame:
-    ends = links.withColumnsRenamed(_NODE_KINDS)
-    nodes = ends.unpivot([], ends.columns, "node_kind", "node_id")
-    return nodes.groupBy("node_kind", "node_id").agg(F.count("*").alias(name))
+    ends = links.select(*_NODE_KINDS).withColumnsRenamed(_NODE_KINDS)
+    return ends.unpivot([], ends.columns, *_NODE).groupBy(*_NODE).agg(F.count("*").alias(name))
 
 
-def _unravel_chains(links: Staged, min_degree: int) -> Staged:
-    """Peel each small connected group of weakly linked users and items to its end, in one task.
+def _with_degrees(rows: DataFrame, links: Staged) -> Staged:
+    """Stage some of the ``links``, each with its ``user_degree`` and ``item_degree`` among them."""
+    counted = rows = rows.select(*_NODE_KINDS)
+    for key, kind in _NODE_KINDS.items():
+        degrees = rows.groupBy(key).agg(F.count("*").alias(f"{kind}_degree"))
+        counted = hot_key_join(counted, degrees, key, links.hot_keys(key))
+    return Staged(counted)
 
-    Links that leave a group are taken to hold, so only users outside the core are removed.
-    """
 
-    def fallen_users(group: pd.DataFrame) -> pd.DataFrame:
-        degree, neighbours = {}, defaultdict(list)
-        for link in group.itertuples():
-            user, item = ("user", link.user_id), ("item", link.item_id)
-            degree[user], degree[item] = link.user_degree, link.item_degree
-            neighbours[user].append(item)
-            neighbours[item].append(user)
-        fallen = [node for node in degree if degree[node] < min_degree]
-        for node in fallen:
-            for other in neighbours[node]:
-                degree[other] -= 1
-                if degree[other] == min_degree - 1:
-                    fallen.append(other)
-        return pd.DataFrame([name for kind, name in fallen if kind == "user"], columns=["user_id"])
-
-    rows = links.rows
-    for key, kind in _NODE_KINDS.items():
-        weak = links.rows.groupBy(key).count().where(F.col("count") < 2 * min_degree)
-        rows = hot_key_join(rows, weak.toDF(key, f"{kind}_degree"), key, links.hot_keys(key))
-    weak_links = Staged(rows)
-    members = connected_users(weak_links, via="item_id")
-    sizes = members.rows.groupBy("root").count()
-    small = sizes.where(F.col("count") * 2 * min_degree <= SMALL_RING_LINKS)
-    groups = weak_links.rows.join(members.join(small, "root", "semi"), "user_id")
-    fallen = ring_by_ring(groups, fallen_users, "user_id string")
-    remaining = links.succeeded_by(links.join(fallen, "user_id", "anti"))
-    weak_links.discard()
-    members.discard()
-    return remaining
+def _peeled(core: Staged, min_degree: int) -> Staged:
+    """Peel layer after layer, and return the nodes that have ``fallen`` or ``lost`` links.
+
+    A layer looks up the neighbours of the nodes that are just ``falling`` and lowers only their
+    degrees. The links are scanned, but neither counted nor written again.
+    """
+    arcs = core.rows.selectExpr(
+        "stack(2, 'user', user_id, user_degree, concat('item', item_id), "
+        "'item', item_id, item_degree, concat('user', user_id)) "
+        "as (node_kind, node_id, degree, neighbour)"
+    )
+    weak = arcs.where(F.col("degree") < min_degree).drop("neighbour").distinct()
+    start = {"lost": F.lit(0), "fallen": F.lit(True), "falling": F.lit(True)}
+    touched = Staged(weak.withColumns(start), falling=F.count_if("falling"))
+    fallen = F.col("degree") - F.sum("lost") < min_degree
+    for _ in range(_LAYERS_PER_ROUND):
+        if not touched.totals["falling"]:
+            break
+        falling = touched.rows.where("falling").select(F.concat(*_NODE).alias("neighbour"))
+        losses = arcs.join(falling, "neighbour").select(*_NODE, "degree", F.lit(1), F.lit(False))
+        changes = touched.rows.drop("falling").union(losses)
+        nodes = changes.groupBy(*_NODE, "degree").agg(
+            F.sum("lost").alias("lost"),
+            fallen.alias("fallen"),
+            (fallen & ~F.bool_or("fallen")).alias("falling"),
+        )
+        touched = touched.succeeded_by(nodes, falling=F.count_if("falling"))
+    return touched
+
+
+def _doomed_users(core: Staged, min_degree: int) -> DataFrame:
+    """The users in every connected group without a link to spare in which some node lacks one.
+
+    Such a group unravels completely, which for a long chain would take one layer per link.
+    """
+    degrees = "user_degree", "item_degree"
+    tight = Staged(core.rows.where(F.greatest(*degrees) <= min_degree))
+    members = connected_users(tight, via="item_id")
+    lacking = tight.rows.where(F.least(*degrees) < min_degree).join(members.rows, "user_id")
+    return members.join(lacking.select("root").distinct(), "root").select("user_id")
 
 
 def dense_core(raw: DataFrame, min_degree: int = 4) -> DataFrame:
     """The largest set of users and items in which each has ``min_degree`` links to the others.
 
-    Users and items with fewer links are peeled off in turn until none is left to remove.
+    Users and items with fewer links are peeled off until none is left to remove.
     """
     links = Staged(order_links(raw))
-
-    def peeled(rows: DataFrame) -> DataFrame:
-        for key in _NODE_KINDS:
-            weak = rows.groupBy(key).count().where(F.col("count") < min_degree)
-            rows = hot_key_join(rows, weak, key, links.hot_keys(key), "anti")
-        return rows
-
-    passes, before, core = 0, links.count, Staged(peeled(links.rows))
-    while 0 < core.count < before:
-        passes += 1
-        if passes % PASSES_BEFORE_SPLIT == 0:
-            core = _unravel_chains(core, min_degree)
-        before, core = core.count, core.succeeded_by(peeled(core.rows))
-    inside, overall = _degrees(core.rows, "core_degree"), _degrees(links.rows, "full_degree")
-    return inside.join(overall, ["node_kind", "node_id"])
+    core = _with_degrees(links.rows, links)
+    while True:
+        touched, rows = _peeled(core, min_degree), core.rows
+        for key, kind in _NODE_KINDS.items():
+            fallen = touched.rows.where(F.col("fallen") & (F.col("node_kind") == kind))
+            fallen = fallen.select(F.col("node_id").alias(key))
+            rows = hot_key_join(rows, fallen, key, links.hot_keys(key), "anti")
+        if not touched.totals["falling"]:
+            return _degrees(rows, "core_degree").join(_degrees(links.rows, "full_degree"), _NODE)
+        with core, touched, _with_degrees(rows, links) as rest:
+            spared = rest.join(_doomed_users(rest, min_degree), "user_id", "anti")
+            core = _with_degrees(spared, links)

@@ -1,8 +1,5 @@
 """Rings: the groups of accounts that chains of shared devices tie together."""
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +8,6 @@ from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.staging import Staged
-from tillwatch.session import shuffle_partitions
-
-# The most links that a ring may have to be worked on inside one task.
-SMALL_RING_LINKS = 200_000
 
 # Compact rings shrink fastest under one order of the users, long chains under ever new ones.
 _LEVELS_PER_ORDER = 4
@@ -30,7 +23,7 @@ def connected_users(links: Staged, via: str = "device_id") -> Staged:
     """
     hot_values = links.hot_keys(via)
 
-    def with_parents(rows: DataFrame, hot_users: list[int], seed: int) -> Staged:
+    def with_parents(rows: DataFrame, hot_users: DataFrame | None, seed: int) -> Staged:
         lot = F.struct(F.xxhash64("user_id", F.lit(seed)), "user_id")
         leaders = rows.groupBy(via).agg(F.min(lot).alias("leader"), F.count("*").alias("users"))
         shared = hot_key_join(rows, leaders.where(F.col("users") > 1), via, hot_values)
@@ -55,15 +48,6 @@ def connected_users(links: Staged, via: str = "device_id") -> Staged:
     return members
 
 
-def ring_by_ring(
-    links: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    """Apply ``work`` to the links of each ``root``, which must be SMALL_RING_LINKS at most."""
-    # Many tiny rings are few bytes but many calls, so the tasks are not left to be coalesced.
-    spread = links.repartition(shuffle_partitions(links.sparkSession), "root")
-    return spread.groupBy("root").applyInPandas(work, schema)
-
-
 def account_rings(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each user in a ring of two or more, with the ring's smallest user as its id and its size."""
     links = Staged(device_links(raw))

@@ -1,87 +1,88 @@
 """How suspicion travels from listed accounts over shared devices."""
 
-from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.graph.rings import SMALL_RING_LINKS, connected_users, ring_by_ring
 from tillwatch.operators.blacklist import listed_users
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join
 from tillwatch.operators.staging import Staged
 
-# A search that is still going after this many hops is following long, thin chains.
-HOPS_BEFORE_SPLIT = 12
-
 _STEPS_PER_STAGE = 4
 
 
-def _search_small_rings(links: DataFrame, hops: int) -> DataFrame:
-    """Finish the search ring by ring, from the users whose links name a ``nearest_listed``."""
-
-    def search(ring: pd.DataFrame) -> pd.DataFrame:
-        devices, users = defaultdict(list), defaultdict(list)
-        for user, device in zip(ring.user_id, ring.device_id, strict=True):
-            devices[user].append(device)
-            users[device].append(user)
-        # The queue stays ordered by hops and listed user, so the first to reach someone is right.
-        starts = ring.dropna().drop_duplicates("user_id").sort_values("nearest_listed")
-        queue = [(start.user_id, hops, start.nearest_listed) for start in starts.itertuples()]
-        reached = set(starts.user_id)
-        for user, distance, nearest in queue:
-            found = {other for device in devices[user] for other in users.pop(device, ())} - reached
-            reached |= found
-            queue.extend((other, distance + 1, nearest) for other in found)
-        return pd.DataFrame(queue[len(starts) :], columns=["user_id", "hops", "nearest_listed"])
-
-    return ring_by_ring(links, search, "user_id string, hops int, nearest_listed string")
-
-
-def _split_off_small_rings(links: Staged, frontier: DataFrame, hops: int) -> tuple[Staged, Staged]:
-    """Return the users found in small rings that the frontier touches, and large rings' links."""
-    members = connected_users(links)
-    placed = members.succeeded_by(
-        links.join(members.rows.join(frontier.drop("hops"), "user_id", "left"), "user_id")
-    )
-    rings = placed.rows.groupBy("root").agg(
-        (F.count("*") <= SMALL_RING_LINKS).alias("small"), F.count("nearest_listed").alias("starts")
+def _chain_steps(links: Staged) -> Staged:
+    """The hops between users who share exactly two devices, over a device that only they use."""
+    rows = links.rows
+    for key in ("user_id", "device_id"):
+        twos = links.rows.groupBy(key).count().where("count = 2")
+        rows = hot_key_join(rows, twos, key, links.hot_keys(key), "semi")
+    pairs = rows.groupBy("device_id").agg(F.min("user_id").alias("a"), F.max("user_id").alias("b"))
+    return Staged(
+        pairs.where("a < b").selectExpr(
+            "stack(2, a, b, b, a) as (user_id, target)",
+            "device_id as leaves_by",
+            "device_id as arrives_by",
+            "1 as length",
+        )
     )
-    touched = placed.join(rings.where(F.col("starts") > 0), "root")
-    found = Staged(_search_small_rings(touched.where("small"), hops))
-    large = placed.succeeded_by(touched.where(~F.col("small")).select("user_id", "device_id"))
-    links.discard()
-    return found, large
+
+
+def _shortcuts(steps: Staged) -> Iterator[Staged]:
+    """Paths along chains of 2, 4, 8, ... hops, while there are any. A user has two of each."""
+    paths = steps
+    for _ in range(steps.count.bit_length()):
+        onward = paths.rows.select(F.col("user_id").alias("target"), F.struct("*").alias("next"))
+        doubled = paths.rows.join(onward, "target").where("arrives_by != next.leaves_by")
+        paths = Staged(
+            doubled.selectExpr(
+                "user_id", "next.target", "leaves_by", "next.arrives_by", "2 * length as length"
+            )
+        )
+        if not paths.count:
+            return
+        yield paths
+
+
+def _further(hops: Column | int) -> Column:
+    return F.col("route").withField("hops", F.col("route.hops") + hops).alias("route")
 
 
 def distance_to_listed(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each user with a path to a listed one: the fewest hops, and the smallest such user.
 
-    A breadth-first search from all listed users at once, until no one new is reached. A hop can
-    only lead back to the last two levels, so only those are checked. A long chain would cost one
-    pass per hop, so now and then the unexplored rest is split into rings and the small ones are
-    finished at once.
+    A search from all listed users at once. In each round, the users whose route has improved offer
+    it to their neighbours, and along shortcuts that double in length from round to round. So a
+    chain of accounts takes rounds logarithmic in its length. After n rounds all routes of up to n
+    hops are final, and the links of their users are dropped.
     """
     links = Staged(device_links(raw))
     listed = listed_users(alerts).join(links.rows.select("user_id").distinct(), "user_id")
-    levels = [Staged(listed.withColumns({"hops": F.lit(0), "nearest_listed": F.col("user_id")}))]
+    start = F.struct(F.lit(0).alias("hops"), F.col("user_id").alias("nearest_listed"))
+    rounds = [Staged(listed.withColumn("route", start))]
     shared = links.rows.groupBy("device_id").count().where(F.col("count") > 1)
     links = links.succeeded_by(links.join(shared, "device_id", "semi"))
-    nearest = F.min("nearest_listed").alias("nearest_listed")
-    finished = []
-    while levels[-1].count:
-        frontier, hops = levels[-1].rows, len(levels) - 1
-        if hops and hops % HOPS_BEFORE_SPLIT == 0:
-            links = links.succeeded_by(links.join(Staged.union(levels[:-1]), "user_id", "anti"))
-            found, links = _split_off_small_rings(links, frontier, hops)
-            finished.append(found)
-        devices = links.join(frontier, "user_id").groupBy("device_id").agg(nearest)
-        users = links.join(devices, "device_id").groupBy("user_id").agg(nearest)
-        new = users.join(Staged.union(levels[-2:]), "user_id", "anti")
-        levels.append(Staged(new.withColumn("hops", F.lit(hops + 1))))
-    links.discard()
-    return Staged.union(levels + finished)
+    doublings, shortcuts = _shortcuts(_chain_steps(links)), []
+    best = F.min("route").alias("route")
+    while rounds[-1].count:
+        improved, known = rounds[-1].rows, Staged.union(rounds).toDF("known_user", "known")
+        if len(rounds) % _STEPS_PER_STAGE == 0:
+            settled = known.where(F.col("known.hops") < len(rounds) - 1).toDF("user_id", "route")
+            links = links.succeeded_by(links.join(settled, "user_id", "anti"))
+        devices = links.join(improved, "user_id").groupBy("device_id").agg(best)
+        offers = links.join(devices, "device_id").select("user_id", _further(1))
+        if shortcuts:
+            leaps = Staged.union(shortcuts).join(improved, "user_id")
+            offers = offers.union(leaps.select("target", _further(F.col("length"))))
+        no_better = F.expr("user_id = known_user and route >= known")
+        rounds.append(Staged(offers.groupBy("user_id").agg(best).join(known, no_better, "anti")))
+        shortcuts.extend(islice(doublings, 1))
+    for table in (links, *shortcuts):
+        table.discard()
+    return Staged.union(rounds).groupBy("user_id").agg(best).select("user_id", "route.*")
 
 
 def propagated_risk(
