@@ -21,7 +21,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import or_zero, sum_if
 from tillwatch.operators.joins import pairing_join
 from tillwatch.operators.staging import Staged
 
@@ -40,10 +39,6 @@ def _reaches(needed: str, depth: int) -> Column:
     return F.col("rest") + depth - 1 >= F.col(needed)
 
 
-def _crowded() -> Column:
-    return F.col("partners") > CROWD_FACTOR * F.col("size")
-
-
 def _grouped(rows: DataFrame, depth: int) -> Staged:
     """Keep the rows that have company under their token; count the ``partners`` they would meet."""
     members = Staged(rows.where(_reaches("needed", depth)))
@@ -52,21 +47,37 @@ def _grouped(rows: DataFrame, depth: int) -> Staged:
         F.count("*").alias("members"),
     )
     groups = groups.where((F.col("partners") > 0) & (F.col("members") > 1)).drop("members")
-    return members.succeeded_by(
-        members.join(groups, "token"),
-        pairs=or_zero(F.sum("partners")),
-        crowded_pairs=sum_if(_crowded(), "partners"),
-    )
+    crowded = F.col("partners") > CROWD_FACTOR * F.col("size")
+    rows = members.join(groups, "token").withColumn("crowded", crowded)
+    return members.succeeded_by(rows, crowded=F.count_if("crowded"))
 
 
-def _split_crowds(groups: Staged, items: Staged) -> DataFrame:
-    """File each member of a crowd anew under its token combined with each later item's."""
-    crowds = groups.rows.where(_crowded())
-    crowds = crowds.select("user_id", F.struct("token", "rank", "trail").alias("crowd"))
-    later = items.match(crowds, ["user_id"], F.col("rank") > F.col("crowd.rank"))
-    return later.withColumns(
-        {"token": F.xxhash64("crowd.token", "token"), "trail": F.concat("trail", "crowd.trail")}
-    ).drop("crowd")
+def _split_crowds(groups: Staged, items: Staged, depth: int) -> tuple[Staged, Staged]:
+    """File each member of a crowd anew under its token combined with each later item's.
+
+    Returns the groups and the parts. A crowd whose parts hold no fewer pairs is a large gang, and
+    its pairs are the result. It gets no parts and no longer counts as ``crowded``.
+    """
+    crowds = groups.rows.where("crowded")
+    members = crowds.select("user_id", F.struct("token", "rank", "trail").alias("crowd"))
+    later = items.match(members, ["user_id"], F.col("rank") > F.col("crowd.rank")).withColumns(
+        {
+            "token": F.xxhash64("crowd.token", "token"),
+            "trail": F.concat("trail", "crowd.trail"),
+            "crowd": F.col("crowd.token"),
+        }
+    )
+    parts = _grouped(later, depth)
+    saved = crowds.select("token", "partners").union(parts.rows.select("crowd", -F.col("partners")))
+    savings = saved.groupBy("token").agg(F.sum("partners").alias("saving"))
+    with Staged(savings.where("saving <= 0")) as gangs:
+        if not gangs.count:
+            return groups, parts
+        marked = groups.join(gangs.rows, "token", "left")
+        marked = marked.withColumn("crowded", F.expr("crowded and saving is null")).drop("saving")
+        useful = parts.join(gangs.rows.toDF("crowd", "saving"), "crowd", "anti")
+        parts = parts.succeeded_by(useful, crowded=F.count_if("crowded"))
+        return groups.succeeded_by(marked), parts
 
 
 def _sides(groups: DataFrame, depth: int, crowds_split: bool) -> list[tuple[DataFrame, DataFrame]]:
@@ -78,8 +89,8 @@ def _sides(groups: DataFrame, depth: int, crowds_split: bool) -> list[tuple[Data
     if not crowds_split:
         return [(as_partner(groups, "token"), smaller)]
     return [
-        (as_partner(groups, "token"), smaller.where(~_crowded())),
-        (smaller.where(_crowded()), as_partner(groups.where(~_crowded()), "token")),
+        (as_partner(groups, "token"), smaller.where("not crowded")),
+        (smaller.where("crowded"), as_partner(groups.where("not crowded"), "token")),
     ]
 
 
@@ -93,19 +104,14 @@ def candidate_pairs(
     the most items that two matching rows' users can share and may rule the match out.
     """
     levels = [_grouped(items.rows, 1)]
-    while len(levels) < min_shared and levels[-1].totals["crowded_pairs"]:
-        parts = _grouped(_split_crowds(levels[-1], items), len(levels) + 1)
-        if parts.totals["pairs"] >= levels[-1].totals["crowded_pairs"]:
-            # These crowds stay together, so they are large gangs and their pairs are the result.
-            parts.discard()
-            break
-        levels.append(parts)
+    while len(levels) < min_shared and levels[-1].totals["crowded"]:
+        levels[-1:] = _split_crowds(levels[-1], items, len(levels) + 1)
 
     in_order = F.expr("(size, user_id) < (partner_size AS size, partner_user_id AS user_id)")
     found = []
     for depth, groups in enumerate(levels, 1):
         wanted = in_order & plausible(F.least("rest", "partner_rest") + depth - 1)
-        for many, few in _sides(groups.rows, depth, crowds_split=depth < len(levels)):
+        for many, few in _sides(groups.rows.drop("crowd"), depth, crowds_split=depth < len(levels)):
             found.append(pairing_join(many, few, ["token"], groups.crowded_keys("token"), wanted))
     pairs = reduce(DataFrame.unionByName, found)
     return pairs.select("user_id", "size", "partner_user_id", "partner_size").distinct()
