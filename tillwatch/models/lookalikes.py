@@ -12,15 +12,22 @@ from tillwatch.operators.blacklist import with_listed
 from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.inputs import no_rows
+from tillwatch.sources.shipping import ship_library
 
 LOOKALIKE_SCHEMA = "listed_user_id string, place int, lookalike_user_id string, similarity double"
 
 # One dimension per bit of a 64-bit hash. Each is stored as a signed byte.
 DIMENSIONS = 64
 
-# The centres of this many cells take 4 MB, and every task gets a copy.
+# The centres of this many cells take 8 MB, and every task gets a copy. No result depends on it.
 MAX_CELLS = 16_384
 
+# The centres are fitted to this many vectors each, in this many passes.
+_SAMPLE_PER_CELL, _FITTING_PASSES = 16, 5
+
+# More than rounding can take off a cosine or an angle.
+_ROUNDING = 1e-6
+
 # A task compares about this many listed with as many unlisted accounts at a time.
 BLOCK_ACCOUNTS = 2_000
 
@@ -60,27 +67,68 @@ def account_vectors(raw: DataFrame, seed: int = 0) -> DataFrame:
     return accounts.withColumn("vector", F.transform("vector", lambda x: (x * 127).cast("byte")))
 
 
-def _draw_centres(accounts: DataFrame, seed: int) -> np.ndarray:
-    """Draw the square root of the number of distinct vectors from them, MAX_CELLS at most."""
+def _unit_chunks(vectors) -> list[np.ndarray]:
+    """Vectors scaled to length 1, in chunks that are small enough to compare with all centres."""
+    points = np.stack(vectors).astype(float)
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
+    return np.array_split(points, len(points) // 250 + 1)
+
+
+def _fit_centres(accounts: DataFrame, seed: int) -> np.ndarray | None:
+    """Spherical k-means on a bounded sample, for the root of the distinct vectors as cells."""
     distinct = accounts.agg(F.approx_count_distinct("probe")).first()[0]
     cells = min(math.isqrt(distinct) + 1, MAX_CELLS)
-    lot = F.xxhash64("probe", F.lit(seed))
-    shortlist = accounts.where(F.pmod(lot, F.lit(distinct + 1)) < 4 * cells)
-    drawn = shortlist.select("probe", "vector").distinct().orderBy(lot).take(cells)
-    return np.array([row.vector for row in drawn], dtype=np.float32)
+    lot, wanted = F.xxhash64("probe", F.lit(seed)), _SAMPLE_PER_CELL * cells
+    shortlist = accounts.where(F.pmod(lot, F.lit(distinct + 1)) < 2 * wanted)
+    drawn = shortlist.select("probe", "vector").distinct().orderBy(lot).limit(wanted).toPandas()
+    if drawn.empty:
+        return None
+    chunks = _unit_chunks(drawn.vector)
+    sums = np.concatenate(chunks)[:cells] + _ROUNDING
+    for _ in range(_FITTING_PASSES):
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        sums = _ROUNDING * centres
+        for chunk in chunks:
+            np.add.at(sums, (chunk @ centres.T).argmax(axis=1), chunk)
+    return centres
+
+
+def _home(centres: np.ndarray) -> Column:
+    """The ``cell`` whose centre is nearest to a row's vector, and the ``angle`` between the two."""
+
+    @F.pandas_udf("cell int, angle double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        cosines = (chunk @ centres.T for chunk in _unit_chunks(vectors))
+        return pd.concat(
+            pd.DataFrame({"cell": c.argmax(axis=1), "angle": np.arccos(c.max(axis=1).clip(-1, 1))})
+            for c in cosines
+        )
+
+    return nearest("vector")
 
 
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres that point most nearly the way of a row's vector."""
+def _cells_in_reach(centres: np.ndarray, radii: np.ndarray) -> Column:
+    """The cells, but for a row's own, that may hold a vector with the cosine ``to_beat`` or more.
+
+    A cell's vectors lie within its radius of its centre, and beyond the plane halfway between that
+    and the row's own centre. Either bound can rule the cell out.
+    """
 
     @F.pandas_udf("array<int>")
-    def nearest(vectors: pd.Series) -> pd.Series:
+    def in_reach(vectors: pd.Series, homes: pd.Series, to_beat: pd.Series) -> pd.Series:
         cells = []
-        for chunk in np.array_split(np.stack(vectors), len(vectors) // 1000 + 1):
-            cells.extend(np.argpartition(-(chunk @ centres.T), count - 1)[:, :count].astype("i4"))
+        for chunk in _unit_chunks(vectors):
+            rows = slice(len(cells), len(cells) + len(chunk))
+            cosines, home = (chunk @ centres.T).clip(-1, 1), homes.to_numpy()[rows, None]
+            apart = np.sqrt(np.maximum(2 - 2 * centres[home[:, 0]] @ centres.T, _ROUNDING))
+            to_plane = (np.take_along_axis(cosines, home, 1) - cosines) / apart
+            least_angle = np.maximum(np.arccos(cosines) - radii, np.arcsin(to_plane.clip(0, 1)))
+            possible = np.cos(least_angle) + _ROUNDING >= to_beat.to_numpy()[rows, None]
+            np.put_along_axis(possible, home, False, 1)
+            cells.extend(np.flatnonzero(row).astype("i4") for row in possible)
         return pd.Series(cells)
 
-    return nearest("vector")
+    return in_reach("vector", "cell", "to_beat")
 
 
 def _in_blocks(filed: DataFrame) -> DataFrame:
@@ -122,34 +170,44 @@ def _best_in_blocks(blocks: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _ranked(matches: DataFrame, top: int) -> DataFrame:
+    best_first = Window.partitionBy("probe").orderBy(F.desc("similarity"), "lookalike_user_id")
+    return matches.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= top)
+
+
 def nearest_unlisted(
-    vectors: DataFrame, alerts: DataFrame, top: int = 5, searched_cells: int = 32, seed: int = 0
+    vectors: DataFrame, alerts: DataFrame, top: int = 5, seed: int = 0
 ) -> DataFrame:
-    """For each listed account, the ``top`` unlisted ones whose vectors have the largest cosine.
+    """For each listed account, exactly the ``top`` unlisted ones with the largest cosine.
 
-    The search is approximate, by an inverted file. Some unlisted accounts, drawn at random, are
-    the centres of cells, and every unlisted account lies in the nearest. A listed account is
-    compared with all accounts in its ``searched_cells`` nearest; more cells miss fewer neighbours.
-    Equal vectors are searched for once, so a crowd that touches only the bestseller costs little.
+    Every account lies in the cell of its nearest centre. A listed account first searches its own
+    cell, and then every other that no bound rules out from holding something better. Equal vectors
+    are searched for once, so a crowd that touches only the bestseller costs little.
     """
     accounts = Staged(with_listed(vectors, alerts).withColumn("probe", F.xxhash64("vector")))
     listed, unlisted = accounts.rows.where("listed"), accounts.rows.where(~F.col("listed"))
-    centres = _draw_centres(unlisted, seed)
-    if not len(centres):
+    centres = _fit_centres(unlisted, seed)
+    if centres is None:
         return no_rows(vectors.sparkSession, LOOKALIKE_SCHEMA)
+    ship_library()
 
     # Ties go to the smallest user, so of equal vectors only the first few can be reported.
     among_equals = F.row_number().over(Window.partitionBy("probe").orderBy("user_id"))
     candidates = unlisted.withColumn("nth", among_equals).where(F.col("nth") <= top).drop("nth")
-    candidates = candidates.withColumn("cell", _nearest_cells(centres, 1)[0])
-    searched = F.explode(_nearest_cells(centres, min(searched_cells, len(centres))))
-    probes = listed.drop("user_id").distinct().withColumn("cell", searched)
-    filed = Staged(candidates.unionByName(probes, allowMissingColumns=True))
-
-    best_first = Window.partitionBy("probe").orderBy(F.desc("similarity"), "lookalike_user_id")
-    nearest = _best_in_blocks(_in_blocks(filed.rows), top)
-    nearest = nearest.withColumn("place", F.row_number().over(best_first))
-    found = accounts.join(nearest.where(F.col("place") <= top), "probe").where("listed")
+    rows = candidates.unionByName(listed.drop("user_id").distinct(), allowMissingColumns=True)
+    filed = Staged(rows.withColumn("home", _home(centres)).select(*rows.columns, "home.*")).rows
+    candidates, probes = filed.where(~F.col("listed")), filed.where("listed")
+    radii = np.zeros(len(centres))
+    for cell, radius in candidates.groupBy("cell").agg(F.max("angle")).collect():
+        radii[cell] = radius
+
+    at_home = Staged(_ranked(_best_in_blocks(_in_blocks(filed), top), top)).rows
+    last = at_home.where(F.col("place") == top).selectExpr("probe", "similarity as to_beat")
+    probes = probes.join(last, "probe", "left").fillna({"to_beat": -1.0})
+    visits = probes.withColumn("cell", F.explode(_cells_in_reach(centres, radii))).drop("to_beat")
+    elsewhere = _best_in_blocks(_in_blocks(candidates.unionByName(Staged(visits).rows)), top)
+    nearest = _ranked(at_home.drop("place").unionByName(elsewhere), top)
+    found = accounts.join(nearest, "probe").where("listed")
     return found.select(
         F.col("user_id").alias("listed_user_id"), "place", "lookalike_user_id", "similarity"
     )

@@ -25,8 +25,6 @@ _SINGULAR = 1e-10
 def _whitening(covariance: np.ndarray) -> np.ndarray | None:
     """The matrix that gives centred points unit covariance; None if theirs is singular."""
     spread = np.sqrt(np.diag(covariance))
-    if not (spread > 0).all():
-        return None
     if np.linalg.eigvalsh(covariance / np.outer(spread, spread))[0] < _SINGULAR:
         return None
     return np.linalg.inv(np.linalg.cholesky(covariance))
@@ -48,9 +46,11 @@ def profile_outliers(clean: DataFrame, threshold: float = OUTLIER_SCORE) -> Data
         clean.groupBy(*USER_DAY).agg(*(F.log1p(n).alias(name) for name, n in counts.items())),
         means=F.array(*map(F.avg, counts)),
         covariance=F.array(*(F.covar_pop(row, column) for row in counts for column in counts)),
+        # Merging the moments of tasks can leave a constant count with a tiny variance.
+        varying=F.array(*(F.min(name) < F.max(name) for name in counts)),
     )
     covariance = np.array(points.totals["covariance"], dtype=float).reshape(len(counts), -1)
-    whitening = _whitening(covariance)
+    whitening = _whitening(covariance) if all(points.totals["varying"]) else None
     score = F.lit(None).cast("double")
     if whitening is not None:
         means = points.totals["means"]

@@ -20,11 +20,13 @@ def _scaled_points(clean: DataFrame) -> DataFrame:
         "coupons": F.count_if(is_type(COUPON)) / F.count("*"),
         "orders": F.count_if(is_type(ORDER)) / F.count("*"),
     }
+    # Merging the moments of tasks can leave a constant axis with a tiny variance.
+    spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in axes}
     users = Staged(
         clean.groupBy("user_id").agg(
             F.count("*").alias("actions"), *(value.alias(name) for name, value in axes.items())
         ),
-        **{name: F.array(F.avg(name), F.stddev_pop(name)) for name in axes},
+        **{name: F.array(F.avg(name), spreads[name]) for name in axes},
     )
     moments = {name: users.totals[name] for name in axes}
     scaled = (
