@@ -57,9 +57,17 @@ def make_log(make_tables):
 
 
 @pytest.fixture(scope="session")
-def sample(spark) -> Tables:
+def data_dir() -> Path:
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_dir) -> Tables:
     """Three weeks of a small shop's traffic."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(spark, data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,20 @@
 """The command line, from landed files and archived messages to the dashboard."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import DAY_1, DAY_2, as_json, clicks, moment
+from tillwatch import cli
 from tillwatch.cli import main
+from tillwatch.functions.times import DAY
 from tillwatch.jobs.merges import Blacklist
+from tillwatch.schema import MESSAGE_SCHEMA
 from tillwatch.sources.files import Location
 
 
@@ -19,16 +27,22 @@ def run(spark, capsys):
     return command
 
 
-def test_both_paths_meet_on_the_dashboard(spark, run, tmp_path, make_tables):
+@pytest.fixture
+def archive_of(make_tables):
+    """Store events as archived messages and return the table's path."""
+
+    def store(events: list[dict]) -> str:
+        place = {"msg_partition": 0, "msg_time": moment(0)}
+        rows = [{"msg_offset": n, "msg_value": as_json(e), **place} for n, e in enumerate(events)]
+        return f"{make_tables(topic_messages=rows).folder}/topic_messages.parquet"
+
+    return store
+
+
+def test_both_paths_meet_on_the_dashboard(spark, run, tmp_path, archive_of):
     lines = [as_json(row) for row in clicks("bot", *[0] * 5)]
     (tmp_path / "landing" / f"dt={DAY_1}").mkdir(parents=True)
     (tmp_path / "landing" / f"dt={DAY_1}" / "events.log").write_text("\n".join(lines))
-    archive = make_tables(
-        topic_messages=[
-            {"msg_offset": n, "msg_partition": 0, "msg_time": moment(0), "msg_value": line.encode()}
-            for n, line in enumerate(lines)
-        ]
-    )
     landing = ["--landing", tmp_path / "landing", "--database", "cli"]
     warehouse, counters = ["--warehouse", tmp_path / "warehouse"], tmp_path / "counters"
 
@@ -41,7 +55,7 @@ def test_both_paths_meet_on_the_dashboard(spark, run, tmp_path, make_tables):
     blacklist = Blacklist(Location(spark, str(tmp_path / "warehouse" / "blacklist")))
     assert blacklist.read().collect() == [("bot", DAY_1, DAY_1, 1, "new")]
 
-    messages = f"{archive.folder}/topic_messages.parquet"
+    messages = archive_of(clicks("bot", *[0] * 5))
     run("stream", "counters", "--folder", counters, "--archive", messages)
     run("stream", "counters", "--folder", counters, "--export", tmp_path / "exported")
     assert spark.read.parquet(str(tmp_path / "exported")).first().event_count == 5
@@ -55,6 +69,67 @@ def test_both_paths_meet_on_the_dashboard(spark, run, tmp_path, make_tables):
         run("republish", "--day", DAY_2, *warehouse)
 
 
+def test_a_topic_feeds_the_night_and_layers_run_alone(run, tmp_path, archive_of, make_tables):
+    day, landing = ["--day", DAY_1], ["--landing", tmp_path / "landing", "--database", "topic"]
+    warehouse = ["--warehouse", tmp_path / "warehouse"]
+    for so_far, alerts in ((3, 0), (5, 1), (5, 1)):
+        archive = archive_of(clicks("bot", *[0] * so_far))
+        (report,) = run("nightly", *day, *landing, *warehouse, "--archive", archive)
+        assert (report["raw_rows"], report["exported_rows"]) == (so_far, alerts)
+
+    cleaned = run("layer", "clean", *day, *landing, "--from-topic", *warehouse)
+    assert cleaned == [{"read": 5, "written": 5}]
+    assert run("layer", "profile", *day, *warehouse) == [{"written": 1}]
+    assert run("rescore", *day, *warehouse, "--min-actions", 6) == [{"withdrawn": 1}]
+    assert run("layer", "alerts", *day, *warehouse) == [{"dt": DAY_1, "written": 1}]
+    assert run("layer", "export", *day, *warehouse) == [{"read": 1, "written": 1}]
+    with pytest.raises(SystemExit, match=f"no clean events: {DAY_2}"):
+        run("layer", "alerts", "--day", DAY_2, *warehouse)
+
+    review = {"review_id": 1, "user_id": "bot", "reviewed_at": moment(99_999 * DAY), "is_fraud": 0}
+    reviews = make_tables(case_reviews=[review]).folder
+    assert run("release", *warehouse, "--data", reviews) == [{"in_force": 0, "released": 1}]
+
+
+def test_existing_counters_are_carried_on_once(run, tmp_path, archive_of, make_tables, monkeypatch):
+    def open_client(url: str):
+        return nullcontext(SimpleNamespace(mset=lambda values: Path(url).write_text(str(values))))
+
+    monkeypatch.setattr(cli, "resolve_name", {"redis:from_url": open_client}.get)
+    counter = {"metric_key": "realtime:count:view_product", "metric_value": "100"}
+    opening = f"{make_tables(counter_store=[counter]).folder}/counter_store.parquet"
+    store, mirror = ["--store", tmp_path / "store"], tmp_path / "mirror.txt"
+    job = ["dashboard", "--folder", tmp_path / "job", *store]
+    job += ["--opening", opening, "--mirror", mirror]
+    for so_far in (2, 3):
+        (figures,) = run("stream", *job, "--archive", archive_of(clicks("a", *range(so_far))))
+        assert figures["view_count"] == figures["total_traffic"] == 100 + so_far
+    assert mirror.read_text() == str({"realtime:count:view_product": "103"})
+    (shown,) = run("dashboard", "--warehouse", tmp_path / "warehouse", *store)
+    assert shown["summary"]["view_count"] == 103
+
+
+def test_a_live_stream_runs_until_it_is_stopped(spark, run, tmp_path_factory, folder, monkeypatch):
+    idle_topic = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(tmp_path_factory.mktemp("in")))
+    monkeypatch.setattr(cli, "kafka_messages", lambda *_: idle_topic)
+    with ThreadPoolExecutor() as pool:
+        command = pool.submit(run, "stream", "rates", "--folder", folder.uri, "--kafka", "b", "t")
+        while not (spark.streams.active or command.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            with pytest.raises(TimeoutError):
+                command.result(timeout=2)
+        finally:
+            query.stop()
+        assert command.result(timeout=60) == []
+
+
+def test_a_query_without_a_target_is_previewed(spark, odd, capsys):
+    main(["query", "latest_alerts", "--data", odd.folder], spark)
+    assert "only showing top 20 rows" in capsys.readouterr().out
+
+
 def test_a_query_is_stored_where_asked(spark, run, odd, folder):
     run("query", "latest_alerts", "--data", odd.folder, "--output", folder.uri)
     assert spark.read.parquet(folder.uri).count() == 50

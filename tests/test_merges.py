@@ -61,14 +61,21 @@ def test_the_blacklist_absorbs_repeated_alerts(folder, make_tables):
     )
 
 
-def test_a_new_account_can_unite_two_stored_rings(folder, make_log):
-    def links(*pairs: str):
-        return make_log([event(user, device_id=device) for user, device in pairs])
-
+def test_rings_unite_day_by_day_and_a_retry_keeps_the_report(spark, folder, make_log):
+    daily_links = {DAY_1: ["b1", "c1", "d2", "e3"], DAY_2: ["x1", "x2"], DAY_3: ["a2"]}
+    log = make_log(
+        [event(u, device_id=d, dt=day) for day, links in daily_links.items() for u, d in links]
+    )
     rings = RingTable(folder)
-    rings.merge(links("b1", "c1", "d2", "e3"))
-    bridge = links("x1", "x2")
-    rings.merge(bridge)
-    assert bag(rings.changes()) == bag([("d", "d", "b", 4), ("x", None, "b", 4)])
-    rings.merge(bridge)
+    rings.merge(log, [DAY_1])
+    first_files = files_in(folder.uri)
+    for new_days in ([DAY_2], []):
+        assert rings.merge(log, [DAY_2]) == new_days
+        assert bag(rings.changes()) == bag([("d", "d", "b", 4), ("x", None, "b", 4)])
     assert bag(rings.read()) == bag(["bb", "cb", "db", "xb", "ee"])
+    written = spark.read.parquet(*map(str, files_in(folder.uri) - first_files))
+    assert first_files <= files_in(folder.uri)
+    assert bag(written.select("user_id", "device_id").dropna(how="all")) == bag([("x", None)])
+
+    rings.merge(log, [DAY_3])
+    assert bag(rings.read()) == bag(["aa", "ba", "ca", "da", "xa", "ee"])

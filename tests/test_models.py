@@ -11,9 +11,11 @@ from tillwatch.models import fraud, lookalikes
 from tillwatch.models.forecast import forecast_last_week
 from tillwatch.models.outliers import profile_outliers
 from tillwatch.models.segments import behaviour_segments
+from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.traffic import topic_events
 from tillwatch.plans import learning, learning_sql, streams, streams_sql, traffic_sql
 from tillwatch.schema import USER_DAY
+from tillwatch.session import overridden
 from tillwatch.sources.topic import TopicReplay
 from tillwatch.streaming.scores import LiveScores
 
@@ -68,7 +70,7 @@ def test_live_scores_equal_those_of_the_whole_day(odd, folder):
     job = LiveScores(folder, fraud.FraudModel.load(folder / "model"))
     with TopicReplay(odd.read("topic_messages")) as replay:
         replay.feed(job.start)
-    whole_days = fraud.features_per(topic_events(odd.read("topic_messages")), USER_DAY)
+    whole_days = fraud.daily_features(with_user(topic_events(odd.read("topic_messages"))))
     assert bag(job.read().select(*USER_DAY, "fraud_score")) == bag(job.model.score(whole_days))
 
 
@@ -113,6 +115,20 @@ def test_outliers_are_undefined_if_a_count_never_varies(make_log):
     assert set(bag(profile_outliers(log).select("outlier_score", "is_outlier"))) == {(None, False)}
 
 
+@pytest.mark.parametrize("users", [97, 211, 323, 500, 1009])
+def test_outliers_are_undefined_if_only_a_count_above_zero_never_varies(spark, make_log, users):
+    log = make_log(
+        [
+            event(f"u{n}", k, "get_coupon" if k < n % 3 else "pay", device_id=f"d{k % (1 + n % 4)}")
+            for n in range(users)
+            for k in range(3 + n % 7)
+        ]
+    )
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = profile_outliers(log).select("outlier_score", "is_outlier")
+    assert bag(found) == {(None, False): users}
+
+
 def test_the_forecast_is_no_worse_than_repeating_the_last_week(sample):
     week = sample.run(learning.traffic_forecast).toPandas()
     counts = sample.frame(traffic_sql.HOURLY_RATES).set_index(["hour_start", "event_type"]).events
@@ -150,22 +166,24 @@ def test_lookalikes_come_from_the_listed_account_s_own_gang(make_tables):
     assert not found.lookalike_user_id.isin(places).any()
 
 
-@pytest.mark.parametrize(("searched_cells", "min_recall"), [(1000, 1), (16, 0.9)])
-def test_the_vector_search_against_comparing_all(spark, monkeypatch, searched_cells, min_recall):
-    monkeypatch.setattr(lookalikes, "BLOCK_ACCOUNTS", 30)
+@pytest.mark.parametrize(
+    ("accounts", "block"),
+    [(1_000, lookalikes.BLOCK_ACCOUNTS), (30_000, lookalikes.BLOCK_ACCOUNTS), (2_000, 30)],
+)
+def test_the_vector_search_equals_comparing_all(spark, monkeypatch, accounts, block):
+    monkeypatch.setattr(lookalikes, "BLOCK_ACCOUNTS", block)
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(40, 64))[rng.integers(40, size=2000)] + rng.normal(size=(2000, 64))
+    scatter = rng.choice([0.2, 1, 5], (accounts, 1)) * rng.normal(size=(accounts, 64))
+    points = rng.normal(size=(40, 64))[rng.integers(40, size=accounts)] + scatter
     points[::3] = points[0]
     points = (127 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
-    users, listed = [f"u{n:04}" for n in range(len(points))], 60
+    users, listed = [f"u{n:05}" for n in range(len(points))], 60
     rows = list(zip(users, points.tolist(), strict=True))
     vectors = spark.createDataFrame(rows, "user_id string, vector array<tinyint>")
     alerts = vectors.where(F.col("user_id") < users[listed])
-    found = lookalikes.nearest_unlisted(vectors, alerts, searched_cells=searched_cells)
+    found = lookalikes.nearest_unlisted(vectors, alerts)
 
     closeness = points[:listed] @ points[listed:].T / np.linalg.norm(points[listed:], axis=1)
     best = np.argsort(-closeness, kind="stable")[:, :5] + listed
     expected = bag((users[n], users[other]) for n in range(listed) for other in best[n])
-    pairs = bag(found.select("listed_user_id", "lookalike_user_id"))
-    assert pairs.total() == expected.total()
-    assert (pairs & expected).total() >= min_recall * expected.total()
+    assert bag(found.select("listed_user_id", "lookalike_user_id")) == expected

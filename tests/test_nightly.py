@@ -124,3 +124,19 @@ def test_compaction_changes_no_line_and_leaves_the_landed_files(raw, folder):
         for day in file_inventory(raw, days).collect():
             assert day.files <= day.text_bytes // file_bytes + 1
     assert set(Path(raw.folder.uri).rglob("*.log")) == landed
+
+
+def test_a_file_that_lands_after_compaction_is_read_beside_the_compacted_one(raw, batch, folder):
+    compact_days(raw, folder / "compacted", [DAY_1])
+    land(raw, DAY_1, [as_json(event("late"))])
+    raw.drop()
+    assert batch.run(DAY_1).raw_rows == len(EVENTS) + 1
+    assert file_inventory(raw, [DAY_1]).first().files == 2
+    assert folder.spark.table(raw.name).count() == len(EVENTS) + 1
+
+
+def test_exported_rows_are_counted_in_the_serving_table(batch):
+    batch.run(DAY_1)
+    stricter = NightlyBatch(batch.raw, batch.warehouse, batch.serving, BurstRule(min_actions=6))
+    report = stricter.run(DAY_1)
+    assert (report.alert_rows, report.exported_rows) == (0, 1)

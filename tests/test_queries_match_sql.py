@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillwatch import plans
 from tillwatch.plans import (
     audits,
     audits_sql,
@@ -34,11 +35,14 @@ STATEMENTS = {
     warehouse.multi_rule_alerts: warehouse_sql.ALL_RULE_ALERTS,
     warehouse.daily_run: warehouse_sql.NIGHTLY_REPORTS,
     warehouse.daily_run_restart: warehouse_sql.SERVED_USER_DAYS,
+    warehouse.rescore_days: warehouse_sql.RESCORED_ALERTS,
+    warehouse.topic_nightly_run: warehouse_sql.LANDED_TOPIC_DAYS,
     merges.late_files_merge: merges_sql.MERGED_CLEAN_TABLE,
     merges.event_day_rebuild: merges_sql.EVENT_DAY_ARRIVALS,
     merges.lifetime_profile_merge: merges_sql.LIFETIME_PROFILES,
     merges.blacklist_merge: merges_sql.CUMULATIVE_BLACKLIST,
     merges.blacklist_spells: merges_sql.LISTING_SPELLS,
+    merges.blacklist_release: merges_sql.STANDING_AFTER_REVIEWS,
     merges.account_rings_merge: merges_sql.RING_CHANGES,
     serving.export_alerts: serving_sql.SERVED_AFTER_APPEND,
     serving.export_replace_days: serving_sql.SERVED_AFTER_REPLACE,
@@ -87,6 +91,7 @@ STATEMENTS = {
     learning.profile_drift: learning_sql.ACTIVITY_DRIFT,
     streams.stream_event_counters: streams_sql.EVENT_COUNTERS,
     streams.stream_counters_restart: streams_sql.CARRIED_COUNTERS,
+    streams.stream_dashboard_run: streams_sql.HOURLY_DASHBOARD_FIGURES,
     streams.stream_parse_events: streams_sql.PARSED_MESSAGES,
     streams.stream_land_raw_log: streams_sql.LANDED_PAYLOADS,
     streams.stream_event_rate: streams_sql.EVENT_RATES,
@@ -105,6 +110,12 @@ def test_on_odd_rows(odd, query):
     odd.assert_equal(odd.run(query), STATEMENTS[query])
 
 
+@pytest.mark.parametrize("name", plans.catalog())
+def test_empty_tables_are_no_error(make_tables, name):
+    rows = {"dashboard_summary": 1, "province_traffic_rollup": 1, "burst_threshold_sweep": 20}
+    assert len(make_tables().run(plans.catalog()[name]).collect()) == rows.get(name, 0)
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sample"])
 def test_burst_alerts_apart_from_the_time_of_the_run(request, dataset):
     tables = request.getfixturevalue(dataset)

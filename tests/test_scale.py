@@ -9,7 +9,6 @@ from tillwatch.operators import joins, staging
 from tillwatch.operators.ranking import with_place
 from tillwatch.plans import behaviour, graphs, rules, serving, streams, traffic
 from tillwatch.session import overridden
-from tillwatch.sources import topic
 
 UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -36,6 +35,8 @@ def plan_of(rows, capsys) -> str:
         graphs.lockstep_order_pairs,
         graphs.similar_buyers,
         streams.stream_blacklist_hits,
+        streams.stream_sessions,
+        streams.stream_user_profile,
         traffic.province_traffic_rollup,
     ],
 )
@@ -43,11 +44,6 @@ def test_salted_joins_give_the_same_results(odd, as_if_large, query):
     odd.assert_equal(odd.run(query), STATEMENTS[query])
 
 
-def test_state_on_disk_gives_the_same_sessions(odd, monkeypatch):
-    monkeypatch.setattr(topic, "SMALL_ARCHIVE_MESSAGES", 0)
-    odd.assert_equal(odd.run(streams.stream_sessions), STATEMENTS[streams.stream_sessions])
-
-
 def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, as_if_large):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
     with overridden(spark, UNCOALESCED):

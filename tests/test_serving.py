@@ -81,7 +81,9 @@ def test_rows_that_a_retried_task_sent_twice_are_served_once(spark, relational):
 
 
 def test_a_parallel_read_returns_every_row_once(relational):
-    assert bag(relational.read(split_days=[DAY_2, DAY_3])) == bag(SERVED + OTHER_DAY)
+    assert relational.read().rdd.getNumPartitions() > 1
+    assert bag(relational.read()) == bag(SERVED + OTHER_DAY)
+    assert bag(relational.read([DAY_1])) == bag(r for r in SERVED + OTHER_DAY if r[-1] == DAY_1)
 
 
 def test_the_summary_of_empty_tables_is_one_row_of_zeros(make_tables):

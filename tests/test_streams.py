@@ -9,6 +9,7 @@ import shutil
 from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from tests.support import DAY_1, as_json, at, bag, clicks, event, moment
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.schema import BURST_RISK, LOGIN, MESSAGE_SCHEMA, ORDER, PAY
 from tillwatch.sources import topic
-from tillwatch.sources.raw_table import RawTable
 from tillwatch.streaming.alerts import BurstAlerts, NetworkSwitchAlerts
-from tillwatch.streaming.base import StreamJob, thinned
+from tillwatch.streaming.base import StreamJob
 from tillwatch.streaming.intake import RawLander, StreamCleaner
 from tillwatch.streaming.monitors import EventCounters
 from tillwatch.streaming.orders import UnpaidOrders
@@ -89,11 +89,10 @@ def test_a_repeated_batch_lands_once_with_its_bytes_unchanged(folder, deliver):
     assert bag(job.read().select(F.hex("msg_value"))) == bag([["FF0A"], [""], [""]])
 
 
-def test_landed_payloads_feed_the_raw_table(folder, deliver):
-    job, raw = RawLander(folder), RawTable(folder / "landing", "from_topic")
+def test_landed_payloads_are_read_as_raw_events(folder, deliver):
+    job = RawLander(folder)
     deliver(job, 0, b'{\r\n"user_id":"a"}\n', b'{"user_id":"a\nb"}', b'{"user_id":"\xff"}\n')
-    raw.land(job.lines())
-    raw.redefine([DAY_1])
+    raw = job.landed
     assert bag(raw.events([DAY_1]).select("user_id")) == bag(["a"])
     assert raw.rejected_lines([DAY_1]).count() == 2
 
@@ -156,11 +155,12 @@ def test_a_late_action_unites_two_visits_which_close_after_silence(folder, deliv
     assert bag(job.still_open()) == bag([("b", at(DAY), at(DAY), 1)])
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
-    key = F.when(F.col("id") % 1000 == 0, F.col("id")).alias("key")
-    kept = bag(thinned(spark.range(100_000).select(key, "id"), ["key"]).select("key"))
-    assert len(kept) == 101
-    assert kept.total() < 120
+def test_a_replay_leaves_the_session_s_partitions_in_the_checkpoint(spark, odd, folder):
+    with topic.TopicReplay(odd.read("topic_messages"), batches=1) as replay:
+        replay.feed(EventCounters(folder).start)
+    settings = json.loads(Path(folder.uri, "checkpoint/offsets/0").read_text().splitlines()[1])
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"):
+        assert settings["conf"][name] == spark.conf.get(name)
 
 
 def test_a_large_archive_is_replayed_in_more_batches(odd, monkeypatch):
@@ -174,3 +174,13 @@ def test_kafka_records_become_messages(spark):
     schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
     messages = topic.from_kafka_records(spark.createDataFrame([], schema))
     assert messages.schema == spark.createDataFrame([], MESSAGE_SCHEMA).schema
+
+
+def test_a_new_subscription_starts_at_the_latest_messages(spark):
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    topic.kafka_messages(session, "broker:9092", "events")
+    session.readStream.format.assert_called_once_with("kafka")
+    reader.option.assert_any_call("kafka.bootstrap.servers", "broker:9092")
+    reader.options.assert_called_once_with(subscribe="events", startingOffsets="latest")

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY_1, DAY_2, DAY_3, bag, files_in
+from tillwatch.sources import batch_table
+from tillwatch.sources.batch_table import BatchTable, latest_by, merged_by
 from tillwatch.sources.scratch import ScratchFolder, shared_folder
-from tillwatch.sources.tables import DayTable, SnapshotTable, StreamTable
+from tillwatch.sources.tables import DayTable, SnapshotTable
 
 SCHEMA = "name string, n int, dt string"
 
@@ -65,13 +67,36 @@ def test_a_snapshot_can_be_built_from_its_predecessor_and_survives_a_failure(spa
     assert table.note() == {"step": 3, "version": 5}
 
 
+def test_files_follow_the_days_and_not_the_tasks(spark, folder):
+    day = F.concat(F.lit("2025-03-0"), F.col("id") % 7 + 1).alias("dt")
+    rows = spark.range(700, numPartitions=16)
+    week = rows.select(F.lit("a").alias("name"), F.lit(1).alias("n"), day)
+    assert DayTable(folder, SCHEMA).replace(week, []) == 700
+    assert len(files_in(folder.uri)) == 7
+
+
 def test_a_batch_written_twice_counts_once_and_the_latest_wins(folder, rows):
-    table = StreamTable(folder, SCHEMA, key=["name", "dt"])
+    table = BatchTable(folder, SCHEMA, latest_by(["name", "dt"]))
     table.write(rows(("a", 1, DAY_1), ("b", 1, DAY_1)), 9)
     for _ in range(2):
         table.write(rows(("a", 2, DAY_1)), 10)
     assert bag(table.read()) == bag([("a", 2, DAY_1), ("b", 1, DAY_1)])
-    assert StreamTable(folder, SCHEMA).read().count() == 3
+    assert table.history().count() == 3
+    with pytest.raises(ValueError, match="already holds"):
+        table.write(rows(("a", 3, DAY_1)), 0)
+
+
+def test_old_batches_are_folded_and_their_folders_used_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLDED_AT_ONCE", 2)
+    table = BatchTable(folder, "id bigint, n bigint", merged_by(["id"], n=F.sum("n")), index="id")
+    for batch_id in range(34):
+        table.write(spark.range(batch_id, batch_id + 2).withColumn("n", F.expr("1L")), batch_id)
+    assert bag(table.read()) == bag([(0, 1), *((n, 2) for n in range(1, 34)), (34, 1)])
+    assert len(table.note()["folders"]) <= 11
+    assert len(list(Path(folder.uri).glob("level-0/*"))) == 8
+    assert {Path(file).parent.parent.name for file in table.history_in([(0, 0)]).inputFiles()} == {
+        "level-3"
+    }
 
 
 def test_a_note_that_was_cut_short_counts_as_absent(folder):

@@ -5,31 +5,37 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import plans
 from tillwatch.days import checked_day, day_range
+from tillwatch.jobs import layers
 from tillwatch.jobs.compaction import compact_days
-from tillwatch.jobs.layers import republish_days
 from tillwatch.jobs.merges import Blacklist, LifetimeProfiles, RingTable
-from tillwatch.jobs.nightly import NightlyBatch, is_scored
+from tillwatch.jobs.nightly import NightlyBatch, is_scored, note_step
+from tillwatch.jobs.releases import ReviewedAlerts
+from tillwatch.jobs.rescoring import rescore
 from tillwatch.models.fraud import FraudModel, train_daily_model
 from tillwatch.operators import dashboard
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
-from tillwatch.schema import MESSAGE_SCHEMA
-from tillwatch.session import STATE_ON_DISK, build_session, local_session, overridden
+from tillwatch.operators.staging import Staged
+from tillwatch.schema import MESSAGE_SCHEMA, MONITORED_TYPES, SERVED_ALERT_SCHEMA
+from tillwatch.session import build_session, local_session
+from tillwatch.sources.counters import Connect, CounterStore
 from tillwatch.sources.files import Location
-from tillwatch.sources.inputs import read_input
-from tillwatch.sources.raw_table import RawTable
+from tillwatch.sources.inputs import INPUT_SCHEMAS, no_rows, read_input
+from tillwatch.sources.raw_table import LandedDays, RawTable
 from tillwatch.sources.serving import JdbcServingTable, ParquetServingTable, ServingTable
-from tillwatch.sources.topic import TopicReplay, kafka_messages
+from tillwatch.sources.topic import kafka_messages, replay_unread
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.alerts import BlacklistHits, BurstAlerts, CouponSurges, NetworkSwitchAlerts
-from tillwatch.streaming.base import StreamJob
+from tillwatch.streaming.base import PatientJob, StreamJob
 from tillwatch.streaming.intake import EventParser, RawLander, StreamCleaner
-from tillwatch.streaming.monitors import EventCounters, RateMonitor, VisitorMonitor
+from tillwatch.streaming.monitors import DashboardFeed, EventCounters, RateMonitor, VisitorMonitor
 from tillwatch.streaming.orders import UnpaidOrders
 from tillwatch.streaming.profiles import LiveProfiles
 from tillwatch.streaming.scores import LiveScores
@@ -37,6 +43,7 @@ from tillwatch.streaming.sessions import SessionTracker
 
 STREAM_JOBS = {
     "counters": EventCounters,
+    "dashboard": DashboardFeed,
     "rates": RateMonitor,
     "visitors": VisitorMonitor,
     "land": RawLander,
@@ -65,6 +72,18 @@ def _scored_days(warehouse: Warehouse, args: argparse.Namespace) -> list[str]:
     return _days(args)
 
 
+def _cleaned_days(warehouse: Warehouse, args: argparse.Namespace) -> list[str]:
+    """The days asked for. One that was never cleaned must not pass for one without events."""
+    absent = sorted(set(_days(args)).difference(warehouse.clean.days()))
+    if absent:
+        raise SystemExit(f"these days have no clean events: {', '.join(absent)}")
+    return _days(args)
+
+
+def _rule(args: argparse.Namespace) -> BurstRule:
+    return BurstRule(args.min_actions, args.max_seconds)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(Location(spark, args.warehouse))
 
@@ -73,6 +92,12 @@ def _raw_table(spark: SparkSession, args: argparse.Namespace) -> RawTable:
     return RawTable(Location(spark, args.landing), f"{args.database}.raw_events")
 
 
+def _landed_days(spark: SparkSession, args: argparse.Namespace) -> LandedDays:
+    if args.from_topic:
+        return RawLander(Location(spark, args.landing)).landed
+    return _raw_table(spark, args)
+
+
 def _serving_table(spark: SparkSession, args: argparse.Namespace) -> ServingTable:
     if not args.jdbc_url:
         return ParquetServingTable(_warehouse(spark, args).folder / "served_alerts")
@@ -80,14 +105,35 @@ def _serving_table(spark: SparkSession, args: argparse.Namespace) -> ServingTabl
     return JdbcServingTable(spark, args.jdbc_url, args.jdbc_table, properties)
 
 
+def _mirror(args: argparse.Namespace) -> Connect | None:
+    return partial(resolve_name(args.mirror_client), args.mirror) if args.mirror else None
+
+
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    job, inputs = STREAM_JOBS[args.job], []
+    job, settings = STREAM_JOBS[args.job], {}
+    if job in (EventCounters, DashboardFeed):
+        settings["mirror"] = _mirror(args)
+    if job is DashboardFeed:
+        settings["store"] = CounterStore(Location(spark, args.store))
     if job is BlacklistHits:
-        inputs.append(_warehouse(spark, args).alerts.read())
+        settings["read_alerts"] = _warehouse(spark, args).alerts.read
     if job is LiveScores:
-        inputs.append(FraudModel.load(Location(spark, args.model)))
-    trigger = args.trigger if args.kafka else StreamJob.trigger
-    return job(Location(spark, args.folder), *inputs, max_lag=args.max_lag, trigger=trigger)
+        settings["model"] = FraudModel.load(Location(spark, args.model))
+    if issubclass(job, PatientJob):
+        settings["patience"] = args.patience
+    if args.kafka:
+        settings["trigger"] = args.trigger
+    return job(Location(spark, args.folder), **settings)
+
+
+def _consume(job: StreamJob, args: argparse.Namespace) -> None:
+    """Run a job through an archive, or on a Kafka topic until it ends or is stopped."""
+    spark = job.folder.spark
+    if args.archive:
+        archive = spark.read.schema(MESSAGE_SCHEMA).parquet(args.archive)
+        replay_unread(archive, job.folder, job.start)
+    else:
+        job.start(kafka_messages(spark, *args.kafka, args.starting_offsets)).awaitTermination()
 
 
 def _print(value: object) -> None:
@@ -100,9 +146,12 @@ def _records(rows: DataFrame) -> list[dict]:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, clean, profile, score and export days. Fails if one of them has not landed."""
-    warehouse, rule = _warehouse(spark, args), BurstRule(args.min_actions, args.max_seconds)
-    raw, serving = _raw_table(spark, args), _serving_table(spark, args)
-    batch = NightlyBatch(raw, warehouse, serving, rule, args.all_rules)
+    if args.kafka or args.archive:
+        args.from_topic = True
+        trigger = None if args.kafka else RawLander.trigger
+        _consume(RawLander(Location(spark, args.landing), trigger=trigger), args)
+    warehouse, raw = _warehouse(spark, args), _landed_days(spark, args)
+    batch = NightlyBatch(raw, warehouse, _serving_table(spark, args), _rule(args), args.all_rules)
     reports = batch.run_days(_days(args), args.resume)
     for report in reports:
         _print(asdict(report))
@@ -113,23 +162,70 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"no input for {', '.join(missing)}")
 
 
+def _clean_layer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild days of the clean table from the landed input."""
+    raw, days = _landed_days(spark, args), _days(args)
+    raw.load(days)
+    _print(layers.clean_days(raw.events(days), _warehouse(spark, args).clean, days)._asdict())
+
+
+def _profile_layer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild days of the profiles from the stored clean table."""
+    tables = _warehouse(spark, args)
+    days = _cleaned_days(tables, args)
+    _print({"written": layers.profile_days(tables.clean, tables.profiles, days)})
+
+
+def _alert_layer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score days from the stored clean table, in place of their earlier alerts."""
+    tables = _warehouse(spark, args)
+    for day in _cleaned_days(tables, args):
+        alerts = layers.score_days(tables.clean, tables.alerts, [day], _rule(args))
+        note_step(tables, day, "score", {"alert_rows": alerts})
+        _print({"dt": day, "written": alerts})
+
+
+def _export_layer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the stored alerts of days that the serving table lacks."""
+    tables = _warehouse(spark, args)
+    days = _scored_days(tables, args)
+    counts = layers.export_days(tables.alerts.read(days), _serving_table(spark, args), days)
+    _print(counts._asdict())
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score stored days under other settings, republish them, and count what that changed."""
+    tables = _warehouse(spark, args)
+    report = rescore(tables, _serving_table(spark, args), _cleaned_days(tables, args), _rule(args))
+    if args.output:
+        report.write.parquet(args.output)
+    _print(dict(report.groupBy("outcome").count().collect()))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split the alerts into those in force and those that an analyst's review has released."""
+    tables = _warehouse(spark, args)
+    reviewed = ReviewedAlerts(tables.folder / "reviewed_alerts")
+    reviewed.refresh(tables.alerts.read(), read_input(spark, args.data, "case_reviews"))
+    _print({"in_force": reviewed.in_force().count(), "released": reviewed.released().count()})
+
+
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace rescored days whole in the serving table."""
     warehouse = _warehouse(spark, args)
     days = _scored_days(warehouse, args)
     alerts = warehouse.alerts.read(days)
-    _print({"alerts": republish_days(alerts, _serving_table(spark, args), days)})
+    _print({"alerts": layers.republish_days(alerts, _serving_table(spark, args), days)})
 
 
 def _accumulate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge scored days into the lifetime profiles, the blacklist and the account rings."""
-    warehouse, raw = _warehouse(spark, args), _raw_table(spark, args)
+    warehouse, raw = _warehouse(spark, args), _landed_days(spark, args)
     days = _scored_days(warehouse, args)
-    raw.declare()
-    raw.register(days)
+    raw.load(days)
     LifetimeProfiles(warehouse.folder / "lifetime_profiles").merge(warehouse.clean.read(days), days)
     Blacklist(warehouse.folder / "blacklist").merge(warehouse.alerts.read(days))
-    RingTable(warehouse.folder / "rings").merge(raw.events(days))
+    RingTable(warehouse.folder / "rings").merge(raw.events(days), days)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,13 +240,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _stream_job(spark, args)
     if args.export:
         job.read().write.parquet(args.export)
-    elif args.archive:
-        with TopicReplay(spark.read.schema(MESSAGE_SCHEMA).parquet(args.archive)) as replay:
-            replay.feed(job.start)
-    else:
-        messages = kafka_messages(spark, *args.kafka, args.starting_offsets)
-        with overridden(spark, STATE_ON_DISK):
-            job.start(messages).awaitTermination()
+        return
+    keeps_counters = isinstance(job, EventCounters | DashboardFeed)
+    if keeps_counters and args.opening and not job.has_started:
+        job.store.load(spark.read.schema(INPUT_SCHEMAS["counter_store"]).parquet(args.opening))
+    _consume(job, args)
+    if isinstance(job, DashboardFeed):
+        figures = dashboard.summary(job.store.read(), no_rows(spark, SERVED_ALERT_SCHEMA))
+        _print(_records(figures.select(*MONITORED_TYPES.values(), "total_traffic"))[0])
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,15 +258,19 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print everything that the dashboard shows as one JSON object."""
-    counters = EventCounters(Location(spark, args.counters)).store.read()
-    served = _serving_table(spark, args).read()
-    _print(
-        {
-            "summary": _records(dashboard.summary(counters, served))[0],
-            "risk_types": _records(dashboard.risk_type_distribution(served)),
-            "latest_alerts": _records(dashboard.latest_alerts(served)),
-        }
-    )
+    if args.store:
+        store = CounterStore(Location(spark, args.store))
+    else:
+        store = EventCounters(Location(spark, args.counters)).store
+    with Staged(_serving_table(spark, args).read()) as served:
+        risk_types = dashboard.risk_type_distribution(served.rows).limit(dashboard.SHOWN_ALERTS)
+        _print(
+            {
+                "summary": _records(dashboard.summary(store.read(), served.rows))[0],
+                "risk_types": _records(risk_types),
+                "latest_alerts": _records(dashboard.latest_alerts(served.rows)),
+            }
+        )
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,55 +282,86 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _add_topic_options(parser: argparse.ArgumentParser, starting_offsets: str, required: bool):
+    parser.add_argument("--starting-offsets", default=starting_offsets, help="on the first start")
+    source = parser.add_mutually_exclusive_group(required=required)
+    source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
+    source.add_argument("--archive", help="a Parquet table of messages to replay")
+    return source
+
+
+def _add_stream_jobs(command: argparse.ArgumentParser) -> None:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--folder", required=True, help="for the job's checkpoint and tables")
+    shared.add_argument("--trigger", default="10 seconds", help="the time between live batches")
+    source = _add_topic_options(shared, "latest", required=True)
+    source.add_argument("--export", help="a new folder for the rows published so far")
+
+    streams = command.add_subparsers(dest="job", required=True)
+    jobs = {job: streams.add_parser(name, parents=[shared]) for name, job in STREAM_JOBS.items()}
+    for job in (EventCounters, DashboardFeed):
+        jobs[job].add_argument("--opening", help="a Parquet table of counters to carry on from")
+        jobs[job].add_argument("--mirror", metavar="URL", help="a key-value server to copy them to")
+        jobs[job].add_argument("--mirror-client", default="redis:from_url", help="opens that URL")
+    for job in (SessionTracker, UnpaidOrders):
+        jobs[job].add_argument("--patience", type=int, default=job.patience, metavar="SECONDS")
+    jobs[DashboardFeed].add_argument("--store", required=True, help="the counter store's folder")
+    jobs[BlacklistHits].add_argument("--warehouse", required=True, help="where the alerts are")
+    jobs[LiveScores].add_argument("--model", required=True, help="the folder that 'train' wrote")
+
+
 def _parser() -> argparse.ArgumentParser:
-    option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    days, landing, warehouse, serving, data, stream = option_groups
+    option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(7)]
+    days, files, from_topic, warehouse, serving, rule, data = option_groups
     days.add_argument("--day", required=True, type=checked_day, help="yyyy-MM-dd")
     days.add_argument("--through", type=checked_day, help="the last day, to run several")
-    landing.add_argument("--landing", required=True, help="the folder that holds dt=<day> folders")
-    landing.add_argument("--database", default="tillwatch", help="where tables are declared")
+    files.add_argument("--landing", required=True, help="the folder that holds dt=<day> folders")
+    files.add_argument("--database", default="tillwatch", help="where tables are declared")
+    from_topic.add_argument(
+        "--from-topic", action="store_true", help="--landing is the folder of 'stream land'"
+    )
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     serving.add_argument("--jdbc-url", help="serve alerts from a database, not from the warehouse")
     serving.add_argument("--jdbc-table", default="served_alerts")
     serving.add_argument("--jdbc-properties", type=Path, help="a JSON file with the credentials")
+    rule.add_argument("--min-actions", type=int, default=DEFAULT_RULE.min_actions)
+    rule.add_argument("--max-seconds", type=int, default=DEFAULT_RULE.max_seconds)
     data.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
-    stream.add_argument("--folder", required=True, help="for the job's checkpoint and tables")
-    stream.add_argument("--trigger", default="10 seconds", help="the time between live batches")
-    stream.add_argument("--max-lag", type=int, default=StreamJob.max_lag, metavar="SECONDS")
-    stream.add_argument("--starting-offsets", default="latest", help="on the job's first start")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
-    source.add_argument("--archive", help="a Parquet table of messages to replay")
-    source.add_argument("--export", help="a new folder for the rows published so far")
 
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name, run, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__)
+    def command(name, run, *parents, among=commands) -> argparse.ArgumentParser:
+        added = among.add_parser(name, parents=parents, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    nightly = command("nightly", _nightly, days, landing, warehouse, serving)
+    nightly = command("nightly", _nightly, days, files, from_topic, warehouse, serving, rule)
     nightly.add_argument("--resume", action="store_true", help="skip steps that have finished")
     nightly.add_argument("--all-rules", action="store_true", help="not only the burst rule")
-    nightly.add_argument("--min-actions", type=int, default=DEFAULT_RULE.min_actions)
-    nightly.add_argument("--max-seconds", type=int, default=DEFAULT_RULE.max_seconds)
+    _add_topic_options(nightly, "earliest", required=False)
+    layer = commands.add_parser("layer", help="Run one step of the nightly batch alone.")
+    steps = layer.add_subparsers(dest="layer", required=True)
+    command("clean", _clean_layer, days, files, from_topic, warehouse, among=steps)
+    command("profile", _profile_layer, days, warehouse, among=steps)
+    command("alerts", _alert_layer, days, warehouse, rule, among=steps)
+    command("export", _export_layer, days, warehouse, serving, among=steps)
+    rescoring = command("rescore", _rescore, days, warehouse, serving, rule)
+    rescoring.add_argument("--output", help="a new folder for each alert's outcome")
     command("republish", _republish, days, warehouse, serving)
-    command("accumulate", _accumulate, days, landing, warehouse)
-    command("compact", _compact, days, landing).add_argument("--target", required=True)
+    command("release", _release, warehouse, data)
+    command("accumulate", _accumulate, days, files, from_topic, warehouse)
+    command("compact", _compact, days, files).add_argument("--target", required=True)
     command("train", _train, data).add_argument("--model", required=True, help="a new folder")
-    command("dashboard", _dashboard, warehouse, serving).add_argument(
-        "--counters", required=True, help="the folder of the 'counters' stream"
-    )
+    figures = command("dashboard", _dashboard, warehouse, serving)
+    counters = figures.add_mutually_exclusive_group(required=True)
+    counters.add_argument("--counters", help="the folder of the 'counters' stream")
+    counters.add_argument("--store", help="the counter store of the 'dashboard' stream")
     query = command("query", _query, data)
     query.add_argument("name", choices=plans.catalog(), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result")
-    streams = command("stream", _stream).add_subparsers(dest="job", required=True)
-    jobs = {job: streams.add_parser(name, parents=[stream]) for name, job in STREAM_JOBS.items()}
-    jobs[BlacklistHits].add_argument("--warehouse", required=True, help="where the alerts are")
-    jobs[LiveScores].add_argument("--model", required=True, help="the folder that 'train' wrote")
+    _add_stream_jobs(command("stream", _stream))
     return parser
 
 

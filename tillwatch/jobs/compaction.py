@@ -4,6 +4,8 @@ import logging
 import math
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +31,18 @@ def compact_days(
 ) -> None:
     """Compact landed days into a new folder under ``target`` and serve the raw table from there.
 
-    A day is switched over in one catalog update, and only after its lines are counted again. The
-    landed files stay as they are, so a stop at any point loses nothing. If more files land for a
-    day afterwards, compact it again.
+    A day is switched over by one note, and only after its lines are counted again. The landed files
+    stay as they are, so a stop at any point loses nothing. The note names the files that it covers,
+    so those that land later are read beside the compacted ones.
     """
     days = checked_days(days)
-    if not days:
-        return
     raw.register(days)
     spark = target.spark
-    reader = spark.read.schema(LINE_SCHEMA).option("basePath", raw.folder.uri)
-    lines = reader.text([raw.day_folder(day).uri for day in days])
+    covered = {day: names for day in days if (names := raw.landed_files(day))}
+    if not covered:
+        return
+    sources = {day: [raw.day_folder(day) / name for name in covered[day]] for day in covered}
+    lines = reduce(DataFrame.union, starmap(raw.file_lines, sources.items()))
     sizes = lines.groupBy("dt").agg(F.count("*"), F.sum(F.octet_length("line_text"))).collect()
 
     layout, files = [], 0
@@ -48,7 +51,7 @@ def compact_days(
         layout.append({"dt": day, "first_file": files, "files": day_files})
         files += day_files
     # A line follows the split that it came from, so even a flood of one text is spread evenly.
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    split = F.xxhash64("file", "split")
     file_no = F.col("first_file") + F.pmod("split", F.col("files")).cast("int")
     plan = F.broadcast(literal_rows(spark, layout, "dt string, first_file int, files int"))
     dealt = lines.withColumn("split", split).join(plan, "dt").repartitionById(files or 1, file_no)
@@ -59,16 +62,16 @@ def compact_days(
     for day, line_count, _ in sizes:
         if written.get(day) != line_count:
             raise CompactionError(f"{day}: read {line_count} lines but wrote {written.get(day, 0)}")
-        raw.relocate(day, folder / f"dt={day}")
+        raw.substitute(day, covered[day], folder / f"dt={day}")
         log.info("compacted %s: %d lines", day, line_count)
 
 
 def file_inventory(raw: RawTable, days: Sequence[str]) -> DataFrame:
     """Measure, per day, the lines and files that the raw table serves."""
-    by_day = raw.lines(days).groupBy("dt")
+    by_day = raw.traced_lines(days).groupBy("dt")
     contents = by_day.agg(
         F.count("*").alias("line_count"),
         count_distinct_contents("line_text").alias("distinct_lines"),
         F.sum(F.octet_length("line_text")).alias("text_bytes"),
     )
-    return contents.join(by_day.agg(F.count_distinct("_metadata.file_path").alias("files")), "dt")
+    return contents.join(by_day.agg(F.count_distinct("file").alias("files")), "dt")

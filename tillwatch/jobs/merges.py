@@ -12,6 +12,7 @@ from tillwatch.operators.cleaning import clean_changes, clean_events, without_ac
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join, lookup_join
 from tillwatch.operators.staging import Staged
+from tillwatch.sources.batch_table import BatchTable
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import DayTable, SnapshotTable
 
@@ -128,64 +129,84 @@ class Blacklist:
 class RingTable:
     """The ring of every user and device seen so far, named after its smallest user.
 
-    A merge treats each stored ring as a single user, so the search for chains runs only on the new
-    links. A row keeps the ring that it had before the latest merge.
+    A user or device is written once, with the name that its ring had then as its ``label``. When
+    rings unite, only their labels' new ``ring_id`` is written. A merge treats each stored ring as a
+    single user, so the search for chains runs only on the new links.
     """
 
     def __init__(self, folder: Location):
-        self._table = SnapshotTable(
-            folder, "user_id string, device_id string, previous_ring_id string, ring_id string"
+        self._table = BatchTable(
+            folder, "user_id string, device_id string, label string, ring_id string"
         )
 
     def _members(self, key: str) -> DataFrame:
-        return self._table.read().where(F.col(key).isNotNull())
+        return self._table.history().where(F.col(key).isNotNull()).select(key, "label", "batch_id")
+
+    def _names(self, last_merge: int) -> DataFrame:
+        """The ``ring_id``, after the given merge, of each label that is no longer its ring's."""
+        renames = self._table.history().where(f"ring_id is not null and batch_id <= {last_merge}")
+        return renames.groupBy("label").agg(F.min("ring_id").alias("ring_id"))
+
+    def _named(self, members: DataFrame, last_merge: int, name: str = "ring_id") -> DataFrame:
+        named = lookup_join(members, self._names(last_merge).toDF("label", name), ["label"], "left")
+        return named.withColumn(name, F.coalesce(name, "label"))
 
     def read(self) -> DataFrame:
         """Read each linked user's ring."""
-        return self._members("user_id").select("user_id", "ring_id")
+        users = self._named(self._members("user_id"), self._table.note()["batch_id"])
+        return users.select("user_id", "ring_id")
 
     def changes(self) -> DataFrame:
         """The users whose ring the latest merge created or changed, with the ring's new size."""
-        users = self._members("user_id")
-        changed = ~F.col("ring_id").eqNullSafe(F.col("previous_ring_id"))
+        latest = self._table.note()["batch_id"]
+        users = self._named(self._named(self._members("user_id"), latest - 1, "before"), latest)
+        previous = F.when(F.col("batch_id") < latest, F.col("before"))
+        changed = ~F.col("ring_id").eqNullSafe(previous)
         sizes = users.groupBy("ring_id").agg(
             F.count("*").alias("ring_users"), F.bool_or(changed).alias("changed")
         )
-        return lookup_join(users.where(changed), sizes.where("changed"), ["ring_id"]).select(
-            "user_id", "previous_ring_id", "ring_id", "ring_users"
+        sizes = Staged(sizes.where("changed")).rows
+        return lookup_join(users.where(changed), sizes, ["ring_id"]).select(
+            "user_id", previous.alias("previous_ring_id"), "ring_id", "ring_users"
         )
 
-    def merge(self, raw: DataFrame) -> None:
-        """Unite the stored rings with the device links in further raw events."""
-        links = Staged(device_links(raw))
-        known_users = self._members("user_id").select("user_id", "ring_id")
-        known_devices = self._members("device_id").select(
-            "device_id", F.col("ring_id").alias("device_ring")
-        )
-        placed = links.join(known_users, "user_id", "left")
-        hot_devices = links.hot_keys("device_id")
-        placed = hot_key_join(placed, known_devices, "device_id", hot_devices, "left")
-        links = links.succeeded_by(placed.withColumn("user_ring", F.coalesce("ring_id", "user_id")))
+    def _placed(self, links: Staged, last_merge: int) -> Staged:
+        """The links with the stored ``user_ring`` and ``device_ring``; null for a newcomer."""
+        rows = links.rows
+        for key, ring in {"user_id": "user_ring", "device_id": "device_ring"}.items():
+            met = self._members(key).join(links.rows.select(key).distinct(), key, "semi")
+            known = self._named(met, last_merge, ring).select(key, ring)
+            rows = hot_key_join(rows, known, key, links.hot_keys(key), "left")
+        return links.succeeded_by(rows.withColumn("label", F.coalesce("user_ring", "user_id")))
 
-        ends = F.explode(F.array("user_ring", "device_ring")).alias("user_id")
+    def merge(self, raw: DataFrame, days: Sequence[str]) -> list[str]:
+        """Merge in the device links of those of the complete ``days`` that are new; return them."""
+        note = self._table.note()
+        merged = note["totals"].get("days", [])
+        days = [day for day in checked_days(days) if day not in merged]
+        if not days:
+            return days
+        links = Staged(device_links(raw.where(F.col("dt").isin(days))))
+        links = self._placed(links, note["batch_id"])
+
+        ends = F.explode(F.array("label", "device_ring")).alias("user_id")
         ties = Staged(links.rows.select(ends, "device_id").dropna().distinct())
         united = connected_users(ties)
-        names = united.rows.groupBy("root").agg(F.min("user_id").alias("new_ring_id"))
-        renames = united.succeeded_by(
-            united.join(names, "root").select(F.col("user_id").alias("ring_id"), "new_ring_id")
-        )
+        names = united.rows.groupBy("root").agg(F.min("user_id").alias("ring_id"))
+        renames = united.join(names, "root").where("user_id != ring_id")
+        renames = united.succeeded_by(renames.select(F.col("user_id").alias("label"), "ring_id"))
 
-        def newcomers(key: str, known_ring: str) -> DataFrame:
-            unknown = links.rows.where(F.col(known_ring).isNull())
-            return unknown.groupBy(key).agg(F.min("user_ring").alias("ring_id"))
+        def newcomers(key: str, ring: str) -> DataFrame:
+            unknown = links.rows.where(F.col(ring).isNull())
+            return unknown.groupBy(key).agg(F.min("label").alias("label"))
 
+        older_labels = self._names(note["batch_id"]).toDF("older", "label")
+        inherited = lookup_join(older_labels, renames.rows, ["label"]).select("older", "ring_id")
         rows = (
-            self._table.read()
-            .withColumn("previous_ring_id", F.col("ring_id"))
-            .unionByName(newcomers("user_id", "ring_id"), True)
+            renames.rows.union(inherited)
+            .unionByName(newcomers("user_id", "user_ring"), True)
             .unionByName(newcomers("device_id", "device_ring"), True)
         )
-        renamed = lookup_join(rows, renames.rows, ["ring_id"], "left")
-        self._table.publish(renamed.withColumn("ring_id", F.coalesce("new_ring_id", "ring_id")))
-        for table in (links, ties, renames):
-            table.discard()
+        with links, ties, renames:
+            self._table.write(rows, note["batch_id"] + 1, days=F.lit(sorted(merged + days)))
+        return days

@@ -11,8 +11,9 @@ from pyspark import inheritable_thread_target
 from tillwatch.days import checked_day, checked_days
 from tillwatch.jobs import layers
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
+from tillwatch.operators.staging import Staged
 from tillwatch.sources.files import Location
-from tillwatch.sources.raw_table import MissingDayError, RawTable
+from tillwatch.sources.raw_table import LandedDays, MissingDayError
 from tillwatch.sources.serving import ServingTable
 from tillwatch.sources.warehouse import Warehouse
 
@@ -49,6 +50,12 @@ def is_scored(warehouse: Warehouse, day: str) -> bool:
     return "score" in (_progress_note(warehouse, day).read_note() or {})
 
 
+def note_step(warehouse: Warehouse, day: str, step: str, counts: Mapping[str, int]) -> None:
+    """Record a step that was run on its own."""
+    note = _progress_note(warehouse, day)
+    note.write_note({**(note.read_note() or {}), step: counts})
+
+
 class NightlyBatch:
     """Takes days from the raw table through the warehouse to the serving table.
 
@@ -59,7 +66,7 @@ class NightlyBatch:
 
     def __init__(
         self,
-        raw: RawTable,
+        raw: LandedDays,
         warehouse: Warehouse,
         serving: ServingTable,
         rule: BurstRule = DEFAULT_RULE,
@@ -79,10 +86,8 @@ class NightlyBatch:
         step to leave for later, such as the export while the database is down.
         """
         steps = STEPS[: STEPS.index(stop_before)] if stop_before else STEPS
-        self.raw.require([checked_day(day)])
         with self._shared_target:
-            self.raw.declare()
-            self.raw.register([day])
+            self.raw.load([checked_day(day)])
         note = _progress_note(self.warehouse, day)
         finished = (note.read_note() or {}) if resume else {}
         for step in steps:
@@ -132,11 +137,12 @@ class NightlyBatch:
         if step == "score":
             return {"alert_rows": self._score(days)}
         with self._shared_target:
-            served, _ = layers.export_days(tables.alerts.read(days), self.serving, days)
-        return {"exported_rows": served}
+            layers.export_days(tables.alerts.read(days), self.serving, days)
+            return {"exported_rows": self.serving.read(days).count()}
 
     def _score(self, days: list[str]) -> int:
         alerts = self.warehouse.alerts
         if self.all_rules:
-            return layers.score_days_with_all_rules(self.raw.events(days), alerts, days, self.rule)
+            with Staged(self.raw.events(days)) as events:
+                return layers.score_days_with_all_rules(events.rows, alerts, days, self.rule)
         return layers.score_days(self.warehouse.clean, alerts, days, self.rule)

@@ -1,7 +1,6 @@
 """A classifier that learns from analysts' verdicts which behaviour marks abuse."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -13,6 +12,7 @@ from tillwatch.functions.columns import is_type, or_zero
 from tillwatch.models.labels import HOLDOUT, TRAIN, UNLABELLED, labels_in_folds
 from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.devices import device_links
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.staging import Staged
 from tillwatch.schema import EVENT_TYPES, USER_DAY
 from tillwatch.session import shuffle_partitions
@@ -25,12 +25,13 @@ UNDECIDED_SCORE = 0.5
 SCORE_SCHEMA = "user_id string, label int, fold string, fraud_score double"
 
 
-def behaviour_features(events: Column) -> Column:
-    """Aggregate over distinct events: a ``features`` array of their volume, mix, spread and pace.
+def behaviour_features() -> Column:
+    """Aggregate over events: a ``features`` array of their volume, mix, spread and pace.
 
-    ``events`` is the aggregate that counts them. Everything else is a count or a sketch of fixed
-    size too, so order plays no part and a stream can keep the features as running state.
+    Each is a count or a sketch of fixed size, so order plays no part and a stream can keep the
+    features as running state.
     """
+    events = F.count("*")
 
     def distinct(value: Column | str) -> Column:
         return F.approx_count_distinct(value, rsd=0.1)
@@ -46,9 +47,9 @@ def behaviour_features(events: Column) -> Column:
     ).alias("features")
 
 
-def features_per(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The :func:`behaviour_features` of raw events per key."""
-    return with_user(raw).distinct().groupBy(*keys).agg(behaviour_features(F.count("*")))
+def daily_features(events: DataFrame) -> DataFrame:
+    """The :func:`behaviour_features` of each user-day, from a table or a stream of raw events."""
+    return events.groupBy(*USER_DAY).agg(behaviour_features())
 
 
 def account_features(raw: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def account_features(raw: DataFrame) -> DataFrame:
     links = Staged(device_links(raw))
     crowds = links.join(links.rows.groupBy("device_id").count(), "device_id")
     largest = crowds.groupBy("user_id").agg(F.max("count").alias("crowd"))
-    accounts = features_per(raw, ["user_id"]).join(largest, "user_id", "left")
+    behaviour = with_user(raw).distinct().groupBy("user_id").agg(behaviour_features())
+    accounts = behaviour.join(largest, "user_id", "left")
     features = F.array_append("features", or_zero("crowd").cast("double"))
     return accounts.select("user_id", features.alias("features"))
 
@@ -136,7 +138,7 @@ def score_accounts(raw: DataFrame, reviews: DataFrame, folder: Location) -> Data
 
 def train_daily_model(raw: DataFrame, reviews: DataFrame, folder: Location) -> None:
     """Fit and save a model that scores one user-day, on the days of the training fold's users."""
-    labels = labels_in_folds(reviews).where(F.col("fold") == TRAIN)
-    days = Staged(features_per(raw, USER_DAY).join(labels, "user_id"))
-    FraudModel.fit(days.rows).save(folder)
-    days.discard()
+    with Staged(labels_in_folds(reviews).where(F.col("fold") == TRAIN)) as labels:
+        events = lookup_join(raw, labels.rows.select("user_id"), ["user_id"], "semi")
+        with Staged(daily_features(events).join(labels.rows, "user_id")) as days:
+            FraudModel.fit(days.rows).save(folder)

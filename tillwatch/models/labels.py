@@ -8,14 +8,16 @@ from tillwatch.functions.times import DAY, WEEK_DAYS, floor_to
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
 
 
+def deciding_reviews(reviews: DataFrame) -> DataFrame:
+    """Each user's latest review that has a verdict."""
+    latest = F.max(F.struct("reviewed_at", "review_id", "is_fraud")).alias("latest")
+    decided = reviews.where(F.col("is_fraud").isNotNull())
+    return decided.groupBy("user_id").agg(latest).select("user_id", "latest.*")
+
+
 def user_labels(reviews: DataFrame) -> DataFrame:
     """Each user's latest verdict as ``label``, with the time it was ``reviewed_at``."""
-    latest = F.max(F.struct("reviewed_at", "review_id", "is_fraud"))
-    return (
-        reviews.where(F.col("is_fraud").isNotNull())
-        .groupBy("user_id")
-        .agg(latest["is_fraud"].alias("label"), latest["reviewed_at"].alias("reviewed_at"))
-    )
+    return deciding_reviews(reviews).selectExpr("user_id", "is_fraud as label", "reviewed_at")
 
 
 def labels_in_folds(reviews: DataFrame, holdout_days: int = WEEK_DAYS) -> DataFrame:

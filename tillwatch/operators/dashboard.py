@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import counter_value, or_zero, sum_if
 from tillwatch.functions.times import utc_text
-from tillwatch.operators.ranking import with_place
 from tillwatch.schema import COUNTER_PREFIX, MONITORED_TYPES
 
 SHOWN_ALERTS = 50
@@ -50,8 +49,8 @@ def risk_type_distribution(served: DataFrame, shown: int = SHOWN_ALERTS) -> Data
     newest = served.orderBy(*_newest_first()).limit(shown).groupBy("risk_type").count()
     types = totals.join(F.broadcast(newest), "risk_type", "left")
     types = types.select(*totals.columns, or_zero("count").alias("shown_alerts"))
-    ranked = with_place(types, F.desc("alerts"), F.asc("risk_type"))
-    return ranked.withColumn("place", F.col("place").cast("int")).orderBy("place")
+    by_frequency = Window.orderBy(F.desc("alerts"), "risk_type")
+    return types.withColumn("place", F.row_number().over(by_frequency)).orderBy("place")
 
 
 def summary(

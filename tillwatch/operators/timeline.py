@@ -123,11 +123,12 @@ def merge_spans(
 ) -> DataFrame:
     """Unite a key's spans (``start``, ``end``) that lie at most ``max_gap`` apart.
 
-    No span may lie strictly inside another. The ``totals`` columns are summed. One task sorts a
-    key's spans, so callers reduce them to a few per hour or put a time block among the keys.
+    The ``totals`` columns are summed. One task sorts a key's spans, so callers reduce them to a
+    few per hour or put a time block among the keys.
     """
-    in_order = Window.partitionBy(*keys).orderBy("end", "start")
-    continues = F.col("start") - F.lag("end").over(in_order) <= max_gap
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("start") - reached <= max_gap
     spans = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
     spans = spans.withColumn("span_no", F.sum("opens").over(in_order))
     merged = spans.groupBy(*keys, "span_no").agg(

@@ -47,11 +47,11 @@ def profiled(clean: str) -> str:
     FROM {clean} GROUP BY ALL"""
 
 
-def bursting(clean: str) -> str:
-    """The user-days of a table of clean events that have five actions within one second."""
+def bursting(clean: str, actions: int = 5, seconds: int = 1) -> str:
+    """The user-days of a table of clean events that have so many actions within so many seconds."""
     return f"""SELECT DISTINCT dt, user_id
     FROM (SELECT dt, user_id, {SECOND} AS t FROM {clean}) WHERE t IS NOT NULL
-    QUALIFY lead(t, 4) OVER (PARTITION BY dt, user_id ORDER BY t) - t <= 1"""
+    QUALIFY lead(t, {actions - 1}) OVER (PARTITION BY dt, user_id ORDER BY t) - t <= {seconds}"""
 
 
 def _parsed(table: str, text: str) -> str:
@@ -72,7 +72,7 @@ USER_EVENTS = f"{TIMED}, user_events AS (SELECT * FROM timed WHERE user_id IS NO
 IS_LISTED = "user_id IN (SELECT user_id FROM alert_history)"
 
 LABELS = """labels AS (
-    SELECT user_id, is_fraud, reviewed_at FROM case_reviews WHERE is_fraud IS NOT NULL
+    SELECT user_id, is_fraud, reviewed_at, review_id FROM case_reviews WHERE is_fraud IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY user_id ORDER BY reviewed_at DESC, review_id DESC) = 1)"""
 

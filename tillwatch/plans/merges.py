@@ -7,6 +7,7 @@ from tillwatch.days import days_in
 from tillwatch.functions.times import DAY, day_start
 from tillwatch.jobs.layers import clean_days
 from tillwatch.jobs.merges import Blacklist, LifetimeProfiles, RingTable, merge_late_events
+from tillwatch.jobs.releases import ReviewedAlerts
 from tillwatch.operators.blacklist import listing_spells
 from tillwatch.operators.bursts import actions_per_second, bursting_users
 from tillwatch.operators.cleaning import (
@@ -101,8 +102,17 @@ def account_rings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     needs to look at after a day.
     """
     raw = read_input(spark, data_dir, "behavior_log")
-    is_last_day = F.col("dt").isin(days_in(raw)[-1:])
-    rings = RingTable(ScratchFolder(spark, "rings"))
-    rings.merge(raw.where(~is_last_day))
-    rings.merge(raw.where(is_last_day))
+    days, rings = days_in(raw), RingTable(ScratchFolder(spark, "rings"))
+    rings.merge(raw, days[:-1])
+    rings.merge(raw, days[-1:])
     return rings.changes()
+
+
+def blacklist_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the alerts of accounts that analysts have cleared, and tell who is still listed.
+
+    One row per user with alerts. A review never releases an alert that was raised after it.
+    """
+    reviewed = ReviewedAlerts(ScratchFolder(spark, "reviewed-alerts"))
+    reviewed.refresh(*(read_input(spark, data_dir, n) for n in ("alert_history", "case_reviews")))
+    return reviewed.standing()

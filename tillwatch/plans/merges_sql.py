@@ -1,6 +1,6 @@
 """What the merged tables hold, in DuckDB SQL that computes them from all input at once."""
 
-from tillwatch.plans.common_sql import BURSTS, CLEAN, LINES, SECOND, cleaned, ring_ids, utc
+from tillwatch.plans.common_sql import BURSTS, CLEAN, LABELS, LINES, SECOND, cleaned, ring_ids, utc
 from tillwatch.schema import EVENT_FIELDS
 
 MERGED_CLEAN_TABLE = f"""
@@ -67,3 +67,13 @@ SELECT user_id, earlier.ring_id AS previous_ring_id, rings.ring_id,
 FROM rings LEFT JOIN earlier USING (user_id)
 QUALIFY earlier.ring_id IS DISTINCT FROM rings.ring_id
 """
+
+STANDING_AFTER_REVIEWS = f"""
+WITH {LABELS},
+judged AS (
+    SELECT *, coalesce(is_fraud = 0 AND reviewed_at >= check_time, false) AS released
+    FROM alert_history LEFT JOIN labels USING (user_id))
+SELECT user_id, review_id, is_fraud, count(*) FILTER (released) AS released_alerts,
+    count(*) FILTER (NOT released) AS active_alerts, bool_or(NOT released) AS listed
+FROM judged GROUP BY ALL
+"""

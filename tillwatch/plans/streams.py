@@ -1,15 +1,18 @@
 """The streaming jobs, each run over a replay of the archived topic until it is used up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.fraud import FraudModel, train_daily_model
+from tillwatch.sources.counters import CounterStore
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import ScratchFolder
 from tillwatch.sources.topic import TopicReplay
 from tillwatch.streaming.alerts import BlacklistHits, BurstAlerts, CouponSurges, NetworkSwitchAlerts
 from tillwatch.streaming.base import StreamJob
 from tillwatch.streaming.intake import EventParser, RawLander, StreamCleaner
-from tillwatch.streaming.monitors import EventCounters, RateMonitor, VisitorMonitor
+from tillwatch.streaming.monitors import DashboardFeed, EventCounters, RateMonitor, VisitorMonitor
 from tillwatch.streaming.orders import UnpaidOrders
 from tillwatch.streaming.profiles import LiveProfiles
 from tillwatch.streaming.scores import LiveScores
@@ -44,6 +47,17 @@ def stream_counters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(job, data_dir, restart=True)
 
 
+def stream_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's traffic figures hour by hour, counted on top of the existing counters.
+
+    The last row is what the dashboard finally reads from the store.
+    """
+    folder = ScratchFolder(spark, "dashboard-feed")
+    store = CounterStore(folder / "store")
+    store.load(read_input(spark, data_dir, "counter_store"))
+    return _replay(DashboardFeed(folder, store), data_dir, restart=True)
+
+
 def stream_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed row, marked as readable or not.
 
@@ -124,7 +138,7 @@ def stream_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per message. Only alerts that had been raised when it arrived count.
     """
-    alerts = read_input(spark, data_dir, "alert_history")
+    alerts = partial(read_input, spark, data_dir, "alert_history")
     return _replay(BlacklistHits(ScratchFolder(spark, "blacklist-hits"), alerts), data_dir)
 
 

@@ -2,7 +2,7 @@
 
 from tillwatch.plans.common_sql import IS_IPV4, MESSAGES, cleaned, profiled, time_text, utc
 from tillwatch.plans.traffic_sql import EVENTS_PER_COUNTER
-from tillwatch.schema import BURST_RISK
+from tillwatch.schema import BURST_RISK, MONITORED_TYPES
 
 _TIMELY = f"{MESSAGES}, live AS (SELECT * FROM messages WHERE timely AND user_id IS NOT NULL)"
 
@@ -111,3 +111,17 @@ SELECT user_id, min(event_time) AS start_time, max(event_time) AS end_time, coun
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY t) AS nth FROM marked)
 GROUP BY user_id, nth
 """
+
+_COUNTERS_SO_FAR = ", ".join(
+    f"""(coalesce((SELECT opening_count FROM opening WHERE metric_key = 'realtime:count:{kind}'), 0)
+        + sum(count(*) FILTER (event_type = '{kind}')) OVER (ORDER BY hour_start)
+    )::BIGINT AS {name}"""
+    for kind, name in MONITORED_TYPES.items()
+)
+
+HOURLY_DASHBOARD_FIGURES = f"""
+WITH {MESSAGES}, opening AS ({CARRIED_COUNTERS}),
+hours AS (SELECT *, strftime({utc("msg_time")}, '%Y-%m-%d %H:00:00') AS hour_start FROM messages)
+SELECT *, {" + ".join(MONITORED_TYPES.values())} AS total_traffic
+FROM (SELECT hour_start, {_COUNTERS_SO_FAR} FROM hours GROUP BY hour_start)
+"""

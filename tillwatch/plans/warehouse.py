@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.days import day_range, days_in
 from tillwatch.functions.columns import or_zero
+from tillwatch.functions.times import WEEK_DAYS
 from tillwatch.jobs import layers
 from tillwatch.jobs.nightly import REPORT_SCHEMA, NightlyBatch
+from tillwatch.jobs.rescoring import rescore
+from tillwatch.operators.bursts import BurstRule
 from tillwatch.operators.rules import with_rules_hit
 from tillwatch.schema import USER_DAY
 from tillwatch.sources.inputs import literal_rows, read_input
 from tillwatch.sources.raw_table import RawTable
 from tillwatch.sources.scratch import ScratchFolder
 from tillwatch.sources.serving import ParquetServingTable
+from tillwatch.sources.topic import TopicReplay
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.intake import RawLander
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -131,3 +136,33 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.select(
         "dt", "user_id", "total_actions", or_zero("count").alias("exported_alerts")
     )
+
+
+def topic_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic and run the nightly batch on it, once midway and once at the end.
+
+    One row per landed day. The second run takes in what has landed since and doubles nothing.
+    """
+    warehouse = _new_warehouse(spark)
+    lander = RawLander(warehouse.folder / "landing")
+    serving = ParquetServingTable(warehouse.folder / "served_alerts")
+    batch = NightlyBatch(lander.landed, warehouse, serving)
+    with TopicReplay(read_input(spark, data_dir, "topic_messages"), batches=2) as replay:
+        for batches_left in (1, 0):
+            replay.feed(lander.start, leave=batches_left)
+            reports = batch.run_days(lander.landed.landed_days())
+    days = literal_rows(spark, map(asdict, reports), REPORT_SCHEMA).drop("status")
+    return days.withColumnsRenamed({"bad_lines": "bad_records", "exported_rows": "served_rows"})
+
+
+def rescore_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and serve all days, then rescore the last week for eight actions in ten seconds.
+
+    One row per user-day that was or is alerted: what a change of the rule does to the blacklist.
+    """
+    warehouse, days = _cleaned_warehouse(spark, data_dir)
+    serving = ParquetServingTable(warehouse.folder / "served_alerts")
+    layers.score_days(warehouse.clean, warehouse.alerts, days)
+    layers.export_days(warehouse.alerts.read(), serving, days)
+    last_week = day_range(days[0], days[-1])[-WEEK_DAYS:] if days else []
+    return rescore(warehouse, serving, last_week, BurstRule(min_actions=8, max_seconds=10))

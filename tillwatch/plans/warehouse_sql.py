@@ -1,6 +1,6 @@
 """What the batch path returns, in DuckDB SQL."""
 
-from tillwatch.plans.common_sql import BURSTS, CLEAN, LINES, bursting, cleaned, profiled
+from tillwatch.plans.common_sql import BURSTS, CLEAN, LINES, MESSAGES, bursting, cleaned, profiled
 from tillwatch.plans.rules_sql import FLAGGED_USER_DAYS
 from tillwatch.schema import BURST_RISK, EVENT_FIELDS
 
@@ -42,3 +42,25 @@ WITH {_NIGHTLY}
 SELECT dt, user_id, total_actions, (bursts.dt IS NOT NULL)::BIGINT AS exported_alerts
 FROM ({profiled("clean")}) LEFT JOIN bursts USING (dt, user_id)
 """
+
+LANDED_TOPIC_DAYS = f"""
+WITH {MESSAGES}, clean AS ({cleaned("messages")}), bursts AS ({bursting("clean")})
+SELECT dt, count(*) FILTER (readable) AS raw_rows, count(*) FILTER (NOT readable) AS bad_records,
+    (SELECT count(*) FROM clean WHERE clean.dt = messages.dt) AS clean_rows,
+    (SELECT count(DISTINCT user_id) FROM clean WHERE clean.dt = messages.dt) AS profile_rows,
+    (SELECT count(*) FROM bursts WHERE bursts.dt = messages.dt) AS alert_rows,
+    (SELECT count(*) FROM bursts WHERE bursts.dt = messages.dt) AS served_rows
+FROM messages WHERE msg_value IS NOT NULL GROUP BY dt
+"""
+
+RESCORED_ALERTS = f"""
+WITH {BURSTS},
+last_week AS (SELECT * FROM clean WHERE dt::DATE > (SELECT max(dt)::DATE - 7 FROM behavior_log))
+SELECT dt, user_id,
+    CASE WHEN dt NOT IN (SELECT dt FROM last_week) THEN 'untouched'
+        WHEN bursts.dt IS NULL THEN 'added'
+        WHEN rescored.dt IS NULL THEN 'withdrawn' ELSE 'kept' END AS outcome,
+    (bursts.dt NOT IN (SELECT dt FROM last_week) OR rescored.dt IS NOT NULL)::BIGINT AS alert_rows,
+    (bursts.dt NOT IN (SELECT dt FROM last_week) OR rescored.dt IS NOT NULL)::BIGINT AS served_rows
+FROM bursts FULL JOIN ({bursting("last_week", 8, 10)}) rescored USING (dt, user_id)
+"""

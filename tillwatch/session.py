@@ -13,10 +13,7 @@ _DEFAULTS = {
     # Lets streams, which run in copies of the session, reuse code that is already compiled.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-}
-
-# For streams whose state may outgrow the executors' memory.
-STATE_ON_DISK = {
+    # The state of a stream may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,13 +1,16 @@
-"""The raw event table: JSON-lines files in day folders, declared in the session's catalog."""
+"""The raw events, in day folders: JSON-lines files, or payloads that were landed from the topic."""
 
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.days import checked_day, checked_days
 from tillwatch.functions.payloads import parsed_event, parsed_event_sql
-from tillwatch.schema import LINE_SCHEMA
+from tillwatch.operators.cleaning import events_in
+from tillwatch.schema import LINE_SCHEMA, MESSAGE_SCHEMA
 from tillwatch.sources.catalog import checked_name, declare_table, location_literal
 from tillwatch.sources.files import Location
 
@@ -16,7 +19,55 @@ class MissingDayError(FileNotFoundError):
     """A day's input folder has not landed."""
 
 
-class RawTable:
+class LandedDays(ABC):
+    """Records under ``<folder>/dt=<day>``, each of which should be one event in JSON."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+
+    def day_folder(self, day: str) -> Location:
+        """The folder in which a day's files land."""
+        return self.folder / f"dt={checked_day(day)}"
+
+    def landed_days(self) -> list[str]:
+        """List the days that have a folder, registered or not."""
+        return self.folder.names("dt=")
+
+    def require(self, days: Sequence[str]) -> None:
+        """Raise MissingDayError unless every one of the days has landed."""
+        for day in checked_days(days):
+            folder = self.day_folder(day)
+            if not folder.exists():
+                raise MissingDayError(f"no input for {day}: {folder.uri} does not exist")
+
+    def load(self, days: Sequence[str]) -> None:
+        """Make landed days ready to be read."""
+        self.require(days)
+
+    @abstractmethod
+    def lines(self, days: Sequence[str]) -> DataFrame:
+        """Every record of the given loaded days, as ``line_text`` and ``dt``."""
+
+    def events(self, days: Sequence[str]) -> DataFrame:
+        """One event per record of the given loaded days that is one JSON object."""
+        return events_in(self.lines(days), "line_text")
+
+    def rejected_lines(self, days: Sequence[str]) -> DataFrame:
+        """The records of the given loaded days that give no event."""
+        lines = self.lines(days).withColumn("event", parsed_event("line_text", ["user_id"]))
+        return lines.where(F.col("event").isNull()).drop("event")
+
+
+class LandedPayloads(LandedDays):
+    """The table that the landing stream writes. It is read in place, so nothing can double."""
+
+    def lines(self, days: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{MESSAGE_SCHEMA}, dt string")
+        messages = reader.parquet(self.folder.uri).where(F.col("dt").isin(checked_days(days)))
+        return messages.select(F.col("msg_value").cast("string").alias("line_text"), "dt")
+
+
+class RawTable(LandedDays):
     """An external table over ``<folder>/dt=<day>``. Dropping it never touches the files.
 
     The catalog gets two entries. ``<name>_lines`` is the partitioned table of the lines as they
@@ -26,19 +77,11 @@ class RawTable:
     """
 
     def __init__(self, folder: Location, name: str = "raw_events"):
-        self.folder = folder
+        super().__init__(folder)
         self.name = checked_name(name)
         self._lines_name = f"{name}_lines"
         self._spark = folder.spark
 
-    def day_folder(self, day: str) -> Location:
-        """The folder in which a day's files land."""
-        return self.folder / f"dt={checked_day(day)}"
-
-    def landed_days(self) -> list[str]:
-        """List the days that have a folder, registered or not."""
-        return self.folder.names("dt=")
-
     def land(self, lines: DataFrame) -> None:
         """Restore archived ``line_text`` rows, unchanged, to the folders of their ``dt``."""
         lines.select("line_text", "dt").write.mode("append").partitionBy("dt").text(self.folder.uri)
@@ -64,13 +107,6 @@ class RawTable:
         self.declare()
         self.register(days)
 
-    def require(self, days: Sequence[str]) -> None:
-        """Raise MissingDayError unless every one of the days has landed."""
-        for day in checked_days(days):
-            folder = self.day_folder(day)
-            if not folder.exists():
-                raise MissingDayError(f"no input for {day}: {folder.uri} does not exist")
-
     def register(self, days: Sequence[str]) -> None:
         """Make landed days visible in the table. Days that are registered stay as they are."""
         self.require(days)
@@ -81,22 +117,50 @@ class RawTable:
         if partitions:
             self._spark.sql(f"ALTER TABLE {self._lines_name} ADD IF NOT EXISTS {partitions}")
 
-    def relocate(self, day: str, folder: Location) -> None:
-        """Serve a registered day from another folder, in one catalog update."""
-        self._spark.sql(
-            f"ALTER TABLE {self._lines_name} PARTITION (dt = '{checked_day(day)}') "
-            f"SET LOCATION {location_literal(folder)}"
-        )
+    def load(self, days: Sequence[str]) -> None:
+        """Declare the table if need be, and register the days."""
+        self.require(days)
+        self.declare()
+        self.register(days)
+
+    def landed_files(self, day: str) -> list[str]:
+        """The names of a day's files, without those that Spark skips as hidden or unfinished."""
+        names = self.day_folder(day).names()
+        return [n for n in names if not n.startswith(("_", ".")) and not n.endswith("._COPYING_")]
+
+    def file_lines(self, day: str, files: Sequence[Location]) -> DataFrame:
+        """The lines of some files, with ``dt`` and the ``file`` and ``split`` that each is from."""
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.uri) for file in files]
+        lines = self._spark.read.schema("line_text string").text(paths)
+        return lines.select("line_text", F.lit(day).alias("dt"), *_origin())
+
+    def _compaction_note(self, day: str) -> Location:
+        return self.folder / "_compactions" / f"{checked_day(day)}.json"
+
+    def substitute(self, day: str, files: Sequence[str], compacted: Location) -> None:
+        """From now on, read a compacted folder in place of the named files of a day."""
+        self._compaction_note(day).write_note({"folder": compacted.full_uri(), "files": files})
+
+    def traced_lines(self, days: Sequence[str]) -> DataFrame:
+        """:meth:`lines`, each with the ``file`` and ``split`` that it is read from.
+
+        A compacted day is its compacted folder and the files that have landed since. The catalog
+        goes on pointing at the landed files, so plain SQL sees the same lines.
+        """
+        notes = {day: self._compaction_note(day).read_note() for day in checked_days(days)}
+        as_landed = F.col("dt").isin([day for day, note in notes.items() if not note])
+        lines = self._spark.table(self._lines_name).where(as_landed).select("*", *_origin())
+        for day, note in notes.items():
+            if note:
+                later = sorted(set(self.landed_files(day)).difference(note["files"]))
+                files = [self.day_folder(day) / name for name in later]
+                compacted = Location(self._spark, note["folder"])
+                lines = lines.union(self.file_lines(day, [compacted, *files]))
+        return lines
 
     def lines(self, days: Sequence[str]) -> DataFrame:
-        """Every line of the given registered days."""
-        return self._spark.table(self._lines_name).where(F.col("dt").isin(checked_days(days)))
+        return self.traced_lines(days).select("line_text", "dt")
 
-    def events(self, days: Sequence[str]) -> DataFrame:
-        """One event per line of the given registered days that is one JSON object."""
-        return self._spark.table(self.name).where(F.col("dt").isin(checked_days(days)))
 
-    def rejected_lines(self, days: Sequence[str]) -> DataFrame:
-        """The lines of the given registered days that give no event."""
-        lines = self.lines(days).withColumn("event", parsed_event("line_text", ["user_id"]))
-        return lines.where(F.col("event").isNull()).drop("event")
+def _origin() -> list[Column]:
+    return [F.expr("_metadata.file_path as file"), F.expr("_metadata.file_block_start as split")]

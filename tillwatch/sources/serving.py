@@ -1,5 +1,6 @@
 """The alert table that the dashboard reads: in a relational database or as Parquet files."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,13 +16,14 @@ from tillwatch.sources.files import Location
 from tillwatch.sources.tables import DayTable
 
 _COLUMNS = ("user_id", "risk_type", "check_time", "dt")
+_DAY_LAYOUT = r"\A\d{4}-\d\d-\d\d\z"
 
 
 class ServingTable(Protocol):
     """What exports need from a target. ``alerts`` hold each key once and lie within ``days``."""
 
-    def read(self) -> DataFrame:
-        """Read every served row."""
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Read the served rows of the given days, or all."""
 
     def add_missing(self, alerts: DataFrame, days: Sequence[str]) -> int:
         """Append the alerts whose key the table lacks and return how many those were."""
@@ -39,16 +41,16 @@ class ParquetServingTable:
 
     @staticmethod
     def _filed(rows: DataFrame) -> DataFrame:
-        day = F.when(F.col("dt").rlike(r"\A\d{4}-\d\d-\d\d\z"), F.col("dt")).otherwise("undated")
-        return rows.withColumn("day", day).hint("rebalance", "day")
+        day = F.when(F.col("dt").rlike(_DAY_LAYOUT), F.col("dt")).otherwise("undated")
+        return rows.withColumn("day", day)
 
     def load(self, rows: DataFrame) -> None:
         """Take over the rows of an existing serving table, repeats and nulls included."""
         self._table.append(self._filed(rows))
 
-    def read(self) -> DataFrame:
-        """Read every served row."""
-        return self._table.read().drop("day")
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Read the served rows of the given days, or all."""
+        return self._table.read(days).drop("day")
 
     def add_missing(self, alerts: DataFrame, days: Sequence[str]) -> int:
         """Append the alerts whose key the table lacks and return how many those were."""
@@ -85,16 +87,25 @@ class JdbcServingTable:
         self._connections = connections
         self._text_type = text_type
 
-    def read(self, split_days: Sequence[str] = ()) -> DataFrame:
-        """Read every served row, in parallel over the ranges that ``split_days`` separate."""
-        bounds = checked_days(split_days)
+    def _query(self, table: str, **options) -> DataFrame:
+        return self._spark.read.jdbc(self._url, table, properties=self._properties, **options)
+
+    def _day_ranges(self) -> list[str]:
+        """Conditions that cut the table, at days, into one range for each connection."""
+        dated = f"(SELECT DISTINCT dt FROM {self._table} WHERE dt LIKE '____-__-__') dated"
+        days = self._query(dated).toDF("dt").where(F.col("dt").rlike(_DAY_LAYOUT))
+        days = sorted(row.dt for row in days.collect())
+        step = max(1, math.ceil(len(days) / self._connections))
+        bounds = days[step::step]
         from_bounds = ["1 = 1", *(f"dt >= '{day}'" for day in bounds)]
         to_bounds = [*(f"dt < '{day}'" for day in bounds), "1 = 1"]
         ranges = [f"{low} AND {high}" for low, high in zip(from_bounds, to_bounds, strict=True)]
-        ranges[0] += " OR dt IS NULL"
-        rows = self._spark.read.jdbc(
-            self._url, self._table, predicates=ranges, properties=self._properties
-        )
+        return [f"{ranges[0]} OR dt IS NULL", *ranges[1:]]
+
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Read the served rows of the given days, or all, over several connections."""
+        parts = self._day_ranges() if days is None else [f"dt = '{d}'" for d in checked_days(days)]
+        rows = self._query(self._table, predicates=parts or ["1 = 0"])
         return rows.select(*(F.col(name).cast("string").alias(name) for name in _COLUMNS))
 
     def add_missing(self, alerts: DataFrame, days: Sequence[str]) -> int:
@@ -139,7 +150,7 @@ class JdbcServingTable:
     def _staged(self, alerts: DataFrame) -> Iterator[str]:
         """Hold alerts in a new staging table; yield the statement that inserts them for good."""
         # Resolving the table fails early if it is absent, and loads a connector given in --jars.
-        columns = ", ".join(self.read().columns)
+        columns = ", ".join(self.read([]).columns)
         staging = f"{self._table}_{uuid.uuid4().hex[:12]}"
         text_columns = ", ".join(f"{name} {self._text_type}" for name in _COLUMNS)
         self.execute(f"CREATE TABLE {staging} ({text_columns})")

@@ -1,4 +1,4 @@
-"""Parquet tables, by the way they are updated: day by day, as a whole, or batch by batch."""
+"""Parquet tables, by the way they are updated: day by day or as a whole."""
 
 import secrets
 from collections.abc import Sequence
@@ -12,12 +12,6 @@ from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import no_rows
 
 
-def _overwrite_partitions(rows: DataFrame, folder: Location, *columns: str) -> None:
-    """Replace the partitions that ``rows`` fall in. A job that fails leaves the old files."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(folder.uri)
-
-
 class DayTable:
     """A table with one folder per day. The declared schema keeps the day column text."""
 
@@ -52,10 +46,18 @@ class DayTable:
         reader = spark.read.schema(self.schema).option("basePath", self.folder.uri)
         return reader.parquet(*paths).select(*self.columns)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, so that files follow the bytes and not tasks times days.
+
+        Adaptive execution splits a large day over many tasks and packs small days into one.
+        """
+        return rows.hint("rebalance", self.day_column)
+
     def append(self, rows: DataFrame) -> int:
         """Add rows to their days and return how many there were."""
         written = Observation()
-        rows = rows.select(*self.columns).observe(written, F.count("*").alias("rows"))
+        rows = self._gathered(rows.select(*self.columns))
+        rows = rows.observe(written, F.count("*").alias("rows"))
         # Under Hadoop's default id, a commit would also publish the files that a killed job left.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(self.day_column).parquet(self.folder.uri)
@@ -64,15 +66,18 @@ class DayTable:
     def replace(self, rows: DataFrame, days: Sequence[str]) -> int:
         """Make ``rows`` the whole content of their days and return how many there were.
 
-        Those of ``days`` that get no rows are emptied. All other days stay untouched.
+        Those of ``days`` that get no rows are emptied. All other days stay untouched, and a job
+        that fails leaves the old files.
         """
-        stored = set(self.days())
-        written = Observation()
-        rows = rows.select(*self.columns).observe(
-            written, F.count("*").alias("rows"), F.collect_set(self.day_column).alias("days")
+        due = sorted(set(self.days()).intersection(days))
+        due_day = F.when(F.col(self.day_column).isin(due), F.col(self.day_column))
+        rows, written = rows.select(*self.columns), Observation()
+        rows = (rows if len(days) == 1 else self._gathered(rows)).observe(
+            written, F.count("*").alias("rows"), F.collect_set(due_day).alias("days")
         )
-        _overwrite_partitions(rows, self.folder, self.day_column)
-        for day in stored.intersection(days).difference(written.get["days"]):
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.day_column).parquet(self.folder.uri)
+        for day in set(due).difference(written.get["days"]):
             nothing = no_rows(self.folder.spark, self.schema).drop(self.day_column)
             nothing.write.mode("overwrite").parquet(self._day_folder(day).uri)
         return written.get["rows"]
@@ -88,7 +93,8 @@ class SnapshotTable:
     KEPT_VERSIONS = 4
     _NOTE = "_published.json"
 
-    def __init__(self, folder: Location, schema: str):
+    def __init__(self, folder: Location, schema: str, partition_by: Sequence[str] = ()):
+        self._partition_by = list(partition_by)
         self.folder = folder
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
@@ -111,44 +117,6 @@ class SnapshotTable:
     def publish(self, rows: DataFrame, **note) -> None:
         """Make ``rows`` the current version, together with a note on what they cover."""
         version = self.note()["version"] + 1
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._slot(version).uri)
+        writer = rows.select(*self.columns).write.mode("overwrite")
+        writer.partitionBy(*self._partition_by).parquet(self._slot(version).uri)
         (self._slot(version) / self._NOTE).write_note({**note, "version": version})
-
-
-class StreamTable:
-    """A table that a stream appends to or, given a key, upserts into.
-
-    Each micro-batch writes only its own rows, to ``dt=<day>/batch_id=<id>``, so a batch that is
-    delivered again overwrites itself. Of rows with equal keys, reading takes the latest batch's,
-    or the one with the smallest value in the column that ``keep_smallest`` names.
-    """
-
-    def __init__(
-        self,
-        folder: Location,
-        schema: str,
-        key: Sequence[str] = (),
-        keep_smallest: str | None = None,
-    ):
-        self._batches = DayTable(folder, f"{schema}, batch_id bigint")
-        self._columns = self._batches.columns[:-1]
-        self._key = list(key)
-        self._keep_smallest = keep_smallest
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch, which holds each key at most once."""
-        rows = rows.select(*self._columns, F.lit(batch_id).alias("batch_id"))
-        _overwrite_partitions(rows, self._batches.folder, "dt", "batch_id")
-
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """Read the current rows of the given days, or of all."""
-        rows = self._batches.read(days)
-        if self._key:
-            values = F.struct(*(name for name in self._columns if name not in self._key))
-            current = F.min_by(values, self._keep_smallest or -F.col("batch_id")).alias("current")
-            rows = rows.groupBy(*self._key).agg(current).select(*self._key, "current.*")
-        return rows.select(*self._columns)
-
-    def read_batch(self, batch_id: int, days: Sequence[str]) -> DataFrame:
-        """Read what one micro-batch wrote to the given days."""
-        return self._batches.read(days).where(F.col("batch_id") == batch_id).drop("batch_id")

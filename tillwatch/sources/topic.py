@@ -1,6 +1,7 @@
 """The event topic as a stream of messages: live from Kafka, or replayed from an archive."""
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.schema import MESSAGE_SCHEMA
-from tillwatch.session import STATE_ON_DISK, overridden, shuffle_partitions
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.files import Location
 from tillwatch.sources.scratch import ScratchFolder
 
 # A backlog or an archive is worked off in micro-batches of about this size at most.
 MAX_BATCH_MESSAGES = 200_000_000
 
-# The largest archive whose replay may keep its state in memory.
-SMALL_ARCHIVE_MESSAGES = 2_000_000
+# Fewer messages are not worth a file of their own.
+_MIN_FILE_MESSAGES = 5_000
 
-# Fewer messages are not worth a task, which has to commit its state in every batch.
-_MIN_TASK_MESSAGES = 20_000
+_INBOX = "inbox"
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -58,26 +59,23 @@ class TopicReplay:
     It serves to backfill a job or to try one out on past traffic. The archive is cut, without a
     shuffle, into periods of about equal size: ``batches`` of them, or more if they would exceed
     MAX_BATCH_MESSAGES. Each is delivered by renaming its folder and becomes one micro-batch.
-    Use it in a ``with`` block, which removes its copy of the archive at the end.
+    Use it in a ``with`` block, which removes its copy of the archive at the end, unless that was
+    to be kept under ``home``.
     """
 
-    def __init__(self, messages: DataFrame, batches: int = 3):
-        self._spark = messages.sparkSession
+    def __init__(self, messages: DataFrame, batches: int = 3, home: Location | None = None):
+        self._spark, self._run = messages.sparkSession, uuid.uuid4().hex
         self._folder = ScratchFolder(self._spark, "replay")
-        self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
+        home = home or self._folder
+        self._waiting, self._inbox = home / "waiting" / self._run, home / _INBOX
         count = messages.count()
         batches = max(batches, math.ceil(count / MAX_BATCH_MESSAGES))
-        tasks = min(count // batches // _MIN_TASK_MESSAGES + 1, shuffle_partitions(self._spark))
+        per_task = math.ceil(count / batches / shuffle_partitions(self._spark))
         writer = messages.withColumn("period", _period(messages, batches)).write
-        writer = writer.option("maxRecordsPerFile", count // batches // tasks + _MIN_TASK_MESSAGES)
+        writer = writer.option("maxRecordsPerFile", max(per_task, _MIN_FILE_MESSAGES))
         writer.partitionBy("period").parquet(self._waiting.uri)
         self._inbox.make_folder()
         self._periods = sorted(map(int, self._waiting.names("period=")))
-        self._settings = {
-            "spark.sql.shuffle.partitions": str(tasks),
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            **(STATE_ON_DISK if count > SMALL_ARCHIVE_MESSAGES else {}),
-        }
 
     def __enter__(self) -> "TopicReplay":
         return self
@@ -96,9 +94,8 @@ class TopicReplay:
         The first of them arrives while the job is still down. Feeding again restarts the job.
         """
         self._deliver(leave)
-        with overridden(self._spark, self._settings):
-            reader = self._spark.readStream.schema(MESSAGE_SCHEMA)
-            query = start(reader.option("recursiveFileLookup", True).parquet(self._inbox.uri))
+        reader = self._spark.readStream.schema(MESSAGE_SCHEMA)
+        query = start(reader.option("recursiveFileLookup", True).parquet(self._inbox.uri))
         try:
             query.processAllAvailable()
             while self._deliver(leave):
@@ -110,5 +107,20 @@ class TopicReplay:
         if len(self._periods) <= leave:
             return False
         period = self._periods.pop(0)
-        (self._waiting / f"period={period}").move_to(self._inbox / f"period-{period}")
+        (self._waiting / f"period={period}").move_to(self._inbox / f"{self._run}-{period}")
         return True
+
+
+def replay_unread(
+    archive: DataFrame, home: Location, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Feed a job the archived messages that no earlier replay into the same ``home`` delivered.
+
+    So an archive can be replayed again, also after it has grown, and nothing counts twice.
+    """
+    if (home / _INBOX).exists():
+        reader = home.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        delivered = reader.parquet((home / _INBOX).uri)
+        archive = archive.join(delivered, ["msg_offset", "msg_partition"], "anti")
+    with TopicReplay(archive, home=home) as replay:
+        replay.feed(start)

@@ -1,5 +1,6 @@
 """Rules that raise their alerts from the live stream instead of a day later."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.columns import filled, is_type
-from tillwatch.functions.times import day_text, time_text, utc_day, utc_text
+from tillwatch.functions.times import MINUTE, day_text, floor_to, time_text
 from tillwatch.operators.blacklist import listing_periods
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
 from tillwatch.operators.cleaning import events_in
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.networks import SWITCH_SECONDS, network_sightings, network_switches
 from tillwatch.operators.staging import Staged
+from tillwatch.operators.timeline import block_window, in_blocks, trailing_sum
 from tillwatch.schema import BURST_RISK, COUPON, LOGIN, ORDER, PAY, USER_DAY
-from tillwatch.sources.tables import StreamTable
-from tillwatch.streaming.base import StreamJob, thinned, timely_events
+from tillwatch.sources.batch_table import BatchTable, latest_by, merged_by
+from tillwatch.streaming.base import TIMELY_ACTION, StreamJob, timely_actions, timely_events
 from tillwatch.streaming.evidence import Evidence
 
 
@@ -28,28 +30,32 @@ class BurstAlerts(StreamJob):
     rule: BurstRule = DEFAULT_RULE
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(
+    def _actions(self) -> Evidence:
+        return Evidence(self.folder / "actions", "user_id string, item_id string")
+
+    @cached_property
+    def _table(self) -> BatchTable:
+        return BatchTable(
             self.folder / "table",
             "user_id string, dt string, risk_type string, first_burst_time string",
-            key=USER_DAY,
-            keep_smallest="first_burst_time",
+            merged_by([*USER_DAY, "risk_type"], first_burst_time=F.min("first_burst_time")),
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        span = F.window("happened", f"{self.rule.max_seconds + 1} seconds", "1 second")
-        bursts = (
-            self._distinct_actions(messages)
-            .groupBy("user_id", span)
-            .agg(F.count("*").alias("actions"), F.max(F.unix_seconds("happened")).alias("second"))
+        return self._start_upserts(timely_actions(messages), self._write)
+
+    def _write(self, actions: DataFrame, batch_id: int) -> None:
+        arrivals, span = self._actions.add(actions.distinct(), batch_id), self.rule.max_seconds
+        nearby = self._actions.near(arrivals, ["user_id"], span).select(*TIMELY_ACTION).distinct()
+        alerts = (
+            in_blocks(nearby.groupBy("user_id", "second").count(), span)
+            .withColumn("actions", trailing_sum("count", block_window(["user_id"]), span))
             .where(F.col("actions") >= self.rule.min_actions)
-        )
-        return self._start_upserts(bursts, self._write)
-
-    def _write(self, bursts: DataFrame, batch_id: int) -> None:
-        alerts = bursts.groupBy("user_id", day_text("second").alias("dt")).agg(
-            F.lit(BURST_RISK).alias("risk_type"),
-            time_text(F.min("second")).alias("first_burst_time"),
+            .groupBy("user_id", day_text("second").alias("dt"))
+            .agg(
+                F.lit(BURST_RISK).alias("risk_type"),
+                time_text(F.min("second")).alias("first_burst_time"),
+            )
         )
         self._table.write(alerts, batch_id)
 
@@ -59,37 +65,48 @@ class BurstAlerts(StreamJob):
 
 @dataclass
 class CouponSurges(StreamJob):
-    """Flags addresses from which ``min_users`` accounts claim coupons in a sliding period."""
+    """Flags addresses from which ``min_users`` accounts claim coupons in one period.
+
+    A period starts every ``slide`` seconds and lasts for ``slides`` of those.
+    """
 
     min_users: int = 5
-    period: str = "10 minutes"
-    slide: str = "5 minutes"
+    slide: int = 5 * MINUTE
+    slides: int = 2
+
+    @cached_property
+    def _claims(self) -> Evidence:
+        return Evidence(self.folder / "claims", "ip_address string, user_id string")
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(
+    def _table(self) -> BatchTable:
+        return BatchTable(
             self.folder / "table",
-            "period_start string, ip_address string, users bigint, dt string",
-            key=["dt", "period_start", "ip_address"],
+            "period_start string, ip_address string, users bigint",
+            latest_by(["period_start", "ip_address"]),
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         is_claim = is_type(COUPON) & filled("user_id") & filled("ip_address")
-        claims = timely_events(messages).where(is_claim).select("happened", "ip_address", "user_id")
-        # One state row per claimant and a plain count, so no address ever holds a set of users.
+        slide_start = floor_to("second", self.slide).alias("second")
+        claims = timely_events(messages).where(is_claim)
+        return self._start_upserts(claims.select("ip_address", "user_id", slide_start), self._write)
+
+    def _write(self, claims: DataFrame, batch_id: int) -> None:
+        arrivals = self._claims.add(claims.distinct(), batch_id)
+        reach = (self.slides - 1) * self.slide
+        starts = F.sequence(F.col("second") - reach, "second", F.lit(self.slide))
         surges = (
-            self._watermarked(thinned(claims))
-            .select(F.window("happened", self.period, self.slide), "ip_address", "user_id")
-            .dropDuplicates()
-            .groupBy("window", "ip_address")
-            .agg(F.count("*").alias("users"))
-            .where(F.col("users") >= self.min_users)
-            .withColumns({"period_start": utc_text("window.start"), "dt": utc_day("window.start")})
+            self._claims.near(arrivals, ["ip_address"], reach)
+            .withColumn("start", F.explode(starts))
+            .groupBy("start", "ip_address")
+            .agg(F.count_distinct("user_id").alias("users"), F.bool_or("new").alias("changed"))
+            .where(F.col("changed") & (F.col("users") >= self.min_users))
         )
-        return self._start_upserts(surges, self._table.write)
+        self._table.write(surges.withColumn("period_start", time_text("start")), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("dt")
+        return self._table.read()
 
 
 @dataclass
@@ -107,12 +124,12 @@ class NetworkSwitchAlerts(StreamJob):
         return Evidence(self.folder / "sightings", "user_id string, network string, risky boolean")
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(
+    def _table(self) -> BatchTable:
+        return BatchTable(
             self.folder / "table",
             "user_id string, event_time string, network string, other_time string, "
-            "other_network string, dt string",
-            key=["dt", "user_id", "event_time", "network"],
+            "other_network string",
+            latest_by(["user_id", "event_time", "network"]),
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
@@ -120,51 +137,56 @@ class NetworkSwitchAlerts(StreamJob):
         return self._start_upserts(sightings.withColumn("risky", is_type(LOGIN, PAY)), self._write)
 
     def _write(self, sightings: DataFrame, batch_id: int) -> None:
-        span = self._sightings.add(sightings, batch_id)
-        if span is None:
-            return
-        first, last = span.first - self.within, span.last + self.within
-        nearby = self._sightings.between(first, last, batch_id)
+        seen = sightings.select("user_id", "second", "network", "risky").distinct()
+        arrivals = self._sightings.add(seen, batch_id)
         sighting = ["user_id", "second", "network"]
-        affected = nearby.where(F.col("risky") & (F.col("second") >= span.first))
-        switches = network_switches(nearby, ["user_id"], self.within)
-        alerts = switches.join(affected.select(*sighting).distinct(), sighting).withColumns(
-            {
-                "event_time": time_text("second"),
-                "other_time": time_text("other_second"),
-                "dt": day_text("second"),
-            }
+        # Only these can change, and each of them needs the sightings before it.
+        affected = self._sightings.near(arrivals, ["user_id"], self.within).where("risky")
+        nearby = self._sightings.near(arrivals, ["user_id"], 2 * self.within)
+        alerts = (
+            network_switches(nearby, ["user_id"], self.within)
+            .join(affected.select(*sighting).distinct(), sighting)
+            .withColumn("event_time", time_text("second"))
+            .withColumn("other_time", time_text("other_second"))
         )
         self._table.write(alerts, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("dt")
+        return self._table.read()
 
 
 @dataclass
 class BlacklistHits(StreamJob):
     """Reports claims, orders and payments of users who had an alert when the message arrived.
 
-    The ``alerts`` are read when the job starts; restart it to pick up a newer list.
+    Every batch calls ``read_alerts`` anew and cuts the list down to its own users before anything
+    is shuffled.
     """
 
-    alerts: DataFrame
+    read_alerts: Callable[[], DataFrame]
 
-    _SCHEMA = (
-        "msg_partition bigint, msg_offset bigint, user_id string, event_type string, "
-        "alerts bigint, last_alert_dt string, dt string"
-    )
+    @cached_property
+    def _table(self) -> BatchTable:
+        return BatchTable(
+            self.folder / "table",
+            "msg_partition bigint, msg_offset bigint, user_id string, event_type string, "
+            "alerts bigint, last_alert_dt string",
+        )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        periods = Staged(listing_periods(self.alerts)).rows
         events = events_in(messages, "msg_value", ["user_id", "event_type"])
+        return self._start_upserts(events.where(is_type(COUPON, ORDER, PAY)), self._write)
+
+    def _write(self, events: DataFrame, batch_id: int) -> None:
         arrived = F.col("msg_time")
         ended = (arrived >= F.col("valid_to")).eqNullSafe(True)
         in_force = (arrived >= F.col("valid_from")) & ~ended
-        watched = events.where(is_type(COUPON, ORDER, PAY))
-        hits = lookup_join(watched, periods, ["user_id"], where=in_force)
-        hits = hits.withColumn("dt", utc_day(arrived)).drop("valid_from", "valid_to", "msg_time")
-        return self._start_appends(hits, "dt")
+        with Staged(events) as watched:
+            users = watched.rows.select("user_id").distinct()
+            alerts = lookup_join(self.read_alerts(), users, ["user_id"], "semi")
+            with Staged(listing_periods(alerts)) as periods:
+                hits = lookup_join(watched.rows, periods.rows, ["user_id"], where=in_force)
+                self._table.write(hits, batch_id)
 
     def read(self) -> DataFrame:
-        return self._read_appends(self._SCHEMA).drop("dt")
+        return self._table.read()

@@ -1,11 +1,9 @@
 """What all streaming jobs share: a home folder, a checkpoint, and the notion of a timely event."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +15,8 @@ from tillwatch.operators.cleaning import with_user
 from tillwatch.schema import ACTION_KEY, EVENT_FIELDS
 from tillwatch.sources.files import Location
 
+TIMELY_ACTION = ["user_id", "second", "item_id"]
+
 
 def read_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add each message's fields and ``second``, and whether it is ``readable`` and ``timely``."""
@@ -32,43 +32,25 @@ def read_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
 
 
 def timely_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """The events whose time is close to the broker's, with that time as ``happened``.
-
-    A device that thinks it is 2037 would otherwise drag a watermark past every honest event.
-    """
-    events = read_messages(messages, fields).where("timely")
-    return events.select(*fields, "second", F.timestamp_seconds("second").alias("happened"))
-
-
-def thinned(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Within each task, drop most rows that repeat a ``key``, by default all their columns.
+    """The events whose time is close to the broker's, with that time as the epoch ``second``."""
+    return read_messages(messages, fields).where("timely").select(*fields, "second")
 
-    Unlike an aggregation, a stream's de-duplication shuffles every row. Without this step before
-    it, a message that is resent in a loop would flood one task.
-    """
-    key = list(key or rows.columns)
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+def timely_actions(messages: DataFrame) -> DataFrame:
+    """The TIMELY_ACTION of every timely event that has a user, repeats included."""
+    return with_user(timely_events(messages, ACTION_KEY)).select(*TIMELY_ACTION)
 
 
 @dataclass
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``folder``, so it resumes where it stopped.
 
-    ``max_lag`` is by how many seconds one topic partition may be read behind another. Jobs that
-    keep state in Spark ignore messages that lag more. ``trigger`` is the pause between batches.
+    No job has a watermark, so none ignores a topic partition however far it lags. ``trigger`` is
+    the pause between batches; with None, the job works off what is there and then stops.
     """
 
     folder: Location
-    _: KW_ONLY
-    max_lag: int = 10 * MINUTE
-    trigger: str = "0 seconds"
+    trigger: str | None = field(default="0 seconds", kw_only=True)
 
     @abstractmethod
     def start(self, messages: DataFrame) -> StreamingQuery:
@@ -79,23 +61,14 @@ class StreamJob(ABC):
         """Read what the job has published so far."""
 
     @property
-    def _disorder(self) -> int:
-        """Timely events arrive less than this many seconds behind the latest one so far."""
-        # One device's clock may be ahead and the next one's behind by the whole tolerance.
-        return 2 * CLOCK_TOLERANCE + self.max_lag + 1
-
-    def _watermarked(self, events: DataFrame) -> DataFrame:
-        """Let Spark forget state that no timely event can reach any more."""
-        return events.withWatermark("happened", f"{self._disorder} seconds")
-
-    def _distinct_actions(self, messages: DataFrame) -> DataFrame:
-        """Each timely action of a user once, as ``user_id``, ``happened`` and ``item_id``."""
-        actions = with_user(timely_events(messages, ACTION_KEY))
-        actions = actions.select("user_id", "happened", "item_id")
-        return self._watermarked(thinned(actions)).dropDuplicates()
+    def has_started(self) -> bool:
+        """Whether a start would resume the job."""
+        return (self.folder / "checkpoint").exists()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", (self.folder / "checkpoint").uri)
+        if self.trigger is None:
+            return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.trigger)
 
     def _start_upserts(
@@ -111,3 +84,20 @@ class StreamJob(ABC):
 
     def _read_appends(self, schema: str) -> DataFrame:
         return self.folder.spark.read.schema(schema).parquet((self.folder / "table").uri)
+
+
+@dataclass
+class PatientJob(StreamJob):
+    """A job that reports that something did not happen, and so has to wait for it.
+
+    ``patience`` is how many seconds it waits for a topic partition that is read behind the others.
+    What arrives later than that revises the report.
+    """
+
+    patience: int = field(default=10 * MINUTE, kw_only=True)
+
+    @property
+    def _waiting_time(self) -> int:
+        """Timely events are expected less than this many seconds behind the latest one so far."""
+        # One device's clock may be ahead and the next one's behind by the whole tolerance.
+        return 2 * CLOCK_TOLERANCE + self.patience + 1

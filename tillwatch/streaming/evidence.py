@@ -1,70 +1,91 @@
-"""Facts that a stream stores so that later batches can look back on them by time."""
+"""Facts that a stream stores so that later batches can look back on them by time and key.
 
-from bisect import bisect_left
+Spark's own state forgets by a watermark, which follows the fastest partition of the topic and so
+drops the messages of one that lags. Stored facts do not expire: a message counts however late it
+is read, and a batch reads only the minutes that it touches.
+"""
+
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillwatch.functions.times import DAY, MINUTE, day_start, epoch_second, floor_to
+from tillwatch.operators import joins
+from tillwatch.sources.batch_table import BatchTable, Combine
 from tillwatch.sources.files import Location
-from tillwatch.sources.inputs import no_rows
+
+# The room that one key's hash takes in a broadcast table.
+_HASH_BYTES = 32
 
 # The clock of a stream that has not seen a fact yet: long before any valid time.
 _NOT_STARTED = -(2**60)
 
 
-class Span(NamedTuple):
-    """The first and last epoch second of some facts."""
+class Arrivals(NamedTuple):
+    """One batch's facts, how many they are, and the starts of the minutes that they fall in."""
 
-    first: int
-    last: int
+    batch_id: int
+    rows: DataFrame
+    count: int
+    minutes: list[int]
 
 
-class Evidence:
-    """Rows with a ``second``, in one folder per micro-batch.
+def minutes_touched() -> Column:
+    """Aggregate: the starts of the minutes of all ``second`` values."""
+    return F.collect_set(floor_to("second", MINUTE))
 
-    Each folder notes the stream's clock, the latest second seen so far. Looking back therefore
-    reads only the last few batches, however long the stream has run. Nothing expires, so a message
-    counts however late it is read.
-    """
 
-    def __init__(self, folder: Location, columns: str):
-        self._folder = folder
-        self._schema = f"{columns}, second bigint"
-
-    def _batch(self, batch_id: int) -> Location:
-        return self._folder / f"batch-{batch_id}"
-
-    def _note(self, batch_id: int) -> Location:
-        return self._batch(batch_id) / "_clock.json"
-
-    def last_batch(self) -> int:
-        """The id of the last batch that was stored completely; -1 if there is none."""
-        last = max(map(int, self._folder.names("batch-")), default=0)
-        return last if self._note(last).read_note() else last - 1
-
-    def clock(self, batch_id: int) -> int:
-        """The latest second in the batches up to the given one."""
-        note = self._note(batch_id).read_note()
-        return note["clock"] if note else _NOT_STARTED
-
-    def add(self, facts: DataFrame, batch_id: int, keep: Column | str = "true") -> Span | None:
-        """Store a batch's facts that meet ``keep``; return the time that all cover, if any."""
-        written = Observation()
-        seen = facts.observe(written, F.min("second").alias("first"), F.max("second").alias("last"))
-        kept = seen.where(keep).select(*StructType.fromDDL(self._schema).names)
-        kept.write.mode("overwrite").parquet(self._batch(batch_id).uri)
-        span = None if written.get["first"] is None else Span(**written.get)
-        clock = self.clock(batch_id - 1)
-        self._note(batch_id).write_note({"clock": max(clock, span.last) if span else clock})
-        return span
-
-    def between(self, first: int, last: int, batch_id: int) -> DataFrame:
-        """Read the facts from second ``first`` through ``last`` in batches up to the given one."""
-        batches = range(batch_id + 1)
-        paths = [self._batch(n).uri for n in batches[bisect_left(batches, first, key=self.clock) :]]
-        if not paths:
-            return no_rows(self._folder.spark, self._schema)
-        facts = self._folder.spark.read.schema(self._schema).parquet(*paths)
-        return facts.where(F.col("second").between(first, last))
+def filed_in_day(events: DataFrame) -> DataFrame:
+    """Add a ``second`` to file each event under, however wrong its time: one within its ``dt``.
+
+    All copies of an action get the same one. Times that are not of that day go to its start.
+    """
+    midnight, second = day_start("dt"), epoch_second("event_time")
+    own = F.when(second.between(midnight, midnight + DAY - 1), second)
+    return events.withColumn("second", F.coalesce(own, midnight))
+
+
+def _ranges(minutes: Iterable[int], margin: int) -> list[tuple[int, int]]:
+    """The seconds of the minutes and ``margin`` more on each side, as disjoint inclusive ranges."""
+    ranges = []
+    for minute in sorted(minutes):
+        first = minute - margin
+        if ranges and first <= ranges[-1][1] + 1:
+            first = ranges.pop()[0]
+        ranges.append((first, minute + MINUTE - 1 + margin))
+    return ranges
+
+
+class Evidence(BatchTable):
+    """Rows with the given columns and an epoch ``second``."""
+
+    def __init__(self, folder: Location, columns: str, combine: Combine | None = None):
+        super().__init__(folder, f"{columns}, second bigint", combine, index="second")
+
+    def clock(self, before: float = float("inf")) -> int:
+        """The latest second so far, or before a batch that is under way."""
+        return max((f["high"] for f in self.note(before)["folders"]), default=_NOT_STARTED)
+
+    def add(self, facts: DataFrame, batch_id: int) -> Arrivals:
+        """Store a batch's facts."""
+        totals = self.write(facts, batch_id, minutes=minutes_touched())
+        return Arrivals(batch_id, self.history(batch_id), totals["rows"], totals["minutes"])
+
+    def near(self, arrivals: Arrivals, keys: Sequence[str], margin: int = 0) -> DataFrame:
+        """At least the stored facts with the keys of an arrival and within ``margin`` seconds.
+
+        ``new`` marks those of the arrivals' own batch. Other keys are dropped at the scan if the
+        arrivals are few enough to broadcast their hashes.
+        """
+        facts = self.history_in(_ranges(arrivals.minutes, margin))
+        if arrivals.count * _HASH_BYTES <= joins.BROADCAST_BYTES:
+            touched = F.broadcast(arrivals.rows.select(F.xxhash64(*keys).alias("touched")))
+            facts = facts.join(touched, F.xxhash64(*keys) == F.col("touched"), "semi")
+        return facts.withColumn("new", F.col("batch_id") == arrivals.batch_id)
+
+    def first_seen(self, arrivals: Arrivals, keys: Sequence[str]) -> DataFrame:
+        """The distinct ``keys``, which must settle ``second``, that only the arrivals have."""
+        copies = self.near(arrivals, keys).groupBy(*keys)
+        return copies.agg(F.bool_and("new").alias("new")).where("new").drop("new")

@@ -1,12 +1,19 @@
 """Jobs that store the stream itself: as it came, parsed, or cleaned."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import utc_day
+from tillwatch.operators.cleaning import collapse_repeats, with_user
+from tillwatch.operators.staging import Staged
 from tillwatch.schema import ACTION_DETAILS, ACTION_KEY, EVENT_COLUMNS, LIVE_FIELDS, MESSAGE_SCHEMA
-from tillwatch.streaming.base import StreamJob, read_messages, thinned
+from tillwatch.sources.batch_table import BatchTable
+from tillwatch.sources.raw_table import LandedPayloads
+from tillwatch.streaming.base import TIMELY_ACTION, StreamJob, read_messages
+from tillwatch.streaming.evidence import Arrivals, Evidence, minutes_touched
 
 
 class RawLander(StreamJob):
@@ -19,15 +26,10 @@ class RawLander(StreamJob):
     def read(self) -> DataFrame:
         return self._read_appends(f"{MESSAGE_SCHEMA}, dt string")
 
-    def lines(self) -> DataFrame:
-        """Read the payloads as the ``line_text`` rows that the nightly batch's raw table takes.
-
-        Line breaks become tabs, which JSON allows and forbids in exactly the same places.
-        """
-        text = F.col("msg_value").cast("string")
-        for line_break in "\r\n":
-            text = F.replace(text, F.lit(line_break), F.lit("\t"))
-        return self.read().select(text.alias("line_text"), "dt")
+    @property
+    def landed(self) -> LandedPayloads:
+        """The landed days, as an input of the nightly batch."""
+        return LandedPayloads(self.folder / "table")
 
     def inventory(self) -> DataFrame:
         """Count the landed messages and bytes per day and topic partition."""
@@ -69,35 +71,43 @@ class EventParser(StreamJob):
 class StreamCleaner(StreamJob):
     """Passes each timely action of a user once, and quarantines unreadable and untimely messages.
 
-    Both go to one table, in folders by ``verdict``, so a batch commits them together.
+    The clean table is its own memory: a batch is checked against the minutes that it touches.
     """
 
-    _SCHEMA = f"{EVENT_COLUMNS}, {MESSAGE_SCHEMA}, verdict string, dt string"
+    @cached_property
+    def _clean(self) -> Evidence:
+        return Evidence(self.folder / "table", EVENT_COLUMNS)
+
+    @cached_property
+    def _quarantine(self) -> BatchTable:
+        schema = f"{MESSAGE_SCHEMA}, verdict string, dt string"
+        return BatchTable(self.folder / "quarantine", schema)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         timely = F.col("timely")
-        verdict = F.when(timely, "clean").when(F.col("readable"), "untimely")
-        rows = read_messages(messages).where(~timely | F.col("user_id").isNotNull())
-        rows = rows.select(
-            *ACTION_KEY,
-            *ACTION_DETAILS,
-            # Only quarantined rows keep their place in the topic, so none repeats another.
-            *(F.when(~timely, F.col(name)).alias(name) for name in messages.columns),
-            F.when(timely, F.timestamp_seconds("second"))
-            .otherwise(F.col("msg_time"))
-            .alias("happened"),
-            verdict.otherwise("unreadable").alias("verdict"),
-            utc_day("msg_time").alias("dt"),
+        rows = read_messages(messages).withColumns(
+            {
+                "msg_value": F.when(~timely, F.col("msg_value")),
+                "second": F.when(timely, F.col("second")),
+            }
         )
-        key = ["user_id", "happened", "item_id", "msg_partition", "msg_offset"]
-        passed = self._watermarked(thinned(rows, key)).dropDuplicates(key).drop("happened")
-        return self._start_appends(passed, "verdict", "dt")
+        return self._start_upserts(rows, self._write)
+
+    def _write(self, messages: DataFrame, batch_id: int) -> None:
+        verdict = F.when(F.col("readable"), "untimely").otherwise("unreadable")
+        with Staged(messages, minutes=minutes_touched()) as batch:
+            rejected = batch.rows.where("not timely").withColumn("verdict", verdict)
+            self._quarantine.write(rejected.withColumn("dt", utc_day("msg_time")), batch_id)
+
+            events, key = with_user(batch.rows.where("timely")), F.struct(*TIMELY_ACTION)
+            arrivals = Arrivals(batch_id, events, batch.count, batch.totals["minutes"])
+            passed = self._clean.near(arrivals, TIMELY_ACTION).select(key.alias("passed"))
+            new = collapse_repeats(events, "second").join(passed, key == F.col("passed"), "anti")
+            self._clean.write(new, batch_id)
 
     def read(self) -> DataFrame:
-        clean = self._read_appends(self._SCHEMA).where(F.col("verdict") == "clean")
-        return clean.select(*ACTION_KEY, *ACTION_DETAILS)
+        return self._clean.read().select(*ACTION_KEY, *ACTION_DETAILS)
 
     def quarantine(self) -> DataFrame:
         """Read the messages that were set aside, each with its ``verdict``."""
-        rejected = self._read_appends(self._SCHEMA).where(F.col("verdict") != "clean")
-        return rejected.drop(*ACTION_KEY, *ACTION_DETAILS)
+        return self._quarantine.read()

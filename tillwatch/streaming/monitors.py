@@ -3,21 +3,26 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.columns import filled
-from tillwatch.functions.times import MINUTE, utc_day, utc_text
+from tillwatch.functions.columns import filled, sum_if
+from tillwatch.functions.payloads import parsed_event
+from tillwatch.functions.times import HOUR, MINUTE, floor_to, time_text
 from tillwatch.operators.cleaning import events_in
-from tillwatch.operators.sketches import distinct_estimate
+from tillwatch.operators.sketches import distinct_sketch
 from tillwatch.operators.traffic import count_by_type
-from tillwatch.schema import LIVE_FIELDS
+from tillwatch.schema import COUNTER_PREFIX, LIVE_FIELDS, MONITORED_TYPES
+from tillwatch.sources.batch_table import BatchTable, merged_by
 from tillwatch.sources.counters import Connect, CounterStore
-from tillwatch.sources.tables import StreamTable
 from tillwatch.streaming.base import StreamJob, timely_events
 
 
+def _by_hour(messages: DataFrame) -> DataFrame:
+    return messages.select("msg_value", floor_to(F.unix_seconds("msg_time"), HOUR).alias("hour"))
+
+
 @dataclass
 class EventCounters(StreamJob):
     """Keeps one counter per event type in a store, counting each message exactly once.
@@ -44,56 +49,109 @@ class EventCounters(StreamJob):
         return self.store.counts()
 
 
+@dataclass
+class DashboardFeed(StreamJob):
+    """Takes over the counters in a ``store``, counts the topic on top, and keeps hourly figures.
+
+    The store's values at the job's first start are the opening ones. Its other keys stay as they
+    are. Given a ``mirror``, the counters are also copied to that key-value server.
+    """
+
+    store: CounterStore
+    mirror: Connect | None = None
+
+    @cached_property
+    def _hours(self) -> BatchTable:
+        return BatchTable(
+            self.folder / "table",
+            "hour bigint, metric_key string, count bigint",
+            merged_by(["hour", "metric_key"], count=F.sum("count")),
+        )
+
+    def start(self, messages: DataFrame) -> StreamingQuery:
+        if not self.has_started:
+            self.store.load(self.store.read())
+        events = _by_hour(messages).withColumn("event", parsed_event("msg_value", ["event_type"]))
+        kind = F.col("event.event_type")
+        key = F.when(filled(kind), F.concat(F.lit(COUNTER_PREFIX), kind))
+        return self._start_upserts(events.select("hour", key.alias("metric_key")), self._write)
+
+    def _write(self, messages: DataFrame, batch_id: int) -> None:
+        self._hours.write(messages.groupBy("hour", "metric_key").count(), batch_id)
+        counters = self._hours.history().dropna().groupBy("metric_key")
+        self.store.set_totals(counters.agg(F.sum("count").alias("total")))
+        if self.mirror:
+            self.store.copy_to(self.mirror)
+
+    def read(self) -> DataFrame:
+        """Read the monitored counters as they stood at the end of each hour with messages."""
+        key = F.col("metric_key")
+        keys = {name: key == COUNTER_PREFIX + kind for kind, name in MONITORED_TYPES.items()}
+        opening = self.store.counts().select("metric_key", F.col("opening_count").alias("count"))
+        hours = self._hours.history().unionByName(opening, True).groupBy("hour")
+        # One row per hour is sorted in one task. The opening values, without an hour, come first.
+        so_far = Window.orderBy("hour")
+        return (
+            hours.agg(*(sum_if(is_key, "count").alias(name) for name, is_key in keys.items()))
+            .withColumns({name: F.sum(name).over(so_far) for name in keys})
+            .where("hour is not null")
+            .select(time_text("hour").alias("hour_start"), *keys)
+            .withColumn("total_traffic", sum(map(F.col, keys)))
+        )
+
+
 class RateMonitor(StreamJob):
-    """Counts timely events per type and minute, updating a minute as long as more can come."""
+    """Counts timely events per type and minute. Each batch adds its counts to its minutes."""
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(
+    def _table(self) -> BatchTable:
+        return BatchTable(
             self.folder / "table",
-            "minute_start string, event_type string, events bigint, per_second double, dt string",
-            key=["dt", "minute_start", "event_type"],
+            "minute bigint, event_type string, count bigint",
+            merged_by(["minute", "event_type"], count=F.sum("count")),
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         events = timely_events(messages, LIVE_FIELDS).where(filled("event_type"))
-        minutes = self._watermarked(events).groupBy(F.window("happened", "1 minute"), "event_type")
-        rates = minutes.count().select(
-            utc_text("window.start").alias("minute_start"),
+        minute = floor_to("second", MINUTE).alias("minute")
+        return self._start_upserts(events.select(minute, "event_type"), self._write)
+
+    def _write(self, events: DataFrame, batch_id: int) -> None:
+        self._table.write(events.groupBy("minute", "event_type").count(), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(
+            time_text("minute").alias("minute_start"),
             "event_type",
             F.col("count").alias("events"),
             (F.col("count") / MINUTE).alias("per_second"),
-            utc_day("window.start").alias("dt"),
         )
-        return self._start_upserts(rates, self._table.write)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("dt")
 
 
 class VisitorMonitor(StreamJob):
-    """Counts events and estimates visitors per hour of arrival, with one small sketch per hour."""
+    """Counts events and estimates visitors per hour of arrival. Batches merge small sketches."""
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(
+    def _table(self) -> BatchTable:
+        return BatchTable(
             self.folder / "table",
-            "hour_start string, events bigint, visitor_estimate bigint, dt string",
-            key=["dt", "hour_start"],
+            "hour bigint, events bigint, visitors binary",
+            merged_by(["hour"], events=F.sum("events"), visitors=F.hll_union_agg("visitors")),
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        hours = (
-            events_in(messages.select("msg_value", "msg_time"), "msg_value", ["user_id"])
-            .withWatermark("msg_time", f"{self.max_lag + 1} seconds")
-            .groupBy(F.window("msg_time", "1 hour"))
-            .agg(
-                F.count("*").alias("events"),
-                distinct_estimate(F.col("user_id")).alias("visitor_estimate"),
-            )
-            .withColumns({"hour_start": utc_text("window.start"), "dt": utc_day("window.start")})
+        events = events_in(_by_hour(messages), "msg_value", ["user_id"])
+        return self._start_upserts(events, self._write)
+
+    def _write(self, events: DataFrame, batch_id: int) -> None:
+        hours = events.groupBy("hour").agg(
+            F.count("*").alias("events"), distinct_sketch(F.col("user_id")).alias("visitors")
         )
-        return self._start_upserts(hours, self._table.write)
+        self._table.write(hours, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("dt")
+        return self._table.read().select(
+            time_text("hour").alias("hour_start"),
+            "events",
+            F.hll_sketch_estimate("visitors").alias("visitor_estimate"),
+        )

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.columns import filled, is_type
-from tillwatch.functions.times import day_text, time_text
+from tillwatch.functions.times import time_text
 from tillwatch.operators.orders import PAYMENT_SECONDS, orders_in_context
 from tillwatch.schema import ORDER, PAY
-from tillwatch.sources.tables import StreamTable
-from tillwatch.streaming.base import StreamJob, timely_events
+from tillwatch.sources.batch_table import BatchTable, latest_by
+from tillwatch.streaming.base import PatientJob, timely_events
 from tillwatch.streaming.evidence import Evidence
 
 
 @dataclass
-class UnpaidOrders(StreamJob):
-    """Reports an order once no timely payment within ``pay_within`` seconds can come any more.
+class UnpaidOrders(PatientJob):
+    """Reports an order once no timely payment within ``pay_within`` seconds is expected any more.
 
     A stream-stream join would pair every order of a product with every payment for it. Instead,
     each batch stores its orders and payments and settles the orders whose time has run out. If a
-    payment is read later than ``max_lag`` allows, the report is withdrawn.
+    payment is read later than ``patience`` allows, the report is withdrawn.
     """
 
     pay_within: int = PAYMENT_SECONDS
@@ -32,42 +32,43 @@ class UnpaidOrders(StreamJob):
         return Evidence(self.folder / "events", "user_id string, item_id string, event_type string")
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(
+    def _table(self) -> BatchTable:
+        return BatchTable(
             self.folder / "table",
-            "user_id string, item_id string, second bigint, paid boolean, dt string",
-            key=["dt", "user_id", "item_id", "second"],
+            "user_id string, item_id string, second bigint, paid boolean",
+            latest_by(["user_id", "item_id", "second"]),
         )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        return self._start_upserts(timely_events(messages), self._settle)
+        matters = is_type(ORDER, PAY) & F.col("user_id").isNotNull() & filled("item_id")
+        # Of other events only the time is kept, since they too move the clock.
+        kept = (F.when(matters, F.col(n)).alias(n) for n in ("user_id", "item_id", "event_type"))
+        return self._start_upserts(timely_events(messages).select(*kept, "second"), self._settle)
 
     def read(self) -> DataFrame:
         return self._unpaid(self._table.read())
 
     def still_open(self) -> DataFrame:
         """Read the orders without a payment whose time has not run out yet."""
-        batch_id = self._events.last_batch()
-        first, last = self._settled_until(batch_id) + 1, self._events.clock(batch_id)
-        return self._unpaid(self._orders(first, last, batch_id))
+        clock = self._events.clock()
+        return self._unpaid(self._orders(self._settled_until(clock) + 1, clock))
 
-    def _settled_until(self, batch_id: int) -> int:
-        """The latest order time for which no timely payment can come after the given batch."""
-        return self._events.clock(batch_id) - self._disorder - self.pay_within
+    def _settled_until(self, clock: int) -> int:
+        """The latest order time for which no timely payment is expected any more."""
+        return clock - self._waiting_time - self.pay_within
 
-    def _orders(self, first: int, last: int, batch_id: int) -> DataFrame:
-        events = self._events.between(first, last + self.pay_within, batch_id)
-        return orders_in_context(events, self.pay_within).where(F.col("second") <= last)
+    def _orders(self, first: int, last: int) -> DataFrame:
+        events = self._events.history_in([(first, last + self.pay_within)])
+        return orders_in_context(events.dropna(), self.pay_within).where(F.col("second") <= last)
 
     def _settle(self, events: DataFrame, batch_id: int) -> None:
-        matters = is_type(ORDER, PAY) & F.col("user_id").isNotNull() & filled("item_id")
-        span = self._events.add(events, batch_id, keep=matters)
-        if span is None:
+        arrivals = self._events.add(events.distinct(), batch_id)
+        if not arrivals.count:
             return
-        before, now = self._settled_until(batch_id - 1), self._settled_until(batch_id)
-        orders = self._orders(min(before + 1, span.first - self.pay_within), now, batch_id)
-        news = orders.where(~F.col("paid") | (F.col("second") <= before))
-        self._table.write(news.withColumn("dt", day_text("second")), batch_id)
+        before = self._settled_until(self._events.clock(before=batch_id))
+        first = min(before + 1, min(arrivals.minutes) - self.pay_within)
+        orders = self._orders(first, self._settled_until(self._events.clock()))
+        self._table.write(orders.where(~F.col("paid") | (F.col("second") <= before)), batch_id)
 
     def _unpaid(self, orders: DataFrame) -> DataFrame:
         return orders.where(~F.col("paid")).select(

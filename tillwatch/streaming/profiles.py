@@ -2,47 +2,73 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.cleaning import clean_events, with_user
-from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.profiles import daily_profiles
+from tillwatch.operators.cleaning import collapse_repeats, with_user
 from tillwatch.operators.traffic import topic_events
-from tillwatch.schema import EVENT_SCHEMA, PROFILE_SCHEMA, USER_DAY
-from tillwatch.sources.tables import StreamTable
+from tillwatch.schema import ACTION_DETAILS, ACTION_KEY, EVENT_SCHEMA, USER_DAY
+from tillwatch.sources.batch_table import BatchTable, Combine, merged_by
 from tillwatch.streaming.base import StreamJob
+from tillwatch.streaming.evidence import Evidence, filed_in_day
+
+_ACTION = [*ACTION_KEY, "dt"]
+
+
+def _per_address() -> Combine:
+    key = [*USER_DAY, "ip_address"]
+    return merged_by(key, actions=F.sum("actions"), first=F.min("first"), last=F.max("last"))
 
 
 class LiveProfiles(StreamJob):
     """Keeps one profile per user and day of arrival, equal to what the nightly batch computes.
 
-    A later copy of an action can displace the one that was counted and so take an address away,
-    which no running aggregate can undo. Each batch is therefore stored, and the profiles of the
-    users in it are computed again from their events of that day. That scans the day so far, so on
-    a busy topic choose a ``trigger`` of minutes.
+    A later copy of an action can displace the one that was counted and so take an address away.
+    A profile is therefore kept as actions per address. A batch looks up earlier copies of its own
+    actions, adds one for each new survivor and takes one off for each displaced one.
     """
 
     @cached_property
-    def _events(self) -> StreamTable:
-        return StreamTable(self.folder / "events", EVENT_SCHEMA)
+    def _copies(self) -> Evidence:
+        return Evidence(self.folder / "actions", EVENT_SCHEMA)
 
     @cached_property
-    def _table(self) -> StreamTable:
-        return StreamTable(self.folder / "table", PROFILE_SCHEMA, key=USER_DAY)
+    def _table(self) -> BatchTable:
+        return BatchTable(
+            self.folder / "table",
+            "user_id string, dt string, ip_address string, actions bigint, "
+            "first string, last string",
+            _per_address(),
+        )
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         return self._start_upserts(with_user(topic_events(messages)), self._write)
 
     def _write(self, events: DataFrame, batch_id: int) -> None:
-        written = Observation()
-        self._events.write(events.observe(written, F.collect_set("dt").alias("days")), batch_id)
-        days = written.get["days"]
-        if days:
-            touched = self._events.read_batch(batch_id, days).select(*USER_DAY).distinct()
-            history = lookup_join(self._events.read(days), touched, USER_DAY, "semi")
-            self._table.write(daily_profiles(clean_events(history)), batch_id)
+        arrivals = self._copies.add(filed_in_day(collapse_repeats(events)), batch_id)
+        details = F.struct(*ACTION_DETAILS)
+        changes = (
+            self._copies.near(arrivals, _ACTION)
+            .groupBy(*_ACTION)
+            .agg(F.min(details).alias("now"), F.min(F.when(~F.col("new"), details)).alias("before"))
+            .where("not now <=> before")
+            .selectExpr("*", "stack(2, now, 1L, before, -1L) as (survivor, actions)")
+            .where("survivor is not null")
+            .select(*USER_DAY, "survivor.ip_address", "actions", F.col("event_time").alias("first"))
+            .withColumns({"last": F.col("first"), "batch_id": F.lit(batch_id)})
+        )
+        self._table.write(_per_address()(changes), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        in_use = F.col("ip_address").isNotNull() & (F.col("actions") > 0)
+        return (
+            self._table.read()
+            .groupBy(*USER_DAY)
+            .agg(
+                F.sum("actions").alias("total_actions"),
+                F.count_if(in_use).alias("unique_ip_count"),
+                F.min("first").alias("first_active_time"),
+                F.max("last").alias("last_active_time"),
+            )
+        )

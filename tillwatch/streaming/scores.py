@@ -7,47 +7,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import DAY, floor_to, utc_day
-from tillwatch.models.fraud import FraudModel, behaviour_features
-from tillwatch.operators.cleaning import events_in, with_user
-from tillwatch.schema import ACTION_DETAILS, USER_DAY
-from tillwatch.sources.tables import StreamTable
-from tillwatch.streaming.base import StreamJob, thinned
+from tillwatch.models.fraud import FraudModel, daily_features
+from tillwatch.operators.cleaning import with_user
+from tillwatch.operators.staging import Staged
+from tillwatch.operators.traffic import topic_events
+from tillwatch.schema import ACTION_KEY, USER_DAY
+from tillwatch.sources.batch_table import BatchTable, Combine, merged_by
+from tillwatch.streaming.base import StreamJob
+from tillwatch.streaming.evidence import Evidence, filed_in_day
+
+_ACTION = [*ACTION_KEY, "dt"]
+
+
+def _per_user_day() -> Combine:
+    scored_in = F.when(F.col("fraud_score").isNotNull(), F.col("batch_id"))
+    latest_score = F.max_by("fraud_score", scored_in)
+    return merged_by(USER_DAY, actions=F.sum("actions"), fraud_score=latest_score)
 
 
 @dataclass
 class LiveScores(StreamJob):
     """Scores each user's day so far with a ``model`` that was trained on user-days.
 
-    The features are running aggregates in Spark's state, so a batch costs only its own events.
-    A day's state is dropped when the day after the next begins.
+    The features are running aggregates in Spark's state: one row of fixed size per user-day, which
+    is kept so that a message counts however late it is read. Actions are stored once, on disk, and
+    a batch looks only at those of its own minutes to tell which are new.
     """
 
     model: FraudModel
 
     @cached_property
-    def _table(self) -> StreamTable:
+    def _actions(self) -> Evidence:
+        columns = "user_id string, event_time string, item_id string, dt string"
+        return Evidence(self.folder / "actions", columns)
+
+    @cached_property
+    def _table(self) -> BatchTable:
         schema = "dt string, user_id string, actions bigint, fraud_score double"
-        return StreamTable(self.folder / "table", schema, key=USER_DAY)
+        return BatchTable(self.folder / "table", schema, _per_user_day())
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        midnight = F.timestamp_seconds(floor_to(F.unix_seconds("msg_time"), DAY)).alias("day")
-        events = with_user(events_in(messages.select("msg_value", midnight), "msg_value"))
-        # An event goes on twice: whole for the features, and without details to count its action.
-        whole = F.col("whole")
-        facts = (
-            thinned(events)
-            .withColumn("whole", F.explode(F.lit([True, False])))
-            .withColumns({name: F.when(whole, F.col(name)) for name in ACTION_DETAILS})
-        )
-        user_days = (
-            facts.withWatermark("day", "2 days")
-            .dropDuplicates()
-            .groupBy("day", "user_id")
-            .agg(F.count_if(~whole).alias("actions"), behaviour_features(F.count_if(whole)))
-        )
-        scores = self.model.score(user_days.withColumn("dt", utc_day("day")))
-        return self._start_upserts(scores, self._table.write)
+        events = with_user(topic_events(messages))
+        scores = self.model.score(daily_features(events))
+        return self._start_upserts(scores.unionByName(events.select(*_ACTION), True), self._write)
+
+    def _write(self, scores_and_actions: DataFrame, batch_id: int) -> None:
+        with Staged(scores_and_actions) as batch:
+            scores = batch.rows.where("fraud_score is not null").select(*USER_DAY, "fraud_score")
+            actions = batch.rows.where("fraud_score is null").select(*_ACTION).distinct()
+            arrivals = self._actions.add(filed_in_day(actions), batch_id)
+            added = self._actions.first_seen(arrivals, _ACTION).withColumn("actions", F.lit(1))
+            changes = scores.unionByName(added, True).withColumn("batch_id", F.lit(batch_id))
+            self._table.write(_per_user_day()(changes), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

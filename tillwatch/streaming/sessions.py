@@ -1,53 +1,80 @@
 """Users' visits, followed in the live stream."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import time_text, utc_day, utc_text
+from tillwatch.functions.times import MINUTE, floor_to, time_text
 from tillwatch.operators.activity import SESSION_GAP
-from tillwatch.session import overridden
-from tillwatch.streaming.base import StreamJob
+from tillwatch.operators.timeline import merge_spans
+from tillwatch.sources.batch_table import latest_by
+from tillwatch.streaming.base import TIMELY_ACTION, PatientJob, timely_actions
+from tillwatch.streaming.evidence import Evidence
 
-# Each task unites a user's actions before the shuffle, so a crawler arrives as a few rows.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_VISIT = ["user_id", "second"]
 
 
 @dataclass
-class SessionTracker(StreamJob):
-    """Publishes a visit once its user has been quiet for more than ``max_gap`` seconds."""
+class SessionTracker(PatientJob):
+    """Publishes a visit once its user has been quiet for more than ``max_gap`` seconds.
+
+    An action that is read later still extends, or unites, visits that are already published.
+    """
 
     max_gap: int = SESSION_GAP
 
-    _SCHEMA = "user_id string, start_time string, end_time string, actions bigint, dt string"
+    @cached_property
+    def _actions(self) -> Evidence:
+        return Evidence(self.folder / "actions", "user_id string, item_id string")
+
+    @cached_property
+    def _visits(self) -> Evidence:
+        """Visits under their last second. One that has become part of another has no start."""
+        columns = "user_id string, start bigint, actions bigint"
+        return Evidence(self.folder / "table", columns, latest_by(_VISIT))
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        # The extra millisecond keeps a gap of exactly max_gap inside the window.
-        visit = F.session_window("happened", f"{self.max_gap} seconds 1 millisecond")
-        visits = self._distinct_actions(messages).groupBy("user_id", visit).count()
-        with overridden(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
-            return self._start_appends(self._described(visits), "dt")
+        return self._start_upserts(timely_actions(messages), self._write)
 
-    def read(self) -> DataFrame:
-        return self._read_appends(self._SCHEMA).drop("dt")
+    def _write(self, actions: DataFrame, batch_id: int) -> None:
+        arrivals = self._actions.add(actions.distinct(), batch_id)
+        if not arrivals.count:
+            return
+        spans = (
+            self._actions.first_seen(arrivals, TIMELY_ACTION)
+            .groupBy("user_id", floor_to("second", self.max_gap + 1).alias("slot"))
+            .agg(F.min("second"), F.max("second"), F.count("*"))
+            .drop("slot")
+            .toDF("user_id", "start", "end", "actions")
+        )
+        first = min(arrivals.minutes) - self.max_gap
+        last = max(arrivals.minutes) + MINUTE + self.max_gap
+        ending_later = self._visits.history_in([(first, self._actions.clock())])
+        touched = ending_later.join(arrivals.rows.select("user_id").distinct(), "user_id", "semi")
+        known = latest_by(_VISIT)(touched).where(F.col("start") <= last)
 
-    def still_open(self) -> DataFrame:
-        """Read the visits that are not published yet, from the state of the last finished batch."""
-        checkpoint = self.folder / "checkpoint"
-        if not (checkpoint / "commits").names():
-            return self.read().limit(0)
-        state = self.folder.spark.read.format("statestore").load(checkpoint.uri)
-        return self._described(state.select("value.*")).drop("dt")
-
-    def _described(self, visits: DataFrame) -> DataFrame:
+        parts = spans.union(known.select("user_id", "start", "second", "actions"))
+        united = merge_spans(parts, ["user_id"], self.max_gap, ["actions"])
+        visits = united.withColumnRenamed("end", "second").unionByName(known.select(*_VISIT), True)
+        changes = visits.groupBy(*_VISIT).agg(*(F.max(n).alias(n) for n in ("start", "actions")))
+        self._visits.write(changes, batch_id)
+
+    def _described(self, finished: bool) -> DataFrame:
+        quiet = F.col("second") < self._actions.clock() - self._waiting_time - self.max_gap
+        visits = self._visits.read().where((F.col("actions") > 0) & (quiet == finished))
         return visits.select(
             "user_id",
-            utc_text("session_window.start").alias("start_time"),
-            time_text(F.unix_seconds("session_window.end") - self.max_gap).alias("end_time"),
-            F.col("count").alias("actions"),
-            utc_day("session_window.start").alias("dt"),
+            time_text("start").alias("start_time"),
+            time_text("second").alias("end_time"),
+            "actions",
         )
+
+    def read(self) -> DataFrame:
+        return self._described(finished=True)
+
+    def still_open(self) -> DataFrame:
+        """Read the visits that are not published yet."""
+        return self._described(finished=False)
