@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.columns import named
+from tillwatch.functions.columns import evaluated_once, named
 from tillwatch.llm.suffix_automaton import SuffixAutomaton
 from tillwatch.llm.words import NOT_ALPHANUMERIC, Words, chained
 from tillwatch.llm.workers import as_lists, text_function
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.staging import Staged
 
 _OVERLAP = (
@@ -144,15 +145,16 @@ def _overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, block_words: int
 ) -> DataFrame:
     """Per row: the whole ``record`` and its ``overlap`` with all items."""
-    rows = docs.select(
-        F.struct(*map(named, docs.columns)).alias("record"),
-        F.lit(None).cast(StructType.fromDDL(_OVERLAP)).alias("overlap"),
-    )
-    blocks, staged = _item_blocks(benchmark, block_words), None
-    rows = _scanned(rows, next(blocks), rule.window)
+    records = docs.select(F.struct(*map(named, docs.columns)).alias("record"))
+    records = records.withColumn("digest", F.unhex(F.sha2("record.text", 256)))
+    nothing = F.lit(None).cast(StructType.fromDDL(_OVERLAP))
+    blocks = _item_blocks(benchmark, block_words)
+    rows = _scanned(records.withColumn("overlap", nothing), next(blocks), rule.window)
     for items in blocks:
-        staged = staged.succeeded_by(rows) if staged else Staged(rows)
-        rows = _scanned(staged.rows, items, rule.window)
+        # Only the overlaps of texts with hits are written, and handed on to the next pass.
+        hits = rows.select("digest", evaluated_once(F.col("overlap")).alias("overlap"))
+        earlier = Staged(hits.where(F.size("overlap.spans") > 0).distinct()).rows
+        rows = _scanned(lookup_join(records, earlier, ["digest"], "left"), items, rule.window)
 
     zero = F.lit(0).cast("long")
     hit = F.aggregate("overlap.spans", zero, lambda total, span: total + _length(span))
