@@ -14,6 +14,9 @@ from tillwatch.functions.bits import WORD_BITS, bit_at, bits_below, has_bit
 from tillwatch.functions.columns import evaluated_once, or_zero
 from tillwatch.functions.times import HOUR, MINUTE, epoch_second, floor_to
 
+# This many characters of an IPv4 address settle its first two numbers.
+_TIE_PREFIX = 7
+
 
 def timed(events: DataFrame) -> DataFrame:
     """Keep the rows with a valid ``event_time`` and add it as the epoch ``second``."""
@@ -102,20 +105,21 @@ def gap_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_previous(rows: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     """Add each key's ``previous`` row as a struct, in the order of ``second`` and ``tie_break``.
 
-    Rows find their predecessor within their minute. Only each minute's first and last row then
-    meet the key's other minutes.
+    Rows find their predecessor among those of their second whose ``tie_break`` text starts alike.
+    Only the first and last of those meet the rest of their minute, and only a minute's first and
+    last row meet the key's other minutes.
     """
     order = ["second", tie_break]
     row = F.struct(*(name for name in rows.columns if name not in keys))
-    rows = rows.withColumn("minute", floor_to("second", MINUTE))
-    within = Window.partitionBy(*keys, "minute").orderBy(*order)
-    inner = F.lag("second").over(within).isNotNull() & F.lead("second").over(within).isNotNull()
-    rows = rows.withColumns(
-        {"previous": F.lag(row).over(within), "lane": F.when(inner, F.col("minute"))}
-    )
-    across = Window.partitionBy(*keys, "lane").orderBy(*order)
-    previous = F.coalesce("previous", F.lag(row).over(across))
-    return rows.withColumn("previous", previous).drop("minute", "lane")
+    alike = F.xxhash64("second", F.substring(tie_break, 1, _TIE_PREFIX))
+    rows = rows.withColumns({"previous": F.lit(None), "lane": alike, "inner": F.lit(False)})
+    for wider_lane in (floor_to("second", MINUTE), F.lit(None), F.lit(None)):
+        lane = Window.partitionBy(*keys, "inner", "lane").orderBy(*order)
+        between = F.lag("second").over(lane).isNotNull() & F.lead("second").over(lane).isNotNull()
+        previous = F.coalesce("previous", F.lag(row).over(lane))
+        rows = rows.withColumns({"previous": previous, "inner": F.col("inner") | between})
+        rows = rows.withColumn("lane", F.when(F.col("inner"), F.col("lane")).otherwise(wider_lane))
+    return rows.drop("lane", "inner")
 
 
 def merge_spans(
