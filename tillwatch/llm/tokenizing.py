@@ -6,7 +6,6 @@ the library is asked only once for each distinct piece. The ids are those of enc
 text. Tokenizers of any other kind are given whole texts.
 """
 
-import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -19,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwatch.llm.words import WHITE_SPACE, chained, eight_bytes, text_bytes
 from tillwatch.llm.workers import as_binaries, offsets_of, run_positions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers up to 2 ** 21 pieces of up to 23 bytes, and their ids, in 128 MB.
-_MEMORY_BITS, _KEY_BYTES, _MEMORY_IDS = 21, 23, 2**24
+# A worker remembers up to 2 ** 20 pieces of up to 23 bytes, and their ids, in 64 MB.
+_MEMORY_BITS, _KEY_BYTES, _MEMORY_IDS = 20, 23, 2**23
 
 _OTHER, _SPACE, _LETTER, _MARK = range(4)
 
@@ -57,14 +57,14 @@ def _safe_cuts(raw: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _encodes_piecewise(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _encodes_piecewise(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
     )
 
 
@@ -124,7 +124,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._piecewise = _encodes_piecewise(json.loads(definition))
+        self._piecewise = _encodes_piecewise(self._tokenizer)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._memory = _PieceMemory()
 

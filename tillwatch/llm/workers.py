@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources.shipping import ship_library
@@ -14,6 +14,19 @@ from tillwatch.sources.shipping import ship_library
 # Texts are worked on this many bytes at a time, so the arrays made from them stay in the cache.
 SLICE_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def prepare_workers() -> None:
+    """Ship the library and, unless the session has chosen a size, keep Arrow batches small.
+
+    By default a batch of texts takes tens of megabytes, several times over and outside the heap.
+    """
+    ship_library()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def weighed_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges that weigh at most ``limit`` plus their last item."""
@@ -70,7 +83,7 @@ def text_function(
 
     It is given whole texts, about ``slice_bytes`` at a time.
     """
-    ship_library()
+    prepare_workers()
 
     def apply(*columns: pa.Array) -> pa.Array:
         ranges = text_ranges(columns[0], slice_bytes)
@@ -85,7 +98,7 @@ def map_batches(
     returns: str,
 ) -> DataFrame:
     """Stream each partition through ``work``."""
-    ship_library()
+    prepare_workers()
     return rows.mapInArrow(work, returns)
 
 
@@ -93,5 +106,5 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], returns: str
 ) -> DataFrame:
     """Apply ``work`` to each group. The caller sees to it that groups are of bounded size."""
-    ship_library()
+    prepare_workers()
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), returns)
