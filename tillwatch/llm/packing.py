@@ -106,12 +106,13 @@ def cut_pieces(
     )
 
 
-def _ranked(pieces: Staged) -> DataFrame:
+def _ranked(pieces: DataFrame, lanes: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, a lane at a time, so no length is a hot key."""
-    lanes = pieces.rows.groupBy("length", "lane").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot")) - 1
-    return pieces.rows.join(lanes.withColumn("before", before), ["length", "lane"]).select(
+    # A task gets about one lane per length, which it can hash instead of sorting the pieces twice.
+    starts = lanes.withColumn("before", before).hint("shuffle_hash")
+    return pieces.join(starts, ["length", "lane"]).select(
         "record", "length", (F.col("before") + in_lane).alias("rank")
     )
 
@@ -125,13 +126,14 @@ def assign_slots(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     spark = pieces.sparkSession
     cut = Staged(pieces.drop("sequence_id", "offset"))
     lane = F.pmod("lot", F.lit(shuffle_partitions(spark))).alias("lane")
-    dealt = cut.succeeded_by(with_lots(cut.rows).select("*", "record.length", lane))
+    dealt = with_lots(cut.rows).select("*", "record.length", lane)
+    lanes = Staged(dealt.groupBy("length", "lane").count()).rows
 
-    runs = plan_slots(dict(dealt.rows.groupBy("length").count().collect()), capacity)
+    runs = plan_slots(dict(lanes.groupBy("length").sum("count").collect()), capacity)
     schema = ", ".join(f"{name} long" for name in SlotRun._fields)
     plan = literal_rows(spark, (run._asdict() for run in runs), schema)
     return (
-        _ranked(dealt)
+        _ranked(dealt, lanes)
         .join(F.broadcast(plan), "length")
         .withColumn("slot", F.col("rank") - F.col("first_rank"))
         .where("slot >= 0 and slot < pieces")
