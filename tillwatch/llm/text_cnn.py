@@ -17,7 +17,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwatch.llm.words import NOT_ALPHANUMERIC, Words, chained
-from tillwatch.llm.workers import offsets_of, run_positions
+from tillwatch.llm.workers import offsets_of, run_positions, text_ranges
 
 _PREFIX_BYTES = (4, 6, 8)
 
@@ -63,6 +63,17 @@ def _word_buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, n
     return chained(features, kinds) >> np.uint64(64 - bits), numbers, words.offsets
 
 
+def _word_buckets_in_slices(texts: pa.Array, bits: int):
+    """:func:`_word_buckets` of many texts, in little more memory than the result takes."""
+    parts = [_word_buckets(texts[a:b], bits) for a, b in [(0, 0), *text_ranges(texts, 2**21)]]
+    buckets, words, offsets = zip(*parts)
+    rows = np.vstack(buckets)
+    _, firsts, merged = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+    renumbered = np.split(merged.astype(np.int32), np.cumsum(list(map(len, buckets))))
+    words = np.concatenate(list(map(np.take, renumbered, words)))
+    return rows[firsts], words, offsets_of(np.concatenate(list(map(np.diff, offsets))))
+
+
 class _Adam:
     """The Adam optimiser, updating the given arrays in place."""
 
@@ -89,7 +100,7 @@ class TextCnn:
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: CnnSettings = CnnSettings()):
         self.settings = settings
         random = np.random.default_rng(settings.seed)
-        buckets, words, offsets = _word_buckets(texts, settings.bucket_bits)
+        buckets, words, offsets = _word_buckets_in_slices(texts, settings.bucket_bits)
         self._start_embeddings(buckets, words, offsets, labels, random)
         self._start_layers(random)
         if len(labels):
