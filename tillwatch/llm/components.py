@@ -35,7 +35,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component`` for the nodes that reach a smaller id than their own.
 
-    In each round a node takes its smallest neighbour as its parent, moves on to its grandparent,
+    In each pass a node takes its smallest neighbour as its parent, moves on to its grandparent,
     and hands its other links over to its parent (after Liu and Tarjan, 2019). Paths halve, the
     links never get more, and all steps are aggregations or salted joins, so a component may be of
     any size.
