@@ -7,13 +7,12 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, moment
+from tests.support import START, moment, overridden
 from tillwatch.days import checked_day, checked_days, day_range
 from tillwatch.functions.addresses import ipv4_number
 from tillwatch.functions.columns import counter_value
 from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import epoch_second, is_timely, time_text, utc_day, utc_text
-from tillwatch.session import overridden
 
 
 def check(spark, expression, cases: dict) -> None:

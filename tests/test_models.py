@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import alert, bag, clicks, event, moment
+from tests.support import alert, bag, clicks, event, moment, overridden
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.models import fraud, lookalikes
 from tillwatch.models.forecast import forecast_last_week
@@ -15,7 +15,6 @@ from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.traffic import topic_events
 from tillwatch.plans import learning, learning_sql, streams, streams_sql, traffic_sql
 from tillwatch.schema import USER_DAY
-from tillwatch.session import overridden
 from tillwatch.sources.topic import TopicReplay
 from tillwatch.streaming.scores import LiveScores
 

@@ -3,12 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.operators import joins, staging
 from tillwatch.operators.ranking import with_place
 from tillwatch.plans import behaviour, graphs, rules, serving, streams, traffic
-from tillwatch.session import overridden
 
 UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 

@@ -9,7 +9,7 @@ from tillwatch.operators.pairs import order_links
 from tillwatch.operators.staging import Staged
 
 # How many layers are peeled before the links are written anew, without those of fallen nodes.
-_LAYERS_PER_ROUND = 24
+_LAYERS_PER_WRITE = 24
 
 _NODE_KINDS = {"user_id": "user", "item_id": "item"}
 _NODE = ["node_kind", "node_id"]
@@ -44,7 +44,7 @@ def _peeled(core: Staged, min_degree: int) -> Staged:
     start = {"lost": F.lit(0), "fallen": F.lit(True), "falling": F.lit(True)}
     touched = Staged(weak.withColumns(start), falling=F.count_if("falling"))
     fallen = F.col("degree") - F.sum("lost") < min_degree
-    for _ in range(_LAYERS_PER_ROUND):
+    for _ in range(_LAYERS_PER_WRITE):
         if not touched.totals["falling"]:
             break
         falling = touched.rows.where("falling").select(F.concat(*_NODE).alias("neighbour"))

@@ -54,23 +54,23 @@ def _further(hops: Column | int) -> Column:
 def distance_to_listed(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each user with a path to a listed one: the fewest hops, and the smallest such user.
 
-    A search from all listed users at once. In each round, the users whose route has improved offer
-    it to their neighbours, and along shortcuts that double in length from round to round. So a
-    chain of accounts takes rounds logarithmic in its length. After n rounds all routes of up to n
+    A search from all listed users at once. In each pass, the users whose route has improved offer
+    it to their neighbours, and along shortcuts that double in length from pass to pass. So a
+    chain of accounts takes passes logarithmic in its length. After n passes all routes of up to n
     hops are final, and the links of their users are dropped.
     """
     links = Staged(device_links(raw))
     listed = listed_users(alerts).join(links.rows.select("user_id").distinct(), "user_id")
     start = F.struct(F.lit(0).alias("hops"), F.col("user_id").alias("nearest_listed"))
-    rounds = [Staged(listed.withColumn("route", start))]
+    passes = [Staged(listed.withColumn("route", start))]
     shared = links.rows.groupBy("device_id").count().where(F.col("count") > 1)
     links = links.succeeded_by(links.join(shared, "device_id", "semi"))
     doublings, shortcuts = _shortcuts(_chain_steps(links)), []
     best = F.min("route").alias("route")
-    while rounds[-1].count:
-        improved, known = rounds[-1].rows, Staged.union(rounds).toDF("known_user", "known")
-        if len(rounds) % _STEPS_PER_STAGE == 0:
-            settled = known.where(F.col("known.hops") < len(rounds) - 1).toDF("user_id", "route")
+    while passes[-1].count:
+        improved, known = passes[-1].rows, Staged.union(passes).toDF("known_user", "known")
+        if len(passes) % _STEPS_PER_STAGE == 0:
+            settled = known.where(F.col("known.hops") < len(passes) - 1).toDF("user_id", "route")
             links = links.succeeded_by(links.join(settled, "user_id", "anti"))
         devices = links.join(improved, "user_id").groupBy("device_id").agg(best)
         offers = links.join(devices, "device_id").select("user_id", _further(1))
@@ -78,11 +78,11 @@ def distance_to_listed(raw: DataFrame, alerts: DataFrame) -> DataFrame:
             leaps = Staged.union(shortcuts).join(improved, "user_id")
             offers = offers.union(leaps.select("target", _further(F.col("length"))))
         no_better = F.expr("user_id = known_user and route >= known")
-        rounds.append(Staged(offers.groupBy("user_id").agg(best).join(known, no_better, "anti")))
+        passes.append(Staged(offers.groupBy("user_id").agg(best).join(known, no_better, "anti")))
         shortcuts.extend(islice(doublings, 1))
     for table in (links, *shortcuts):
         table.discard()
-    return Staged.union(rounds).groupBy("user_id").agg(best).select("user_id", "route.*")
+    return Staged.union(passes).groupBy("user_id").agg(best).select("user_id", "route.*")
 
 
 def propagated_risk(

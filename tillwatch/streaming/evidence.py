@@ -6,6 +6,8 @@ is read, and a batch reads only the minutes that it touches.
 """
 
 from collections.abc import Iterable, Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ from tillwatch.sources.files import Location
 # The room that one key's hash takes in a broadcast table.
 _HASH_BYTES = 32
 
+# A scan is given at most this many ranges of time, and reads through the narrower gaps.
+_MAX_RANGES = 64
+
 # The clock of a stream that has not seen a fact yet: long before any valid time.
 _NOT_STARTED = -(2**60)
 
@@ -48,14 +53,12 @@ def filed_in_day(events: DataFrame) -> DataFrame:
 
 
 def _ranges(minutes: Iterable[int], margin: int) -> list[tuple[int, int]]:
-    """The seconds of the minutes and ``margin`` more on each side, as disjoint inclusive ranges."""
-    ranges = []
-    for minute in sorted(minutes):
-        first = minute - margin
-        if ranges and first <= ranges[-1][1] + 1:
-            first = ranges.pop()[0]
-        ranges.append((first, minute + MINUTE - 1 + margin))
-    return ranges
+    """Inclusive ranges that cover the minutes and ``margin`` more seconds on each side."""
+    minutes = sorted(minutes)
+    gaps = [(a, b) for a, b in pairwise(minutes) if b - a > MINUTE + 2 * margin]
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [*minutes[:1], *chain.from_iterable(widest), *minutes[-1:]]
+    return [(a - margin, b + MINUTE - 1 + margin) for a, b in zip(bounds[::2], bounds[1::2])]
 
 
 class Evidence(BatchTable):
