@@ -23,13 +23,16 @@ from tillwatch.functions.columns import named, row_hash
 from tillwatch.llm.components import smallest_reachable, spanning_links
 from tillwatch.llm.minhash import CirculantMinHash, ShingleSets
 from tillwatch.llm.workers import as_lists, as_struct, map_groups, offsets_of, text_function
-from tillwatch.operators.joins import lookup_join, salted_join
+from tillwatch.operators.joins import hot_key_join, lookup_join, salted_join
 from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
 
 # A tile compares two blocks of about this many shingles. A document weighs at least a thousandth.
 BLOCK_SHINGLES = 250_000
 
+# Documents that share fewer buckets with their leader are seldom similar, and skip the second step.
+_PROMISING_BUCKETS = 3
+
 # A tile counts common shingles in a matrix of documents by so many shingles at a time.
 _MATRIX_COLUMNS = 2048
 
@@ -70,30 +73,34 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) ->
     return texts.select("doc_id", text_function(shingle, "array<long>")("text").alias("shingles"))
 
 
-def _candidates(distinct_sets: DataFrame) -> DataFrame:
+def _candidates(distinct_sets: DataFrame) -> Staged:
     """Documents with their shared ``buckets``. ``centrality`` sums the sizes of those."""
     members = distinct_sets.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    shared = Staged(members.groupBy("bucket").count().where("count > 1"))
-    return (
-        lookup_join(members, shared.rows, ["bucket"])
-        .groupBy("doc_id", "size")
-        .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-    )
+    with Staged(members.groupBy("bucket").count().where("count > 1")) as shared:
+        return Staged(
+            lookup_join(members, shared.rows, ["bucket"])
+            .groupBy("doc_id", "size")
+            .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+        )
 
 
 def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify each document against the leader of most of its buckets."""
+    """Verify each document against the leader of most of its buckets, if that looks promising."""
     members = candidates.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
-    pairs = Staged(
-        salted_join(members, leaders, ["bucket"])
-        .where("doc_id != leader.doc_id")
-        .groupBy("doc_id", "leader")
-        .count()
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("count", "leader"))["leader"]["doc_id"].alias("leader"))
-    )
-    paired = pairs.join(sets.toDF("leader", "led_by"), "leader").join(sets, "doc_id")
+    most_central = F.max(F.struct("centrality", "doc_id")).alias("leader")
+    with Staged(members.groupBy("bucket").agg(most_central)) as leaders:
+        pairs = Staged(
+            lookup_join(members, leaders.rows, ["bucket"])
+            .where("doc_id != leader.doc_id")
+            .groupBy("doc_id", "leader")
+            .count()
+            .where(F.col("count") >= _PROMISING_BUCKETS)
+            .groupBy("doc_id")
+            .agg(F.max(F.struct("count", "leader"))["leader"]["doc_id"].alias("leader"))
+        )
+    followers = lookup_join(sets, pairs.rows, ["doc_id"])
+    leading = lookup_join(sets.toDF("leader", "led_by"), pairs.rows, ["leader"], "semi")
+    paired = hot_key_join(followers, leading, "leader", pairs.hot_keys("leader"))
     sizes = (F.array_intersect("shingles", "led_by"), "shingles", "led_by")
     similar = similarity.reached_by(*(F.size(shingles).cast("long") for shingles in sizes))
     return paired.where(similar).select("doc_id", "leader").toDF("node", "other")
@@ -101,22 +108,25 @@ def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Simila
 
 def _still_open(members: DataFrame) -> Staged:
     """Members of the buckets that hold several components, with the bucket's ``smallest`` size."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("open"), F.min("size").alias("smallest")
-    )
-    return Staged(salted_join(members, buckets.where("open").drop("open"), ["bucket"]))
+    buckets = members.groupBy("bucket").agg(_several_components(), F.min("size").alias("smallest"))
+    with Staged(buckets.where("several").drop("several")) as mixed:
+        return Staged(lookup_join(members, mixed.rows, ["bucket"]))
+
+
+def _several_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("several")
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Staged:
     """Keep the members that would be similar to another if it had all their ``shared`` shingles."""
-    documents = members.select("doc_id", "component").distinct().join(sets, "doc_id")
+    documents = lookup_join(sets, members.select("doc_id", "component").distinct(), ["doc_id"])
     uses = documents.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread"))
-    shared = salted_join(uses.drop("component"), spread.where("spread"), ["shingle"])
-    counts = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
     common = F.least("shared", "size")
     possible = similarity.reached_by(common, F.col("size"), F.greatest("smallest", common))
-    return members.join(counts, "doc_id").where(possible).drop("shared", "smallest")
+    with Staged(uses.groupBy("shingle").agg(_several_components()).where("several")) as spread:
+        shared = lookup_join(uses, spread.rows.select("shingle"), ["shingle"], "semi")
+        counts = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
+        return Staged(members.join(counts, "doc_id").where(possible).drop("shared", "smallest"))
 
 
 def _tiles(members: Staged) -> DataFrame:
@@ -183,7 +193,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _near_links(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all similar sets that share a bucket."""
-    candidates = Staged(_candidates(distinct_sets))
+    candidates = _candidates(distinct_sets)
     sets = Staged(_shingle_sets(docs, candidates.rows, similarity))
     components = smallest_reachable(_links_to_leaders(candidates.rows, sets.rows, similarity))
     links = components.toDF("node", "other")
@@ -193,15 +203,16 @@ def _near_links(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarit
         placed.select("doc_id", "component", "size", F.explode("buckets").alias("bucket"))
     )
     if members.count:
-        members = _still_open(Staged(_able_to_link(members.rows, sets.rows, similarity)).rows)
+        with members, _able_to_link(members.rows, sets.rows, similarity) as able:
+            members = _still_open(able.rows)
     if members.count:
         tile = ["bucket", "low", "high"]
         filled = _tiles(members).join(sets.rows, "doc_id")
         spread = filled.repartition(shuffle_partitions(docs.sparkSession), *tile)
         compare = partial(_links_in_tile, similarity=similarity)
         links = links.union(Staged(map_groups(spread, tile, compare, "node long, other long")).rows)
-    candidates.discard()
-    sets.discard()
+    for table in (candidates, sets, members):
+        table.discard()
     return links
 
 
