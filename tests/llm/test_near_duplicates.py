@@ -64,11 +64,11 @@ def test_signatures_are_minima_under_one_permutation_shifted_circularly():
 
 
 def test_signatures_agree_as_often_as_sets_overlap():
-    rng, errors = random.Random(0), []
+    rng, minhash, errors = random.Random(0), CirculantMinHash(), []
     for _ in range(200):
         text = prose(rng, 300)
         pair = [text, edited(rng, text, 9)]
-        first, second = CirculantMinHash().signatures(ShingleSets.of(pa.array(pair), 5))
+        first, second = minhash.signatures(ShingleSets.of(pa.array(pair), 5))
         a, b = map(shingles, pair)
         errors.append((first == second).mean() - len(a & b) / len(a | b))
     assert abs(np.mean(errors)) < 0.01
@@ -95,7 +95,7 @@ def test_odd_and_tangled_rows_in_small_tiles_with_every_join_salted(table, monke
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     docs = odd_documents() + tangled_documents()
     found = near_duplicate_groups(with_clashing_columns(table(docs)))
-    assert bag(found) == bag(all_pairs_groups(docs))
+    assert bag(found.drop("text_hash")) == bag(all_pairs_groups(docs))
 
 
 def test_big_groups_of_near_copies_and_of_a_shared_passage_need_no_tiles(table, monkeypatch):
@@ -110,7 +110,7 @@ def test_big_groups_of_near_copies_and_of_a_shared_passage_need_no_tiles(table,
 
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
     rows = [(3, "same"), (3, "same"), (4, "SAME"), (5, "b"), (5, "a"), (6, None), (7, None)]
-    docs = with_clashing_columns(table([*rows, (None, "same")]))
+    docs = with_clashing_columns(table([*rows, (5, "same"), (None, "same")]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(3, "same"), (5, "a"), (5, "b"), (6, None), (7, None), (None, "same")]

@@ -2,7 +2,7 @@
 
 Every two documents that share a bucket are accounted for, yet no bucket's pairs are ever listed:
 
-1. Documents with equal shingle sets count as one.
+1. Documents with equal shingle sets become one ``node``.
 2. Each document is compared with one leader, the most central member of its buckets. That settles
    a group of near copies of any size with one comparison per member.
 3. In buckets that still hold several components, a member is dropped if too few of its shingles
@@ -36,6 +36,9 @@ _PROMISING_BUCKETS = 3
 # A tile counts common shingles in a matrix of documents by so many shingles at a time.
 _MATRIX_COLUMNS = 2048
 
+# What tells rows apart even if ids repeat.
+_ROW = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,7 +53,7 @@ class Similarity:
 
 
 def _sketches(docs: DataFrame, similarity: Similarity, minhash: CirculantMinHash) -> DataFrame:
-    """Per row: ``doc_id``, and the ``size``, ``digest`` and ``buckets`` of its shingle set."""
+    """Per row: the _ROW columns and the ``size``, ``digest`` and ``buckets`` of its shingle set."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, similarity.shingle_words)
@@ -59,51 +62,51 @@ def _sketches(docs: DataFrame, similarity: Similarity, minhash: CirculantMinHash
         return as_struct(size=sets.sizes, digest=sets.digests(), buckets=buckets)
 
     sketched = text_function(sketch, "size long, digest binary, buckets array<long>")
-    return docs.select("doc_id", sketched("text").alias("sketch")).select("doc_id", "sketch.*")
+    return docs.withColumn("sketch", sketched("text")).select(*_ROW, "sketch.*")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full ``shingles`` of the wanted documents. The other texts are not even split."""
+    """The full ``shingles`` of each wanted ``node``. The other texts are not even split."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, similarity.shingle_words)
         return as_lists(sets.hashes.view(np.int64), sets.offsets)
 
-    texts = lookup_join(docs, wanted.select("doc_id"), ["doc_id"], "semi").distinct()
-    return texts.select("doc_id", text_function(shingle, "array<long>")("text").alias("shingles"))
+    texts = lookup_join(docs, wanted.select("node", *_ROW), _ROW).select("node", "text").distinct()
+    return texts.select("node", text_function(shingle, "array<long>")("text").alias("shingles"))
 
 
 def _candidates(distinct_sets: DataFrame) -> Staged:
     """Documents with their shared ``buckets``. ``centrality`` sums the sizes of those."""
-    members = distinct_sets.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    members = distinct_sets.withColumn("bucket", F.explode("buckets"))
     with Staged(members.groupBy("bucket").count().where("count > 1")) as shared:
         return Staged(
-            lookup_join(members, shared.rows, ["bucket"])
-            .groupBy("doc_id", "size")
+            lookup_join(members.drop("buckets", "digest"), shared.rows, ["bucket"])
+            .groupBy("node", "size", *_ROW)
             .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
         )
 
 
 def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify each document against the leader of most of its buckets, if that looks promising."""
-    members = candidates.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
-    most_central = F.max(F.struct("centrality", "doc_id")).alias("leader")
+    members = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
+    most_central = F.max(F.struct("centrality", "node")).alias("leader")
     with Staged(members.groupBy("bucket").agg(most_central)) as leaders:
         pairs = Staged(
             lookup_join(members, leaders.rows, ["bucket"])
-            .where("doc_id != leader.doc_id")
-            .groupBy("doc_id", "leader")
+            .where("node != leader.node")
+            .groupBy("node", "leader")
             .count()
             .where(F.col("count") >= _PROMISING_BUCKETS)
-            .groupBy("doc_id")
-            .agg(F.max(F.struct("count", "leader"))["leader"]["doc_id"].alias("leader"))
+            .groupBy("node")
+            .agg(F.max(F.struct("count", "leader"))["leader"]["node"].alias("leader"))
         )
-    followers = lookup_join(sets, pairs.rows, ["doc_id"])
+    followers = lookup_join(sets, pairs.rows, ["node"])
     leading = lookup_join(sets.toDF("leader", "led_by"), pairs.rows, ["leader"], "semi")
     paired = hot_key_join(followers, leading, "leader", pairs.hot_keys("leader"))
     sizes = (F.array_intersect("shingles", "led_by"), "shingles", "led_by")
     similar = similarity.reached_by(*(F.size(shingles).cast("long") for shingles in sizes))
-    return paired.where(similar).select("doc_id", "leader").toDF("node", "other")
+    return paired.where(similar).select("node", "leader").toDF("node", "other")
 
 
 def _still_open(members: DataFrame) -> Staged:
@@ -119,14 +122,14 @@ def _several_components() -> Column:
 
 def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Staged:
     """Keep the members that would be similar to another if it had all their ``shared`` shingles."""
-    documents = lookup_join(sets, members.select("doc_id", "component").distinct(), ["doc_id"])
-    uses = documents.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    documents = lookup_join(sets, members.select("node", "component").distinct(), ["node"])
+    uses = documents.select("node", "component", F.explode("shingles").alias("shingle"))
     common = F.least("shared", "size")
     possible = similarity.reached_by(common, F.col("size"), F.greatest("smallest", common))
     with Staged(uses.groupBy("shingle").agg(_several_components()).where("several")) as spread:
         shared = lookup_join(uses, spread.rows.select("shingle"), ["shingle"], "semi")
-        counts = shared.groupBy("doc_id").agg(F.count("*").alias("shared"))
-        return Staged(members.join(counts, "doc_id").where(possible).drop("shared", "smallest"))
+        counts = shared.groupBy("node").agg(F.count("*").alias("shared"))
+        return Staged(members.join(counts, "node").where(possible).drop("shared", "smallest"))
 
 
 def _tiles(members: Staged) -> DataFrame:
@@ -147,21 +150,26 @@ def _tiles(members: Staged) -> DataFrame:
             F.ceil((F.sum("weight") - largest["weight"]) / BLOCK_SHINGLES).alias("blocks"),
         )
     )
-    inside, lot = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    inside, lot = F.col("component") == F.col("largest"), F.xxhash64("node")
     block = F.when(inside, -1 - F.pmod(lot, "own_blocks")).otherwise(F.pmod(lot, "blocks"))
     partners = F.sequence(F.when(inside, 0).otherwise(-F.col("own_blocks")), F.col("blocks") - 1)
     return (
         members.join(layouts, "bucket")
-        .select("bucket", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
+        .withColumn("partner", F.explode(partners))
+        .select("bucket", "node", "component", block.alias("block"), "partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner")
     )
 
 
 def _common_counts(first: pa.ChunkedArray, second: pa.ChunkedArray) -> np.ndarray:
-    """The size of the intersection of every set in ``first`` with every set in ``second``."""
+    """The size of the intersection of every set in ``first`` with every other set in ``second``."""
     shingles = [pc.list_flatten(sets).to_numpy() for sets in (first, second)]
-    both = np.intersect1d(*shingles)
+    if first is second:
+        distinct, uses = np.unique(shingles[0], return_counts=True)
+        both = distinct[uses > 1]
+    else:
+        both = np.intersect1d(*shingles)
 
     def incidences(sets: pa.ChunkedArray, values: np.ndarray):
         columns = pc.index_in(values, pa.array(both)).fill_null(-1).to_numpy()
@@ -180,40 +188,62 @@ def _common_counts(first: pa.ChunkedArray, second: pa.ChunkedArray) -> np.ndarra
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     low, high = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-    sizes = [pc.list_value_length(side["shingles"]).to_numpy() for side in (low, high)]
-    common = _common_counts(low["shingles"], high["shingles"])
+    first = low["shingles"]
+    second = first if len(low) == len(high) == len(tile) else high["shingles"]
+    sizes = [pc.list_value_length(sets).to_numpy() for sets in (first, second)]
+    common = _common_counts(first, second)
     rows, columns = np.nonzero(similarity.reached_by(common, sizes[0][:, None], sizes[1]))
-    return spanning_links(low["doc_id"].to_numpy()[rows], high["doc_id"].to_numpy()[columns])
+    return spanning_links(low["component"].to_numpy()[rows], high["component"].to_numpy()[columns])
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _compared_in_tiles(members: Staged, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    tile = ["bucket", "low", "high"]
+    filled = salted_join(_tiles(members), sets, ["node"])
+    spread = filled.repartition(shuffle_partitions(sets.sparkSession), *tile)
+    compare = partial(_links_in_tile, similarity=similarity)
+    return map_groups(spread, tile, compare, "node long, other long")
 
 
-def _near_links(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect all similar sets that share a bucket."""
+def _components(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components that result from linking all similar sets that share a bucket."""
     candidates = _candidates(distinct_sets)
     sets = Staged(_shingle_sets(docs, candidates.rows, similarity))
     components = smallest_reachable(_links_to_leaders(candidates.rows, sets.rows, similarity))
-    links = components.toDF("node", "other")
 
     placed = _with_component(candidates.rows, components)
     members = _still_open(
-        placed.select("doc_id", "component", "size", F.explode("buckets").alias("bucket"))
+        placed.select("node", "component", "size", F.explode("buckets").alias("bucket"))
     )
     if members.count:
         with members, _able_to_link(members.rows, sets.rows, similarity) as able:
             members = _still_open(able.rows)
-    if members.count:
-        tile = ["bucket", "low", "high"]
-        filled = _tiles(members).join(sets.rows, "doc_id")
-        spread = filled.repartition(shuffle_partitions(docs.sparkSession), *tile)
-        compare = partial(_links_in_tile, similarity=similarity)
-        links = links.union(Staged(map_groups(spread, tile, compare, "node long, other long")).rows)
-    for table in (candidates, sets, members):
-        table.discard()
-    return links
+    with candidates, sets, members:
+        if not members.count:
+            return components
+        wanted = lookup_join(sets.rows, members.rows.select("node").distinct(), ["node"], "semi")
+        with Staged(_compared_in_tiles(members, wanted, similarity)) as links:
+            return smallest_reachable(links.rows.union(components)) if links.count else components
+
+
+def _named_groups(distinct_sets: DataFrame, components: DataFrame) -> Staged:
+    """The ``component_id``, its group's smallest document, of each ``digest`` that has company."""
+    sets = distinct_sets.select("node", "digest", "doc_id", "copies")
+    with Staged(_with_component(sets, components)) as placed:
+        groups = placed.rows.groupBy("component").agg(
+            F.min("doc_id").alias("component_id"), F.sum("copies").alias("rows")
+        )
+        members = placed.join(groups.where("rows > 1"), "component")
+        return Staged(members.select("digest", "component_id"))
+
+
+def _identified(docs: DataFrame, content: Column) -> DataFrame:
+    text_hash = F.xxhash64("text", F.col("text").isNull()).alias("text_hash")
+    return docs.select(F.col("doc_id").cast("long"), text_hash, content)
 
 
 def near_duplicate_groups(
@@ -224,40 +254,34 @@ def near_duplicate_groups(
     """Group the rows (``doc_id``, ``text``) that chains of near duplicates connect.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its
-    group) and ``kept`` (whether that is its own). Words are split at ASCII white space, and A-Z
-    count as a-z. Shingles are compared by their 64-bit hashes.
+    group), ``kept`` (whether that is its own) and ``text_hash``. Words are split at ASCII white
+    space, and A-Z count as a-z. Shingles are compared by their 64-bit hashes.
 
     A null, empty or blank text has no shingles and is alone in its group. Texts of any length are
-    read whole. Rows that share an id are one node: each is returned, and the links of all their
-    texts count. A row without an id links with nothing, has no component and is kept. Other
-    columns are ignored, and no rows give no rows.
+    read whole. Rows that share an id are each judged by their own text. A row without an id links
+    with nothing, has no component and is kept. Other columns are ignored, and no rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = _identified(docs, F.col("text").cast("string"))
     sketches = Staged(_sketches(docs, similarity, minhash))
-    linkable: Column = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     distinct_sets = Staged(
-        sketches.rows.where(linkable)
+        sketches.rows.where("doc_id is not null and size > 0")
         .groupBy("digest", "size", "buckets")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "size", "buckets", "first.*", "copies")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    copied = distinct_sets.rows.where("copies > 1").select("digest", F.col("doc_id").alias("other"))
-    copy_links = sketches.join(copied, "digest").select(F.col("doc_id").alias("node"), "other")
-    components = smallest_reachable(
-        copy_links.union(_near_links(docs, distinct_sets.rows, similarity))
-    )
-    distinct_sets.discard()
+    with distinct_sets:
+        components = _components(docs, distinct_sets.rows, similarity)
+        groups = _named_groups(distinct_sets.rows, components)
 
-    rows = salted_join(
-        sketches.rows.select("doc_id", "size"),
-        components.withColumnRenamed("node", "doc_id"),
-        ["doc_id"],
-        "left",
-    )
-    return rows.select(
+    own_id = F.col("doc_id")
+    component_id = F.when(own_id > F.col("component_id"), F.col("component_id")).otherwise(own_id)
+    return sketches.join(groups.rows, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.col("component").isNull().alias("kept"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(own_id).alias("kept"),
+        "text_hash",
     )
 
 
@@ -266,17 +290,16 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     minhash: CirculantMinHash = CirculantMinHash(),
 ) -> DataFrame:
-    """Keep the document with the smallest id of each :func:`near_duplicate_groups`, all columns.
+    """Keep, with all their columns, the rows that :func:`near_duplicate_groups` keeps.
 
-    If that id has several rows, one stays for each distinct text. Rows without an id all stay.
+    Of rows with the same id and text only one stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, similarity, minhash).where("doc_id is not null")
-    ids = groups.groupBy("doc_id", "kept").count()
-    special = Staged(ids.where("not kept or count > 1"), repeated=F.count_if("kept"))
-    columns = list(map(named, docs.columns))
-    kept = lookup_join(docs, special.rows.select("doc_id"), ["doc_id"], "anti").select(columns)
-    if not special.totals["repeated"]:
-        return kept
-    repeats = lookup_join(docs, special.rows.where("kept").select("doc_id"), ["doc_id"], "semi")
-    one = F.min_by(F.struct(columns), row_hash(docs)).alias("row")
-    return kept.union(repeats.groupBy("doc_id", "text").agg(one).select("row.*"))
+    verdicts = groups.groupBy(*_ROW, "kept").count().where("not kept or count > 1")
+    special = Staged(verdicts.drop("count"), repeated=F.count_if("kept"))
+    rows = _identified(docs, F.struct(*map(named, docs.columns)).alias("record"))
+    kept = lookup_join(rows, special.rows, _ROW, "anti")
+    if special.totals["repeated"]:
+        repeats = lookup_join(rows, special.rows.where("kept"), _ROW, "semi")
+        kept = kept.union(repeats.groupBy(*_ROW).agg(F.min_by("record", row_hash(rows))))
+    return kept.select("record.*")

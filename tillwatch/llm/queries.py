@@ -47,7 +47,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that share three quarters of their five-word shingles."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict: by the longest site rule, else blocked if its host has a bad word."""
     word_rules = (host_word_rule(BLOCK, word) for word in url_filters.UNWANTED_HOST_WORDS)
-    judged = url_filters.judge_urls(read_table(spark, data_dir, "pages"), [*SITE_RULES, *word_rules])
+    pages = read_table(spark, data_dir, "pages")
+    judged = url_filters.judge_urls(pages, [*SITE_RULES, *word_rules])
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
     return judged.select(
         "page_id",
@@ -143,7 +144,8 @@ def trained_toxicity_filter(spark: SparkSession, data_dir: str) -> ToxicityFilte
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, its class at 0.7, and the verdict by its language's threshold."""
-    judged = trained_toxicity_filter(spark, data_dir).judge(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    judged = trained_toxicity_filter(spark, data_dir).judge(docs)
     return judged.select(
         "doc_id",
         in_fold(*_TOXICITY_TEST_FOLD).alias("held_out"),
