@@ -79,7 +79,9 @@ def _frequent_tokens(vocabulary: DataFrame, most: int) -> tuple[pd.Series, int]:
     return pd.Series(frequent["count"].to_numpy(), frequent["token"].to_numpy()), least
 
 
-def _build_filter(ngrams: DataFrame, space: KeySpace, settings: ModelSettings) -> LogFrequencyFilter:
+def _build_filter(
+    ngrams: DataFrame, space: KeySpace, settings: ModelSettings
+) -> LogFrequencyFilter:
     """Size the filter by the histogram of levels, and have the executors build its segments."""
     histogram = dict(ngrams.select(F.posexplode("histogram")).groupBy("pos").sum("col").collect())
     room = 8 * settings.max_filter_bytes // settings.bits_per_entry
@@ -103,9 +105,11 @@ def _build_filter(ngrams: DataFrame, space: KeySpace, settings: ModelSettings) -
     if lowest > 1:
         ranges = map_batches(ranges, fitting, "range long, keys binary, levels binary")
     ranges = ranges.withColumn("segment", F.shiftright("range", space.range_bits - SEGMENT_BITS))
-    built = dict(map_groups(ranges, ["segment"], build, "segment long, content binary").collect())
-    segments = [built.pop(number, None) or bytes(8 * words) for number in range(2**SEGMENT_BITS)]
-    return LogFrequencyFilter(b"".join(segments), lowest)
+    content, size = bytearray(8 * words << SEGMENT_BITS), 8 * words
+    with Staged(map_groups(ranges, ["segment"], build, "segment long, content binary")) as built:
+        for number, segment in built.rows.toLocalIterator():
+            content[number * size : (number + 1) * size] = segment
+    return LogFrequencyFilter(content, lowest)
 
 
 @dataclass(frozen=True)
@@ -145,12 +149,13 @@ class _Scorer:
             seen = expected_counts(history)
             per_sighting = self.settings.max_weight / (seen + self.settings.half_weight_count)
             probabilities += per_sighting * (expected_counts(shorter) - seen * probabilities)
-        return probabilities
+        return np.minimum(probabilities, 1)
 
     def score(self, texts: pa.Array, fetched: pa.Array) -> pa.Array:
         """Per text: the model's score, the frequent tokens' part of the base, and the others."""
         tokens, frequent = Tokens.of(texts), self.frequent_tokens.value
-        rows = frequent.index.get_indexer(tokens.hashes.view(np.int64))
+        hashes = tokens.hashes.view(np.int64)
+        rows = frequent.index.get_indexer(hashes)
         known, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         log_counts = np.log10(frequent.to_numpy()[rows[known]] + 1.0)
         probabilities = self._probabilities(tokens, fetched.flatten())
@@ -158,7 +163,7 @@ class _Scorer:
             n_tokens=np.diff(tokens.offsets),
             score=run_sums(np.log10(probabilities), tokens.offsets),
             log_counts=run_sums(log_counts, np.searchsorted(known, tokens.offsets)),
-            rare=as_lists(tokens.hashes[rare].view(np.int64), np.searchsorted(rare, tokens.offsets)),
+            rare=as_lists(hashes[rare], np.searchsorted(rare, tokens.offsets)),
         )
 
 
