@@ -33,15 +33,16 @@ def alone(markup: str) -> str:
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p>a &amp; b&#33; &eacute;&copy; &lt;i&gt;</p>", "a & b! é© <i>"),
+        ("<p>a &amp; b&#33; &eacute;&copy; &lt;i&gt;&#" + "9" * 5_000, "a & b! é© <i>\ufffd"),
         ("<p> one\n\t<b>tw</b>o <i>three<br>four<p>five", "one two three\nfour\nfive"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->seen', "seen"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", "a\nb\nc\nd\ne\nf"),
         ("<p>1 < 2 <![odd]> <svg><svg></svg>x</svg><svg/>3", "1 < 2 3"),
         ("<p>See <a href=x>this page</a>.</p><p><a href=y>Source</a>", "See this page.\nSource"),
+        ('<P title="a > b" class=it\'s>one</P><!-- <p>never closed', "one"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
-    ids=["references", "blocks", "unseen", "implied ends", "broken", "links", "deep"],
+    ids=["references", "blocks", "unseen", "implied ends", "broken", "links", "quotes", "deep"],
 )
 def test_markup_becomes_blocks_of_text(markup, text):
     assert alone(markup) == text

@@ -1,9 +1,10 @@
 """A page as a tree of block elements and their text, tolerant of the usual broken markup."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
@@ -17,9 +18,7 @@ _BLOCK_TAGS = PROSE_TAGS | frozenset(
     "main article section div center header footer nav aside address menu "
     "form fieldset dialog details summary hgroup".split()
 )
-_UNSEEN_TAGS = frozenset(
-    "title script style noscript template svg canvas iframe object button select textarea".split()
-)
+_UNSEEN_TAGS = frozenset("noscript template svg canvas iframe object button select".split())
 
 # The open blocks that each start tag ends. Any block also ends an open paragraph.
 _ENDS = {
@@ -31,6 +30,17 @@ _ENDS = {
     "th": {"td", "th"},
 }
 
+# Markup that is left open runs to the end of the page, as in a browser, so scanning is linear.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+        | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) (?:>|\Z)
+        | [!?/][^>]*+(?:>|\Z)
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = b"0123456789"
 
@@ -40,7 +50,21 @@ def template_hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode().translate(None, _DIGITS), seed) >> 1
 
 
-@dataclass(eq=False)
+def _decoded(text: str) -> str:
+    """Decode references. Eight digits are beyond Unicode, and thousands would raise an error."""
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
+@lru_cache(maxsize=4096)
+def _names_in(attribute_text: str) -> str:
+    attributes = {n.lower(): value.strip("\"'") for n, value in _ATTRIBUTE.findall(attribute_text)}
+    names = [attributes.get(name) for name in ("id", "class", "role")]
+    if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
+        names.append("hidden")
+    return " ".join(filter(None, names))
+
+
+@dataclass(eq=False, slots=True)
 class Element:
     """A block element. ``node`` is the same for the element in this place on all of a site's pages.
 
@@ -61,7 +85,7 @@ class Element:
         return template_hash("|".join(f"{child.tag} {child.names}" for child in self.children))
 
 
-class Page(HTMLParser):
+class Page:
     """The ``elements`` of a page, parents first, and its ``blocks`` of text in page order.
 
     In a block, character references are decoded and white space is one space. A line break starts
@@ -69,21 +93,27 @@ class Page(HTMLParser):
     """
 
     def __init__(self, html: str, site: str):
-        super().__init__()
         self.root = Element("body", "", xxh3_64_intdigest(site.encode()) >> 1)
         self.elements = [self.root]
         self.blocks: list[tuple[Element, str]] = []
-        self._open, self._open_tags, self._siblings = self.root, Counter(), Counter()
+        self._open, self._open_tags, self._siblings = self.root, defaultdict(int), defaultdict(int)
         self._pieces: list[str] = []
         self._unseen: list[str] = []
         self._in_link = False
-        # Browsers read a marked section as a comment, where the base class may raise an error.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        parts = ["", "", "", *_MARKUP.split(html)]
+        for tag, attribute_text, text in zip(parts[1::4], parts[2::4], parts[3::4]):
+            if tag and tag[0] == "/":
+                self._end_tag(tag[1:].lower())
+            elif tag:
+                self._start_tag(tag.lower(), attribute_text)
+            if text and not self._unseen:
+                self._pieces.append(_decoded(text) if "&" in text else text)
+                if self._in_link:
+                    self._open.link_chars += len(self._pieces[-1].strip())
         self._end_block()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self._open.texts.append(text)
             self.blocks.append((self._open, text))
         self._pieces.clear()
@@ -94,14 +124,10 @@ class Page(HTMLParser):
         self._open_tags[ended.tag] -= 1
         return ended.tag
 
-    def _start_element(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _start_element(self, tag: str, names: str) -> None:
         while self._open.tag == "p" or self._open.tag in _ENDS.get(tag, ()):
             self._end_element()
         self._end_block()
-        names = [attributes.get(name) for name in ("id", "class", "role")]
-        if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
-            names.append("hidden")
-        names = " ".join(filter(None, names))
         kind = template_hash(f"{tag} {names}", self._open.node)
         # Paragraphs, items and rows come in any number, so all of a kind are one node.
         self._siblings[kind] += tag not in PROSE_TAGS or tag in ("table", "td")
@@ -111,19 +137,20 @@ class Page(HTMLParser):
         self._open = element
         self._open_tags[tag] += 1
 
-    def handle_starttag(self, tag, attrs):
-        if self._unseen:
-            self._unseen += [tag] * (tag == self._unseen[0])
-        elif tag in _UNSEEN_TAGS:
-            self._unseen.append(tag)
+    def _start_tag(self, tag: str, attribute_text: str) -> None:
+        if tag in (self._unseen[:1] or _UNSEEN_TAGS):
+            if not attribute_text.endswith("/"):
+                self._unseen.append(tag)
+        elif self._unseen:
+            return
         elif tag in _BLOCK_TAGS:
-            self._start_element(tag, dict(attrs))
+            self._start_element(tag, _names_in(attribute_text))
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attribute_text.lower()
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         if self._unseen:
             if tag == self._unseen[0]:
                 self._unseen.pop()
@@ -133,8 +160,3 @@ class Page(HTMLParser):
             self._in_link = False
         elif tag == "a":
             self._in_link = False
-
-    def handle_data(self, data):
-        if not self._unseen:
-            self._pieces.append(data)
-            self._open.link_chars += len(data.strip()) * self._in_link

@@ -50,7 +50,7 @@ class NodeStatistics(NamedTuple):
 _SEEN_ONCE = NodeStatistics(1, 1.0, 1.0)
 
 
-@dataclass
+@dataclass(slots=True)
 class _Branch:
     """An element's subtree, without the branches that are noise. A noisy one has no ``chars``."""
 
@@ -90,20 +90,21 @@ def _marked_as_noise(element: Element, branch: _Branch, in_article: bool) -> boo
 
 
 def _composed(element: Element, node: NodeStatistics, below: list[_Branch]) -> _Branch:
-    own = sum(map(len, element.texts))
-    chars = own + sum(branch.chars for branch in below)
-    contents = own * node.content + sum(branch.chars * branch.importance for branch in below)
+    branch = _Branch(sum(map(len, element.texts)), element.link_chars)
+    branch.paragraphs = int(element.tag == "p" and not element.names)
+    branch.has_heading, contents = element.tag == "h1", branch.chars * node.content
+    for child in below:
+        branch.chars += child.chars
+        branch.link_chars += child.link_chars
+        branch.paragraphs += child.paragraphs
+        branch.has_heading |= child.has_heading
+        branch.has_article |= child.has_article
+        contents += child.chars * child.importance
+    branch.has_article |= element.tag == "main" or (element.tag == "article" and branch.has_heading)
     from_below = _ATTENUATION**node.styles if below else 1
-    has_heading = element.tag == "h1" or any(branch.has_heading for branch in below)
-    declared = element.tag == "main" or (element.tag == "article" and has_heading)
-    return _Branch(
-        chars=chars,
-        link_chars=element.link_chars + sum(branch.link_chars for branch in below),
-        paragraphs=(element.tag == "p" and not element.names) + sum(b.paragraphs for b in below),
-        importance=(1 - from_below) * node.presentation + from_below * contents / max(chars, 1),
-        has_heading=has_heading,
-        has_article=declared or any(branch.has_article for branch in below),
-    )
+    content = contents / max(branch.chars, 1)
+    branch.importance = (1 - from_below) * node.presentation + from_below * content
+    return branch
 
 
 def _weigh(
@@ -170,10 +171,12 @@ def main_text(page: Page, tree: Mapping[int, NodeStatistics], min_importance: fl
     Among mirrors of one article, the article itself looks like template. So if entropy leaves
     nothing of the page, or of a main branch with the page's heading, only the markup decides.
     """
-    branches, by_markup = _weigh(page, tree, min_importance), _weigh(page, {}, min_importance)
-    apparent = _main_branch(page, by_markup)
-    if not branches[apparent if _headings(apparent) else page.root].chars:
-        branches = by_markup
+    branches = _weigh(page, tree, min_importance)
+    if not branches[page.root].has_heading:
+        by_markup = _weigh(page, {}, min_importance)
+        apparent = _main_branch(page, by_markup)
+        if not branches[apparent if _headings(apparent) else page.root].chars:
+            branches = by_markup
     main = _main_branch(page, branches)
     kept = {main, *(_headings(main) if main.parent else ())}
     for element in page.elements:
