@@ -140,3 +140,8 @@ def test_exported_rows_are_counted_in_the_serving_table(batch):
     stricter = NightlyBatch(batch.raw, batch.warehouse, batch.serving, BurstRule(min_actions=6))
     report = stricter.run(DAY_1)
     assert (report.alert_rows, report.exported_rows) == (0, 1)
+
+
+def test_days_without_any_user_are_read_but_leave_no_clean_rows(folder, make_log):
+    log = make_log([event(None), event(None), event(None, dt=DAY_2)])
+    assert layers.clean_days(log, Warehouse(folder).clean, [DAY_1, DAY_2]) == (3, 0)

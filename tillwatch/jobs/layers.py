@@ -51,10 +51,9 @@ def clean_days(raw: DataFrame, clean: DayTable, days: Sequence[str]) -> RowCount
     """Write the days' clean events."""
     # Rows are counted after the shuffle, in the stage that writes. That costs no second pass,
     # and unlike a count at the scan it is not raised when a lost executor's work is redone.
-    seen = Observation()
+    seen, read = Observation(), or_zero(F.sum("copies")).alias("rows")
     actions = collapse_repeats(_of_days(raw, days), copies=F.count("*"))
-    actions = actions.observe(seen, or_zero(F.sum("copies")).alias("rows"))
-    kept = clean.replace(with_user(actions), days)
+    kept = clean.replace(actions, days, lambda rows: with_user(rows.observe(seen, read)))
     counts = RowCounts(seen.get["rows"], kept)
     log.info("cleaned %s: %d rows read, %d kept", days, *counts)
     return counts

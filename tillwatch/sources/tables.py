@@ -1,7 +1,7 @@
 """Parquet tables, by the way they are updated: day by day or as a whole."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -63,16 +63,21 @@ class DayTable:
         writer.mode("append").partitionBy(self.day_column).parquet(self.folder.uri)
         return written.get["rows"]
 
-    def replace(self, rows: DataFrame, days: Sequence[str]) -> int:
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Sequence[str],
+        last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> int:
         """Make ``rows`` the whole content of their days and return how many there were.
 
         Those of ``days`` that get no rows are emptied. All other days stay untouched, and a job
-        that fails leaves the old files.
+        that fails leaves the old files. ``last_step`` is applied in the very stage that writes.
         """
         due = sorted(set(self.days()).intersection(days))
         due_day = F.when(F.col(self.day_column).isin(due), F.col(self.day_column))
-        rows, written = rows.select(*self.columns), Observation()
-        rows = (rows if len(days) == 1 else self._gathered(rows)).observe(
+        rows, written = last_step(rows if len(days) == 1 else self._gathered(rows)), Observation()
+        rows = rows.select(*self.columns).observe(
             written, F.count("*").alias("rows"), F.collect_set(due_day).alias("days")
         )
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
