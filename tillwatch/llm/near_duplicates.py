@@ -27,8 +27,8 @@ from tillwatch.operators.joins import hot_key_join, lookup_join, salted_join
 from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
 
-# A tile compares two blocks of about this many shingles. A document weighs at least a thousandth.
-BLOCK_SHINGLES = 250_000
+# A tile compares two blocks, each of about this many shingles or documents at most.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 250_000, 250
 
 # Documents that share fewer buckets with their leader are seldom similar, and skip the second step.
 _PROMISING_BUCKETS = 3
@@ -138,7 +138,7 @@ def _tiles(members: Staged) -> DataFrame:
     A bucket's largest component gets blocks of its own, numbered below zero. They need not meet
     each other, so a few outsiders in a huge group of copies cost only linear work.
     """
-    weight = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // 1000))).alias("weight")
+    weight = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))).alias("weight")
     largest = F.max(F.struct("weight", "component"))
     layouts = (
         members.rows.groupBy("bucket", "component")
