@@ -65,15 +65,18 @@ def _sketches(docs: DataFrame, similarity: Similarity, minhash: CirculantMinHash
     return docs.withColumn("sketch", sketched("text")).select(*_ROW, "sketch.*")
 
 
-def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_sets(docs: DataFrame, wanted: Staged, similarity: Similarity) -> Staged:
     """The full ``shingles`` of each wanted ``node``. The other texts are not even split."""
 
     def shingle(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, similarity.shingle_words)
         return as_lists(sets.hashes.view(np.int64), sets.offsets)
 
-    texts = lookup_join(docs, wanted.select("node", *_ROW), _ROW).select("node", "text").distinct()
-    return texts.select("node", text_function(shingle, "array<long>")("text").alias("shingles"))
+    texts = lookup_join(docs, wanted.rows.select("node", *_ROW), _ROW)
+    shingles = text_function(shingle, "array<long>")("text").alias("shingles")
+    sets = Staged(texts.select("node", shingles))
+    has_repeated_rows = sets.count > wanted.count
+    return sets.succeeded_by(sets.rows.distinct()) if has_repeated_rows else sets
 
 
 def _candidates(distinct_sets: DataFrame) -> Staged:
@@ -87,12 +90,12 @@ def _candidates(distinct_sets: DataFrame) -> Staged:
         )
 
 
-def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify each document against the leader of most of its buckets, if that looks promising."""
+def _leaders(candidates: DataFrame) -> Staged:
+    """Pair each ``node`` with the ``leader`` of most of its buckets, if that looks promising."""
     members = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
     most_central = F.max(F.struct("centrality", "node")).alias("leader")
     with Staged(members.groupBy("bucket").agg(most_central)) as leaders:
-        pairs = Staged(
+        return Staged(
             lookup_join(members, leaders.rows, ["bucket"])
             .where("node != leader.node")
             .groupBy("node", "leader")
@@ -101,6 +104,10 @@ def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Simila
             .groupBy("node")
             .agg(F.max(F.struct("count", "leader"))["leader"]["node"].alias("leader"))
         )
+
+
+def _verified(pairs: Staged, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those pairs of a node and its leader whose full sets are similar."""
     followers = lookup_join(sets, pairs.rows, ["node"])
     leading = lookup_join(sets.toDF("leader", "led_by"), pairs.rows, ["leader"], "semi")
     paired = hot_key_join(followers, leading, "leader", pairs.hot_keys("leader"))
@@ -110,9 +117,26 @@ def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Simila
 
 
 def _still_open(members: DataFrame) -> Staged:
-    """Members of the buckets that hold several components, with the bucket's ``smallest`` size."""
-    buckets = members.groupBy("bucket").agg(_several_components(), F.min("size").alias("smallest"))
-    with Staged(buckets.where("several").drop("several")) as mixed:
+    """Members of the buckets that may hold a further link, with the bucket's ``smallest`` size.
+
+    Those have several components, and are not just a node and the leader that it was compared
+    with. Of buckets with the same members, one is enough.
+    """
+    pair = F.col("node").bitwiseXOR(F.col("leader"))
+    compared = (F.count("*") == 2) & F.bit_xor("node").isin(F.min(pair), F.max(pair))
+    buckets = (
+        members.groupBy("bucket")
+        .agg(
+            _several_components(),
+            compared.eqNullSafe(True).alias("compared"),
+            F.bit_xor(F.xxhash64("node")).alias("membership"),
+            F.min("size").alias("smallest"),
+        )
+        .where("several and not compared")
+        .groupBy("membership", "smallest")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    with Staged(buckets.drop("membership")) as mixed:
         return Staged(lookup_join(members, mixed.rows, ["bucket"]))
 
 
@@ -212,13 +236,12 @@ def _compared_in_tiles(members: Staged, sets: DataFrame, similarity: Similarity)
 def _components(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that result from linking all similar sets that share a bucket."""
     candidates = _candidates(distinct_sets)
-    sets = Staged(_shingle_sets(docs, candidates.rows, similarity))
-    components = smallest_reachable(_links_to_leaders(candidates.rows, sets.rows, similarity))
-
-    placed = _with_component(candidates.rows, components)
-    members = _still_open(
-        placed.select("node", "component", "size", F.explode("buckets").alias("bucket"))
-    )
+    sets = _shingle_sets(docs, candidates, similarity)
+    with _leaders(candidates.rows) as pairs:
+        components = smallest_reachable(_verified(pairs, sets.rows, similarity))
+        placed = _with_component(candidates.rows, components).join(pairs.rows, "node", "left")
+        bucket = F.explode("buckets").alias("bucket")
+        members = _still_open(placed.select("node", "component", "leader", "size", bucket))
     if members.count:
         with members, _able_to_link(members.rows, sets.rows, similarity) as able:
             members = _still_open(able.rows)
