@@ -87,6 +87,18 @@ def test_unmarked_templates_are_found_by_entropy_host_by_host(table, monkeypatch
     assert bag(found.drop("url")) == bag([*expected, (40, motto)])
 
 
+def test_the_article_s_header_is_told_from_the_site_s(table):
+    rng = random.Random(1)
+    stories = {number: [sentence(rng) for _ in range(3)] for number in range(5)}
+    layout = (
+        "<div class=site-header><h1>The Gazette</h1></div>"
+        "<div><div class=post-header><h1>{}</h1></div><div class=post-body><p>{}<p>{}</div></div>"
+    )
+    pages = [(n, "http://gazette.example/", layout.format(*story)) for n, story in stories.items()]
+    found = extract_main_text(table(pages, PAGE_SCHEMA)).drop("url")
+    assert bag(found) == bag((number, "\n".join(story)) for number, story in stories.items())
+
+
 def test_odd_rows_and_mirrored_articles(table):
     long = "word " * 200_000
     pages = {

@@ -78,10 +78,11 @@ def _named_as_noise(names: str) -> bool:
     return not _NOISE_WORDS.isdisjoint(word.lower() for word in words)
 
 
-def _marked_as_noise(element: Element, branch: _Branch, in_article: bool) -> bool:
+def _marked_as_noise(element: Element, branch: _Branch, heading_is_own: bool) -> bool:
+    """No name makes noise of a box with the article or its own heading, rather than the site's."""
     if element.tag in ("nav", "aside", "footer"):
         return True
-    if branch.has_article or (in_article and branch.has_heading):
+    if branch.has_article or (branch.has_heading and heading_is_own):
         return False
     if element.tag in _NOISE_TAGS or _named_as_noise(element.names):
         return True
@@ -121,7 +122,9 @@ def _weigh(
         branch = _composed(element, tree.get(element.node, _SEEN_ONCE), below)
         is_prose = element.tag in PROSE_TAGS and not element.names and in_article[element]
         is_template = branch.importance < min_importance and not (is_prose or branch.has_article)
-        is_noise = is_template or _marked_as_noise(element, branch, in_article[element])
+        # Under a node that many pages have, a heading is only left if it varies among them.
+        heading_is_own = in_article[element] or element.node in tree
+        is_noise = is_template or _marked_as_noise(element, branch, heading_is_own)
         branches[element] = _Branch() if is_noise and element.parent else branch
     return branches
 
