@@ -49,7 +49,7 @@ def test_piecewise_ids_are_those_of_the_whole_text(encoder, ids_of, texts):
 def test_a_tiny_memory_of_pieces_changes_no_id(encoder, ids_of, corpus, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BITS", 6)
     monkeypatch.setattr(tokenizing, "_MEMORY_IDS", 4_000)
-    forgetful = tokenizing._Encoder(encoder.definition.value)
+    forgetful = tokenizing._Encoder(encoder.definition.value.text, encoder.vocabulary_size)
     for (text,) in corpus("documents", "text")[:60]:
         assert forgetful.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
 

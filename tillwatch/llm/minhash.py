@@ -6,7 +6,7 @@ coordinates. The values of one shingle are then adjacent entries of one table.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -63,14 +63,6 @@ class ShingleSets:
         return digests.cast(pa.binary())
 
 
-@lru_cache(maxsize=1)
-def _shifted_permutations(universe_bits: int, shifts: int, seed: int) -> np.ndarray:
-    """A view in which ``[position, k]`` is the permutation at ``position + k``, circularly."""
-    permutation = np.arange(2**universe_bits, dtype=np.int32)
-    np.random.default_rng(seed).shuffle(permutation)
-    return sliding_window_view(np.concatenate([permutation, permutation[: shifts - 1]]), shifts)
-
-
 @dataclass(frozen=True)
 class CirculantMinHash:
     """Signatures of ``bands * rows`` coordinates, and one bucket per band.
@@ -88,10 +80,18 @@ class CirculantMinHash:
         """The first permutation: a seeded bijection of 64-bit values, cut to the universe."""
         return (chained(hashes, self.seed) >> np.uint64(64 - self.universe_bits)).view(np.int64)
 
+    @cached_property
+    def _shifted(self) -> np.ndarray:
+        """A view in which ``[p, k]`` is the second permutation at ``p + k``, circularly."""
+        shifts, size = self.bands * self.rows, 2**self.universe_bits
+        table = np.arange(size + shifts - 1, dtype=np.int32)
+        np.random.default_rng(self.seed).shuffle(table[:size])
+        table[size:] = table[: shifts - 1]
+        return sliding_window_view(table, shifts)
+
     def signatures(self, sets: ShingleSets) -> np.ndarray:
         """One row per set: its minimum under each shift of the second permutation."""
-        shifted = _shifted_permutations(self.universe_bits, self.bands * self.rows, self.seed)
-        positions = self.positions(sets.hashes)
+        shifted, positions = self._shifted, self.positions(sets.hashes)
         signatures = np.full((len(sets.sizes), shifted.shape[1]), len(shifted), np.int32)
         for signature, (start, end) in zip(signatures, pairwise(sets.offsets.tolist())):
             for first in range(start, end, _GATHERED_SHINGLES):

@@ -10,7 +10,7 @@ Every two documents that share a bucket are accounted for, yet no bucket's pairs
 4. What is left is compared in tiles of bounded size, which return only spanning links.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -54,11 +54,13 @@ class Similarity:
 
 def _sketches(docs: DataFrame, similarity: Similarity, minhash: CirculantMinHash) -> DataFrame:
     """Per row: the _ROW columns and the ``size``, ``digest`` and ``buckets`` of its shingle set."""
+    # A fresh copy, so that each worker builds the permutation and frees it with the broadcast.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(minhash))
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, similarity.shingle_words)
-        offsets = offsets_of(np.full(len(texts), minhash.bands))
-        buckets = as_lists(minhash.buckets(sets).ravel(), offsets)
+        offsets = offsets_of(np.full(len(texts), shared.value.bands))
+        buckets = as_lists(shared.value.buckets(sets).ravel(), offsets)
         return as_struct(size=sets.sizes, digest=sets.digests(), buckets=buckets)
 
     sketched = text_function(sketch, "size long, digest binary, buckets array<long>")

@@ -8,7 +8,7 @@ text. Tokenizers of any other kind are given whole texts.
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import cached_property, reduce
 from pathlib import Path
 from typing import Self
 
@@ -25,7 +25,7 @@ from tillwatch.llm.workers import as_binaries, offsets_of, run_positions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers up to 2 ** 20 pieces of up to 23 bytes, and their ids, in 64 MB.
+# A worker remembers up to 2 ** 20 pieces of up to 23 bytes, and their ids, in at most 64 MB.
 _MEMORY_BITS, _KEY_BYTES, _MEMORY_IDS = 20, 23, 2**23
 
 _OTHER, _SPACE, _LETTER, _MARK = range(4)
@@ -74,9 +74,9 @@ class _PieceMemory:
     A row holds three words of key, then where the piece's ids start in ``ids`` and how many.
     """
 
-    def __init__(self):
+    def __init__(self, id_type: np.dtype):
         self._rows = np.zeros((2**_MEMORY_BITS, 4), np.uint64)
-        self.ids = np.empty(_MEMORY_IDS, np.uint32)
+        self.ids = np.empty(_MEMORY_IDS, id_type)
         self._used = 0
 
     @staticmethod
@@ -95,7 +95,7 @@ class _PieceMemory:
         """Make room for that many ids, if need be by forgetting everything."""
         if self._used + ids > len(self.ids):
             self._rows[:], self._used = 0, 0
-            self.ids = np.empty(max(_MEMORY_IDS, ids), np.uint32)
+            self.ids = np.empty(max(_MEMORY_IDS, ids), self.ids.dtype)
 
     def find(self, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """A (start, count) pair for every piece, and the numbers of the pieces not found."""
@@ -118,7 +118,7 @@ class _PieceMemory:
 class _Encoder:
     """A worker's tokenizer with its memory of pieces."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, vocabulary_size: int):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -126,7 +126,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._piecewise = _encodes_piecewise(self._tokenizer)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._memory = _PieceMemory()
+        self._memory = _PieceMemory(np.min_scalar_type(vocabulary_size - 1))
 
     def _cuts(self, texts: pa.Array, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cuts, content = _safe_cuts(raw), raw.tobytes()
@@ -161,7 +161,17 @@ class _Encoder:
         return ids, offsets_of(counts)[np.searchsorted(cuts, bounds)]
 
 
-_worker_encoder = lru_cache(maxsize=1)(_Encoder)
+@dataclass
+class _Definition:
+    """A tokenizer file's text, as broadcast. A worker's encoder is freed with its copy of this."""
+
+    text: str
+    vocabulary_size: int
+
+    @cached_property
+    def encoder(self) -> _Encoder:
+        """The encoder, which is built on first use."""
+        return _Encoder(self.text, self.vocabulary_size)
 
 
 @dataclass(frozen=True)
@@ -181,10 +191,10 @@ class DocumentEncoder:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         definition = file.read_text("utf-8")
         size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast(definition), size, end_id)
+        return cls(spark.sparkContext.broadcast(_Definition(definition, size)), size, end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All documents' ids end to end, and their offsets. A null text has only the end id."""
-        ids, offsets = _worker_encoder(self.definition.value).encode(texts)
+        ids, offsets = self.definition.value.encoder.encode(texts)
         ended = np.insert(ids, offsets[1:], self.end_id).astype("<u4", copy=False)
         return ended, offsets + np.arange(len(offsets))
