@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import or_zero
 from tillwatch.llm.components import smallest_reachable, spanning_links
-from tillwatch.llm.workers import as_lists, map_groups, offsets_of
+from tillwatch.llm.workers import as_lists, map_groups, offsets_of, prepare_workers
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
-from tillwatch.sources.shipping import ship_library
 
 # A list is cut into blocks of about this many vectors, and a task compares two blocks at a time.
 BLOCK_VECTORS = 1_000
@@ -41,9 +40,13 @@ def _pivots(count: int, dimension: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((dimension, count), np.float32)
 
 
+def _rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as rows, scaled by powers of two so that no square overflows."""
-    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    rows = _rows(vectors).astype(np.float64)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
@@ -94,9 +97,7 @@ def _linked(low: pa.Table, high: pa.Table, index: PivotIndex, min_cosine: float)
     """Which pairs of two blocks link. Of the lists that hold a pair, only the first reports it."""
     linked = np.zeros((len(low), len(high)), bool)
     if linked.size:
-        first, second = (
-            pc.list_flatten(side["pivots"]).to_numpy().reshape(len(side), -1) for side in (low, high)
-        )
+        first, second = _rows(low["pivots"]), _rows(high["pivots"])
         listed = first[:, : index.listed_under]
         earlier = np.where(listed < low["pivot"][0].as_py(), listed, -1)
         linked = shared_pivots(first, second) >= index.min_shared
@@ -129,9 +130,8 @@ def _search_tile(tile: pa.Table, index: PivotIndex, min_cosine: float) -> pa.Tab
 def _search(entries: DataFrame, index: PivotIndex, min_cosine: float) -> DataFrame:
     """Build the inverted lists, one per label, dimension and pivot, and search them in tiles."""
     key = ["label", "dimension", "pivot"]
-    postings = entries.drop("digest").withColumns(
-        {"dimension": F.size("vector"), "pivot": F.explode(F.slice("pivots", 1, index.listed_under))}
-    )
+    pivot = F.explode(F.slice("pivots", 1, index.listed_under))
+    postings = entries.drop("digest").withColumns({"dimension": F.size("vector"), "pivot": pivot})
     sizes = postings.groupBy(*key).count().where("count > 1")
     lists = Staged(sizes.select(*key, F.ceil(F.col("count") / BLOCK_VECTORS).alias("blocks")))
     tiles = (
@@ -172,14 +172,16 @@ def embedding_duplicate_groups(
     a component. A row without an id links with nothing, has no component and is kept. Other
     columns are ignored, and no rows give no rows.
     """
-    vector = F.col("embedding").cast("array<double>").alias("vector")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), vector)
-    rows = rows.withColumn("digest", _digest())
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = embeddings.select(
+        F.col("vec_id").cast("long"), F.col("label").cast("string"), vector.alias("vector")
+    ).withColumn("digest", _digest())
     members = Staged(rows.select("vec_id", "label", "digest"))
     per_label = members.rows.groupBy("label").agg(F.count("digest").alias("vectors"))
     index = index.sized_for(per_label.agg(or_zero(F.max("vectors"))).first()[0])
 
-    ship_library()
+    prepare_workers()
     entries = Staged(
         rows.where("digest is not null")
         .groupBy("digest", "label", "vector")
