@@ -119,6 +119,8 @@ class ToxicityFilter:
         is_toxic = np.repeat([0, 1], [len(good), len(bad)])
         network = TextCnn(pa.array(good + bad, pa.string()), is_toxic, settings.network)
         self._network = docs.sparkSession.sparkContext.broadcast(network)
+        # Arrow would otherwise hold on to the sample's memory for as long as the process lives.
+        pa.default_memory_pool().release_unused()
 
         # The weights undo that the sample took a larger share of one kind.
         others = examples.rows.where(F.col("lot") >= share).select(
