@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import odd_documents, prose, with_clashing_columns, words_of
-from tillwatch.llm import queries
+from tillwatch.llm import language_model, ngram_counts, queries
 from tillwatch.llm.language_model import ModelSettings, NgramModel
 from tillwatch.llm.log_frequency_filter import (
     SEGMENT_BITS,
@@ -82,6 +82,23 @@ def test_odd_rows_score_as_with_exact_counts_whatever_may_be_broadcast(table, bo
     assert np.array(found)[:, 3] == pytest.approx(np.array(expected)[:, 3], rel=1e-3)
 
 
+def test_rare_ngrams_reach_every_block_through_every_lane(table, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(ngram_counts, "LANE_KEYS", 30)
+    rng, settings = random.Random(1), ModelSettings(bits_per_entry=2_000, max_filter_bytes=2**17)
+    training = [(n, prose(rng, 40, vocabulary=60)) for n in range(100)] + [(7, "w1 w2")] * 300
+    docs = [*training, (None, None), (100, "never seen w3")]
+    model = NgramModel(table(training), settings)
+    found = sorted(row[1:] for row in model.score(table(docs)).collect())
+    exact = ExactModel([text for _, text in training], settings)
+    assert len(exact.counts) * settings.bits_per_entry > 8 * settings.max_filter_bytes
+    expected = sorted(exact.scores(text) for _, text in docs)
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
+    # The filter holds all n-grams of this text, so its block has nothing to ask.
+    assert model.score(table([(7, "w1 w2")])).first()[1:] == pytest.approx(exact.scores("w1 w2"))
+    assert not model.score(table([])).collect()
+
+
 def test_base_scores_are_exact_and_the_model_beats_them(spark, corpus, corpus_dir):
     docs = sorted(corpus("documents", "doc_id", "text"))
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in docs]

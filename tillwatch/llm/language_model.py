@@ -1,8 +1,9 @@
 """Scoring documents with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 The filter is broadcast, so documents are scored where they lie. It grows with the corpus up to a
-stated size. Beyond that it holds the more frequent n-grams, and each text fetches the others by a
-join: no n-gram is ever pruned. An exact add-one unigram score comes along as a yardstick.
+stated size. Beyond that it holds the more frequent n-grams, and blocks of texts look the others up
+in the stored counts, at four bytes a question and one an answer: no n-gram is ever pruned. An exact
+add-one unigram score comes along as a yardstick.
 """
 
 import math
@@ -23,20 +24,31 @@ from tillwatch.llm.log_frequency_filter import (
     build_segment,
     expected_counts,
 )
-from tillwatch.llm.ngram_counts import KeySpace, Tokens, count_ngrams, count_tokens
+from tillwatch.llm.ngram_counts import KeySpace, Tokens, count_ngrams, count_tokens, look_up_levels
+from tillwatch.llm.records import with_lots
+from tillwatch.llm.words import text_bytes
 from tillwatch.llm.workers import (
     as_binaries,
     as_lists,
     as_struct,
     map_batches,
+    map_group_pairs,
     map_groups,
     run_sums,
     text_function,
+    text_ranges,
 )
 from tillwatch.operators.joins import salted_join
 from tillwatch.operators.staging import Staged
+from tillwatch.session import shuffle_partitions
 
-_FETCHED = "array<struct<key: long, level: int>>"
+# Texts of about this many bytes together ask once for each n-gram that the filter lacks.
+BLOCK_BYTES = 8 * 2**20
+
+# A text counts towards its block with its bytes and this many more.
+_ROW_BYTES = 64
+
+_SCORES = "n_tokens long, score double, log_counts double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -112,6 +124,23 @@ def _build_filter(
     return LogFrequencyFilter(content, lowest)
 
 
+@dataclass(frozen=True)
+class _Probed:
+    """Tokens, the distinct ``keys`` of their n-grams, and the ``levels`` known for those.
+
+    Row ``n - 1`` of ``places`` tells which key belongs to the ``n`` tokens that end in each token.
+    """
+
+    tokens: Tokens
+    places: np.ndarray
+    keys: np.ndarray
+    levels: np.ndarray
+
+
+def _missing_keys(parts: Iterable[_Probed]) -> np.ndarray:
+    return np.concatenate([part.keys[part.levels == 0] for part in parts])
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """The part of a model that runs inside tasks."""
@@ -122,24 +151,18 @@ class _Scorer:
     ngram_filter: Broadcast
     frequent_tokens: Broadcast
 
-    def missing_keys(self, texts: pa.Array) -> pa.Array:
-        """Per text, the keys that the filter does not hold."""
+    def _probe(self, texts: pa.Array) -> _Probed:
         tokens = Tokens.of(texts)
-        keys = self.space.keys(tokens).T.ravel()
-        missing = np.flatnonzero(self.ngram_filter.value.levels(keys) == 0)
-        offsets = np.searchsorted(missing, tokens.offsets * self.space.order)
-        return as_lists(keys[missing].view(np.int64), offsets)
-
-    def _levels(self, keys: np.ndarray, fetched: pa.StructArray) -> np.ndarray:
-        places, distinct = pd.factorize(keys.ravel())
-        levels = self.ngram_filter.value.levels(distinct)
-        if len(fetched):
-            rows = pd.Index(distinct.view(np.int64)).get_indexer(fetched.field("key").to_numpy())
-            levels[rows[rows >= 0]] = fetched.field("level").to_numpy()[rows >= 0]
-        return levels[places].reshape(keys.shape)
-
-    def _probabilities(self, tokens: Tokens, fetched: pa.StructArray) -> np.ndarray:
-        levels, longest = self._levels(self.space.keys(tokens), fetched), tokens.longest_orders()
+        places, keys = pd.factorize(self.space.keys(tokens).ravel())
+        places = places.astype(np.int32).reshape(self.space.order, -1)
+        return _Probed(tokens, places, keys, self.ngram_filter.value.levels(keys))
+
+    def _probe_block(self, block: pa.Table) -> Iterator[_Probed]:
+        texts = block["text"].combine_chunks()
+        return (self._probe(texts[start:end]) for start, end in text_ranges(texts))
+
+    def _probabilities(self, probed: _Probed) -> np.ndarray:
+        levels, longest = probed.levels[probed.places], probed.tokens.longest_orders()
         shorter = levels[0]
         probabilities = (expected_counts(shorter) + 1) / self.add_one_total
         for order, found in enumerate(levels[1:], 2):
@@ -151,21 +174,40 @@ class _Scorer:
             probabilities += per_sighting * (expected_counts(shorter) - seen * probabilities)
         return np.minimum(probabilities, 1)
 
-    def score(self, texts: pa.Array, fetched: pa.Array) -> pa.Array:
-        """Per text: the model's score, the frequent tokens' part of the base, and the others."""
-        tokens, frequent = Tokens.of(texts), self.frequent_tokens.value
+    def _scores(self, probed: _Probed) -> pa.StructArray:
+        tokens, frequent = probed.tokens, self.frequent_tokens.value
         hashes = tokens.hashes.view(np.int64)
         rows = frequent.index.get_indexer(hashes)
         known, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
         log_counts = np.log10(frequent.to_numpy()[rows[known]] + 1.0)
-        probabilities = self._probabilities(tokens, fetched.flatten())
         return as_struct(
             n_tokens=np.diff(tokens.offsets),
-            score=run_sums(np.log10(probabilities), tokens.offsets),
+            score=run_sums(np.log10(self._probabilities(probed)), tokens.offsets),
             log_counts=run_sums(log_counts, np.searchsorted(known, tokens.offsets)),
             rare=as_lists(hashes[rare], np.searchsorted(rare, tokens.offsets)),
         )
 
+    def score(self, texts: pa.Array) -> pa.Array:
+        """Per text: the model's score, the frequent tokens' part of the base, and the others."""
+        return self._scores(self._probe(texts))
+
+    def questions(self, block: pa.Table) -> pa.Table:
+        """The distinct keys of a block that the filter does not hold, in one row per range."""
+        keys, _ = np.unique(_missing_keys(self._probe_block(block)), return_counts=True)
+        ranges = pa.table(self.space.packed(keys))
+        return ranges.append_column("block", pa.repeat(block["block"][0], len(ranges)))
+
+    def score_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """:meth:`score` for a block, given the answers to its :meth:`questions`."""
+        parts = list(self._probe_block(block))
+        _, asked_as = np.unique(_missing_keys(parts), return_inverse=True)
+        levels = text_bytes(answers.sort_by("range")["levels"].combine_chunks())[0][asked_as]
+        for part in parts:
+            missing = np.flatnonzero(part.levels == 0)
+            part.levels[missing], levels = np.split(levels, [len(missing)])
+        scores = pa.concat_arrays([self._scores(part) for part in parts])
+        return pa.table({"doc_id": block["doc_id"].combine_chunks(), "scored": scores})
+
 
 class NgramModel:
     """A model of all n-grams in the column ``text`` of the training rows.
@@ -185,9 +227,9 @@ class NgramModel:
         ngrams = Staged(count_ngrams(texts, space))
         ngram_filter = _build_filter(ngrams.rows, space, settings)
         self.filter_bytes = len(ngram_filter.content)
-        self._unfiltered = None
+        self._stored_counts = None
         if ngram_filter.lowest_level > 1:
-            self._unfiltered = _keys_below(ngrams.rows, space, ngram_filter.lowest_level)
+            self._stored_counts = ngrams.rows
         else:
             ngrams.discard()
 
@@ -195,16 +237,20 @@ class NgramModel:
         total = self.training_tokens + vocabulary.count + 1
         self._scorer = _Scorer(settings, space, total, share(ngram_filter), share(frequent))
 
-    def _with_fetched(self, docs: DataFrame) -> DataFrame:
-        """Add the levels of each text's n-grams that were too rare for the filter."""
-        if self._unfiltered is None:
-            return docs.withColumn("fetched", F.lit(None).cast(_FETCHED))
-        docs = docs.withColumn("text_hash", F.xxhash64("text"))
-        missing = text_function(self._scorer.missing_keys, "array<long>")("text")
-        asked = Staged(docs.select("text_hash", F.explode(missing).alias("key")).distinct())
-        answers = asked.join(self._unfiltered, "key").groupBy("text_hash")
-        fetched = answers.agg(F.collect_list(F.struct("key", "level")).alias("fetched"))
-        return salted_join(docs, fetched, ["text_hash"], "left")
+    def _scored_in_blocks(self, docs: DataFrame) -> DataFrame:
+        """Score with the n-grams that were too rare for the filter. Texts are shuffled once."""
+        size = docs.agg(F.sum(or_zero(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
+        number = F.pmod("lot", F.lit(math.ceil(size / BLOCK_BYTES))).alias("block")
+        blocks = with_lots(docs).select("record.*", number)
+        blocks = blocks.repartition(shuffle_partitions(docs.sparkSession), "block")
+        scorer = self._scorer
+        questions = map_groups(
+            blocks, ["block"], scorer.questions, "range long, keys binary, block long"
+        )
+        # A token and the space after it take two bytes or more.
+        answers = look_up_levels(questions, self._stored_counts, scorer.space.lanes(size // 2))
+        returns = f"doc_id {dict(docs.dtypes)['doc_id']}, scored struct<{_SCORES}>"
+        return map_group_pairs(blocks, answers, ["block"], scorer.score_block, returns)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each row (``doc_id``, ``text``).
@@ -216,11 +262,12 @@ class NgramModel:
         with null or repeated ids are each scored by their own text. Other columns are ignored, and
         no rows give no rows.
         """
-        docs = self._with_fetched(docs.select("doc_id", F.col("text").cast("string")))
-        score = text_function(
-            self._scorer.score, "n_tokens long, score double, log_counts double, rare array<long>"
-        )
-        scored = docs.select("doc_id", score("text", "fetched").alias("scored"))
+        docs = docs.select("doc_id", F.col("text").cast("string"))
+        if self._stored_counts is None:
+            score = text_function(self._scorer.score, _SCORES)
+            scored = docs.select("doc_id", score("text").alias("scored"))
+        else:
+            scored = self._scored_in_blocks(docs)
         row = F.monotonically_increasing_id().alias("row")
         rows = Staged(scored.select(row, "doc_id", "scored.*")).rows
 
@@ -242,16 +289,3 @@ class NgramModel:
                 "score",
             )
         )
-
-
-def _keys_below(ngrams: DataFrame, space: KeySpace, level: int) -> DataFrame:
-    """One row (``key``, ``level``) per n-gram whose level is below the given one."""
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                keys, levels = space.unpacked(pa.table(batch[row : row + 1]))
-                rows = pa.record_batch({"key": keys.view(np.int64), "level": levels.astype("i4")})
-                yield rows.filter(levels < level)
-
-    return map_batches(ngrams.drop("histogram"), unpack, "key long, level int")

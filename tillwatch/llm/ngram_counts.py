@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillwatch.llm.words import Words, chained, mixed, text_bytes
 from tillwatch.llm.workers import (
     as_binaries,
     map_batches,
+    map_group_pairs,
     map_groups,
     run_positions,
     text_ranges,
@@ -32,6 +34,9 @@ _COMBINED_KEYS = 4_000_000
 # Keys are counted in ranges that get about this many occurrences each.
 _RANGE_OCCURRENCES = 2**20
 
+# One task looks up at most about this many keys of a range at a time.
+LANE_KEYS = 2**23
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -81,18 +86,20 @@ class KeySpace:
             rows.append(chained(np.roll(rows[-1], 1), tokens.hashes))
         return np.stack(rows) >> self._unused_bits << self._unused_bits
 
-    def packed(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Sorted keys and their counts as one row per range."""
+    def lanes(self, tokens: int) -> int:
+        """Into how many parts to split each range's questions about that many tokens."""
+        return max(1, math.ceil(self.order * tokens / 2**self.range_bits / LANE_KEYS))
+
+    def packed(self, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+        """Sorted keys, and any 32-bit values that go with them, as one row per range."""
         short = keys >> self._unused_bits
         ranges = (short >> np.uint64(32)).view(np.int64)
         offsets = np.append(np.flatnonzero(np.diff(ranges, prepend=-1)), len(keys))
-        return pa.record_batch(
-            {
-                "range": ranges[offsets[:-1]],
-                "keys": as_binaries(short.astype(np.uint32), offsets),
-                "counts": as_binaries(counts.astype(np.uint32), offsets),
-            }
-        )
+        columns = {
+            name: as_binaries(numbers.astype(np.uint32), offsets)
+            for name, numbers in {"keys": short, **values}.items()
+        }
+        return pa.record_batch({"range": ranges[offsets[:-1]], **columns})
 
     def unpacked(self, ranges: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The whole keys and the levels in rows of :func:`count_ngrams`."""
@@ -149,7 +156,7 @@ def count_ngrams(texts: DataFrame, space: KeySpace) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _combined(map(keys_in, _token_slices(batches))):
-            yield space.packed(keys, counts)
+            yield space.packed(keys, counts=counts)
 
     def add_up(parts: pa.Table) -> pa.Table:
         keys, counts = _numbers(parts["keys"]).astype(np.uint64), _numbers(parts["counts"])
@@ -170,3 +177,27 @@ def count_ngrams(texts: DataFrame, space: KeySpace) -> DataFrame:
     return map_groups(
         partial, ["range"], add_up, "range long, keys binary, levels binary, histogram array<long>"
     )
+
+
+def look_up_levels(questions: DataFrame, ngrams: DataFrame, lanes: int) -> DataFrame:
+    """Answer rows (``block``, ``range``, packed ``keys``) from the rows of :func:`count_ngrams`.
+
+    Returns ``block``, ``range`` and ``levels``: one byte per key asked, 0 for an unseen one. Each
+    range is copied to ``lanes`` groups, which share its questions.
+    """
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        content, offsets = text_bytes(asked["keys"].combine_chunks())
+        places = pd.Index(_numbers(stored["keys"])).get_indexer(content.view(np.uint32))
+        levels = np.append(text_bytes(stored["levels"].combine_chunks())[0], np.uint8(0))
+        answers = asked.select(["block", "range"]).combine_chunks()
+        return answers.append_column("levels", as_binaries(levels[places], offsets // 4))
+
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("long")))
+    return map_group_pairs(
+        questions.withColumn("lane", F.pmod("block", F.lit(lanes))),
+        ngrams.select("range", "keys", "levels", every_lane.alias("lane")),
+        ["range", "lane"],
+        answer,
+        "block long, range long, levels binary",
+    )

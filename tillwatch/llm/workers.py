@@ -108,3 +108,16 @@ def map_groups(
     """Apply ``work`` to each group. The caller sees to it that groups are of bounded size."""
     prepare_workers()
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), returns)
+
+
+def map_group_pairs(
+    first: DataFrame,
+    second: DataFrame,
+    keys: list[str],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    returns: str,
+) -> DataFrame:
+    """Like :func:`map_groups`, for each key's rows in two tables. Either side may be empty."""
+    prepare_workers()
+    pairs = first.groupBy(*keys).cogroup(second.groupBy(*keys))
+    return pairs.applyInArrow(lambda left, right: work(left, right), returns)
