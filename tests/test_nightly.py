@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -75,6 +76,15 @@ def test_all_rules_see_an_address_that_cleaning_drops(batch):
     assert bag(served) == bag([("bot", BURST_RISK), ("顾客", "ip_switch")])
 
 
+def test_a_day_s_lines_are_read_once_and_only_if_a_step_needs_them(batch, monkeypatch):
+    lines = Mock(wraps=batch.raw.lines)
+    monkeypatch.setattr(batch.raw, "lines", lines)
+    batch = NightlyBatch(batch.raw, batch.warehouse, batch.serving, all_rules=True)
+    batch.run(DAY_1, stop_before="export")
+    assert batch.run(DAY_1, resume=True) == FULL_DAY
+    lines.assert_called_once_with([DAY_1])
+
+
 def test_a_missing_day_fails_before_any_write(batch):
     with pytest.raises(MissingDayError):
         batch.run(DAY_2)

@@ -94,7 +94,7 @@ def test_landed_payloads_are_read_as_raw_events(folder, deliver):
     deliver(job, 0, b'{\r\n"user_id":"a"}\n', b'{"user_id":"a\nb"}', b'{"user_id":"\xff"}\n')
     raw = job.landed
     assert bag(raw.events([DAY_1]).select("user_id")) == bag(["a"])
-    assert raw.rejected_lines([DAY_1]).count() == 2
+    assert raw.parse([DAY_1]).rejected_lines().count() == 2
 
 
 def test_the_cleaner_remembers_actions_and_quarantines_every_bad_message(folder, deliver):

@@ -21,7 +21,7 @@ from tillwatch.operators.dashboard import as_served
 from tillwatch.operators.profiles import daily_profiles
 from tillwatch.operators.rules import all_rule_alerts, as_alerts
 from tillwatch.schema import BURST_RISK
-from tillwatch.sources.raw_table import LandedDays
+from tillwatch.sources.raw_table import ParsedLines
 from tillwatch.sources.serving import ServingTable
 from tillwatch.sources.tables import DayTable
 
@@ -39,10 +39,9 @@ def _of_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
     return rows.where(F.col("dt").isin(checked_days(days)))
 
 
-def load_days(raw: LandedDays, quarantine: DayTable, days: Sequence[str]) -> int:
-    """Load landed days as raw events, set their bad lines aside and count those."""
-    raw.load(days)
-    rejected = quarantine.replace(raw.rejected_lines(days), days)
+def quarantine_days(lines: ParsedLines, quarantine: DayTable, days: Sequence[str]) -> int:
+    """Set the days' bad lines aside and return their number."""
+    rejected = quarantine.replace(_of_days(lines.rejected_lines(), days), days)
     log.info("loaded %s: %d lines rejected", days, rejected)
     return rejected
 

@@ -4,6 +4,7 @@ import logging
 import threading
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,8 @@ from pyspark import inheritable_thread_target
 from tillwatch.days import checked_day, checked_days
 from tillwatch.jobs import layers
 from tillwatch.operators.bursts import DEFAULT_RULE, BurstRule
-from tillwatch.operators.staging import Staged
 from tillwatch.sources.files import Location
-from tillwatch.sources.raw_table import LandedDays, MissingDayError
+from tillwatch.sources.raw_table import LandedDays, MissingDayError, ParsedLines
 from tillwatch.sources.serving import ServingTable
 from tillwatch.sources.warehouse import Warehouse
 
@@ -90,10 +90,11 @@ class NightlyBatch:
             self.raw.load([checked_day(day)])
         note = _progress_note(self.warehouse, day)
         finished = (note.read_note() or {}) if resume else {}
-        for step in steps:
-            if step not in finished:
+        due = [step for step in steps if step not in finished]
+        with self.raw.parse([day]) if any(map(self._reads_lines, due)) else nullcontext() as lines:
+            for step in due:
                 note.write_note(finished)
-                finished[step] = self._run_step(step, [day])
+                finished[step] = self._run_step(step, lines, [day])
         note.write_note(finished)
         counts = {name: count for step in finished.values() for name, count in step.items()}
         return DayReport(day, "done" if len(finished) == len(STEPS) else "stopped", **counts)
@@ -125,24 +126,26 @@ class NightlyBatch:
             ]
             return [run.result() for run in runs]
 
-    def _run_step(self, step: str, days: list[str]) -> dict[str, int]:
+    def _reads_lines(self, step: str) -> bool:
+        return step in ("load", "clean") or (step == "score" and self.all_rules)
+
+    def _run_step(self, step: str, lines: ParsedLines | None, days: list[str]) -> dict[str, int]:
         tables = self.warehouse
         if step == "load":
-            return {"bad_lines": layers.load_days(self.raw, tables.quarantine, days)}
+            return {"bad_lines": layers.quarantine_days(lines, tables.quarantine, days)}
         if step == "clean":
-            read, kept = layers.clean_days(self.raw.events(days), tables.clean, days)
+            read, kept = layers.clean_days(lines.events(), tables.clean, days)
             return {"raw_rows": read, "clean_rows": kept}
         if step == "profile":
             return {"profile_rows": layers.profile_days(tables.clean, tables.profiles, days)}
         if step == "score":
-            return {"alert_rows": self._score(days)}
+            return {"alert_rows": self._score(lines, days)}
         with self._shared_target:
             layers.export_days(tables.alerts.read(days), self.serving, days)
             return {"exported_rows": self.serving.read(days).count()}
 
-    def _score(self, days: list[str]) -> int:
+    def _score(self, lines: ParsedLines | None, days: list[str]) -> int:
         alerts = self.warehouse.alerts
         if self.all_rules:
-            with Staged(self.raw.events(days)) as events:
-                return layers.score_days_with_all_rules(events.rows, alerts, days, self.rule)
+            return layers.score_days_with_all_rules(lines.events(), alerts, days, self.rule)
         return layers.score_days(self.warehouse.clean, alerts, days, self.rule)

@@ -58,8 +58,10 @@ def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     raw = _unpacked(read_input(spark, data_dir, "log_lines"), warehouse)
     days = raw.landed_days()
-    layers.load_days(raw, warehouse.quarantine, days)
-    return raw.events(days)
+    raw.load(days)
+    lines = raw.parse(days)
+    layers.quarantine_days(lines, warehouse.quarantine, days)
+    return lines.events()
 
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:

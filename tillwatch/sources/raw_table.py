@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.days import checked_day, checked_days
 from tillwatch.functions.payloads import parsed_event, parsed_event_sql
 from tillwatch.operators.cleaning import events_in
+from tillwatch.operators.staging import Staged
 from tillwatch.schema import LINE_SCHEMA, MESSAGE_SCHEMA
 from tillwatch.sources.catalog import checked_name, declare_table, location_literal
 from tillwatch.sources.files import Location
@@ -19,6 +20,24 @@ class MissingDayError(FileNotFoundError):
     """A day's input folder has not landed."""
 
 
+class ParsedLines(Staged):
+    """Lines that were parsed once, for jobs that read their events or rejects several times."""
+
+    def __init__(self, lines: DataFrame):
+        parsed = lines.withColumn("event", parsed_event("line_text"))
+        rejected = F.col("event").isNull()
+        line = F.when(rejected, F.col("line_text")).alias("line_text")
+        super().__init__(parsed.select("event.*", "dt", rejected.alias("rejected"), line))
+
+    def events(self) -> DataFrame:
+        """One event per line that is one JSON object."""
+        return self.rows.where("not rejected").drop("rejected", "line_text")
+
+    def rejected_lines(self) -> DataFrame:
+        """The lines that give no event."""
+        return self.rows.where("rejected").select("line_text", "dt")
+
+
 class LandedDays(ABC):
     """Records under ``<folder>/dt=<day>``, each of which should be one event in JSON."""
 
@@ -52,10 +71,9 @@ class LandedDays(ABC):
         """One event per record of the given loaded days that is one JSON object."""
         return events_in(self.lines(days), "line_text")
 
-    def rejected_lines(self, days: Sequence[str]) -> DataFrame:
-        """The records of the given loaded days that give no event."""
-        lines = self.lines(days).withColumn("event", parsed_event("line_text", ["user_id"]))
-        return lines.where(F.col("event").isNull()).drop("event")
+    def parse(self, days: Sequence[str]) -> ParsedLines:
+        """Part the records of the given loaded days into events and rejects, in one pass."""
+        return ParsedLines(self.lines(days))
 
 
 class LandedPayloads(LandedDays):
