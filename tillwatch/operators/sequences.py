@@ -9,6 +9,7 @@ from tillwatch.functions.bits import bit_at, has_bit
 from tillwatch.functions.columns import is_type, or_zero, type_number
 from tillwatch.functions.times import HOUR, floor_to
 from tillwatch.operators.blacklist import with_listed
+from tillwatch.operators.staging import Staged
 from tillwatch.operators.timeline import successive_values, timed_user_events
 from tillwatch.schema import EVENT_TYPES, USER_DAY
 
@@ -30,23 +31,25 @@ def sequence_surprise(raw: DataFrame) -> DataFrame:
     """
     kinds = F.lit(len(_TYPES))
     positions = _steps(raw).withColumn("position", F.col("second") * kinds + F.col("kind"))
-    transitions = (
+    # A user-day has at most one row per pair of the six types, and so has the whole chain.
+    transitions = Staged(
         successive_values(positions, USER_DAY, "position")
         .where(F.col("previous").isNotNull())
-        .select(
+        .groupBy(
             *USER_DAY,
             F.pmod("previous", kinds).alias("source"),
             F.pmod("position", kinds).alias("target"),
         )
-    )
+        .agg(F.count("*").alias("times"))
+    ).rows
     from_source = F.sum("count").over(Window.partitionBy("source"))
     cost = -F.log((F.col("count") + 1) / (from_source + kinds))
-    chain = transitions.groupBy("source", "target").count().withColumn("cost", cost)
-    # The chain has one row per pair of the six types.
+    chain = transitions.groupBy("source", "target").agg(F.sum("times").alias("count"))
+    surprise = F.sum(F.col("times") * F.col("cost")) / F.sum("times")
     return (
-        transitions.join(F.broadcast(chain), ["source", "target"])
+        transitions.join(F.broadcast(chain.withColumn("cost", cost)), ["source", "target"])
         .groupBy("dt", "user_id")
-        .agg(F.count("*").alias("transitions"), F.avg("cost").alias("surprise"))
+        .agg(F.sum("times").alias("transitions"), surprise.alias("surprise"))
     )
 
 
