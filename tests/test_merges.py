@@ -7,7 +7,7 @@ from tillwatch.functions.times import DAY
 from tillwatch.jobs.layers import clean_days
 from tillwatch.jobs.merges import Blacklist, LifetimeProfiles, RingTable, merge_late_events
 from tillwatch.operators.cleaning import clean_events
-from tillwatch.sources.tables import SnapshotTable
+from tillwatch.sources.batch_table import BatchTable
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ def test_lifetime_profiles_take_days_in_any_order_and_after_a_crash(folder, make
     second = make_log([event("a", DAY), event("b", DAY, ip_address=None)])
     profiles = LifetimeProfiles(folder)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk on fire"):
-        patch.setattr(SnapshotTable, "publish", crash)
+        patch.setattr(BatchTable, "write", crash)
         profiles.merge(first, [DAY_1])
     assert profiles.merge(second, [DAY_2]) == [DAY_2]
     assert profiles.merge(first, [DAY_1, DAY_2]) == [DAY_1]
@@ -61,6 +61,20 @@ def test_the_blacklist_absorbs_repeated_alerts(folder, make_tables):
     )
 
 
+def test_profile_and_blacklist_merges_write_only_their_own_users(spark, folder, make_log):
+    log = make_log([event("gone"), event("back"), event("back", DAY), event("fresh", DAY)])
+    profiles, blacklist = LifetimeProfiles(folder), Blacklist(folder / "blacklist")
+    profiles.merge(log, [DAY_1])
+    blacklist.merge(log.where(log.dt == DAY_1))
+    first_files = files_in(folder.uri)
+    profiles.merge(log, [DAY_2])
+    blacklist.merge(log.where(log.dt == DAY_2))
+    for table in ("profiles", "blacklist"):
+        written = spark.read.parquet(*map(str, files_in((folder / table).uri) - first_files))
+        assert bag(written.select("user_id")) == bag([("back",), ("fresh",)])
+    assert profiles.read().count() == blacklist.read().count() == 3
+
+
 def test_rings_unite_day_by_day_and_a_retry_keeps_the_report(spark, folder, make_log):
     daily_links = {DAY_1: ["b1", "c1", "d2", "e3"], DAY_2: ["x1", "x2"], DAY_3: ["a2"]}
     log = make_log(

@@ -12,9 +12,9 @@ from tillwatch.operators.cleaning import clean_changes, clean_events, without_ac
 from tillwatch.operators.devices import device_links
 from tillwatch.operators.joins import hot_key_join, lookup_join
 from tillwatch.operators.staging import Staged
-from tillwatch.sources.batch_table import BatchTable
+from tillwatch.sources.batch_table import BatchTable, merged_by
 from tillwatch.sources.files import Location
-from tillwatch.sources.tables import DayTable, SnapshotTable
+from tillwatch.sources.tables import DayTable
 
 
 def merge_late_events(clean: DayTable, late: DataFrame) -> DataFrame:
@@ -36,15 +36,23 @@ def merge_late_events(clean: DayTable, late: DataFrame) -> DataFrame:
 class LifetimeProfiles:
     """One profile per user over all days merged so far.
 
-    Beside the profiles lies every user's list of addresses, under the day that brought each one,
-    which keeps the distinct count exact. A day counts as merged once the profiles' note names it.
+    A merge writes only its own users' figures, which add up with the stored ones. Beside the
+    profiles lies every user's list of addresses, under the day that brought each one, which keeps
+    the distinct count exact. A day counts as merged once the profiles' note names it.
     """
 
     def __init__(self, folder: Location):
-        self._profiles = SnapshotTable(
+        counts = ("active_days", "total_actions", "unique_ip_count")
+        self._figures = {
+            "first_dt": F.min("first_dt"),
+            "last_dt": F.max("last_dt"),
+            **{name: or_zero(F.sum(name)) for name in counts},
+        }
+        self._profiles = BatchTable(
             folder / "profiles",
             "user_id string, first_dt string, last_dt string, active_days bigint, "
             "total_actions bigint, unique_ip_count bigint",
+            merged_by(["user_id"], **self._figures),
         )
         self._addresses = DayTable(
             folder / "addresses", "user_id string, ip_address string, dt string"
@@ -56,7 +64,8 @@ class LifetimeProfiles:
 
     def merge(self, raw: DataFrame, days: Sequence[str]) -> list[str]:
         """Merge those of the complete ``days`` that are new, in any order, and return them."""
-        merged = self._profiles.note().get("days", [])
+        note = self._profiles.note()
+        merged = note["totals"].get("days", [])
         days = [day for day in checked_days(days) if day not in merged]
         if not days:
             return days
@@ -71,15 +80,10 @@ class LifetimeProfiles:
         )
         daily = daily.withColumns({"last_dt": F.col("first_dt"), "active_days": F.lit(1)})
         added = self._addresses.read(days).select("user_id", F.lit(1).alias("unique_ip_count"))
-        parts = self.read().unionByName(daily, True).unionByName(added, True)
-        sums = ("active_days", "total_actions", "unique_ip_count")
-        profiles = parts.groupBy("user_id").agg(
-            F.min("first_dt").alias("first_dt"),
-            F.max("last_dt").alias("last_dt"),
-            *(or_zero(F.sum(name)).alias(name) for name in sums),
-        )
-        self._profiles.publish(profiles, days=sorted(merged + days))
-        tallies.discard()
+        users = daily.unionByName(added, True).groupBy("user_id")
+        news = users.agg(*(value.alias(name) for name, value in self._figures.items()))
+        with tallies:
+            self._profiles.write(news, note["batch_id"] + 1, days=F.lit(sorted(merged + days)))
         return days
 
 
@@ -87,12 +91,19 @@ class Blacklist:
     """One row per user who ever had an alert. Nobody is removed.
 
     A row keeps the set of its user's alert days, one entry per calendar day at most. Sets absorb
-    repeats, so merging the same alerts again changes nothing.
+    repeats, so merging the same alerts again changes nothing. A merge writes only its own users.
     """
 
     def __init__(self, folder: Location):
-        self._table = SnapshotTable(
-            folder, "user_id string, days array<string>, in_history boolean, in_merges boolean"
+        self._table = BatchTable(
+            folder,
+            "user_id string, days array<string>, in_history boolean, in_merges boolean",
+            merged_by(
+                ["user_id"],
+                days=F.array_distinct(F.flatten(F.collect_list("days"))),
+                in_history=F.bool_or("in_history"),
+                in_merges=F.bool_or("in_merges"),
+            ),
         )
 
     def load_history(self, alerts: DataFrame) -> None:
@@ -115,15 +126,9 @@ class Blacklist:
         )
 
     def _upsert(self, alerts: DataFrame, history: bool) -> None:
-        new = alerts.groupBy("user_id").agg(F.collect_set("dt"), F.lit(history), F.lit(not history))
-        users = self._table.read().union(new).groupBy("user_id")
-        self._table.publish(
-            users.agg(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
-                F.bool_or("in_history").alias("in_history"),
-                F.bool_or("in_merges").alias("in_merges"),
-            )
-        )
+        users = alerts.groupBy("user_id").agg(F.collect_set("dt").alias("days"))
+        users = users.withColumns({"in_history": F.lit(history), "in_merges": F.lit(not history)})
+        self._table.write(users, self._table.note()["batch_id"] + 1)
 
 
 class RingTable:
