@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tillwatch.llm.words import chained
-from tillwatch.llm.workers import run_positions
+from tillwatch.llm.workers import release_memory, run_positions
 
 # The filter has 2 ** 10 segments, chosen by a key's top bits, which are built independently.
 SEGMENT_BITS = 10
@@ -57,6 +57,11 @@ class LogFrequencyFilter:
     content: bytes | bytearray
     lowest_level: int = 1
 
+    def __setstate__(self, state: dict) -> None:
+        # The filter arrives in a worker that may still hold the memory of building it.
+        release_memory()
+        self.__dict__.update(state)
+
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, by repeated membership probes; 0 for one that is not found."""
         stored = np.frombuffer(self.content, np.uint64)

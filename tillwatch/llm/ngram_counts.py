@@ -119,6 +119,15 @@ def _token_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
             yield Tokens.of(batch["text"][start:end])
 
 
+def _drained(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Empty the list and count its keys, sorting them in place."""
+    keys = np.concatenate(held)
+    held.clear()
+    keys.sort()
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
 def _combined(slices: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The sorted distinct keys and counts of every few million keys."""
     held, size = [], 0
@@ -126,10 +135,10 @@ def _combined(slices: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
         held.append(keys)
         size += len(keys)
         if size >= _COMBINED_KEYS:
-            keys, held, size = np.concatenate(held), [], 0
-            yield np.unique(keys, return_counts=True)
+            size = 0
+            yield _drained(held)
     if held:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield _drained(held)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ def prepare_workers() -> None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and numpy would keep it while the process lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def weighed_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges that weigh at most ``limit`` plus their last item."""
     before = np.cumsum(weights) - weights
@@ -97,9 +103,14 @@ def map_batches(
     work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     returns: str,
 ) -> DataFrame:
-    """Stream each partition through ``work``."""
+    """Stream each partition through ``work``. Workers are reused, so its memory is given back."""
     prepare_workers()
-    return rows.mapInArrow(work, returns)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, returns)
 
 
 def map_groups(
