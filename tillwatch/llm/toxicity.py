@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import named, or_zero, sum_if
 from tillwatch.llm.minhash import ShingleSets
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn
-from tillwatch.llm.workers import text_function
+from tillwatch.llm.workers import release_memory, text_function
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.staging import Staged
 
@@ -119,8 +119,7 @@ class ToxicityFilter:
         is_toxic = np.repeat([0, 1], [len(good), len(bad)])
         network = TextCnn(pa.array(good + bad, pa.string()), is_toxic, settings.network)
         self._network = docs.sparkSession.sparkContext.broadcast(network)
-        # Arrow would otherwise hold on to the sample's memory for as long as the process lives.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
         # The weights undo that the sample took a larger share of one kind.
         others = examples.rows.where(F.col("lot") >= share).select(
