@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import is_type
 from tillwatch.functions.times import DAY, HOUR, MINUTE, floor_to, time_text
 from tillwatch.operators.bursts import actions_per_second
+from tillwatch.operators.sizing import distinct_rows, spread
 from tillwatch.operators.timeline import (
     block_window,
     in_blocks,
@@ -37,8 +38,8 @@ def steady_runs(raw: DataFrame, min_gaps: int = 10) -> DataFrame:
     Runs are found hour by hour. Only the long ones, and those at an hour's edge that may go on
     beyond it, are then put together per user.
     """
-    beats = timed_user_events(raw).select("user_id", "second").distinct()
-    beats = beats.withColumn("hour", floor_to("second", HOUR))
+    beats = distinct_rows(timed_user_events(raw).select("user_id", "second"))
+    beats = spread(beats.withColumn("hour", floor_to("second", HOUR)), "user_id", "hour")
     in_hour = Window.partitionBy("user_id", "hour").orderBy("second")
     previous = F.lag("second").over(in_hour)
     at_edge = F.lag("second", 2).over(in_hour).isNull() | F.lead("second").over(in_hour).isNull()
@@ -56,7 +57,7 @@ def steady_runs(raw: DataFrame, min_gaps: int = 10) -> DataFrame:
 
     # The step to an hour's first beat starts where the user's previous piece ends.
     bridge = F.lag("end").over(Window.partitionBy("user_id").orderBy("end"))
-    pieces = pieces.withColumn("start", F.coalesce("start", bridge))
+    pieces = spread(pieces, "user_id").withColumn("start", F.coalesce("start", bridge))
     pieces = pieces.withColumn("gap", F.coalesce("gap", F.col("end") - F.col("start")))
     runs = merge_spans(pieces.where(F.col("gap").isNotNull()), ["user_id", "gap"], 0, ["gaps"])
     return runs.where(F.col("gaps") >= min_gaps).select(

@@ -31,6 +31,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getLen()
+
     def names(self, prefix: str = "") -> list[str]:
         """List the folder's entries that start with ``prefix``, sorted and without the prefix."""
         system, path = self._resolve()
