@@ -8,8 +8,8 @@ from unittest.mock import patch
 
 from tests.support import Tables, overridden
 from tests.test_queries_match_sql import STATEMENTS
-from tillwatch.operators import sizing
-from tillwatch.plans import rules
+from tillwatch.operators import joins, sizing
+from tillwatch.plans import behaviour, rules
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -53,3 +53,17 @@ def test_tasks_follow_the_stored_bytes(spark, tmp_path, monkeypatch):
 
 def test_steady_runs_are_found_in_sized_tasks(odd):
     assert_sized(odd, rules.steady_rhythm_runs, stages=3)
+
+
+def test_patterns_are_mined_in_sized_tasks(odd):
+    assert_sized(odd, behaviour.frequent_action_patterns, stages=3)
+
+
+def test_a_list_too_long_to_broadcast_is_joined_in_sized_tasks(odd, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    listed = odd.read("alert_history").select("user_id").distinct()
+    with sized_stages(odd, 1):
+        odd.assert_equal(
+            joins.lookup_join(odd.read("behavior_log"), listed, ["user_id"]),
+            "SELECT * FROM behavior_log WHERE user_id IN (SELECT user_id FROM alert_history)",
+        )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.functions.columns import or_zero, row_hash
+from tillwatch.operators.sizing import spread_alike
 from tillwatch.session import shuffle_partitions
 
 # The most that a lookup table may measure to be sent to every executor.
@@ -110,6 +111,7 @@ def salted_join(
     Finding those runs the key columns of ``rows`` once more, so stage it first if it is costly.
     """
     rows, lookup, keys = _salted(rows, lookup, keys, hot_keys(rows, keys))
+    rows, lookup = spread_alike(rows, lookup, *keys)
     # Spark's size estimate misses the copies, so it must not decide on a broadcast.
     return _join(rows, lookup.hint("merge"), keys, how, where).drop(_SALT)
 

@@ -9,6 +9,7 @@ from tillwatch.functions.bits import bit_at, has_bit
 from tillwatch.functions.columns import is_type, or_zero, type_number
 from tillwatch.functions.times import HOUR, floor_to
 from tillwatch.operators.blacklist import with_listed
+from tillwatch.operators.sizing import distinct_rows, spread
 from tillwatch.operators.staging import Staged
 from tillwatch.operators.timeline import successive_values, timed_user_events
 from tillwatch.schema import EVENT_TYPES, USER_DAY
@@ -64,7 +65,7 @@ def _phases(steps: DataFrame, partition: list[str]) -> DataFrame:
         passed = passed.rangeBetween(Window.unboundedPreceding, -1)
         return or_zero(F.bit_or(bit_at("kind")).over(passed))
 
-    placed = steps.withColumns(
+    placed = spread(steps, *partition).withColumns(
         {"before": kinds_passed(F.asc("second")), "after": kinds_passed(F.desc("second"))}
     )
     return placed.groupBy(*partition, "kind", "before", "after").agg(
@@ -79,7 +80,7 @@ def frequent_patterns(raw: DataFrame, alerts: DataFrame, min_support: float = 0.
     before the latest start of its tail, the rest. Those times fall on the first or last step of
     a phase. So steps are thinned to these, hour by hour, and a day of any length becomes 78 times.
     """
-    hourly = _steps(raw).distinct().withColumn("hour", floor_to("second", HOUR))
+    hourly = distinct_rows(_steps(raw)).withColumn("hour", floor_to("second", HOUR))
     thinned = _phases(hourly, [*USER_DAY, "hour"]).select(
         *USER_DAY, "kind", F.explode(F.array_distinct(F.array("first", "last"))).alias("second")
     )

@@ -42,6 +42,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def spread_alike(rows: DataFrame, other: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Spread both sides of a join as ``rows`` need it. Spark may overrule one side alone."""
+    tasks = _tasks_for(rows)
+    if not tasks:
+        return rows, other
+    return rows.repartition(tasks, *keys), other.repartition(tasks, *keys)
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Drop repeated rows, in tasks of bounded size."""
     return spread(rows, *rows.columns).distinct()
