@@ -9,7 +9,7 @@ from unittest.mock import patch
 from tests.support import Tables, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.operators import joins, sizing
-from tillwatch.plans import behaviour, rules
+from tillwatch.plans import behaviour, rules, warehouse
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -67,3 +67,9 @@ def test_a_list_too_long_to_broadcast_is_joined_in_sized_tasks(odd, monkeypatch)
             joins.lookup_join(odd.read("behavior_log"), listed, ["user_id"]),
             "SELECT * FROM behavior_log WHERE user_id IN (SELECT user_id FROM alert_history)",
         )
+
+
+def test_lines_are_landed_in_sized_tasks(odd):
+    with sized_stages(odd, 1, "log_lines"):
+        events = odd.run(warehouse.ingest_json_log)
+    odd.assert_equal(events, STATEMENTS[warehouse.ingest_json_log])

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.columns import row_hash
 from tillwatch.sources.files import Location
 
 # A task's share of the stored input. As Parquet, that is about 700,000 events.
@@ -53,3 +54,12 @@ def spread_alike(rows: DataFrame, other: DataFrame, *keys: str) -> tuple[DataFra
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Drop repeated rows, in tasks of bounded size."""
     return spread(rows, *rows.columns).distinct()
+
+
+def in_day_ranges(rows: DataFrame) -> DataFrame:
+    """Cut rows into even parts with few days each, for a write by ``dt``, which sorts every part.
+
+    Rebalancing would not do: it cannot split what one task read of one day.
+    """
+    tasks = _tasks_for(rows)
+    return rows.repartitionByRange(tasks, "dt", row_hash(rows)) if tasks else rows

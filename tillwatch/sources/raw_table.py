@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.days import checked_day, checked_days
 from tillwatch.functions.payloads import parsed_event, parsed_event_sql
 from tillwatch.operators.cleaning import events_in
+from tillwatch.operators.sizing import in_day_ranges
 from tillwatch.operators.staging import Staged
 from tillwatch.schema import LINE_SCHEMA, MESSAGE_SCHEMA
 from tillwatch.sources.catalog import checked_name, declare_table, location_literal
@@ -102,7 +103,8 @@ class RawTable(LandedDays):
 
     def land(self, lines: DataFrame) -> None:
         """Restore archived ``line_text`` rows, unchanged, to the folders of their ``dt``."""
-        lines.select("line_text", "dt").write.mode("append").partitionBy("dt").text(self.folder.uri)
+        lines = in_day_ranges(lines.select("line_text", "dt"))
+        lines.write.mode("append").partitionBy("dt").text(self.folder.uri)
 
     def declare(self) -> None:
         """Create the database, table and view, unless they exist over the same folder."""
