@@ -186,3 +186,34 @@ def test_the_vector_search_equals_comparing_all(spark, monkeypatch, accounts, bl
     best = np.argsort(-closeness, kind="stable")[:, :5] + listed
     expected = bag((users[n], users[other]) for n in range(listed) for other in best[n])
     assert bag(found.select("listed_user_id", "lookalike_user_id")) == expected
+
+
+def test_a_listed_vector_travels_once_per_district_and_not_per_cell(spark, monkeypatch):
+    in_blocks, sent = lookalikes._in_blocks, []
+
+    def counted(filed):
+        sent.append(filed.where("listed").count())
+        return in_blocks(filed)
+
+    monkeypatch.setattr(lookalikes, "_in_blocks", counted)
+    # Without clusters, no bound rules any of the 45 or so cells out.
+    points, listed = np.random.default_rng(0).integers(-25, 26, (2_000, 64)), 50
+    rows = [(f"u{n:04}", point) for n, point in enumerate(points.tolist())]
+    vectors = spark.createDataFrame(rows, "user_id string, vector array<tinyint>")
+    found = lookalikes.nearest_unlisted(vectors, vectors.where(F.col("user_id") < rows[listed][0]))
+    assert found.count() == 5 * listed
+    assert max(sent) <= 4 * listed
+
+
+def test_directions_add_up_across_batches(spark):
+    rng = np.random.default_rng(0)
+    keys, weights = np.repeat(list("abcd"), [1, 30, 2, 7]), rng.random(40)
+    points = rng.normal(size=(40, 64)).astype("f4")
+    rows = list(zip(keys.tolist(), weights.tolist(), points.tolist(), strict=True))
+    rows = spark.createDataFrame(rows, "key string, weight double, vector array<float>")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = lookalikes._direction(rows, "key", "vector").collect()
+    assert sorted(key for key, _ in found) == list("abcd")
+    for key, vector in found:
+        total = weights[keys == key] @ points[keys == key]
+        assert np.allclose(vector, total / np.linalg.norm(total), atol=1e-7)

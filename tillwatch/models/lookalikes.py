@@ -1,14 +1,19 @@
 """Short vectors that describe accounts by the items they touch, and a search for similar ones."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import evaluated_once, filled
+from tillwatch.functions.bits import bit_at
+from tillwatch.functions.columns import filled
 from tillwatch.operators.blacklist import with_listed
+from tillwatch.operators.sizing import distinct_rows, gathered, in_key_order
 from tillwatch.operators.staging import Staged
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.inputs import no_rows
@@ -28,22 +33,70 @@ _SAMPLE_PER_CELL, _FITTING_PASSES = 16, 5
 # More than rounding can take off a cosine or an angle.
 _ROUNDING = 1e-6
 
-# A task compares about this many listed with as many unlisted accounts at a time.
-BLOCK_ACCOUNTS = 2_000
+# More than single precision can put between two equal cosines.
+_SINGLE_ROUNDING = 2e-5
 
+# A listed vector travels once to a district of this many cells, with a bit for each one to search.
+_DISTRICT_CELLS = 16
 
-def _direction(rows: DataFrame, key: str, coordinate: str) -> DataFrame:
+# A task holds about this many listed and as many unlisted accounts at a time ...
+BLOCK_ACCOUNTS = 50_000
+# ... and about this many of their cosines.
+_TILE_COSINES = 500_000
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype="i4") * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _sums_by(keys: pa.Array, vectors: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ones of some sorted keys, and the sum of each one's vectors."""
+    changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.append(True, changes))
+    return keys.take(starts), np.add.reduceat(vectors, starts)
+
+
+def _direction(rows: DataFrame, key: str, source: str) -> DataFrame:
     """Per key: the unit ``vector`` along the sum of the rows' vectors, each times its ``weight``.
 
-    ``coordinate`` is the SQL for a row's value on axis ``{axis}``. Every axis is a plain sum, so
-    the rows of a bestseller are added up before the shuffle.
+    The column ``source`` holds a row's vector, or a number whose bits are its signs. A key's rows
+    are added up in two steps, so those of a bestseller never meet in one task.
     """
-    sums = ", ".join(f"sum(weight * {coordinate.format(axis=axis)})" for axis in range(DIMENSIONS))
-    totals = rows.groupBy(key).agg(F.expr(f"array({sums})").alias("total"))
-    length = F.sqrt(F.aggregate("total", F.lit(1e-30), lambda squares, x: squares + x * x))
-    totals = totals.withColumn("length", evaluated_once(length))
-    unit = F.transform("total", lambda x: (x / F.col("length")).cast("float"))
-    return totals.select(key, unit.alias("vector"))
+
+    def vectors_in(column: pa.Array) -> np.ndarray:
+        if not pa.types.is_integer(column.type):
+            return _matrix(column)
+        bits = np.unpackbits(column.to_numpy().astype("<i8").view("u1"), bitorder="little")
+        return 2 * bits.view("i1").reshape(-1, DIMENSIONS) - 1
+
+    def subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            weighted = batch["weight"].to_numpy()[:, None] * vectors_in(batch[source])
+            keys, sums = _sums_by(batch[key], weighted)
+            yield pa.record_batch({key: keys, "total": _lists(sums)})
+
+    def unit(keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        lengths = np.sqrt(1e-30 + (sums * sums).sum(axis=1, keepdims=True))
+        return pa.record_batch({key: keys, "vector": _lists((sums / lengths).astype("f4"))})
+
+    def directions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch's last key may go on in the next batch.
+        last_key, last_sum = [], []
+        for batch in filter(len, batches):
+            keys = pa.concat_arrays([*last_key, batch[key]])
+            keys, sums = _sums_by(keys, np.concatenate([*last_sum, _matrix(batch["total"])]))
+            last_key, last_sum = [keys[-1:]], [sums[-1:]]
+            yield unit(keys[:-1], sums[:-1])
+        yield from map(unit, last_key, last_sum)
+
+    terms = gathered(rows.select(key, "weight", source), key).sortWithinPartitions(key)
+    totals = terms.mapInArrow(subtotals, f"{key} string, total array<double>")
+    return in_key_order(totals, key).mapInArrow(directions, f"{key} string, vector array<float>")
 
 
 def account_vectors(raw: DataFrame, seed: int = 0) -> DataFrame:
@@ -54,16 +107,17 @@ def account_vectors(raw: DataFrame, seed: int = 0) -> DataFrame:
     of its accounts and the accounts are summed again. So accounts come out alike if they touch
     the same items, or items that the same crowd touches.
     """
+    ship_library()
     touches = raw.where(filled("user_id") & filled("item_id")).select("user_id", "item_id")
-    touches = Staged(touches.distinct())
+    touches = Staged(distinct_rows(touches))
     rarity = touches.rows.groupBy("item_id").agg((1 / F.log1p(F.count("*"))).alias("weight"))
     touches = touches.succeeded_by(touches.join(rarity, "item_id"))
     start = touches.rows.withColumn("signs", F.xxhash64("item_id", F.lit(seed)))
-    accounts = Staged(_direction(start, "user_id", "(2 * bit_get(signs, {axis}) - 1)"))
+    accounts = Staged(_direction(start, "user_id", "signs"))
     items = accounts.succeeded_by(
-        _direction(touches.join(accounts.rows, "user_id"), "item_id", "vector[{axis}]")
+        _direction(touches.join(accounts.rows, "user_id"), "item_id", "vector")
     )
-    accounts = _direction(touches.join(items.rows, "item_id"), "user_id", "vector[{axis}]")
+    accounts = _direction(touches.join(items.rows, "item_id"), "user_id", "vector")
     return accounts.withColumn("vector", F.transform("vector", lambda x: (x * 127).cast("byte")))
 
 
@@ -111,10 +165,13 @@ def _cells_in_reach(centres: np.ndarray, radii: np.ndarray) -> Column:
     """The cells, but for a row's own, that may hold a vector with the cosine ``to_beat`` or more.
 
     A cell's vectors lie within its radius of its centre, and beyond the plane halfway between that
-    and the row's own centre. Either bound can rule the cell out.
+    and the row's own centre. Either bound can rule the cell out. The result has one word of bits
+    per district.
     """
+    bits = 1 << np.arange(len(centres)) % _DISTRICT_CELLS
+    districts = np.arange(0, len(centres), _DISTRICT_CELLS)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<bigint>")
     def in_reach(vectors: pd.Series, homes: pd.Series, to_beat: pd.Series) -> pd.Series:
         cells = []
         for chunk in _unit_chunks(vectors):
@@ -125,48 +182,87 @@ def _cells_in_reach(centres: np.ndarray, radii: np.ndarray) -> Column:
             least_angle = np.maximum(np.arccos(cosines) - radii, np.arcsin(to_plane.clip(0, 1)))
             possible = np.cos(least_angle) + _ROUNDING >= to_beat.to_numpy()[rows, None]
             np.put_along_axis(possible, home, False, 1)
-            cells.extend(np.flatnonzero(row).astype("i4") for row in possible)
+            cells.extend(np.add.reduceat(possible * bits, districts, axis=1))
         return pd.Series(cells)
 
     return in_reach("vector", "cell", "to_beat")
 
 
 def _in_blocks(filed: DataFrame) -> DataFrame:
-    """Split each cell's two sides into parts; a block pairs a listed with an unlisted part."""
+    """Split each district's two sides into parts; a block pairs a listed with an unlisted part."""
     sides = {"listed_part": F.col("listed"), "unlisted_part": ~F.col("listed")}
-    parts = filed.groupBy("cell").agg(
+    parts = filed.groupBy("district").agg(
         *(F.ceil(F.count_if(side) / BLOCK_ACCOUNTS).alias(name) for name, side in sides.items())
     )
-    # There are at most MAX_CELLS cells.
-    blocks = filed.join(F.broadcast(parts.where(F.least(*sides) > 0)), "cell")
+    # There are fewer districts than MAX_CELLS.
+    blocks = filed.join(F.broadcast(parts.where(F.least(*sides) > 0)), "district")
     for name, side in sides.items():
         own, every = F.pmod(F.xxhash64("vector"), name) + 1, F.sequence(F.lit(1), name)
         blocks = blocks.withColumn(name, F.explode(F.when(side, F.array(own)).otherwise(every)))
     return blocks
 
 
-def _best_in_blocks(blocks: DataFrame, top: int) -> DataFrame:
-    """Per block and listed vector: the ``top`` unlisted accounts, from one matrix product."""
-
-    def best(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("user_id")
-        vectors, listed = np.stack(block.vector).astype(float), block.listed.to_numpy()
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1)
-        cosines = vectors[listed] @ vectors[~listed].T / np.outer(lengths[listed], lengths[~listed])
-        order = np.argsort(-cosines, kind="stable")[:, :top]
-        return pd.DataFrame(
-            {
-                "probe": np.repeat(block.probe.to_numpy()[listed], order.shape[1]),
-                "lookalike_user_id": block.user_id.to_numpy()[~listed][order].ravel(),
-                "similarity": np.take_along_axis(cosines, order, 1).ravel().clip(-1, 1),
-            }
-        )
+def _contenders(
+    cosines: np.ndarray, to_beat: np.ndarray, top: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where rounded cosines may reach their row's ``to_beat`` and be among its ``top`` largest."""
+    rows = np.flatnonzero(cosines.max(axis=1) >= to_beat - _SINGLE_ROUNDING)
+    cosines, least = cosines[rows], to_beat[rows]
+    if cosines.shape[1] > top:
+        least = np.maximum(least, np.partition(cosines, -top)[:, -top])
+    row, column = np.nonzero(cosines >= (least - _SINGLE_ROUNDING).astype("f4")[:, None])
+    return rows[row], column
 
-    block = ["cell", "listed_part", "unlisted_part"]
+
+def _leading(
+    probes: np.ndarray, others: np.ndarray, cosines: np.ndarray, top: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep each probe's ``top`` pairs. Ties go to the smallest of the ``others``."""
+    order = np.lexsort((others, -cosines, probes))
+    kept = order[np.arange(len(order)) - np.searchsorted(probes[order], probes[order]) < top]
+    return probes[kept], others[kept], cosines[kept]
+
+
+def _best_in_block(block: pa.Table, top: int) -> pa.Table:
+    """Compare each cell's unlisted accounts with the listed vectors that have its bit set.
+
+    Matrix products in single precision find the contenders, which then get their exact cosine.
+    """
+    block = block.sort_by("user_id")
+    listed, cells, to_beat = (block[name].to_numpy() for name in ("listed", "cells", "to_beat"))
+    vectors = _matrix(block["vector"]).astype(float)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1)
+    units = (vectors / lengths[:, None]).astype("f4")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for cell in np.unique(cells[~listed]):
+        here = (cells & cell) > 0
+        members, visitors = np.flatnonzero(here & ~listed), np.flatnonzero(here & listed)
+        targets, step = units[members].T, _TILE_COSINES // len(members) + 1
+        for start in range(0, len(visitors), step):
+            tile = visitors[start : start + step]
+            row, column = _contenders(units[tile] @ targets, to_beat[tile], top)
+            probes, others = tile[row], members[column]
+            products = (vectors[probes] * vectors[others]).sum(axis=1)
+            cosines = (products / (lengths[probes] * lengths[others])).clip(-1, 1)
+            found.append(_leading(probes, others, cosines, top))
+    probes, others, cosines = _leading(*map(np.concatenate, zip(*found, strict=True)), top)
+    return pa.table(
+        {
+            "probe": block["probe"].take(probes),
+            "lookalike_user_id": block["user_id"].take(others),
+            "similarity": cosines,
+        }
+    )
+
+
+def _best_in_blocks(blocks: DataFrame, top: int, districts: int) -> DataFrame:
+    """Per block and listed vector: the ``top`` unlisted accounts that may reach its ``to_beat``."""
+    block = ["district", "listed_part", "unlisted_part"]
     # Blocks are few bytes but much work, so adaptive execution must not coalesce them.
-    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), *block)
-    return spread.groupBy(*block).applyInPandas(
-        best, "probe bigint, lookalike_user_id string, similarity double"
+    spread = blocks.repartition(max(shuffle_partitions(blocks.sparkSession), districts), *block)
+    return spread.groupBy(*block).applyInArrow(
+        lambda rows: _best_in_block(rows, top),
+        "probe bigint, lookalike_user_id string, similarity double",
     )
 
 
@@ -196,16 +292,27 @@ def nearest_unlisted(
     candidates = unlisted.withColumn("nth", among_equals).where(F.col("nth") <= top).drop("nth")
     rows = candidates.unionByName(listed.drop("user_id").distinct(), allowMissingColumns=True)
     filed = Staged(rows.withColumn("home", _home(centres)).select(*rows.columns, "home.*")).rows
-    candidates, probes = filed.where(~F.col("listed")), filed.where("listed")
     radii = np.zeros(len(centres))
-    for cell, radius in candidates.groupBy("cell").agg(F.max("angle")).collect():
+    for cell, radius in filed.where(~F.col("listed")).groupBy("cell").agg(F.max("angle")).collect():
         radii[cell] = radius
+    districts = math.ceil(len(centres) / _DISTRICT_CELLS)
+    filed = filed.drop("angle").withColumns(
+        {
+            "district": F.floor(F.col("cell") / _DISTRICT_CELLS),
+            "cells": bit_at(F.col("cell") % _DISTRICT_CELLS),
+            "to_beat": F.lit(-1.0),
+        }
+    )
+    candidates, probes = filed.where(~F.col("listed")), filed.where("listed")
 
-    at_home = Staged(_ranked(_best_in_blocks(_in_blocks(filed), top), top)).rows
+    at_home = Staged(_ranked(_best_in_blocks(_in_blocks(filed), top, districts), top)).rows
     last = at_home.where(F.col("place") == top).selectExpr("probe", "similarity as to_beat")
-    probes = probes.join(last, "probe", "left").fillna({"to_beat": -1.0})
-    visits = probes.withColumn("cell", F.explode(_cells_in_reach(centres, radii))).drop("to_beat")
-    elsewhere = _best_in_blocks(_in_blocks(candidates.unionByName(Staged(visits).rows)), top)
+    probes = probes.drop("district", "cells", "to_beat").join(last, "probe", "left")
+    probes = probes.fillna({"to_beat": -1.0}).repartition(districts, "vector")
+    routes = Staged(probes.withColumn("reach", _cells_in_reach(centres, radii))).rows
+    visits = routes.select(*probes.columns, F.posexplode("reach").alias("district", "cells"))
+    visited = candidates.unionByName(visits.where(F.col("cells") > 0))
+    elsewhere = _best_in_blocks(_in_blocks(visited), top, districts)
     nearest = _ranked(at_home.drop("place").unionByName(elsewhere), top)
     found = accounts.join(nearest, "probe").where("listed")
     return found.select(

@@ -10,6 +10,7 @@ import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import row_hash
 from tillwatch.sources.files import Location
@@ -23,6 +24,8 @@ _MAX_TASKS = 100_000
 # Of a longer list of files, about this many are asked for their size.
 _MEASURED_FILES = 64
 
+_GROUP = "_group"
+
 
 def _stored_bytes(rows: DataFrame) -> float:
     files = [] if rows.isStreaming else sorted(rows.inputFiles())
@@ -56,6 +59,25 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return spread(rows, *rows.columns).distinct()
 
 
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Put each key's few rows next to each other in one task, however small the input."""
+    tasks = _tasks_for(rows)
+    dealt = rows.repartition(tasks, key) if tasks else rows.repartition(key)
+    return dealt.sortWithinPartitions(key)
+
+
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together for an aggregation, which then shuffles only their totals.
+
+    A key may hold any share of the rows, as adaptive execution splits a partition that is too
+    large. It would not if the aggregation relied on the partitioning, so the keys are hashed.
+    """
+    tasks = _tasks_for(rows)
+    if not tasks:
+        return rows
+    return rows.withColumn(_GROUP, F.xxhash64(*keys)).hint("rebalance", tasks, _GROUP).drop(_GROUP)
+
+
 def in_day_ranges(rows: DataFrame) -> DataFrame:
     """Cut rows into even parts with few days each, for a write by ``dt``, which sorts every part.
 
