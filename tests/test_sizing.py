@@ -9,7 +9,7 @@ from unittest.mock import patch
 from tests.support import Tables, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.operators import joins, sizing
-from tillwatch.plans import behaviour, rules, warehouse
+from tillwatch.plans import behaviour, estimates, rules, warehouse, warehouse_sql
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -73,3 +73,10 @@ def test_lines_are_landed_in_sized_tasks(odd):
     with sized_stages(odd, 1, "log_lines"):
         events = odd.run(warehouse.ingest_json_log)
     odd.assert_equal(events, STATEMENTS[warehouse.ingest_json_log])
+
+
+def test_addresses_are_estimated_in_sized_tasks(odd):
+    columns = "dt, user_id, total_actions, unique_ip_count AS unique_ip_estimate"
+    exact = f"SELECT {columns} FROM ({warehouse_sql.DAILY_PROFILES})"
+    with sized_stages(odd, 2):
+        odd.assert_equal(odd.run(estimates.approx_user_ip_counts), exact)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import day_text, epoch_second
+from tillwatch.operators.sizing import distinct_rows, spread
 from tillwatch.schema import ACTION_DETAILS, ACTION_KEY, EVENT_FIELDS
 
 
@@ -25,9 +26,11 @@ def collapse_repeats(events: DataFrame, day: str = "dt", **aggregates: Column) -
     """Keep one row per day and action key, with any further aggregates over its copies.
 
     The row with the smallest details survives whole, so reruns agree whatever the row order.
-    Being an aggregation, this drops most copies of a row before the shuffle.
+    Finding it takes a sort, so a large input is spread out first.
     """
-    survivors = events.groupBy(*ACTION_KEY, day).agg(
+    key = [*ACTION_KEY, day]
+    actions = spread(events, *key).groupBy(*key)
+    survivors = actions.agg(
         F.min(F.struct(*ACTION_DETAILS)).alias("details"),
         *(value.alias(name) for name, value in aggregates.items()),
     )
@@ -41,7 +44,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 def distinct_actions(raw: DataFrame) -> DataFrame:
     """The keys of :func:`clean_events`, which are cheaper to find than the whole rows."""
-    return with_user(raw).select(*ACTION_KEY, "dt").distinct()
+    return distinct_rows(with_user(raw).select(*ACTION_KEY, "dt"))
 
 
 def clean_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillwatch.functions.times import DAY, WEEK_DAYS, day_start
 from tillwatch.operators.blacklist import listed_users, with_listed
 from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.sizing import gathered
 from tillwatch.operators.timeline import gap_counts, timed_user_events
 from tillwatch.schema import USER_DAY
 
@@ -39,8 +40,9 @@ def distinct_estimate(value: Column) -> Column:
 
 
 def estimated_profiles(clean: DataFrame) -> DataFrame:
-    """Per user and day: exact actions and estimated distinct addresses, in a single shuffle."""
-    profiles = clean.groupBy(*USER_DAY).agg(
+    """Per user and day: exact actions and estimated distinct addresses."""
+    user_days = gathered(clean, *USER_DAY).groupBy(*USER_DAY)
+    profiles = user_days.agg(
         F.count("*").alias("total_actions"),
         distinct_estimate(F.col("ip_address")).alias("unique_ip_estimate"),
     )
