@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from tests.support import Tables, overridden
+from tests.support import Tables, bag, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.operators import joins, sizing
-from tillwatch.plans import behaviour, estimates, rules, warehouse, warehouse_sql
+from tillwatch.plans import behaviour, estimates, rules, rules_sql, warehouse, warehouse_sql
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -80,3 +80,9 @@ def test_addresses_are_estimated_in_sized_tasks(odd):
     exact = f"SELECT {columns} FROM ({warehouse_sql.DAILY_PROFILES})"
     with sized_stages(odd, 2):
         odd.assert_equal(odd.run(estimates.approx_user_ip_counts), exact)
+
+
+def test_bursts_are_scored_in_sized_tasks(odd):
+    with sized_stages(odd, 3):
+        alerts = bag(odd.run(warehouse.burst_blacklist).select("dt", "user_id"))
+    assert alerts == bag(odd.rows(f"SELECT DISTINCT dt, user_id FROM ({rules_sql.BURST_HITS})"))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import or_zero
 from tillwatch.functions.times import day_text, time_text
 from tillwatch.operators.cleaning import with_user
+from tillwatch.operators.sizing import spread
 from tillwatch.operators.timeline import (
     block_window,
     in_blocks,
     merge_spans,
     own_rows,
+    spread_blocks,
     timed,
     timed_user_events,
     trailing_sum,
@@ -51,13 +53,13 @@ def actions_per_second(raw: DataFrame, keys: Sequence[str] = USER_DAY) -> DataFr
 
 def clean_actions_per_second(clean: DataFrame) -> DataFrame:
     """Like :func:`actions_per_second` per user and day, saving the shuffle that drops repeats."""
-    return _count_per_second(timed(clean), USER_DAY)
+    return _count_per_second(spread(timed(clean), *USER_DAY, "second"), USER_DAY)
 
 
 def bursting_users(per_second: DataFrame, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
     """The (``user_id``, ``dt``) pairs with a burst, from their actions per second."""
     recent = trailing_sum("actions", block_window(USER_DAY), rule.max_seconds)
-    counted = in_blocks(per_second, rule.max_seconds).withColumn("recent", recent)
+    counted = spread_blocks(per_second, USER_DAY, rule.max_seconds).withColumn("recent", recent)
     return counted.where(F.col("recent") >= rule.min_actions).select(*USER_DAY).distinct()
 
 

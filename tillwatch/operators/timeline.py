@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.bits import WORD_BITS, bit_at, bits_below, has_bit
 from tillwatch.functions.columns import evaluated_once, or_zero
 from tillwatch.functions.times import HOUR, MINUTE, epoch_second, floor_to
+from tillwatch.operators.sizing import spread
 
 # This many characters of an IPv4 address settle its first two numbers.
 _TIE_PREFIX = 7
@@ -41,6 +42,11 @@ def in_blocks(rows: DataFrame, lookback: int) -> DataFrame:
     return rows.withColumn("block", F.explode(blocks))
 
 
+def spread_blocks(rows: DataFrame, keys: Sequence[str], lookback: int) -> DataFrame:
+    """:func:`in_blocks`, dealt out for the keys' :func:`block_window` in tasks of bounded size."""
+    return spread(in_blocks(rows, lookback), *keys, "block")
+
+
 def block_window(keys: Sequence[str]) -> WindowSpec:
     """The rows of one key and block in time order."""
     return Window.partitionBy(*keys, "block").orderBy("second")
