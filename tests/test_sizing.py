@@ -86,3 +86,7 @@ def test_bursts_are_scored_in_sized_tasks(odd):
     with sized_stages(odd, 3):
         alerts = bag(odd.run(warehouse.burst_blacklist).select("dt", "user_id"))
     assert alerts == bag(odd.rows(f"SELECT DISTINCT dt, user_id FROM ({rules_sql.BURST_HITS})"))
+
+
+def test_the_log_is_cleaned_in_sized_tasks(odd):
+    assert_sized(odd, warehouse.clean_log, stages=1)
