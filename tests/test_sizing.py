@@ -90,3 +90,7 @@ def test_bursts_are_scored_in_sized_tasks(odd):
 
 def test_the_log_is_cleaned_in_sized_tasks(odd):
     assert_sized(odd, warehouse.clean_log, stages=1)
+
+
+def test_days_are_rescored_in_sized_tasks(odd):
+    assert_sized(odd, warehouse.rescore_days, stages=3)
