@@ -94,3 +94,7 @@ def test_the_log_is_cleaned_in_sized_tasks(odd):
 
 def test_days_are_rescored_in_sized_tasks(odd):
     assert_sized(odd, warehouse.rescore_days, stages=3)
+
+
+def test_daily_profiles_are_built_in_sized_tasks(odd):
+    assert_sized(odd, warehouse.user_daily_profile, stages=2)

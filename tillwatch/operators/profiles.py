@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import filled, is_type, or_zero, sum_if
 from tillwatch.functions.times import DAY, WEEK_DAYS, day_start, day_text, hour_of_day
+from tillwatch.operators.sizing import gathered
 from tillwatch.operators.timeline import gap_counts, timed
 from tillwatch.schema import COUPON, PAY, USER_DAY
 
@@ -15,7 +16,8 @@ def daily_profiles(clean: DataFrame) -> DataFrame:
     Spark counts the addresses in two steps, the first keyed by address too, so a busy user's
     rows never meet in one task.
     """
-    return clean.groupBy(*USER_DAY).agg(
+    user_days = gathered(clean, *USER_DAY).groupBy(*USER_DAY)
+    return user_days.agg(
         F.count("*").alias("total_actions"),
         F.count_distinct("ip_address").alias("unique_ip_count"),
         F.min("event_time").alias("first_active_time"),
