@@ -9,7 +9,7 @@ from unittest.mock import patch
 from tests.support import Tables, bag, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.operators import joins, sizing
-from tillwatch.plans import behaviour, estimates, rules, rules_sql, warehouse, warehouse_sql
+from tillwatch.plans import behaviour, estimates, merges, rules, rules_sql, warehouse, warehouse_sql
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -98,3 +98,7 @@ def test_days_are_rescored_in_sized_tasks(odd):
 
 def test_daily_profiles_are_built_in_sized_tasks(odd):
     assert_sized(odd, warehouse.user_daily_profile, stages=2)
+
+
+def test_events_are_refiled_in_sized_tasks(odd):
+    assert_sized(odd, merges.event_day_rebuild, stages=1)
