@@ -102,3 +102,7 @@ def test_daily_profiles_are_built_in_sized_tasks(odd):
 
 def test_events_are_refiled_in_sized_tasks(odd):
     assert_sized(odd, merges.event_day_rebuild, stages=1)
+
+
+def test_bursts_for_the_blacklist_are_found_in_sized_tasks(odd):
+    assert_sized(odd, merges.blacklist_merge, stages=2)

@@ -47,12 +47,12 @@ def _count_per_second(actions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def actions_per_second(raw: DataFrame, keys: Sequence[str] = USER_DAY) -> DataFrame:
     """Count the distinct ``actions`` of raw rows per key and valid ``second``."""
-    actions = timed_user_events(raw).select(*keys, "second", "item_id").distinct()
-    return _count_per_second(actions, keys)
+    actions = timed_user_events(raw).select(*keys, "second", "item_id")
+    return _count_per_second(spread(actions, *keys, "second").distinct(), keys)
 
 
 def clean_actions_per_second(clean: DataFrame) -> DataFrame:
-    """Like :func:`actions_per_second` per user and day, saving the shuffle that drops repeats."""
+    """Like :func:`actions_per_second` per user and day, for rows that hold no repeats."""
     return _count_per_second(spread(timed(clean), *USER_DAY, "second"), USER_DAY)
 
 
