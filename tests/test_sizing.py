@@ -106,3 +106,11 @@ def test_events_are_refiled_in_sized_tasks(odd):
 
 def test_bursts_for_the_blacklist_are_found_in_sized_tasks(odd):
     assert_sized(odd, merges.blacklist_merge, stages=2)
+
+
+def test_burst_hits_are_numbered_in_sized_tasks(odd):
+    assert_sized(odd, rules.burst_hits, stages=3)
+
+
+def test_burst_episodes_are_found_in_sized_tasks(odd):
+    assert_sized(odd, rules.burst_episodes, stages=2)

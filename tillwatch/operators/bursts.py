@@ -72,7 +72,7 @@ def burst_hits(raw: DataFrame, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
     window = block_window(USER_DAY)
     own_actions = F.when(own_rows(), F.col("actions")).otherwise(0)
     whole_block = Window.partitionBy(*USER_DAY, "block")
-    seconds = in_blocks(actions_per_second(raw), rule.max_seconds).withColumns(
+    seconds = spread_blocks(actions_per_second(raw), USER_DAY, rule.max_seconds).withColumns(
         {
             # Numbers count from the block's first own action, so those of copies are below 1.
             "last_no": F.sum("actions").over(window)
@@ -92,7 +92,7 @@ def burst_hits(raw: DataFrame, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
         Window.partitionBy(*USER_DAY).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     )
     offset = or_zero(F.sum(F.when(F.col("closes_block"), F.col("last_no"))).over(earlier_blocks))
-    ends = seconds.withColumn("offset", offset).where("ends_burst")
+    ends = spread(seconds, *USER_DAY).withColumn("offset", offset).where("ends_burst")
     lead = rule.min_actions - 1
     before_start = F.col("start.last_no") - F.col("start.actions")
     before_end = F.col("last_no") - F.col("actions")
@@ -123,8 +123,9 @@ def burst_episodes(raw: DataFrame, rule: BurstRule = DEFAULT_RULE) -> DataFrame:
     """Unite each user's bursts that share a second into episodes, across day boundaries."""
     window = block_window(["user_id"])
     in_reach = window.rangeBetween(-rule.max_seconds, 0)
+    per_second = actions_per_second(raw, ["user_id"])
     # Twice the span, because a burst must also see the whole of any burst that overlaps it.
-    seconds = in_blocks(actions_per_second(raw, ["user_id"]), 2 * rule.max_seconds).withColumns(
+    seconds = spread_blocks(per_second, ["user_id"], 2 * rule.max_seconds).withColumns(
         {
             "start": F.min("second").over(in_reach),
             "end": F.col("second"),
