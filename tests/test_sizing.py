@@ -114,3 +114,11 @@ def test_burst_hits_are_numbered_in_sized_tasks(odd):
 
 def test_burst_episodes_are_found_in_sized_tasks(odd):
     assert_sized(odd, rules.burst_episodes, stages=2)
+
+
+def test_thresholds_are_swept_in_sized_tasks(odd):
+    assert_sized(odd, rules.burst_threshold_sweep, stages=2)
+
+
+def test_velocity_is_summed_in_sized_tasks(odd):
+    assert_sized(odd, behaviour.action_velocity, stages=2)

@@ -9,9 +9,9 @@ from tillwatch.operators.bursts import actions_per_second
 from tillwatch.operators.sizing import distinct_rows, spread
 from tillwatch.operators.timeline import (
     block_window,
-    in_blocks,
     merge_spans,
     own_rows,
+    spread_blocks,
     timed_user_events,
     trailing_sum,
 )
@@ -24,7 +24,7 @@ def action_velocity(raw: DataFrame) -> DataFrame:
     """For every second in which a user acts, their actions in the last minute, hour and day."""
     window = block_window(["user_id"])
     periods = {"last_minute": MINUTE, "last_hour": HOUR, "last_day": DAY}
-    counted = in_blocks(actions_per_second(raw, ["user_id"]), DAY).withColumns(
+    counted = spread_blocks(actions_per_second(raw, ["user_id"]), ["user_id"], DAY).withColumns(
         {name: trailing_sum("actions", window, length - 1) for name, length in periods.items()}
     )
     return counted.where(own_rows()).select(

@@ -12,7 +12,6 @@ from tillwatch.operators.cleaning import with_user
 from tillwatch.operators.sizing import spread
 from tillwatch.operators.timeline import (
     block_window,
-    in_blocks,
     merge_spans,
     own_rows,
     spread_blocks,
@@ -165,7 +164,7 @@ def threshold_sweep(
     window = block_window(USER_DAY)
     recent = {f"peak_{span}": trailing_sum("actions", window, span) for span in spans}
     peaks = (
-        in_blocks(actions_per_second(raw), max(spans))
+        spread_blocks(actions_per_second(raw), USER_DAY, max(spans))
         .withColumns(recent)
         .where(F.col(f"peak_{max(spans)}") >= min(action_counts))
         .groupBy(*USER_DAY)
