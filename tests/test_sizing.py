@@ -9,7 +9,16 @@ from unittest.mock import patch
 from tests.support import Tables, bag, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.operators import joins, sizing
-from tillwatch.plans import behaviour, estimates, merges, rules, rules_sql, warehouse, warehouse_sql
+from tillwatch.plans import (
+    audits,
+    behaviour,
+    estimates,
+    merges,
+    rules,
+    rules_sql,
+    warehouse,
+    warehouse_sql,
+)
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -122,3 +131,7 @@ def test_thresholds_are_swept_in_sized_tasks(odd):
 
 def test_velocity_is_summed_in_sized_tasks(odd):
     assert_sized(odd, behaviour.action_velocity, stages=2)
+
+
+def test_the_log_is_audited_in_sized_tasks(odd):
+    assert_sized(odd, audits.log_quality_report, stages=1)

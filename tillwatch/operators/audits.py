@@ -17,6 +17,7 @@ from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import DAY, day_start, epoch_second, is_timely
 from tillwatch.operators.cleaning import events_in, with_user
 from tillwatch.operators.dashboard import as_served
+from tillwatch.operators.sizing import spread
 from tillwatch.operators.traffic import topic_events
 from tillwatch.schema import ACTION_DETAILS, ACTION_KEY, ALERT_KEY, EVENT_TYPES
 
@@ -36,13 +37,14 @@ def log_quality(raw: DataFrame) -> DataFrame:
         "bad_addresses": ~is_ipv4("ip_address"),
         "no_device": _unless(filled("device_id")),
     }
+    key = [*ACTION_KEY, "dt"]
+    checked = raw.withColumn("second", evaluated_once(epoch_second("event_time"))).select(
+        *key, *(flaw.alias(name) for name, flaw in flaws.items())
+    )
     actions = (
-        raw.withColumn("second", evaluated_once(epoch_second("event_time")))
-        .groupBy(*ACTION_KEY, "dt")
-        .agg(
-            F.count("*").alias("copies"),
-            *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()),
-        )
+        spread(checked, *key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("copies"), *(F.count_if(name).alias(name) for name in flaws))
     )
     has_user = F.col("user_id").isNotNull()
     return actions.groupBy("dt").agg(
