@@ -135,3 +135,7 @@ def test_velocity_is_summed_in_sized_tasks(odd):
 
 def test_the_log_is_audited_in_sized_tasks(odd):
     assert_sized(odd, audits.log_quality_report, stages=1)
+
+
+def test_journeys_are_followed_in_sized_tasks(odd):
+    assert_sized(odd, behaviour.purchase_funnel, stages=3)

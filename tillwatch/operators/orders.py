@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import filled, is_type, type_number
 from tillwatch.functions.times import DAY, MINUTE, floor_to, time_text
 from tillwatch.operators.blacklist import with_listed
+from tillwatch.operators.sizing import distinct_rows, gathered, spread
 from tillwatch.operators.timeline import timed_user_events
 from tillwatch.schema import CART, ORDER, PAY, VIEW
 
@@ -82,16 +83,16 @@ def purchase_funnel(raw: DataFrame, alerts: DataFrame) -> DataFrame:
     """
     journey = [*_PURCHASE, "dt"]
     step = type_number(*FUNNEL).alias("step")
-    steps = item_events(raw, *FUNNEL).select(*journey, "second", step).distinct()
+    steps = distinct_rows(item_events(raw, *FUNNEL).select(*journey, "second", step))
+    steps = spread(steps, *journey)
     in_order = Window.partitionBy(*journey).orderBy("second", "step")
     follows = F.lit(True)
     for number, name in enumerate(FUNNEL.values()):
         steps = steps.withColumn(name, (F.col("step") == number) & follows)
         follows = F.bool_or(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     journeys = steps.groupBy(*journey).agg(*(F.max(name).alias(name) for name in FUNNEL.values()))
-    per_user = journeys.groupBy("dt", "user_id").agg(
-        *(F.count_if(name).alias(name) for name in FUNNEL.values())
-    )
+    user_days = gathered(journeys, "dt", "user_id").groupBy("dt", "user_id")
+    per_user = user_days.agg(*(F.count_if(name).alias(name) for name in FUNNEL.values()))
     return (
         with_listed(per_user.where(F.col("viewed") > 0), alerts)
         .groupBy("dt", "listed")
