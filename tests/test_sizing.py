@@ -13,6 +13,8 @@ from tillwatch.plans import (
     audits,
     behaviour,
     estimates,
+    learning,
+    learning_sql,
     merges,
     rules,
     rules_sql,
@@ -139,3 +141,11 @@ def test_the_log_is_audited_in_sized_tasks(odd):
 
 def test_journeys_are_followed_in_sized_tasks(odd):
     assert_sized(odd, behaviour.purchase_funnel, stages=3)
+
+
+def test_users_are_described_for_segments_in_sized_tasks(odd):
+    with sized_stages(odd, 2):
+        users = odd.run(learning.behavior_segments)
+    actions = f"SELECT user_id, actions FROM ({learning_sql.BEHAVIOUR_POINTS})"
+    odd.assert_equal(users.drop("segment"), actions)
+    assert set(bag(users.select("segment"))) == {(segment,) for segment in range(6)}

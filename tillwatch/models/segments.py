@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_type
+from tillwatch.operators.sizing import gathered
 from tillwatch.operators.staging import Staged
 from tillwatch.schema import COUPON, ORDER
 
@@ -22,8 +23,9 @@ def _scaled_points(clean: DataFrame) -> DataFrame:
     }
     # Merging the moments of tasks can leave a constant axis with a tiny variance.
     spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in axes}
+    per_user = gathered(clean, "user_id").groupBy("user_id")
     users = Staged(
-        clean.groupBy("user_id").agg(
+        per_user.agg(
             F.count("*").alias("actions"), *(value.alias(name) for name, value in axes.items())
         ),
         **{name: F.array(F.avg(name), spreads[name]) for name in axes},
