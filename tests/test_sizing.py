@@ -149,3 +149,7 @@ def test_users_are_described_for_segments_in_sized_tasks(odd):
     actions = f"SELECT user_id, actions FROM ({learning_sql.BEHAVIOUR_POINTS})"
     odd.assert_equal(users.drop("segment"), actions)
     assert set(bag(users.select("segment"))) == {(segment,) for segment in range(6)}
+
+
+def test_the_scorecard_is_counted_in_sized_tasks(odd):
+    assert_sized(odd, learning.scorecard_bins, stages=2)

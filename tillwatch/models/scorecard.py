@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_type
+from tillwatch.operators.sizing import gathered
 from tillwatch.schema import COUPON
 
 
@@ -13,7 +14,8 @@ def scorecard_bins(clean: DataFrame, labels: DataFrame, bands: int = 5) -> DataF
     Equal values share a band. Users are ranked through the histogram of their counts, which has
     fewer entries than the square root of twice the log's rows.
     """
-    users = clean.groupBy("user_id").agg(
+    per_user = gathered(clean, "user_id").groupBy("user_id")
+    users = per_user.agg(
         F.count("*").alias("actions"),
         F.count_if(is_type(COUPON)).alias("coupon_claims"),
         F.count_distinct("ip_address").alias("addresses"),
