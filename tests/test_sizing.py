@@ -6,8 +6,12 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
-from tests.support import Tables, bag, overridden
+import pyarrow.parquet as pq
+import pytest
+
+from tests.support import DAY_2, Tables, bag, clicks, event, files_in, overridden
 from tests.test_queries_match_sql import STATEMENTS
+from tillwatch.functions.times import DAY
 from tillwatch.operators import joins, sizing
 from tillwatch.plans import (
     audits,
@@ -21,6 +25,7 @@ from tillwatch.plans import (
     warehouse,
     warehouse_sql,
 )
+from tillwatch.sources.scratch import shared_folder
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
@@ -49,6 +54,26 @@ def assert_sized(tables: Tables, query, stages: int) -> None:
         tables.assert_equal(tables.run(query), STATEMENTS[query])
 
 
+@pytest.fixture
+def busy_day(make_tables) -> Tables:
+    """Two days, of which the first, and one user in it, has nearly all the events."""
+    crawl = clicks("crawler", *range(2800))
+    resent = [{**row, "dt": DAY_2} for row in crawl[:20]]
+    others = [*clicks("bot", *[DAY] * 5), event(None), event("", event_time=None, item=None)]
+    return make_tables(behavior_log=crawl + crawl[::9] + resent + others * 2)
+
+
+def assert_written_in_even_parts(tables: Tables, query) -> None:
+    """Expect no file, and so no task that writes, to hold much more than its share of the log."""
+    shared = shared_folder(tables.spark)
+    earlier = files_in(shared)
+    assert_sized(tables, query, stages=1)
+    files = map(pq.read_metadata, files_in(shared) - earlier)
+    events = [file.num_rows for file in files if "item_id" in file.schema.names]
+    assert max(events) <= 1.5 * sum(events) / TASKS, events
+    assert len(events) <= TASKS + 1, events
+
+
 def test_tasks_follow_the_stored_bytes(spark, tmp_path, monkeypatch):
     folder = tmp_path / "50% of a+b"
     spark.range(100, numPartitions=1).write.parquet(str(folder))
@@ -103,6 +128,10 @@ def test_the_log_is_cleaned_in_sized_tasks(odd):
     assert_sized(odd, warehouse.clean_log, stages=1)
 
 
+def test_a_busy_day_is_cleaned_in_even_parts(busy_day):
+    assert_written_in_even_parts(busy_day, warehouse.clean_log)
+
+
 def test_days_are_rescored_in_sized_tasks(odd):
     assert_sized(odd, warehouse.rescore_days, stages=3)
 

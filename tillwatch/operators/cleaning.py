@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payloads import parsed_event
 from tillwatch.functions.times import day_text, epoch_second
-from tillwatch.operators.sizing import distinct_rows, spread
+from tillwatch.operators.sizing import distinct_rows, spread, spread_in_order
 from tillwatch.schema import ACTION_DETAILS, ACTION_KEY, EVENT_FIELDS
 
 
@@ -22,14 +22,19 @@ def with_user(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull())
 
 
-def collapse_repeats(events: DataFrame, day: str = "dt", **aggregates: Column) -> DataFrame:
+def collapse_repeats(
+    events: DataFrame, day: str = "dt", in_day_order: bool = False, **aggregates: Column
+) -> DataFrame:
     """Keep one row per day and action key, with any further aggregates over its copies.
 
     The row with the smallest details survives whole, so reruns agree whatever the row order.
-    Finding it takes a sort, so a large input is spread out first.
+    Finding it takes a sort, so a large input is spread out first. ``in_day_order`` leaves the rows
+    in even parts that are sorted by day, which can be written by day as they are.
     """
-    key = [*ACTION_KEY, day]
-    actions = spread(events, *key).groupBy(*key)
+    if in_day_order:
+        actions = spread_in_order(events, day, *ACTION_KEY).groupBy(day, *ACTION_KEY)
+    else:
+        actions = spread(events, *ACTION_KEY, day).groupBy(*ACTION_KEY, day)
     survivors = actions.agg(
         F.min(F.struct(*ACTION_DETAILS)).alias("details"),
         *(value.alias(name) for name, value in aggregates.items()),

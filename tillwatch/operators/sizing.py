@@ -46,6 +46,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are more than one task's share."""
+    return _tasks_for(rows) is not None
+
+
+def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread`, in even ranges of the keys, so a task gets few values of the first.
+
+    Finding the ranges runs the key columns of ``rows`` once more.
+    """
+    tasks = _tasks_for(rows)
+    return rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+
+
 def spread_alike(rows: DataFrame, other: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Spread both sides of a join as ``rows`` need it. Spark may overrule one side alone."""
     tasks = _tasks_for(rows)

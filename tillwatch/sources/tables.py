@@ -68,15 +68,18 @@ class DayTable:
         rows: DataFrame,
         days: Sequence[str],
         last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        in_day_order: bool = False,
     ) -> int:
         """Make ``rows`` the whole content of their days and return how many there were.
 
         Those of ``days`` that get no rows are emptied. All other days stay untouched, and a job
         that fails leaves the old files. ``last_step`` is applied in the very stage that writes.
+        Rows that are ``in_day_order`` across their partitions are written from where they are.
         """
         due = sorted(set(self.days()).intersection(days))
         due_day = F.when(F.col(self.day_column).isin(due), F.col(self.day_column))
-        rows, written = last_step(rows if len(days) == 1 else self._gathered(rows)), Observation()
+        rows = rows if in_day_order or len(days) == 1 else self._gathered(rows)
+        rows, written = last_step(rows), Observation()
         rows = rows.select(*self.columns).observe(
             written, F.count("*").alias("rows"), F.collect_set(due_day).alias("days")
         )
