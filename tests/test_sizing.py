@@ -136,6 +136,10 @@ def test_days_are_rescored_in_sized_tasks(odd):
     assert_sized(odd, warehouse.rescore_days, stages=3)
 
 
+def test_a_busy_day_is_rescored_from_even_parts(busy_day):
+    assert_written_in_even_parts(busy_day, warehouse.rescore_days)
+
+
 def test_daily_profiles_are_built_in_sized_tasks(odd):
     assert_sized(odd, warehouse.user_daily_profile, stages=2)
 
