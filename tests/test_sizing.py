@@ -148,6 +148,10 @@ def test_events_are_refiled_in_sized_tasks(odd):
     assert_sized(odd, merges.event_day_rebuild, stages=1)
 
 
+def test_a_busy_day_is_refiled_in_even_parts(busy_day):
+    assert_written_in_even_parts(busy_day, merges.event_day_rebuild)
+
+
 def test_bursts_for_the_blacklist_are_found_in_sized_tasks(odd):
     assert_sized(odd, merges.blacklist_merge, stages=2)
 

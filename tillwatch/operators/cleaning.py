@@ -75,14 +75,16 @@ def without_actions(events: DataFrame, others: DataFrame) -> DataFrame:
     return events.join(taken, [events[name].eqNullSafe(taken.key[name]) for name in key], "anti")
 
 
-def refile_by_event_day(raw: DataFrame) -> DataFrame:
+def refile_by_event_day(raw: DataFrame, in_day_order: bool = False) -> DataFrame:
     """Clean events under the day they happened, or the day they arrived if their time is invalid.
 
-    ``first_dt`` and ``last_dt`` tell on which days copies of the event arrived.
+    ``first_dt`` and ``last_dt`` tell on which days copies of the event arrived. For
+    ``in_day_order``, see :func:`collapse_repeats`.
     """
     event_day = F.coalesce(day_text(epoch_second("event_time")), "dt")
     dated = with_user(raw).withColumn("event_day", event_day)
-    return collapse_repeats(dated, "event_day", first_dt=F.min("dt"), last_dt=F.max("dt"))
+    arrivals = {"first_dt": F.min("dt"), "last_dt": F.max("dt")}
+    return collapse_repeats(dated, "event_day", in_day_order, **arrivals)
 
 
 def arrival_report(refiled: DataFrame) -> DataFrame:

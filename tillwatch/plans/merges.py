@@ -16,6 +16,7 @@ from tillwatch.operators.cleaning import (
     refile_by_event_day,
     without_actions,
 )
+from tillwatch.operators.sizing import is_large
 from tillwatch.schema import EVENT_COLUMNS
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import ScratchFolder
@@ -53,7 +54,9 @@ def event_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{EVENT_COLUMNS}, first_dt string, last_dt string, event_day string",
         day_column="event_day",
     )
-    table.replace(refile_by_event_day(read_input(spark, data_dir, "behavior_log")), table.days())
+    raw = read_input(spark, data_dir, "behavior_log")
+    ordered = is_large(raw)
+    table.replace(refile_by_event_day(raw, ordered), table.days(), in_day_order=ordered)
     return arrival_report(table.read())
 
 
