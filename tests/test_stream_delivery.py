@@ -99,6 +99,14 @@ def test_lagging_partitions_are_scored_like_the_whole_day(odd, folder):
     assert bag(job.read()) == bag(whole_days)
 
 
+def test_scoring_reads_each_message_once(spark, odd, folder):
+    fraud.train_daily_model(odd.read("behavior_log"), odd.read("case_reviews"), folder / "model")
+    job = LiveScores(folder, fraud.FraudModel.load(folder / "model"))
+    messages, progress = odd.read("topic_messages"), []
+    feed(job, [messages], lambda: progress.extend(spark.streams.active[0].recentProgress))
+    assert sum(batch.numInputRows for batch in progress) == messages.count()
+
+
 class ReadMeter:
     """Notes how many rows the running stream's tasks have read from files since the last time."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.schema import EVENT_FIELDS
 
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NUMERIC_MEMBER = r'"\s*+:\s*+[-\d]'
 
 
 def parsed_event_sql(column: str, fields: Sequence[str] = EVENT_FIELDS) -> str:
@@ -20,7 +21,9 @@ def parsed_event_sql(column: str, fields: Sequence[str] = EVENT_FIELDS) -> str:
     text, seal = f"try_validate_utf8(string(`{column}`))", f"string(xxhash64(`{column}`))"
     # It would also rewrite a number as a Java double, so the fields' numbers are put in quotes.
     number = rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    text = f"""regexp_replace({text}, r'{number}', '$1"$2"')"""
+    quoted = f"""regexp_replace({text}, r'{number}', '$1"$2"')"""
+    # Most payloads hold no number at all, which a much cheaper search can tell.
+    text = f"if(string(`{column}`) RLIKE r'{_NUMERIC_MEMBER}', {quoted}, {text})"
     return f"""explode(transform(
         array(from_json(
             concat('{{"objects":[', {text}, ',{{"seal":"', {seal}, '"}}]}}'),

@@ -21,8 +21,9 @@ from tillwatch.sources.files import Location
 # The room that one key's hash takes in a broadcast table.
 _HASH_BYTES = 32
 
-# A scan is given at most this many ranges of time, and reads through the narrower gaps.
-_MAX_RANGES = 64
+# A scan is given at most this many ranges of time, and reads through the narrower gaps. Each
+# range is tested on every row, and Java does not compile a generated filter that is too long.
+_MAX_RANGES = 16
 
 # The clock of a stream that has not seen a fact yet: long before any valid time.
 _NOT_STARTED = -(2**60)
@@ -47,9 +48,11 @@ def filed_in_day(events: DataFrame) -> DataFrame:
 
     All copies of an action get the same one. Times that are not of that day go to its start.
     """
-    midnight, second = day_start("dt"), epoch_second("event_time")
+    # As columns, the two texts are parsed once and not for each of their uses.
+    parsed = events.withColumns({"second": epoch_second("event_time"), "midnight": day_start("dt")})
+    midnight, second = F.col("midnight"), F.col("second")
     own = F.when(second.between(midnight, midnight + DAY - 1), second)
-    return events.withColumn("second", F.coalesce(own, midnight))
+    return parsed.withColumn("second", F.coalesce(own, midnight)).drop("midnight")
 
 
 def _ranges(minutes: Iterable[int], margin: int) -> list[tuple[int, int]]:

@@ -30,8 +30,8 @@ class LiveScores(StreamJob):
     """Scores each user's day so far with a ``model`` that was trained on user-days.
 
     The features are running aggregates in Spark's state: one row of fixed size per user-day, which
-    is kept so that a message counts however late it is read. Actions are stored once, on disk, and
-    a batch looks only at those of its own minutes to tell which are new.
+    is kept so that a message counts however late it is read. Actions are stored on disk, and a
+    batch looks only at those of its own minutes to tell which are new.
     """
 
     model: FraudModel
@@ -47,15 +47,18 @@ class LiveScores(StreamJob):
         return BatchTable(self.folder / "table", schema, _per_user_day())
 
     def start(self, messages: DataFrame) -> StreamingQuery:
-        events = with_user(topic_events(messages))
+        # Both halves of the union take all columns of this shuffle, so Spark runs it, and the
+        # parsing, only once. The hour deals a very busy user out over many tasks.
+        hour = F.substring_index("event_time", ":", 1)
+        events = with_user(topic_events(messages)).repartition(*USER_DAY, hour)
         scores = self.model.score(daily_features(events))
-        return self._start_upserts(scores.unionByName(events.select(*_ACTION), True), self._write)
+        return self._start_upserts(scores.unionByName(events, True), self._write)
 
-    def _write(self, scores_and_actions: DataFrame, batch_id: int) -> None:
-        with Staged(scores_and_actions) as batch:
+    def _write(self, scores_and_events: DataFrame, batch_id: int) -> None:
+        with Staged(filed_in_day(scores_and_events.select(*_ACTION, "fraud_score"))) as batch:
             scores = batch.rows.where("fraud_score is not null").select(*USER_DAY, "fraud_score")
-            actions = batch.rows.where("fraud_score is null").select(*_ACTION).distinct()
-            arrivals = self._actions.add(filed_in_day(actions), batch_id)
+            actions = batch.rows.where("fraud_score is null").drop("fraud_score")
+            arrivals = self._actions.add(actions, batch_id)
             added = self._actions.first_seen(arrivals, _ACTION).withColumn("actions", F.lit(1))
             changes = scores.unionByName(added, True).withColumn("batch_id", F.lit(batch_id))
             self._table.write(_per_user_day()(changes), batch_id)
