@@ -1,17 +1,21 @@
 """Steps that sort or hash the whole log get more tasks as it grows, and give the same rows."""
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tests.support import DAY_2, Tables, bag, clicks, event, files_in, overridden
+from tests.support import DAY_1, DAY_2, Tables, bag, clicks, event, files_in, overridden
 from tests.test_queries_match_sql import STATEMENTS
 from tillwatch.functions.times import DAY
+from tillwatch.jobs import layers
 from tillwatch.operators import joins, sizing
 from tillwatch.plans import (
     audits,
@@ -26,10 +30,16 @@ from tillwatch.plans import (
     warehouse_sql,
 )
 from tillwatch.sources.scratch import shared_folder
+from tillwatch.sources.warehouse import Warehouse
 
 # More than the session has cores or shuffle partitions.
 TASKS = 7
 
+# So many that even two tasks' shares are far less than one core's.
+SCAN_TASKS = 20
+
+MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 @contextmanager
 def sized_stages(tables: Tables, stages: int, table: str = "behavior_log") -> Iterator[None]:
@@ -74,6 +84,27 @@ def assert_written_in_even_parts(tables: Tables, query) -> None:
     assert len(events) <= TASKS + 1, events
 
 
+@pytest.fixture
+def long_log(busy_day, monkeypatch) -> Iterator[Tables]:
+    """The busy day in many row groups, as the load of SCAN_TASKS tasks."""
+    file = Path(busy_day.folder, "behavior_log.parquet")
+    pq.write_table(pq.read_table(file), file, row_group_size=50)
+    monkeypatch.setattr(sizing, "TASK_BYTES", file.stat().st_size // SCAN_TASKS + 1)
+    with overridden(busy_day.spark, {"spark.sql.files.openCostInBytes": "1"}):
+        yield busy_day
+
+
+def watched(rows: DataFrame, scan: Observation) -> DataFrame:
+    """Note for each row which task has read it."""
+    rows = rows.withColumn("task", F.spark_partition_id())
+    return rows.observe(scan, F.collect_list("task").alias("tasks")).drop("task")
+
+
+def assert_read_in_small_splits(scan: Observation) -> None:
+    rows = Counter(scan.get["tasks"])
+    assert max(rows.values()) <= 2 * rows.total() / SCAN_TASKS, rows
+
+
 def test_tasks_follow_the_stored_bytes(spark, tmp_path, monkeypatch):
     folder = tmp_path / "50% of a+b"
     spark.range(100, numPartitions=1).write.parquet(str(folder))
@@ -87,6 +118,26 @@ def test_tasks_follow_the_stored_bytes(spark, tmp_path, monkeypatch):
         assert sizing.spread(spark.read.parquet(str(folder)), "id").rdd.getNumPartitions() == files
 
 
+@pytest.mark.parametrize("own", [None, "2", str(SCAN_TASKS), "500"])
+def test_a_failed_job_leaves_the_scan_setting_as_it_was(long_log, own):
+    spark = long_log.spark
+    with overridden(spark, {MIN_SCAN_TASKS: own} if own else {}):
+        with pytest.raises(OSError), sizing.sized_scans(long_log.read("behavior_log")):
+            assert int(spark.conf.get(MIN_SCAN_TASKS)) == max(SCAN_TASKS, int(own or 0))
+            raise OSError("the write failed")
+        assert spark.conf.get(MIN_SCAN_TASKS, None) == own
+
+
+def test_scans_stay_sized_until_the_last_of_overlapping_jobs_ends(long_log):
+    settings, log = long_log.spark.conf, long_log.read("behavior_log")
+    with ExitStack() as first:
+        first.enter_context(sizing.sized_scans(log))
+        with sizing.sized_scans(log):
+            first.close()
+            assert settings.get(MIN_SCAN_TASKS) == str(SCAN_TASKS)
+    assert settings.get(MIN_SCAN_TASKS, None) is None
+
+
 def test_steady_runs_are_found_in_sized_tasks(odd):
     assert_sized(odd, rules.steady_rhythm_runs, stages=3)
 
@@ -132,6 +183,15 @@ def test_a_busy_day_is_cleaned_in_even_parts(busy_day):
     assert_written_in_even_parts(busy_day, warehouse.clean_log)
 
 
+@pytest.mark.parametrize("days", [[DAY_1], [DAY_1, DAY_2]])
+def test_the_log_is_read_for_cleaning_in_small_splits(long_log, folder, days):
+    clean, scan = Warehouse(folder).clean, Observation()
+    layers.clean_days(watched(long_log.read("behavior_log"), scan), clean, days)
+    assert_read_in_small_splits(scan)
+    expected = f"SELECT * FROM ({warehouse_sql.CLEAN_LOG}) WHERE dt <= '{days[-1]}'"
+    long_log.assert_equal(clean.read(), expected)
+
+
 def test_days_are_rescored_in_sized_tasks(odd):
     assert_sized(odd, warehouse.rescore_days, stages=3)
 

@@ -20,7 +20,7 @@ from tillwatch.operators.cleaning import collapse_repeats, with_user
 from tillwatch.operators.dashboard import as_served
 from tillwatch.operators.profiles import daily_profiles
 from tillwatch.operators.rules import all_rule_alerts, as_alerts
-from tillwatch.operators.sizing import is_large
+from tillwatch.operators.sizing import is_large, sized_scans
 from tillwatch.schema import BURST_RISK
 from tillwatch.sources.raw_table import ParsedLines
 from tillwatch.sources.serving import ServingTable
@@ -55,9 +55,10 @@ def clean_days(raw: DataFrame, clean: DayTable, days: Sequence[str]) -> RowCount
     events = _of_days(raw, days)
     ordered = len(days) > 1 and is_large(events)
     actions = collapse_repeats(events, in_day_order=ordered, copies=F.count("*"))
-    kept = clean.replace(
-        actions, days, lambda rows: with_user(rows.observe(seen, read)), in_day_order=ordered
-    )
+    with sized_scans(events):
+        kept = clean.replace(
+            actions, days, lambda rows: with_user(rows.observe(seen, read)), in_day_order=ordered
+        )
     counts = RowCounts(seen.get["rows"], kept)
     log.info("cleaned %s: %d rows read, %d kept", days, *counts)
     return counts

@@ -7,9 +7,12 @@ does not come from files, is left as it is.
 """
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import row_hash
@@ -26,6 +29,12 @@ _MEASURED_FILES = 64
 
 _GROUP = "_group"
 
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
+# Per session: its own least number of scan tasks, or 0, and that of each job under way.
+_scan_tasks: dict[SparkSession, list[int]] = {}
+_scan_tasks_lock = threading.Lock()
+
 
 def _stored_bytes(rows: DataFrame) -> float:
     files = [] if rows.isStreaming else sorted(rows.inputFiles())
@@ -40,6 +49,39 @@ def _tasks_for(rows: DataFrame) -> int | None:
     return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def _set_scan_tasks(spark: SparkSession, tasks: int) -> None:
+    if tasks:
+        spark.conf.set(_MIN_SCAN_TASKS, tasks)
+    else:
+        spark.conf.unset(_MIN_SCAN_TASKS)
+
+
+@contextmanager
+def sized_scans(rows: DataFrame) -> Iterator[None]:
+    """Let the jobs run in a ``with`` block read ``rows`` in as many tasks as they are spread over.
+
+    Before a shuffle of over 200 partitions, Spark holds all rows of a file split in memory. Splits
+    are therefore cut to a task's share too, though never below one Parquet row group. Only a
+    session setting can do that, so the last of any overlapping blocks puts the old value back.
+    """
+    spark, tasks = rows.sparkSession, _tasks_for(rows)
+    if not tasks:
+        yield
+        return
+    with _scan_tasks_lock:
+        wanted = _scan_tasks.setdefault(spark, [int(spark.conf.get(_MIN_SCAN_TASKS, None) or 0)])
+        wanted.append(tasks)
+        _set_scan_tasks(spark, max(wanted))
+    try:
+        yield
+    finally:
+        with _scan_tasks_lock:
+            wanted.remove(tasks)
+            if len(wanted) == 1:
+                del _scan_tasks[spark]
+            _set_scan_tasks(spark, max(wanted))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys that have few rows each. Groups and windows on them reuse this shuffle."""
     tasks = _tasks_for(rows)

@@ -16,7 +16,7 @@ from tillwatch.operators.cleaning import (
     refile_by_event_day,
     without_actions,
 )
-from tillwatch.operators.sizing import is_large
+from tillwatch.operators.sizing import is_large, sized_scans
 from tillwatch.schema import EVENT_COLUMNS
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.scratch import ScratchFolder
@@ -56,7 +56,8 @@ def event_day_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     raw = read_input(spark, data_dir, "behavior_log")
     ordered = is_large(raw)
-    table.replace(refile_by_event_day(raw, ordered), table.days(), in_day_order=ordered)
+    with sized_scans(raw):
+        table.replace(refile_by_event_day(raw, ordered), table.days(), in_day_order=ordered)
     return arrival_report(table.read())
 
 
