@@ -200,6 +200,17 @@ def test_a_busy_day_is_rescored_from_even_parts(busy_day):
     assert_written_in_even_parts(busy_day, warehouse.rescore_days)
 
 
+def test_clean_days_are_read_for_scoring_in_small_splits(long_log, folder, monkeypatch):
+    tables, days, scan = Warehouse(folder), [DAY_1, DAY_2], Observation()
+    layers.clean_days(long_log.read("behavior_log"), tables.clean, days)
+    stored = sum(file.stat().st_size for file in files_in(tables.clean.folder.uri))
+    monkeypatch.setattr(sizing, "TASK_BYTES", stored // SCAN_TASKS + 1)
+    with patch.object(tables.clean, "read", return_value=watched(tables.clean.read(days), scan)):
+        layers.score_days(tables.clean, tables.alerts, days)
+    assert_read_in_small_splits(scan)
+    assert bag(tables.alerts.read().select("dt", "user_id")) == bag([(DAY_2, "bot")])
+
+
 def test_daily_profiles_are_built_in_sized_tasks(odd):
     assert_sized(odd, warehouse.user_daily_profile, stages=2)
 

@@ -79,8 +79,10 @@ def score_days(
     check_time: datetime | None = None,
 ) -> int:
     """Write the days' burst alerts and return their number. ``check_time`` defaults to now."""
-    flagged = bursting_users(clean_actions_per_second(clean.read(checked_days(days))), rule)
-    raised = alerts.replace(as_alerts(flagged, BURST_RISK, check_time), days)
+    events = clean.read(checked_days(days))
+    flagged = bursting_users(clean_actions_per_second(events), rule)
+    with sized_scans(events):
+        raised = alerts.replace(as_alerts(flagged, BURST_RISK, check_time), days)
     log.info("scored %s: %d alerts", days, raised)
     return raised
 
@@ -96,7 +98,8 @@ def score_days_with_all_rules(
 
     It takes raw rows, because cleaning can drop the very address or payment that a rule needs.
     """
-    raised = alerts.replace(all_rule_alerts(_of_days(raw, days), rule, check_time), days)
+    with sized_scans(raw):
+        raised = alerts.replace(all_rule_alerts(_of_days(raw, days), rule, check_time), days)
     log.info("scored %s with all rules: %d alerts", days, raised)
     return raised
 
